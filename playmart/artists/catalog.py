@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.artists.documents import latest_documents
 from playmart.functions import named
 from playmart.functions.times import EPOCH
 from playmart.operators.ranking import number_rows
 from playmart.session import materialize
+from playmart.sources.inputs import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +74,11 @@ class ServiceCatalog:
         return LandedCatalog(materialize(answers, "catalog-answers")).look_up(requests)
 
 
+def landed_catalog(spark: SparkSession, data_dir: str) -> LandedCatalog:
+    """The catalog answers in a folder of input tables."""
+    return LandedCatalog(read_table(spark, data_dir, "artist_lookups"))
+
+
 def plan_requests(ids: DataFrame) -> DataFrame:
     """Give each of the distinct ``ids`` a ``request_id``. All requests but the last are full."""
     numbered = number_rows(ids.select("artist_id"), ["artist_id"], "position")

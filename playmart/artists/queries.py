@@ -5,16 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.artists import backfill, dimension, documents
-from playmart.artists.catalog import Catalog, LandedCatalog, resolve
+from playmart.artists.catalog import Catalog, landed_catalog, resolve
 from playmart.report_dates import RESPONSES_UNTIL
 from playmart.sources.inputs import read_table
 from playmart.sources.warehouse import Warehouse
 
 
-def landed_catalog(spark: SparkSession, data_dir: str) -> LandedCatalog:
-    return LandedCatalog(read_table(spark, data_dir, "artist_lookups"))
-
-
 def parse_artist_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per artist document in the landed catalog answers."""
     parsed = documents.parse_documents(read_table(spark, data_dir, "artist_lookups"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.artists.queries import landed_catalog
+from playmart.artists.catalog import landed_catalog
 from playmart.plans.refresh import refresh
 from playmart.report_dates import RESPONSES_UNTIL
 from playmart.sources.inputs import read_table

@@ -89,7 +89,7 @@ def _page_spans(snapshots: DataFrame) -> DataFrame:
         parse_payloads(snapshots, schemas.history_payload(schemas.ITEM_TIME))
         .select(
             "*",
-            parse_integer("body.limit").alias("page_size"),
+            parse_integer("body.limit", "BIGINT").alias("page_size"),
             *named(item_count="array_size(body.items)"),
         )
         .selectExpr(*page, "explode(body.items.played_at) AS time_text")

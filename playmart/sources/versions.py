@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,9 +14,9 @@ class VersionLog:
     """The versions of one table, kept in ``folder`` on any file system that Hadoop can reach."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(folder)
-        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest(self) -> tuple[int, list[str]]:
         """The newest version's number and files; ``(0, [])`` before the first commit."""
@@ -36,7 +37,7 @@ class VersionLog:
 
     def commit(self, version: int, files: list[str]) -> None:
         """Publish ``files`` as ``version`` by one rename, so readers see all of it or nothing."""
-        draft, target = self._path(self._folder, f"draft-{uuid.uuid4().hex}"), self._file(version)
+        draft, target = self._path(self.folder, f"draft-{uuid.uuid4().hex}"), self._file(version)
         stream = self._fs.create(draft, False)
         try:
             stream.write("\n".join(files).encode())
@@ -45,5 +46,5 @@ class VersionLog:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise ConcurrentWriteError(f"{target.toString()} was committed by another job.")
 
-    def _file(self, version: int):
-        return self._path(self._folder, f"{version:010d}.txt")
+    def _file(self, version: int) -> JavaObject:
+        return self._path(self.folder, f"{version:010d}.txt")

@@ -7,8 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.artists.catalog import landed_catalog
 from playmart.artists.dimension import with_genres_as_text
-from playmart.artists.queries import landed_catalog
 from playmart.report_dates import RESPONSES_UNTIL
 from playmart.schemas import PLAY_COLUMNS
 from playmart.sources.inputs import read_table, stream_table
