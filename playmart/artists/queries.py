@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.artists import backfill, dimension, documents
 from playmart.artists.catalog import Catalog, landed_catalog, resolve
 from playmart.report_dates import RESPONSES_UNTIL
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 from playmart.sources.warehouse import Warehouse
 
 
@@ -44,17 +44,18 @@ def resolve_new_artists(
     spark: SparkSession, data_dir: str, catalog: Catalog | None = None
 ) -> DataFrame:
     """The ids that the dimension lacks, resolved 50 at a time; by default from landed answers."""
-    ids = dimension.unknown_artist_ids(
-        read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "artists")
-    )
+    ids = dimension.unknown_artist_ids(*read_tables(spark, data_dir, "snapshots", "artists"))
     return resolve(ids, catalog or landed_catalog(spark, data_dir))
 
 
+def credited_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id and name under which an artist is credited first in the snapshot log."""
+    return backfill.credited_artists(read_table(spark, data_dir, "snapshots"))
+
+
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists that a backfill would add or repair. Nothing is written."""
-    return backfill.plan_backfill(
-        read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "artists")
-    )
+    return backfill.plan_backfill(*read_tables(spark, data_dir, "snapshots", "artists"))
 
 
 def backfill_artists(

@@ -1,7 +1,6 @@
 """Turning pages of listening history into typed, validated and deduplicated plays."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import named

@@ -10,7 +10,7 @@ from playmart.ingest import cursors, items, loading
 from playmart.ingest.responses import log_responses
 from playmart.schemas import PLAY_COLUMNS
 from playmart.session import runs_on_one_machine
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 from playmart.sources.relational import DatabaseNotConfigured, RelationalTable
 from playmart.sources.warehouse import Warehouse
 
@@ -41,6 +41,11 @@ def track_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.plays.read().select(*PLAY_COLUMNS)
 
 
+def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that the next incremental load will take: those beyond the high-water marks."""
+    return loading.new_snapshots(*read_tables(spark, data_dir, "snapshots", "plays")).drop("payload")
+
+
 def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every payload and item that the play load refuses, and why."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.times import time_slot, total_time
-from playmart.operators.sequences import number_runs, slot_spans
+from playmart.operators.plays import dated
+from playmart.operators.sequences import SESSION_GAP, number_runs, slot_spans
 from playmart.schemas import PLAY_KEY
 
-# A silence strictly longer than this ends a session.
-SESSION_GAP = timedelta(minutes=30)
-
-
-def dated(plays: DataFrame) -> DataFrame:
-    return plays.where("played_at IS NOT NULL")
-
 
 def sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, numbered from 1 per listener. Sessions have no length limit."""

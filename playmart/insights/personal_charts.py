@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.times import month_start, total_time
-from playmart.insights.habits import dated
-from playmart.marts.leaderboards import CHART_SIZE, MOST_PLAYED, plays_with_artist, plays_with_track
 from playmart.operators.joins import lookup_join
 from playmart.operators.periods import Calendar
+from playmart.operators.plays import CHART_SIZE, MOST_PLAYED, dated, plays_with_artist, plays_with_track
 from playmart.operators.ranking import top_k
 
 _MOVEMENT = """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.ingest.items import plays_from_snapshots
 from playmart.insights import habits, personal_charts, service_trends, tracks
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,7 @@ def service_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's monthly share of all plays."""
-    return service_trends.genre_shares(
-        read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")
-    )
+    return service_trends.genre_shares(*read_tables(spark, data_dir, "plays", "artists"))
 
 
 def context_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

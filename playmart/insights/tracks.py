@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.times import time_slot
-from playmart.insights.habits import SESSION_GAP
 from playmart.operators.ranking import top_k
-from playmart.operators.sequences import count_transitions, one_per_instant
+from playmart.operators.sequences import SESSION_GAP, count_transitions, one_per_instant
 
 
 def name_versions(plays: DataFrame) -> DataFrame:

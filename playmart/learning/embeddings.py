@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from playmart.functions import named
 from playmart.insights.tracks import track_transitions
-from playmart.marts.leaderboards import plays_with_track
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import plays_with_track
 from playmart.session import materialize
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import named
-from playmart.marts.leaderboards import plays_with_artist
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import plays_with_artist
 from playmart.operators.ranking import top_k
 from playmart.session import materialize
 

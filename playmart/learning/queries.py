@@ -14,7 +14,7 @@ from playmart.learning.recommendations import Recommender, hit_rates
 from playmart.learning.taste_clusters import cluster_profiles, genre_profiles
 from playmart.report_dates import LAPSE_CUTOFF, RECOMMENDATION_CUTOFF
 from playmart.session import materialize
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -33,13 +33,13 @@ def recommend_tracks(
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners in eight groups by their mix of genres."""
-    plays, artists = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")
+    plays, artists = read_tables(spark, data_dir, "plays", "artists")
     return cluster_profiles(genre_profiles(plays, artists))
 
 
 def infer_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main genre of every played artist, predicted from who listens to them."""
-    plays, artists = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")
+    plays, artists = read_tables(spark, data_dir, "plays", "artists")
     predictions = materialize(infer_genres(plays, artists), "genre-predictions")
     logger.info("On %d known genres, the accuracy is %s.", *genre_accuracy(predictions).first())
     return predictions

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.text import lead_artist
-from playmart.marts.leaderboards import plays_with_track
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import plays_with_track
 from playmart.operators.ranking import number_rows, top_k
 from playmart.session import materialize
 
@@ -69,7 +69,9 @@ class Recommender:
         overall = usage.where(f"shelf = {_COMMON_SHELF}").selectExpr("listener_id", "liking AS overall")
         tastes = lookup_join(usage, overall, ["listener_id"], spread_by=["shelf"])
         tastes = lookup_join(tastes, extents, ["shelf"], spread_by=["listener_id"])
-        return cls(heard, shelves, tastes.selectExpr("*", "liking / overall / shelf_audience / 2 AS pull"))
+        by_artist = f"if(shelf = {_COMMON_SHELF}, 0, liking / overall / shelf_audience)"
+        pull = f"({by_artist} + 1 / {max(heard.count(), 1)}) / 2 AS pull"
+        return cls(heard, shelves, tastes.selectExpr("*", pull))
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each listener's ``k`` best unheard tracks, or all that remain, with rank and score."""

@@ -6,40 +6,16 @@ neither a busy listener nor a star artist ends up in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from playmart.artists.by_name import main_genres, namesakes
 from playmart.functions import named
-from playmart.functions.text import lead_artist
-from playmart.functions.times import EPOCH, total_time
+from playmart.functions.times import total_time
 from playmart.operators.joins import lookup_join
 from playmart.operators.periods import Scope
+from playmart.operators.plays import CHART_SIZE, MOST_PLAYED, latest_play, plays_with_artist, plays_with_track
 from playmart.operators.ranking import top_k
 
-CHART_SIZE = 50
-
-# The order of every chart, ahead of its own tie-breakers. An unknown duration beats any known one.
-MOST_PLAYED = "play_count DESC, total_duration_ms DESC NULLS FIRST"
-
-
-def plays_with_track(plays: DataFrame) -> DataFrame:
-    return plays.where("track_id IS NOT NULL")
-
-
-def plays_with_artist(plays: DataFrame) -> DataFrame:
-    """The plays that name an artist, with their lead artist as ``artist_name``."""
-    return plays.where("artist_names != ''").withColumn("artist_name", lead_artist())
-
-
-def latest_play(attributes: Sequence[str]) -> Column:
-    """Aggregate ``latest``: a struct with the ``attributes`` of a group's latest play.
-
-    An undated play counts as the latest. Ties go to the smallest attributes in turn, nulls last.
-    """
-    tie_breakers = ", ".join(f"{name} IS NULL, {name}" for name in attributes)
-    return F.expr(f"min(struct({EPOCH} - played_at, {tie_breakers})) AS latest")
-
 
 def track_dimension(plays: DataFrame) -> DataFrame:
     """Each track's name, artists and cover as of its latest play by any listener."""

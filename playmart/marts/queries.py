@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.marts import leaderboards, maintenance, publishing, totals
 from playmart.operators.periods import Calendar, Rolling
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 from playmart.sources.warehouse import Warehouse
 
 
@@ -35,22 +35,22 @@ def top_tracks_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top 50 lead artists per month and year."""
-    return leaderboards.top_artists(*_plays_and_artists(spark, data_dir), Calendar())
+    return leaderboards.top_artists(*read_tables(spark, data_dir, "plays", "artists"), Calendar())
 
 
 def top_artists_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top 50 lead artists per rolling window."""
-    return leaderboards.top_artists(*_plays_and_artists(spark, data_dir), Rolling())
+    return leaderboards.top_artists(*read_tables(spark, data_dir, "plays", "artists"), Rolling())
 
 
 def top_genres_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top 50 genres per month and year."""
-    return leaderboards.top_genres(*_plays_and_artists(spark, data_dir), Calendar())
+    return leaderboards.top_genres(*read_tables(spark, data_dir, "plays", "artists"), Calendar())
 
 
 def top_genres_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top 50 genres per rolling window."""
-    return leaderboards.top_genres(*_plays_and_artists(spark, data_dir), Rolling())
+    return leaderboards.top_genres(*read_tables(spark, data_dir, "plays", "artists"), Rolling())
 
 
 def latest_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def latest_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the nine marts, as views or as tables at ``location``, and summarize each by name."""
-    marts = publishing.build_marts(*_plays_and_artists(spark, data_dir))
+    marts = publishing.build_marts(*read_tables(spark, data_dir, "plays", "artists"))
     if location is None:
         return publishing.summarize_marts(publishing.publish_views(marts))
     return publishing.summarize_marts(publishing.publish_tables(marts, location))
@@ -71,7 +71,3 @@ def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots", "plays")
     maintenance.load_with_daily_totals(warehouse)
     return warehouse.daily_totals.read()
-
-
-def _plays_and_artists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")

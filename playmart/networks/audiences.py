@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 
 from playmart.functions import named
 from playmart.functions.text import lead_artist
-from playmart.insights.habits import SESSION_GAP
-from playmart.marts.leaderboards import CHART_SIZE, MOST_PLAYED, plays_with_artist, plays_with_track
 from playmart.operators.graphs import page_rank
 from playmart.operators.joins import lookup_join
-from playmart.operators.periods import play_measures
+from playmart.operators.plays import (
+    CHART_SIZE,
+    MOST_PLAYED,
+    play_measures,
+    plays_with_artist,
+    plays_with_track,
+)
 from playmart.operators.ranking import top_k
-from playmart.operators.sequences import count_transitions, one_per_instant
+from playmart.operators.sequences import SESSION_GAP, count_transitions, one_per_instant
 from playmart.operators.set_similarity import similar_sets
 from playmart.session import materialize
 

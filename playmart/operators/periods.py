@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import play_measures
 
 # Period types with the format of their labels.
 PERIOD_LABELS = {"month": "yyyy-MM", "year": "yyyy"}
@@ -24,13 +25,6 @@ WINDOW_DAYS = {"7d": 7, "30d": 30, "90d": 90, "180d": 180, "365d": 365, ALL_TIME
 WINDOW_KEYS = tuple(WINDOW_DAYS)
 
 
-def play_measures() -> list[Column]:
-    """The aggregates by which a group of plays is ranked and shown."""
-    return named(
-        play_count="count(*)", total_duration_ms="sum(duration_ms)", last_played_at="max(played_at)"
-    )
-
-
 @dataclass(frozen=True)
 class Calendar:
     """UTC months and years. Undated plays form a period with a null start."""

@@ -1,6 +1,5 @@
 """The scheduled run: from landed responses to published and tested marts."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,21 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.artists.catalog import Catalog
-from playmart.artists.dimension import try_add_new_artists
+from playmart.artists.dimension import add_new_artists
 from playmart.functions import named
 from playmart.functions.times import instant
 from playmart.ingest.loading import load_new_snapshots
 from playmart.ingest.responses import log_responses
 from playmart.marts.publishing import build_marts, publish_tables
 from playmart.operators.periods import ALL_TIME
-from playmart.quality.data_tests import check_warehouse
+from playmart.quality.data_tests import record_tests
 from playmart.quality.freshness import check_freshness
 from playmart.serving.getters import get_top_rolling
 from playmart.session import run_together
 from playmart.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -52,18 +49,12 @@ def refresh(
         load_new_snapshots(warehouse)
 
     run_together(
-        warehouse.spark, load_plays, lambda: try_add_new_artists(warehouse, responses, catalog, now)
+        warehouse.spark, load_plays, lambda: add_new_artists(warehouse, responses, catalog, now)
     )
 
-    plays = warehouse.plays.read()
-    marts = build_marts(plays, warehouse.artists.read())
+    marts = build_marts(warehouse.plays.read(), warehouse.artists.read())
     published = publish_tables(marts, warehouse.location("marts"), database)
-
-    warehouse.test_results.overwrite(check_warehouse(plays, published))
-    tests = warehouse.test_results.read()
-    for failed in tests.where("status = 'fail'").collect():
-        logger.warning("%s.%s fails its %s test %d times.", *failed[:4])
-
+    tests = record_tests(warehouse, published)
     freshness = check_freshness(warehouse.snapshots.read(), now)
     return Refresh(_report(warehouse, published, freshness, now), tests, freshness)
 

@@ -10,8 +10,8 @@ from playmart.artists.by_name import name_counts
 from playmart.functions import named
 from playmart.functions.text import lead_artist
 from playmart.functions.times import month_start
-from playmart.marts.leaderboards import plays_with_artist
 from playmart.operators.joins import lookup_join
+from playmart.operators.plays import dated, plays_with_artist
 
 _GENRE_OUTCOME = """
     CASE
@@ -46,7 +46,7 @@ def lead_mismatches(credited_plays: DataFrame) -> DataFrame:
 def genre_outcomes(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Per month, the plays that the genre marts drop, count once or count several times."""
     monthly = (
-        plays.where("played_at IS NOT NULL")
+        dated(plays)
         .groupBy(month_start(), lead_artist().alias("artist_name"))
         .count()
     )

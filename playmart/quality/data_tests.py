@@ -1,5 +1,6 @@
 """Declarative tests of the play table and the marts."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -8,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.periods import PERIOD_TYPES, WINDOW_KEYS
+from playmart.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -79,6 +83,15 @@ def check_warehouse(plays: DataFrame, marts: Mapping[str, DataFrame]) -> DataFra
     return reduce(DataFrame.union, results)
 
 
+def record_tests(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Run the declared tests, store their outcome in the warehouse and log each failure."""
+    warehouse.test_results.overwrite(check_warehouse(warehouse.plays.read(), marts))
+    results = warehouse.test_results.read()
+    for failed in results.where("status = 'fail'").collect():
+        logger.warning("%(model)s.%(column_name)s has %(failures)d %(test)s failures.", failed.asDict())
+    return results
+
+
 def _unexpected(column: str, accepted: Sequence[str]) -> Column:
     return ~F.col(column).isin(*accepted)
 

@@ -11,6 +11,7 @@ from playmart.functions.times import time_slot
 from playmart.ingest.cursors import DEFAULT_PAGE_SIZE
 from playmart.ingest.items import check_items, plays_from_snapshots, valid_items
 from playmart.ingest.loading import with_high_water_mark
+from playmart.ingest.responses import classify_responses
 from playmart.operators.payloads import parse_payloads
 from playmart.schemas import PLAY_COLUMNS, PLAY_KEY
 from playmart.session import materialize
@@ -18,6 +19,22 @@ from playmart.session import materialize
 _PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def poll_outcomes(responses: DataFrame) -> DataFrame:
+    """Responses, listeners and items per day of collection and per way in which ingest treats them."""
+    outcome = "coalesce(reason, if(item_count > 0, 'logged', 'no_items'))"
+    return (
+        classify_responses(responses)
+        .groupBy(*named(poll_date="to_date(collected_at)", outcome=outcome))
+        .agg(
+            *named(
+                response_count="count(*)",
+                listener_count="count(DISTINCT listener_id)",
+                item_count="sum(item_count)",
+            )
+        )
+    )
+
+
 def repeated_play_times(plays: DataFrame) -> DataFrame:
     """The times, null included, that a listener has more than once, and how many rows differ."""
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.functions.times import instant, micros_between, seconds_between
 from playmart.ingest.items import play_times
+from playmart.operators.plays import dated
 from playmart.operators.quantiles import exact_percentiles
 
 WARN_AFTER = timedelta(hours=3)
@@ -54,9 +55,16 @@ def reconcile_latest(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+def newest_plays(plays: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest dated plays of all listeners together. Each task hands over only its own ``n``."""
+    shown = ["listener_id", "track_name", "artist_names", "context_uri", "ingested_at"]
+    newest_first = [F.desc("played_at"), *map(F.asc_nulls_last, shown)]
+    return dated(plays).select("played_at", *shown).orderBy(*newest_first).limit(n)
+
+
 def ingest_lag(plays: DataFrame) -> DataFrame:
     """How late plays arrive, per loading day, with the exact median and 95th percentile."""
-    lags = plays.where("played_at IS NOT NULL").select(
+    lags = dated(plays).select(
         F.to_date("ingested_at").alias("ingest_date"),
         micros_between("played_at", "ingested_at").alias("lag"),
     )

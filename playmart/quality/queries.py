@@ -8,7 +8,7 @@ from playmart.ingest.items import plays_from_snapshots
 from playmart.marts.publishing import build_marts
 from playmart.quality import attribution, data_tests, deliveries, field_profile, freshness
 from playmart.report_dates import SNAPSHOTS_UNTIL
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 
 
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,17 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHO
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listener's latest raw play has reached the play table."""
-    return freshness.reconcile_latest(
-        read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "plays")
-    )
+    return freshness.reconcile_latest(*read_tables(spark, data_dir, "snapshots", "plays"))
+
+
+def spot_check_plays(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The newest plays of the whole table, to see at a glance that their fields look right."""
+    return freshness.newest_plays(read_table(spark, data_dir, "plays"), n)
+
+
+def poll_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many polls were logged, skipped as empty or quarantined."""
+    return deliveries.poll_outcomes(read_table(spark, data_dir, "poll_responses"))
 
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +55,7 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_snapshot_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that the incremental load loses to the high-water mark."""
-    return deliveries.skipped_plays(
-        read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "plays")
-    )
+    return deliveries.skipped_plays(*read_tables(spark, data_dir, "snapshots", "plays"))
 
 
 def poll_overflow_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +75,9 @@ def lead_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the plays that the genre marts drop, count once or count several times."""
-    return attribution.genre_outcomes(
-        read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")
-    )
+    return attribution.genre_outcomes(*read_tables(spark, data_dir, "plays", "artists"))
 
 
 def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist names shared by several ids, and the plays that the join by name multiplies."""
-    return attribution.shared_names(
-        read_table(spark, data_dir, "artists"), read_table(spark, data_dir, "plays")
-    )
+    return attribution.shared_names(*read_tables(spark, data_dir, "artists", "plays"))

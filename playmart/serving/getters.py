@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.marts.leaderboards import CHART_SIZE
 from playmart.marts.totals import NEWEST_FIRST, RECENT_PLAYS
+from playmart.operators.plays import CHART_SIZE
 from playmart.operators.ranking import top_k
 
 
@@ -30,9 +30,15 @@ def slice_mart(
     return mart.select(*columns)
 
 
-def for_listener(rows: DataFrame, listener_id: int, order: str = "position") -> DataFrame:
+def for_listener(rows: DataFrame, listener_id: int) -> DataFrame:
     """One listener's rows of a getter's result, sorted for display."""
-    return slice_mart(rows, {"listener_id": listener_id}).orderBy(order)
+    return slice_mart(rows, {"listener_id": listener_id}).orderBy("position")
+
+
+def get_chart(chart: DataFrame) -> DataFrame:
+    """A whole leaderboard with its ``position``: by window key as text or by newest period, then rank."""
+    scope = "window_key" if "window_key" in chart.columns else "period_type, period_start DESC NULLS FIRST"
+    return _numbered(chart, f"{scope}, rank")
 
 
 def get_recent(recent: DataFrame, limit: int = RECENT_PLAYS) -> DataFrame:
@@ -42,7 +48,8 @@ def get_recent(recent: DataFrame, limit: int = RECENT_PLAYS) -> DataFrame:
 
 def get_top_rolling(chart: DataFrame, window_key: str = "30d", limit: int = CHART_SIZE) -> DataFrame:
     """One window of a rolling leaderboard. An unknown key gives no rows."""
-    return slice_mart(chart, {"window_key": window_key}).where(F.col("rank") <= limit)
+    window = slice_mart(chart, {"window_key": window_key})
+    return window.where(F.col("rank") <= limit).selectExpr("*", "int(rank) AS position")
 
 
 def get_top_calendar(chart: DataFrame, period_type: str = "month", limit: int = CHART_SIZE) -> DataFrame:

@@ -4,17 +4,19 @@ Each builds only the window or period type that it serves instead of the whole m
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import report_dates
 from playmart.ingest.items import plays_from_snapshots
-from playmart.marts.leaderboards import CHART_SIZE, top_artists, top_genres, top_tracks
-from playmart.marts.totals import daily_totals, recent_plays, window_totals
+from playmart.marts.leaderboards import top_artists, top_genres, top_tracks
+from playmart.marts.totals import RECENT_PLAYS, daily_totals, recent_plays, window_totals
 from playmart.operators.periods import ALL_TIME, WINDOW_KEYS, Calendar, Rolling
+from playmart.operators.plays import CHART_SIZE
 from playmart.serving import dashboard, getters
 from playmart.session import materialize
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 
 
 def top_tracks_from_snapshots(
@@ -28,12 +30,42 @@ def top_tracks_from_snapshots(
     parsed = plays_from_snapshots(read_table(spark, data_dir, "snapshots"))
     # The leaderboard reads its plays three times; written down, they are parsed only once.
     plays = materialize(parsed.select("listener_id", "played_at", "duration_ms", *track), "plays")
-    chart = top_tracks(plays, Rolling([window_key] if window_key in WINDOW_KEYS else WINDOW_KEYS))
+    chart = top_tracks(plays, _scope_for(window_key))
     return getters.get_top_rolling(chart, window_key).select(
         "listener_id", *track, "play_count", "total_minutes", "last_played_at", "rank"
     )
 
 
+def get_recent(spark: SparkSession, data_dir: str, limit: int = RECENT_PLAYS) -> DataFrame:
+    """Each listener's newest plays in serving order; never more than the 50 that the mart holds."""
+    return getters.get_recent(recent_plays(read_table(spark, data_dir, "plays")), limit)
+
+
+def get_top_rolling(spark: SparkSession, data_dir: str, window_key: str = "30d") -> DataFrame:
+    """One window of each listener's track, artist and genre leaderboards. An unknown key gives no rows."""
+    plays, artists = read_tables(spark, data_dir, "plays", "artists")
+    scope = _scope_for(window_key)
+    charts = [
+        ("track", "track_name", top_tracks(plays, scope)),
+        ("artist", "artist_names", top_artists(plays, artists, scope)),
+        ("genre", "genre", top_genres(plays, artists, scope)),
+    ]
+    figures = ["play_count", "total_minutes", "last_played_at"]
+    served = (
+        getters.get_top_rolling(chart, window_key).selectExpr(
+            "listener_id", f"'{entity}' AS entity", "rank", f"{name} AS name", *figures
+        )
+        for entity, name, chart in charts
+    )
+    return reduce(DataFrame.union, served)
+
+
+def get_totals(spark: SparkSession, data_dir: str, window_key: str | None = None) -> DataFrame:
+    """Each listener's totals for one rolling window, or for all of them ordered by key as text."""
+    totals = window_totals(read_table(spark, data_dir, "plays"), _scope_for(window_key))
+    return getters.get_totals(totals, window_key)
+
+
 def recent_plays_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's 50 newest plays in display pages of ten."""
     return dashboard.pages_of_plays(recent_plays(read_table(spark, data_dir, "plays")))
@@ -96,7 +128,7 @@ def today_minutes(spark: SparkSession, data_dir: str, today: date = report_dates
 
 def leaderboard_cards(spark: SparkSession, data_dir: str, n: int = dashboard.CARD_SIZE) -> DataFrame:
     """Each listener's top five tracks and artists of the past 30 days and genres of all time."""
-    plays, artists = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "artists")
+    plays, artists = read_tables(spark, data_dir, "plays", "artists")
     scopes = {card: Rolling([key]) for card, key in dashboard.CARD_WINDOWS.items()}
     return dashboard.cards(
         top_tracks(plays, scopes["tracks"], n),
@@ -109,3 +141,8 @@ def leaderboard_cards(spark: SparkSession, data_dir: str, n: int = dashboard.CAR
 def play_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable listing of every item in the landed responses."""
     return dashboard.list_items(read_table(spark, data_dir, "poll_responses"))
+
+
+def _scope_for(window_key: str | None) -> Rolling:
+    """The one window that a getter will keep, or all of them if the key names none."""
+    return Rolling([window_key]) if window_key in WINDOW_KEYS else Rolling()

@@ -21,15 +21,24 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are small, and clearing a default 64 MB page for each sort costs more than the sort.
+SINGLE_MACHINE_TUNING = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(
     app_name: str = "playmart", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's tuning; ``conf`` adds to it or overrides it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(conf or {})})
+    local = SINGLE_MACHINE_TUNING if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.functions import named
 from playmart.functions.times import month_start
+from playmart.operators.plays import dated, plays_with_track
 
 QUANTILE_PERCENTS = (50, 90, 99)
 
@@ -41,7 +42,7 @@ def heavy_tracks(plays: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     cut, counters = 0.75 * share, ceil(3.5 / (0.25 * share))
     return (
-        plays.where("played_at IS NOT NULL AND track_id IS NOT NULL")
+        plays_with_track(dated(plays))
         .groupBy(*named(play_year="year(played_at)"))
         .agg(*named(year_plays="count(*)", top=f"approx_top_k(track_id, {ceil(2 / share)}, {counters})"))
         .selectExpr("play_year", "inline(top) AS (track_id, play_estimate)", "year_plays")

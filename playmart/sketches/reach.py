@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.functions.text import lead_artist
 from playmart.functions.times import instant
-from playmart.marts.leaderboards import plays_with_artist
 from playmart.operators.periods import Calendar, Rolling
+from playmart.operators.plays import dated, plays_with_artist
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def daily_audience_table(warehouse: Warehouse) -> StoredTable:
 def daily_audience(plays: DataFrame) -> DataFrame:
     """Per lead artist and day, the plays and a sketch of the listeners of at most 8 KB."""
     return (
-        plays_with_artist(plays.where("played_at IS NOT NULL"))
+        plays_with_artist(dated(plays))
         .groupBy("artist_name", *named(play_date="to_date(played_at)"))
         .agg(*named(play_count="count(*)", listeners=_sketch("listener_id", ARTIST_PRECISION)))
     )

@@ -27,6 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, table), table)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

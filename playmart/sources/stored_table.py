@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.operators.joins import lookup_join
 from playmart.session import cached
 from playmart.sources.versions import VersionLog
 
@@ -62,12 +63,12 @@ class StoredTable:
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their ``key`` with one of ``rows``."""
         stored = self.read_months_of(rows) if self.time in key else self.read()
-        return stored.join(rows.select(*key), list(key), "left_semi")
+        return self._match(stored, rows.select(*key), "left_semi")
 
     def read_stream(self) -> DataFrame:
         """Rows as they are written, at least once. Meant for tables that are only appended to."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.location}/data")
+        return reader.parquet(f"{self.location}/data/*")
 
     def start_from(self, path: str) -> None:
         """Make the Parquet files at ``path`` the first version, unless there is one already.
@@ -117,15 +118,19 @@ class StoredTable:
         stale = stale.select(*key)
         hit = self._files_holding(candidates, stale)
         if hit:
-            added += self._write(self._scan(sorted(hit)).join(stale, list(key), "left_anti"))
+            added += self._write(self._match(self._scan(sorted(hit)), stale, "left_anti"))
         self._versions.commit(version + 1, [file for file in files if file not in hit] + added)
 
+    def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # The keys of a batch can be many, so they get few salts; adaptive execution splits the rest.
+        others = [name for name in self.schema.names if name not in keys.columns]
+        return lookup_join(stored, keys, keys.columns, how, spread_by=others[:1] or keys.columns, salts=4)
+
     def _files_holding(self, files: list[str], keys: DataFrame) -> set[str]:
         if not files:
             return set()
-        located = self._scan(files).select(*keys.columns, "_metadata.file_path")
-        found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        return {_plain_path(row.file_path) for row in found.collect()}
+        found = self._match(self._scan(files).select("*", "_metadata.file_path"), keys, "left_semi")
+        return {_plain_path(row.file_path) for row in found.select("file_path").distinct().collect()}
 
     def _read_pruned(self, rows: DataFrame, time: str | None, keep: Callable) -> DataFrame:
         return self._scan(self._prune(self.files(), rows, time, keep))
@@ -161,7 +166,7 @@ class StoredTable:
         return self._list(folder)
 
 
-def _month(time: str):
+def _month(time: str) -> Column:
     return F.expr(f"coalesce(left(string(to_date({time})), 7), '{_UNDATED}')")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playmart.artists.catalog import Catalog
-from playmart.artists.dimension import try_add_new_artists
+from playmart.artists.dimension import add_new_artists
 from playmart.ingest.loading import accepted_plays, merge_if_newer
 from playmart.ingest.responses import log_responses
 from playmart.sources.warehouse import Warehouse
@@ -37,6 +37,6 @@ def enrich_from_stream(
     """Add unseen first-credited artists to the dimension. A failed lookup never stops the stream."""
 
     def update(tables: Warehouse, batch: DataFrame, _batch_id: int) -> None:
-        try_add_new_artists(tables, batch, catalog, now)
+        add_new_artists(tables, batch, catalog, now)
 
     drain(snapshots, warehouse, "artists", update)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from playmart.functions import named
 from playmart.functions.times import interval_sql, seconds_between
 from playmart.ingest.items import play_times
-from playmart.insights.habits import SESSION_GAP
 from playmart.operators.joins import lookup_join
-from playmart.operators.sequences import merge_runs, slot_spans
+from playmart.operators.sequences import SESSION_GAP, merge_runs, slot_spans
 from playmart.quality.freshness import WARN_AFTER, silence_status
 from playmart.schemas import PLAY_KEY
 from playmart.session import cached

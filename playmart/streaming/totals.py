@@ -8,11 +8,18 @@ from playmart.functions import named
 from playmart.functions.times import total_time
 from playmart.ingest.items import plays_from_snapshots
 from playmart.ingest.loading import merge_if_newer
-from playmart.marts.leaderboards import CHART_SIZE, MOST_PLAYED, plays_with_artist
 from playmart.marts.maintenance import DAY_KEY, stored_on_days_of
 from playmart.marts.totals import daily_totals
 from playmart.operators.joins import lookup_join
-from playmart.operators.periods import Rolling, play_measures
+from playmart.operators.periods import Rolling
+from playmart.operators.plays import (
+    CHART_SIZE,
+    MOST_PLAYED,
+    dated,
+    play_measures,
+    plays_with_artist,
+    plays_with_track,
+)
 from playmart.operators.ranking import top_k
 from playmart.session import cached
 from playmart.sources.stored_table import StoredTable
@@ -73,9 +80,7 @@ def maintain_top_tracks(warehouse: Warehouse, plays: DataFrame, window_key: str
             live_top_tracks(tables, window_key).upsert(chart.select("*", *total_time("minutes")), listener, touched)
             state.upsert(in_window, listener, touched)
 
-    counted = plays.where("track_id IS NOT NULL AND played_at IS NOT NULL").select(
-        "listener_id", "played_at", "track_id", "duration_ms"
-    )
+    counted = plays_with_track(dated(plays)).select("listener_id", "played_at", "track_id", "duration_ms")
     drain(counted, warehouse, f"live_top_tracks_{window_key}", update)
 
 
@@ -92,10 +97,10 @@ def maintain_genre_trends(warehouse: Warehouse, plays: DataFrame, artists: DataF
     This is a native streaming aggregation. Its state is a row per day and genre, small enough to
     keep for ever, so it needs no watermark and drops no late play.
     """
-    dated = plays_with_artist(plays.where("played_at IS NOT NULL"))
+    credited = plays_with_artist(dated(plays))
     genres = main_genres(artists).where("genre IS NOT NULL")
     trends = (
-        lookup_join(dated, genres, ["artist_name"], spread_by=["listener_id", "played_at"])
+        lookup_join(credited, genres, ["artist_name"], spread_by=["listener_id", "played_at"])
         .groupBy(F.window("played_at", "7 days", "1 day"), "genre")
         .agg(
             *named(play_count="sum(artist_count)"),

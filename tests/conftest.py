@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql-warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
