@@ -10,6 +10,7 @@ from playmart.functions import named
 from playmart.functions.times import EPOCH
 from playmart.ingest.items import check_items, latest_copies, rejects
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import spread_if_small
 from playmart.schemas import PLAY_KEY
 from playmart.session import cached
 from playmart.sources.stored_table import StoredTable
@@ -20,16 +21,19 @@ class RejectedInputError(ValueError):
     """A strict load met an unparseable payload or an invalid item."""
 
 
+def high_water_marks(plays: DataFrame) -> DataFrame:
+    return plays.groupBy("listener_id").agg(*named(high_water_mark="max(ingested_at)"))
+
+
 def with_high_water_mark(rows: DataFrame, plays: DataFrame) -> DataFrame:
     """Add each listener's ``high_water_mark``: their latest ``ingested_at``, or else 1970."""
-    marks = plays.groupBy("listener_id").agg(*named(high_water_mark="max(ingested_at)"))
-    marked = lookup_join(rows, marks, ["listener_id"], "left", spread_by=["snapshot_id"])
+    marked = lookup_join(rows, high_water_marks(plays), ["listener_id"], "left", spread_by=["snapshot_id"])
     return marked.withColumn("high_water_mark", F.expr(f"coalesce(high_water_mark, {EPOCH})"))
 
 
 def new_snapshots(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     """The snapshots collected strictly after their listener's high-water mark."""
-    marked = with_high_water_mark(snapshots, plays)
+    marked = with_high_water_mark(spread_if_small(snapshots), plays)
     return marked.where("collected_at > high_water_mark").select(*snapshots.columns)
 
 

@@ -5,17 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer expects ``rows`` to have; no job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+from playmart.operators.sizing import fits_broadcast
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+SALTS = 16
 
 
 def lookup_join(

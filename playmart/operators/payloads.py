@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import spread_if_small
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,7 +31,8 @@ def parse_payloads(rows: DataFrame, schema: str) -> DataFrame:
     # A filter is not pushed through a generator, so later filters cannot repeat the parsing.
     whole = "coalesce(_frame.complete AND size(_frame.values) = 1, false)"
     return (
-        rows.withColumn("_typed", F.from_json(framed, frame, _STANDARD_JSON))
+        spread_if_small(rows)
+        .withColumn("_typed", F.from_json(framed, frame, _STANDARD_JSON))
         .withColumn("_frame", F.explode(F.array(parsed)))
         .selectExpr("*", f"{whole} AS parseable", f"if({whole}, _frame.values[0], NULL) AS body")
         .drop("_typed", "_frame")

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from playmart.functions import named
+from playmart.operators.sizing import spread_if_small
 
 # Ship the helpers below with the task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +36,7 @@ def profile_fields(snapshots: DataFrame) -> DataFrame:
     reduced to one row per path and type before it returns to Spark.
     """
     return (
-        snapshots.select("collected_at", "payload")
+        spread_if_small(snapshots.select("collected_at", "payload"))
         .mapInArrow(_profile_batches, _PARTIAL_PROFILE)
         .groupBy("path", "json_type")
         .agg(

@@ -28,13 +28,13 @@ def live_sessions(warehouse: Warehouse) -> StoredTable:
 
 def maintain_sessions(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Keep listening sessions current from a stream of snapshots, counting each play time once."""
-    drain(play_times(snapshots), warehouse, "live_sessions", _update_sessions)
+    drain(snapshots, warehouse, "live_sessions", _update_sessions)
 
 
 def _update_sessions(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
     seen = warehouse.table("live_sessions_plays", "listener_id BIGINT, played_at TIMESTAMP_NTZ", "played_at")
     sessions = live_sessions(warehouse)
-    with cached(batch.distinct()) as arrived:
+    with cached(play_times(batch).distinct()) as arrived:
         seen.append_missing(arrived, PLAY_KEY)
 
         reach = arrived.groupBy("listener_id").agg(
