@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playmart.artists.documents import latest_documents
 from playmart.functions import named
 from playmart.functions.times import EPOCH
 from playmart.operators.ranking import number_rows
 from playmart.session import materialize
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_files, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -29,12 +29,16 @@ class Catalog(Protocol):
 
 @dataclass(frozen=True)
 class LandedCatalog:
-    """Catalog answers that were fetched earlier and landed as a table."""
+    """Catalog answers that were fetched earlier and landed as files at ``path``.
 
-    lookups: DataFrame
+    The files are listed at each lookup, so new answers are seen and a missing folder fails only that.
+    """
+
+    path: str
+    file_format: str = "parquet"
 
     def look_up(self, ids: DataFrame) -> DataFrame:
-        return latest_documents(self.lookups).join(ids, "artist_id", "left_semi")
+        return _answered(read_files(ids.sparkSession, self.path, "artist_lookups", self.file_format), ids)
 
 
 @dataclass(frozen=True)
@@ -71,12 +75,12 @@ class ServiceCatalog:
             .mapInPandas(send, "lookup_id BIGINT, payload STRING")
             .selectExpr("*", f"{EPOCH} AS fetched_at")
         )
-        return LandedCatalog(materialize(answers, "catalog-answers")).look_up(requests)
+        return _answered(materialize(answers, "catalog-answers"), requests)
 
 
-def landed_catalog(spark: SparkSession, data_dir: str) -> LandedCatalog:
+def landed_catalog(data_dir: str) -> LandedCatalog:
     """The catalog answers in a folder of input tables."""
-    return LandedCatalog(read_table(spark, data_dir, "artist_lookups"))
+    return LandedCatalog(table_path(data_dir, "artist_lookups"))
 
 
 def plan_requests(ids: DataFrame) -> DataFrame:
@@ -91,3 +95,7 @@ def resolve(ids: DataFrame, catalog: Catalog) -> DataFrame:
     return requests.join(catalog.look_up(requests), "artist_id", "left").selectExpr(
         "artist_id", "request_id", "artist_name IS NOT NULL AS resolved", "artist_name"
     )
+
+
+def _answered(lookups: DataFrame, ids: DataFrame) -> DataFrame:
+    return latest_documents(lookups).join(ids, "artist_id", "left_semi")

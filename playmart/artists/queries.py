@@ -23,7 +23,7 @@ def ingest_new_artists(
     """The dimension after the unknown first-credited artists of the landed responses were added."""
     warehouse = Warehouse.scratch(spark, data_dir, "artists")
     responses = read_table(spark, data_dir, "poll_responses")
-    dimension.add_new_artists(warehouse, responses, landed_catalog(spark, data_dir), now)
+    dimension.add_new_artists(warehouse, responses, landed_catalog(data_dir), now)
     return dimension.with_genres_as_text(warehouse.artists.read())
 
 
@@ -45,7 +45,7 @@ def resolve_new_artists(
 ) -> DataFrame:
     """The ids that the dimension lacks, resolved 50 at a time; by default from landed answers."""
     ids = dimension.unknown_artist_ids(*read_tables(spark, data_dir, "snapshots", "artists"))
-    return resolve(ids, catalog or landed_catalog(spark, data_dir))
+    return resolve(ids, catalog or landed_catalog(data_dir))
 
 
 def credited_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +63,11 @@ def backfill_artists(
 ) -> DataFrame:
     """The dimension after a backfill from the whole snapshot log."""
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots", "artists")
-    backfill.run_backfill(warehouse, landed_catalog(spark, data_dir), now, dry_run)
+    backfill.run_backfill(warehouse, landed_catalog(data_dir), now, dry_run)
     return dimension.with_genres_as_text(warehouse.artists.read())
 
 
 def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many artists a backfill finds, adds, updates and fails to resolve."""
-    return backfill.summarize_backfill(
-        read_table(spark, data_dir, "snapshots"),
-        read_table(spark, data_dir, "artists"),
-        landed_catalog(spark, data_dir),
-    )
+    snapshots, artists = read_tables(spark, data_dir, "snapshots", "artists")
+    return backfill.summarize_backfill(snapshots, artists, landed_catalog(data_dir))

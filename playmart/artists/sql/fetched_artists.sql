@@ -6,4 +6,5 @@ SELECT * EXCLUDE (lookup_id, doc_position, fetched_at),
     first_seen_at AS updated_at
 FROM parse_artist_documents
 WHERE artist_name IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, lookup_id DESC, doc_position DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY artist_id ORDER BY fetched_at DESC, lookup_id DESC, doc_position DESC) = 1

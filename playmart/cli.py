@@ -44,7 +44,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landed responses, publish the marts and test them."""
     responses = read_files(spark, options.responses, "poll_responses", options.format)
-    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(spark, options)
+    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(options)
     _deliver(refresh(warehouse, responses, catalog, options.now, options.database).report, options)
 
 
@@ -54,7 +54,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     responses = stream_files(spark, options.responses, "poll_responses", options.format)
     loads.log_response_stream(warehouse, responses, options.now)
     loads.load_play_stream(warehouse, warehouse.snapshots.read_stream())
-    loads.enrich_from_stream(warehouse, responses, _catalog(spark, options), options.now)
+    loads.enrich_from_stream(warehouse, responses, _catalog(options), options.now)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,7 +64,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add missing artists and repair incomplete ones."""
-    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(spark, options)
+    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(options)
     _deliver(run_backfill(warehouse, catalog, options.now, options.dry_run).plan, options)
 
 
@@ -82,10 +82,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(ready_made_queries()[options.name](spark, options.data_dir), options)
 
 
-def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+def _catalog(options: argparse.Namespace) -> Catalog:
     if options.service:
         return ServiceCatalog(resolve_name(options.service))
-    return LandedCatalog(read_files(spark, options.lookups, "artist_lookups", options.format))
+    return LandedCatalog(options.lookups, options.format)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

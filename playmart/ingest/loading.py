@@ -12,7 +12,7 @@ from playmart.ingest.items import check_items, latest_copies, rejects
 from playmart.operators.joins import lookup_join
 from playmart.operators.sizing import spread_if_small
 from playmart.schemas import PLAY_KEY
-from playmart.session import cached
+from playmart.session import cached, materialize
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 
@@ -22,21 +22,28 @@ class RejectedInputError(ValueError):
 
 
 def high_water_marks(plays: DataFrame) -> DataFrame:
+    """Each listener's ``high_water_mark``: the latest ``ingested_at`` among their stored plays."""
     return plays.groupBy("listener_id").agg(*named(high_water_mark="max(ingested_at)"))
 
 
-def with_high_water_mark(rows: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add each listener's ``high_water_mark``: their latest ``ingested_at``, or else 1970."""
-    marked = lookup_join(rows, high_water_marks(plays), ["listener_id"], "left", spread_by=["snapshot_id"])
+def with_high_water_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the listener's mark to snapshots or their items. Without stored plays it is 1970."""
+    marked = lookup_join(rows, marks, ["listener_id"], "left", spread_by=["snapshot_id"])
     return marked.withColumn("high_water_mark", F.expr(f"coalesce(high_water_mark, {EPOCH})"))
 
 
-def new_snapshots(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
+def new_snapshots(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
     """The snapshots collected strictly after their listener's high-water mark."""
-    marked = with_high_water_mark(spread_if_small(snapshots), plays)
+    marked = with_high_water_mark(snapshots, marks)
     return marked.where("collected_at > high_water_mark").select(*snapshots.columns)
 
 
+def read_new_snapshots(warehouse: Warehouse) -> DataFrame:
+    """The new snapshots of the stored log, without touching the payloads of its other files."""
+    marks = materialize(high_water_marks(warehouse.plays.read()), "high-water-marks")
+    return warehouse.snapshots.read_chosen(lambda log: new_snapshots(spread_if_small(log), marks))
+
+
 def quarantine_rejects(warehouse: Warehouse, checked: DataFrame) -> None:
     """Record the refused payloads and items among ``checked``, each once."""
     key = ["snapshot_id", "item_position", "collected_at"]
@@ -73,8 +80,7 @@ def load_new_snapshots(warehouse: Warehouse, strict: bool = False) -> None:
     A loaded play replaces every stored row with its listener and time. The marks are read from the
     table that the merge commits to, so they move exactly when the plays are stored.
     """
-    snapshots = new_snapshots(warehouse.snapshots.read(), warehouse.plays.read())
-    with accepted_plays(warehouse, snapshots, strict) as plays:
+    with accepted_plays(warehouse, read_new_snapshots(warehouse), strict) as plays:
         warehouse.plays.upsert(plays, PLAY_KEY)
 
 

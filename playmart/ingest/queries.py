@@ -43,7 +43,8 @@ def track_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the next incremental load will take: those beyond the high-water marks."""
-    return loading.new_snapshots(*read_tables(spark, data_dir, "snapshots", "plays")).drop("payload")
+    snapshots, plays = read_tables(spark, data_dir, "snapshots", "plays")
+    return loading.new_snapshots(snapshots, loading.high_water_marks(plays)).drop("payload")
 
 
 def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:

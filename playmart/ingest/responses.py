@@ -13,19 +13,15 @@ from playmart.session import cached
 from playmart.sources.warehouse import Warehouse
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Rows that share a ``response_id`` are copies, so any of them will do."""
-    return keep_first(responses, ["response_id"], "collected_at")
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its ``item_count`` and the ``reason`` to quarantine it, if any."""
-    page = schemas.history_payload(schemas.ITEM_TIME)
-    return parse_payloads(distinct_responses(responses), page).selectExpr(
+    classified = parse_payloads(responses, schemas.history_payload(schemas.ITEM_TIME)).selectExpr(
         "* EXCEPT (parseable, body)",
         "coalesce(array_size(body.items), 0) AS item_count",
         "CASE WHEN payload IS NULL THEN 'no_payload' WHEN NOT parseable THEN 'bad_json' END AS reason",
     )
+    # Rows that share a response_id are copies, so any of them will do.
+    return keep_first(classified, ["response_id"], "collected_at")
 
 
 def log_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:

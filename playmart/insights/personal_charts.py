@@ -108,19 +108,33 @@ def yearly_summary(plays: DataFrame) -> DataFrame:
     def most_played(entity: str) -> str:
         return f"(min(struct(-plays, -ms, {entity})) FILTER (WHERE {entity} IS NOT NULL)).{entity}"
 
-    tracks = totals_by(yearly, "track_id").groupBy(*key).agg(
-        *named(distinct_track_count="count(track_id)"),
-        *total_time("minutes", milliseconds="sum(ms)"),
-        *named(top_track_id=most_played("track_id")),
+    tracks = (
+        totals_by(yearly, "track_id")
+        .groupBy(*key)
+        .agg(
+            *named(distinct_track_count="count(track_id)"),
+            *total_time("minutes", milliseconds="sum(ms)"),
+            *named(top_track_id=most_played("track_id")),
+        )
     )
-    days = totals_by(yearly.withColumn("day", F.to_date("played_at")), "day").groupBy(*key).agg(
-        *named(play_count="sum(plays)", active_days="count(*)", busiest_date="min(struct(-plays, day)).day")
+    days = (
+        totals_by(yearly.withColumn("day", F.to_date("played_at")), "day")
+        .groupBy(*key)
+        .agg(
+            *named(
+                play_count="sum(plays)",
+                active_days="count(*)",
+                busiest_date="min(struct(-plays, day)).day",
+            )
+        )
     )
     artists = (
         totals_by(plays_with_artist(yearly), "artist_name")
         .selectExpr("*", "min(play_year) OVER (PARTITION BY listener_id, artist_name) AS first_year")
         .groupBy(*key)
-        .agg(*named(top_artist=most_played("artist_name"), new_artist_count="count_if(play_year = first_year)"))
+        .agg(
+            *named(top_artist=most_played("artist_name"), new_artist_count="count_if(play_year = first_year)")
+        )
     )
     summary = days.join(tracks, key).join(artists, key, "left").fillna({"new_artist_count": 0})
     return summary.selectExpr("* EXCEPT (busiest_date)", "busiest_date")

@@ -96,7 +96,10 @@ def cohort_retention(plays: DataFrame) -> DataFrame:
     )
     # Every member is active in the cohort's own month, so no month has more active listeners.
     return (
-        months.groupBy("cohort_month", *named(months_since="int(months_between(month_start, cohort_month))"))
-        .agg(*named(cohort_size="max(count(*)) OVER (PARTITION BY cohort_month)", active_listeners="count(*)"))
+        months.withColumn("months_since", F.months_between("month_start", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            *named(cohort_size="max(count(*)) OVER (PARTITION BY cohort_month)", active_listeners="count(*)")
+        )
         .selectExpr("*", "active_listeners / cohort_size AS retention")
     )

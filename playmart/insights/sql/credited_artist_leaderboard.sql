@@ -6,7 +6,9 @@ WITH credited AS (
     WHERE artist_id != ''
 )
 SELECT listener_id,
-    row_number() OVER (PARTITION BY listener_id ORDER BY count(*) DESC, sum(duration_ms) DESC NULLS FIRST, artist_id) AS rank,
+    row_number() OVER (
+        PARTITION BY listener_id
+        ORDER BY count(*) DESC, sum(duration_ms) DESC NULLS FIRST, artist_id) AS rank,
     artist_id, artist_name, image_url, count(*) AS play_count,
     count(*) FILTER (artist_id = first_id) AS first_credit_count, sum(duration_ms) / 6e4 AS total_minutes
 FROM credited LEFT JOIN artists USING (artist_id)

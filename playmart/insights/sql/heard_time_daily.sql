@@ -3,7 +3,8 @@ WITH instants AS (
         lead(played_at) OVER (PARTITION BY listener_id ORDER BY played_at) AS next_at
     FROM plays WHERE played_at IS NOT NULL GROUP BY listener_id, played_at
 ), cut AS (
-    SELECT *, if(listed IS NULL, NULL, least(listed, date_diff('microsecond', played_at, next_at) // 1000)) AS heard
+    SELECT *, date_diff('microsecond', played_at, next_at) // 1000 AS room,
+        if(listed IS NULL, NULL, least(listed, room)) AS heard
     FROM instants
 )
 SELECT listener_id, played_at::DATE AS play_date, count(*) AS play_count,

@@ -20,7 +20,11 @@ def embed_tracks(plays: DataFrame, dimensions: int = 32, steps: int = 4) -> Data
 
     ``transition_count`` is the evidence behind it; at 0 the track never met another in a session.
     """
-    moves = track_transitions(plays).where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (track_id, neighbour)", "weight")
+    moves = (
+        track_transitions(plays)
+        .where("src != dst")
+        .selectExpr("stack(2, src, dst, dst, src) AS (track_id, neighbour)", "weight")
+    )
     # A track is also its own neighbour. Otherwise two tracks that only meet each other would swap
     # their vectors for ever instead of converging.
     stays = plays_with_track(plays).selectExpr("track_id", "track_id AS neighbour", "1L").distinct()

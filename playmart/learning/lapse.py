@@ -39,12 +39,14 @@ def predict_lapse(plays: DataFrame, cutoff: datetime) -> DataFrame:
     A logistic regression is trained on earlier cutoffs whose horizons end by ``cutoff``. Later plays
     decide ``lapsed`` and nothing else.
     """
-    cases = materialize(_cases(plays, cutoff), "lapse-cases").withColumn("features", array_to_vector("inputs"))
+    cases = materialize(_cases(plays, cutoff), "lapse-cases")
+    cases = cases.withColumn("features", array_to_vector("inputs"))
     past, present = cases.where("cutoffs_ago > 0"), cases.where("cutoffs_ago = 0")
 
     known, lapses = past.selectExpr("count(*)", "count_if(lapsed)").first()
     if 0 < lapses < known:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(past.selectExpr("features", "double(lapsed) AS label"))
+        labelled = past.selectExpr("features", "double(lapsed) AS label")
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
         scored = model.transform(present).withColumn("lapse_probability", vector_to_array("probability")[1])
     else:
         # With one outcome or none there is nothing to tell apart; the smoothed base rate is left.

@@ -82,15 +82,11 @@ class Recommender:
         return self._best_unheard(self.tastes.where(f"shelf = {_COMMON_SHELF}"), k)
 
     def _best_unheard(self, tastes: DataFrame, k: int) -> DataFrame:
-        until = f"least(last, first + heard_count + {k} - 1)"
         positions = (
-            tastes.selectExpr(
-                "listener_id", "pull", f"{until} AS last", f"explode(sequence(first, {until}, {_BLOCK})) AS block"
-            )
+            tastes.withColumn("last", F.expr(f"least(last, first + heard_count + {k} - 1)"))
+            .selectExpr("*", f"explode(sequence(first, last, {_BLOCK})) AS block")
             .repartition("listener_id", "block")
-            .selectExpr(
-                "listener_id", "pull", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS position"
-            )
+            .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS position")
         )
         scored = (
             lookup_join(positions, self.shelves.drop("shelf"), ["position"], spread_by=["listener_id"])

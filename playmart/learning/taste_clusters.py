@@ -1,10 +1,12 @@
 """Segmenting listeners by their mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.artists.by_name import main_genres
 from playmart.functions import named
@@ -18,33 +20,52 @@ MAX_ITERATIONS = 50
 
 
 def genre_profiles(plays: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each listener's ``genre_plays``, and a ``profile`` array with every main genre's share of them."""
+    """Each listener's ``genre_plays``, and a sparse ``profile`` with each main genre's share of them."""
     genres = main_genres(artists).where("genre IS NOT NULL")
     axes = number_rows(genres.select("genre").distinct(), ["genre"], "axis")
     placed = materialize(genres.join(axes, "genre").drop("genre"), "genre-axes")
     listens = plays_with_artist(plays).groupBy("listener_id", "artist_name").count()
-    shares = f"transform(sequence(1L, {max(axes.count(), 1)}L), i -> coalesce(mix[i], 0) / genre_plays)"
+    profile = _sparse_vector(axes.count(), "mix.axis", "transform(mix.plays, plays -> plays / genre_plays)")
     return (
         lookup_join(listens, placed, ["artist_name"], spread_by=["listener_id"])
-        .groupBy("listener_id", "axis")
+        .groupBy("listener_id", *named(axis="axis - 1"))
         .agg(*named(plays="sum(count * artist_count)"))
         .groupBy("listener_id")
-        .agg(*named(genre_plays="sum(plays)", mix="map_from_entries(collect_list(struct(axis, plays)))"))
-        .selectExpr("listener_id", "genre_plays", f"{shares} AS profile")
+        .agg(*named(genre_plays="sum(plays)", mix="sort_array(collect_list(struct(axis, plays)))"))
+        .select("listener_id", "genre_plays", profile.alias("profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Each listener's k-means ``cluster`` and Euclidean ``distance`` to the mean of its members."""
-    points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
+    points = materialize(profiles, "profiles")
     if points.isEmpty():
         return points.selectExpr("listener_id", "genre_plays", "0 AS cluster", "0D AS distance")
 
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster").fit(points)
-    assigned = model.transform(points)
+    k_means = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol="profile", predictionCol="cluster")
+    assigned = k_means.fit(points).transform(points)
     # The model's centres are one step behind its assignment, so the k means are taken afresh.
-    means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = "zip_with(profile, mean, (share, usual) -> pow(share - usual, 2))"
-    return assigned.join(F.broadcast(means), "cluster").selectExpr(
-        "listener_id", "genre_plays", "cluster", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
+    means = (
+        assigned.groupBy("cluster")
+        .agg(vector_to_array(Summarizer.mean(F.col("profile"))).alias("mean"))
+        .selectExpr("*", f"{_sum_of_squares('mean')} AS mean_squares")
     )
+    # On the genres that a listener never plays, their difference from the mean is the mean itself.
+    played = _sum_of_squares("zip_with(own.values, own.indices, (share, i) -> share - mean[i])")
+    unplayed = f"greatest(mean_squares - {_sum_of_squares('transform(own.indices, i -> mean[i])')}, 0)"
+    return (
+        assigned.withColumn("own", F.unwrap_udt("profile"))
+        .join(F.broadcast(means), "cluster")
+        .selectExpr("listener_id", "genre_plays", "cluster", f"sqrt({played} + {unplayed}) AS distance")
+    )
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """An MLlib sparse vector. No function builds one in the JVM, but from_json reads its stored form."""
+    stored = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+    text = F.expr(f"to_json(named_struct('vector', {stored}))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _sum_of_squares(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, x) -> total + x * x)"

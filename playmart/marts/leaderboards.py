@@ -34,28 +34,39 @@ def track_dimension(plays: DataFrame) -> DataFrame:
     )
 
 
-def top_tracks(plays: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
+def track_details(plays: DataFrame) -> DataFrame:
+    """Artists and cover of each track as of each listener's latest play of it."""
+    return (
+        plays_with_track(plays)
+        .groupBy("listener_id", "track_id")
+        .agg(latest_play(["artist_names", "album_cover_url"]))
+        .select("listener_id", "track_id", "latest.artist_names", "latest.album_cover_url")
+    )
+
+
+def top_tracks(
+    plays: DataFrame, scope: Scope, k: int = CHART_SIZE, details: DataFrame | None = None
+) -> DataFrame:
     """Top tracks. A renamed track has a row per name.
 
     Artists and cover are those of the listener's latest play of the track ever, also in old periods.
+    ``details`` passes them in if :func:`track_details` was already computed.
     """
-    tracked = plays_with_track(plays)
-    totals = scope.totals(tracked, ["track_id", "track_name"])
+    totals = scope.totals(plays_with_track(plays), ["track_id", "track_name"])
     ranked = _rank(totals, scope, "track_name NULLS LAST, track_id", k)
-    key, details = ["listener_id", "track_id"], ["artist_names", "album_cover_url"]
-    described = ranked.join(tracked.groupBy(*key).agg(latest_play(details)), key, "left")
-    return _present(described, scope, ["track_id", "track_name", *(f"latest.{d}" for d in details)])
+    details = track_details(plays) if details is None else details
+    described = ranked.join(details, ["listener_id", "track_id"], "left")
+    return _present(described, scope, ["track_id", "track_name", "artist_names", "album_cover_url"])
+
+
+def artist_totals(plays: DataFrame, scope: Scope) -> DataFrame:
+    """Totals per listener, scope and lead artist, on which artists and genres are both ranked."""
+    return scope.totals(plays_with_artist(plays), ["artist_name"])
 
 
 def top_artists(plays: DataFrame, artists: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
     """Top lead artists with their image. Artists who share a name each take a rank."""
-    totals = scope.totals(plays_with_artist(plays), ["artist_name"])
-    pictured = lookup_join(
-        totals, namesakes(artists, k), ["artist_name"], "left", spread_by=["listener_id"]
-    )
-    ranked = _rank(pictured, scope, "artist_name, artist_id", k)
-    renamed = ranked.withColumnRenamed("artist_name", "artist_names")
-    return _present(renamed, scope, ["artist_names", "image_url"])
+    return rank_artists(artist_totals(plays, scope), artists, scope, k)
 
 
 def top_genres(plays: DataFrame, artists: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
@@ -63,9 +74,21 @@ def top_genres(plays: DataFrame, artists: DataFrame, scope: Scope, k: int = CHAR
 
     Rolling windows are anchored before plays without a genre drop out.
     """
-    by_artist = scope.totals(plays_with_artist(plays), ["artist_name"])
-    totals = (
-        lookup_join(by_artist, main_genres(artists), ["artist_name"], spread_by=["listener_id"])
+    return rank_genres(artist_totals(plays, scope), artists, scope, k)
+
+
+def rank_artists(totals: DataFrame, artists: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
+    """:func:`top_artists` from the result of :func:`artist_totals`."""
+    pictured = lookup_join(totals, namesakes(artists, k), ["artist_name"], "left", spread_by=["listener_id"])
+    ranked = _rank(pictured, scope, "artist_name, artist_id", k)
+    renamed = ranked.withColumnRenamed("artist_name", "artist_names")
+    return _present(renamed, scope, ["artist_names", "image_url"])
+
+
+def rank_genres(totals: DataFrame, artists: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
+    """:func:`top_genres` from the result of :func:`artist_totals`."""
+    by_genre = (
+        lookup_join(totals, main_genres(artists), ["artist_name"], spread_by=["listener_id"])
         .groupBy("listener_id", *scope.keys, "genre")
         .agg(
             *named(
@@ -75,7 +98,7 @@ def top_genres(plays: DataFrame, artists: DataFrame, scope: Scope, k: int = CHAR
             )
         )
     )
-    return _present(_rank(totals, scope, "genre NULLS LAST", k), scope, ["genre"])
+    return _present(_rank(by_genre, scope, "genre NULLS LAST", k), scope, ["genre"])
 
 
 def _rank(totals: DataFrame, scope: Scope, tie_breakers: str, k: int) -> DataFrame:

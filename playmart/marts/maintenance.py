@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.ingest.loading import accepted_plays, new_snapshots
+from playmart.ingest.loading import accepted_plays, read_new_snapshots
 from playmart.marts.totals import daily_totals
 from playmart.operators.joins import lookup_join
 from playmart.schemas import PLAY_KEY
@@ -44,7 +44,6 @@ def load_with_daily_totals(warehouse: Warehouse) -> None:
     """Merge the snapshots beyond the high-water marks and refresh the days that they touch."""
     if not warehouse.daily_totals.exists():
         write_daily_totals(warehouse)
-    snapshots = new_snapshots(warehouse.snapshots.read(), warehouse.plays.read())
-    with accepted_plays(warehouse, snapshots) as plays, cached(plays):
+    with accepted_plays(warehouse, read_new_snapshots(warehouse)) as plays, cached(plays):
         refresh_daily_totals(warehouse, plays)
         warehouse.plays.upsert(plays, PLAY_KEY)

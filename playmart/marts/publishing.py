@@ -7,24 +7,33 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from playmart.functions import named
-from playmart.marts.leaderboards import top_artists, top_genres, top_tracks
+from playmart.marts.leaderboards import artist_totals, rank_artists, rank_genres, top_tracks, track_details
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
 from playmart.operators.periods import Calendar, Rolling
-from playmart.session import run_together
+from playmart.session import materialize, run_together
 
 
-def build_marts(plays: DataFrame, artists: DataFrame) -> dict[str, DataFrame]:
-    """The marts by their published names. Nothing is computed yet."""
+def build_marts(plays: DataFrame, artists: DataFrame, share_work: bool = False) -> dict[str, DataFrame]:
+    """The marts by their published names.
+
+    By default nothing is computed yet. When all marts are going to be written, ``share_work``
+    computes the three aggregates that each feed two leaderboards once instead of twice.
+    """
+    calendar, rolling = Calendar(), Rolling()
+    shared = [track_details(plays), artist_totals(plays, calendar), artist_totals(plays, rolling)]
+    if share_work:
+        shared = run_together(plays.sparkSession, *(partial(materialize, s, "mart-input") for s in shared))
+    details, per_period, per_window = shared
     return {
         "recent_tracks": recent_plays(plays),
         "daily_listening_totals": daily_totals(plays),
         "listening_totals_windows": window_totals(plays),
-        "top_tracks_calendar": top_tracks(plays, Calendar()),
-        "top_tracks_rolling": top_tracks(plays, Rolling()),
-        "top_artists_calendar": top_artists(plays, artists, Calendar()),
-        "top_artists_rolling": top_artists(plays, artists, Rolling()),
-        "top_genres_calendar": top_genres(plays, artists, Calendar()),
-        "top_genres_rolling": top_genres(plays, artists, Rolling()),
+        "top_tracks_calendar": top_tracks(plays, calendar, details=details),
+        "top_tracks_rolling": top_tracks(plays, rolling, details=details),
+        "top_artists_calendar": rank_artists(per_period, artists, calendar),
+        "top_artists_rolling": rank_artists(per_window, artists, rolling),
+        "top_genres_calendar": rank_genres(per_period, artists, calendar),
+        "top_genres_rolling": rank_genres(per_window, artists, rolling),
     }
 
 
@@ -46,7 +55,12 @@ def publish_tables(
     spark = next(iter(marts.values())).sparkSession
     version = uuid.uuid4().hex
     folders = {name: f"{location}/{name}/{version}" for name in marts}
-    run_together(spark, *(partial(marts[name].write.parquet, folders[name]) for name in marts))
+
+    def write(name: str) -> None:
+        # In sorted files, a read for one listener skips all but a page or two of each.
+        marts[name].sortWithinPartitions("listener_id").write.parquet(folders[name])
+
+    run_together(spark, *(partial(write, name) for name in marts))
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": location})
     tables = {name: f"`{database}`.`{name}`" for name in marts}

@@ -30,6 +30,8 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    # A stateful stream has no adaptive execution, so there the task also salts identical rows apart.
+    origin = [F.spark_partition_id()] if rows.isStreaming else []
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by, *origin), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -18,4 +18,4 @@ def hourly_refresh(spark: SparkSession, data_dir: str, now: datetime = RESPONSES
     """The report per listener of one run from landed responses to tested marts."""
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots", "plays", "artists")
     responses = read_table(spark, data_dir, "poll_responses")
-    return refresh(warehouse, responses, landed_catalog(spark, data_dir), now, SCRATCH_DATABASE).report
+    return refresh(warehouse, responses, landed_catalog(data_dir), now, SCRATCH_DATABASE).report

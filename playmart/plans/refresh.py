@@ -52,7 +52,7 @@ def refresh(
         warehouse.spark, load_plays, lambda: add_new_artists(warehouse, responses, catalog, now)
     )
 
-    marts = build_marts(warehouse.plays.read(), warehouse.artists.read())
+    marts = build_marts(warehouse.plays.read(), warehouse.artists.read(), share_work=True)
     published = publish_tables(marts, warehouse.location("marts"), database)
     tests = record_tests(warehouse, published)
     freshness = check_freshness(warehouse.snapshots.read(), now)

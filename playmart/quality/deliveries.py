@@ -10,8 +10,9 @@ from playmart.functions.fields import parse_instant, parse_integer
 from playmart.functions.times import time_slot
 from playmart.ingest.cursors import DEFAULT_PAGE_SIZE
 from playmart.ingest.items import check_items, plays_from_snapshots, valid_items
-from playmart.ingest.loading import with_high_water_mark
+from playmart.ingest.loading import high_water_marks, with_high_water_mark
 from playmart.ingest.responses import classify_responses
+from playmart.operators.joins import lookup_join
 from playmart.operators.payloads import parse_payloads
 from playmart.schemas import PLAY_COLUMNS, PLAY_KEY
 from playmart.session import materialize
@@ -68,12 +69,16 @@ def redeliveries(snapshots: DataFrame) -> DataFrame:
 def skipped_plays(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     """The plays that an incremental load loses: unstored, and stamped at or before the mark."""
     # A play is skipped only if all its copies are, so the mark is applied after deduplication.
-    marked = with_high_water_mark(plays_from_snapshots(snapshots), plays)
-    return (
-        marked.where("ingested_at <= high_water_mark")
-        .join(plays.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_anti")
-        .selectExpr(*PLAY_KEY, "track_id", "snapshot_id", "ingested_at AS collected_at", "high_water_mark")
+    marked = with_high_water_mark(plays_from_snapshots(snapshots), high_water_marks(plays))
+    stragglers = materialize(
+        marked.where("ingested_at <= high_water_mark").selectExpr(
+            *PLAY_KEY, "track_id", "snapshot_id", "ingested_at AS collected_at", "high_water_mark"
+        ),
+        "stragglers",
     )
+    # Stragglers are few. Looking them up in the plays first keeps the plays out of the anti-join.
+    stored = lookup_join(plays, stragglers, PLAY_KEY, "left_semi", spread_by=["ingested_at"])
+    return stragglers.join(stored.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_anti")
 
 
 def overflow_gaps(snapshots: DataFrame) -> DataFrame:

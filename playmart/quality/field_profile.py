@@ -82,6 +82,9 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 values, snapshots, first, last = profile.get(field, (0, 0, at, at))
                 profile[field] = (values + count, snapshots + 1, min(first, at), max(last, at))
         # An escape can put half a surrogate pair into a key, which UTF-8 cannot carry.
-        rows = [(path.encode(errors="replace").decode(), kind, *seen) for (path, kind), seen in profile.items()]
+        rows = [
+            (path.encode(errors="replace").decode(), json_type, *figures)
+            for (path, json_type), figures in profile.items()
+        ]
         if rows:
             yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names=names)

@@ -2,7 +2,8 @@
 WITH matched AS (
     SELECT date_trunc('month', played_at)::DATE AS month_start, lead_artist,
         (SELECT count(*) FROM artists WHERE trim(artist_name, ' ') = lead_artist) AS matches,
-        (SELECT count(*) FROM artists WHERE trim(artist_name, ' ') = lead_artist AND len(genres) > 0) AS usable
+        (SELECT count(*) FROM artists WHERE trim(artist_name, ' ') = lead_artist AND len(genres) > 0)
+            AS usable
     FROM led_plays WHERE played_at IS NOT NULL
 )
 SELECT month_start,

@@ -10,7 +10,6 @@ from playmart.functions.fields import parse_instant
 from playmart.functions.text import genre_title, or_else
 from playmart.functions.times import round_for_display
 from playmart.ingest.items import explode_items
-from playmart.ingest.responses import distinct_responses
 from playmart.operators.periods import ALL_TIME
 from playmart.serving.getters import get_recent, get_top_rolling, slice_mart
 
@@ -98,8 +97,8 @@ def cards(tracks: DataFrame, artists: DataFrame, genres: DataFrame, n: int = CAR
 
 def list_items(responses: DataFrame) -> DataFrame:
     """Every fetched item, valid or not, in readable form and with its artists in credit order."""
-    items = explode_items(distinct_responses(responses))
-    return items.withColumn("played_at", parse_instant("item.played_at")).selectExpr(
+    items = explode_items(responses).withColumn("played_at", parse_instant("item.played_at"))
+    listed = items.selectExpr(
         "response_id",
         "item_position",
         "listener_id",
@@ -109,6 +108,8 @@ def list_items(responses: DataFrame) -> DataFrame:
         "coalesce(item.track.album.name, 'Unknown Album') AS album",
         "coalesce(item.track.external_urls.web, 'N/A') AS url",
     )
+    # A response that landed twice is dropped here, where its rows are far smaller than its payload.
+    return listed.distinct()
 
 
 def _chart_minutes(minutes: Column) -> Column:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        own_folder = tempfile.mkdtemp(prefix="playmart-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-        root = context.getCheckpointDir()
+        root = _temporary_folder()
     return f"{root.rstrip('/')}/playmart-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="playmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back.
 

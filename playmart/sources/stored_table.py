@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import fits_broadcast
 from playmart.session import cached
 from playmart.sources.versions import VersionLog
 
+RowChoice = Callable[[DataFrame], DataFrame]
+
 _MONTH_FOLDER = re.compile(r"/stored_month=([^/]+)/[^/]+$")
 
 # Folder of the rows without a time. It sorts after every real month.
@@ -52,19 +55,30 @@ class StoredTable:
         """The current version. Later commits do not change what the DataFrame returns."""
         return self._scan(self.files())
 
-    def read_months_of(self, rows: DataFrame, time: str | None = None) -> DataFrame:
-        """At least the stored rows of every month in which ``rows`` has a ``time``."""
-        return self._read_pruned(rows, time, lambda month, wanted: month in wanted)
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of every month in which ``rows`` has a time."""
+        return self._scan(self._files_of_months(rows))
 
     def read_months_from(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """At least the undated rows and those from the earliest ``time`` in ``rows`` on."""
-        return self._read_pruned(rows, time, lambda month, wanted: month >= min(wanted))
+        return self._scan(self._files_of_months(rows, time, onwards=True))
 
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their ``key`` with one of ``rows``."""
         stored = self.read_months_of(rows) if self.time in key else self.read()
         return self._match(stored, rows.select(*key), "left_semi")
 
+    def read_chosen(self, choose: RowChoice) -> DataFrame:
+        """The rows that ``choose`` keeps, read only from the files that hold any.
+
+        For a condition that takes a join and so cannot reach the scan. A first pass over just the
+        columns of the condition finds the files; wide columns elsewhere are never read or shuffled.
+        """
+        files = self.files()
+        if len(files) > 1:
+            files = sorted(self._files_holding(files, choose))
+        return choose(self._scan(files))
+
     def read_stream(self) -> DataFrame:
         """Rows as they are written, at least once. Meant for tables that are only appended to."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -108,17 +122,19 @@ class StoredTable:
         added = self._write(rows)
         candidates = files
         if stale is None:
+            # Reading the keys back from the new files spares a second evaluation of the rows.
             stale = self._scan(added)
             if self.time in key:
-                months = {None, *map(_month_of, added)}
-                candidates = [file for file in files if _month_of(file) in months]
+                candidates = _in_months(files, set(map(_month_of, added)))
         elif self.time in stale.columns:
-            candidates = self._prune(files, stale, None, lambda month, wanted: month in wanted)
+            candidates = self._files_of_months(stale)
 
-        stale = stale.select(*key)
-        hit = self._files_holding(candidates, stale)
+        keys = stale.select(*key)
+        hit = self._files_holding(candidates, lambda stored: self._match(stored, keys, "left_semi"))
         if hit:
-            added += self._write(self._match(self._scan(sorted(hit)), stale, "left_anti"))
+            # Past broadcast keys the rows stay grouped as in their files and need no shuffle at all.
+            staying = self._match(self._scan(sorted(hit)), keys, "left_anti")
+            added += self._write(staying, rebalance=not fits_broadcast(keys))
         self._versions.commit(version + 1, [file for file in files if file not in hit] + added)
 
     def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -126,21 +142,20 @@ class StoredTable:
         others = [name for name in self.schema.names if name not in keys.columns]
         return lookup_join(stored, keys, keys.columns, how, spread_by=others[:1] or keys.columns, salts=4)
 
-    def _files_holding(self, files: list[str], keys: DataFrame) -> set[str]:
+    def _files_holding(self, files: list[str], choose: RowChoice) -> set[str]:
         if not files:
             return set()
-        found = self._match(self._scan(files).select("*", "_metadata.file_path"), keys, "left_semi")
+        found = choose(self._scan(files).select("*", "_metadata.file_path"))
         return {_plain_path(row.file_path) for row in found.select("file_path").distinct().collect()}
 
-    def _read_pruned(self, rows: DataFrame, time: str | None, keep: Callable) -> DataFrame:
-        return self._scan(self._prune(self.files(), rows, time, keep))
-
-    def _prune(self, files: list[str], rows: DataFrame, time: str | None, keep: Callable) -> list[str]:
+    def _files_of_months(self, rows: DataFrame, time: str | None = None, onwards: bool = False) -> list[str]:
+        files = self.files()
         if not any(map(_month_of, files)):
             return files
-        wanted = {row[0] for row in rows.select(_month(time or self.time)).distinct().collect()}
-        months = ((file, _month_of(file)) for file in files if wanted)
-        return [file for file, month in months if month is None or keep(month, wanted)]
+        months = {row[0] for row in rows.select(_month(time or self.time)).distinct().collect()}
+        if onwards and months:
+            months = {month for month in map(_month_of, files) if month and month >= min(months)}
+        return _in_months(files, months)
 
     def _scan(self, files: list[str]) -> DataFrame:
         if not files:
@@ -152,17 +167,17 @@ class StoredTable:
         listed = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
         return sorted(map(_plain_path, listed))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Write ``rows`` to a new folder. Rebalancing splits a large month and packs small ones together."""
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
-        if self.time is None:
-            rows.hint("rebalance").write.parquet(folder)
-        else:
-            # Rebalancing splits a large month over many tasks and packs small months together.
-            by_month = rows.withColumn("stored_month", _month(self.time))
-            packed = by_month.hint("rebalance", "stored_month")
-            in_order = packed.sortWithinPartitions("stored_month", self.time)
-            in_order.write.partitionBy("stored_month").parquet(folder)
+        rows, partition = rows.select(*self.schema.names), []
+        if self.time:
+            rows, partition = rows.withColumn("stored_month", _month(self.time)), ["stored_month"]
+        if rebalance:
+            rows = rows.hint("rebalance", *partition)
+        if self.time:
+            rows = rows.sortWithinPartitions(*partition, self.time)
+        rows.write.parquet(folder, partitionBy=partition)
         return self._list(folder)
 
 
@@ -176,6 +191,11 @@ def _month_of(file: str) -> str | None:
     return folder and folder.group(1)
 
 
+def _in_months(files: list[str], months: set[str]) -> list[str]:
+    """The files of ``months``, and those that are not partitioned and so may hold any month."""
+    return [file for file in files if _month_of(file) is None or _month_of(file) in months]
+
+
 def _plain_path(uri: str) -> str:
     """One spelling for the URL-encoded forms in which Spark reports a file."""
     parts = urlparse(uri)

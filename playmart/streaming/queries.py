@@ -37,7 +37,7 @@ def stream_enrich_artists(
     """The dimension after the unseen artists in the stream of snapshots were added."""
     warehouse = Warehouse.scratch(spark, data_dir, "artists")
     snapshots = stream_table(spark, data_dir, "snapshots")
-    loads.enrich_from_stream(warehouse, snapshots, landed_catalog(spark, data_dir), now)
+    loads.enrich_from_stream(warehouse, snapshots, landed_catalog(data_dir), now)
     return with_genres_as_text(warehouse.artists.read())
 
 

@@ -37,22 +37,17 @@ def _update_sessions(warehouse: Warehouse, batch: DataFrame, _batch_id: int) ->
     with cached(play_times(batch).distinct()) as arrived:
         seen.append_missing(arrived, PLAY_KEY)
 
-        reach = arrived.groupBy("listener_id").agg(
-            *named(since=f"min(played_at) - {interval_sql(SESSION_GAP)}")
-        )
-        reopened = (
-            sessions.read_months_from(reach, "since").join(reach, "listener_id").where("last_played_at >= since")
-        )
-        starts = (
-            reach.union(reopened.select("listener_id", "first_played_at"))
-            .groupBy("listener_id")
-            .agg(*named(since="min(since)"))
-        )
-        plays = lookup_join(
-            seen.read_months_from(starts, "since"), starts, ["listener_id"], spread_by=["played_at"]
-        ).where("played_at >= since")
+        # A session is reopened if it ends within a gap of the batch's earliest play, or later.
+        reach = _earliest(arrived, f"played_at - {interval_sql(SESSION_GAP)}")
+        reopened = _beside(sessions, reach).where("last_played_at >= since")
+
+        # Sessions are then formed again from all plays since the start of the first reopened one.
+        starts = _earliest(reach.union(reopened.select("listener_id", "first_played_at")), "since")
+        plays = _beside(seen, starts).where("played_at >= since")
         rebuilt = merge_runs(slot_spans(plays, "played_at", SESSION_GAP), SESSION_GAP)
-        sessions.upsert(rebuilt.toDF(*sessions.schema.names), ["listener_id", "last_played_at"], reopened)
+        sessions.upsert(
+            rebuilt.toDF(*sessions.schema.names), ["listener_id", "last_played_at"], stale=reopened
+        )
 
 
 def _poll_runs(warehouse: Warehouse) -> StoredTable:
@@ -84,12 +79,20 @@ def maintain_silences(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def _update_poll_runs(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
     runs = _poll_runs(warehouse)
     with cached(slot_spans(batch, "collected_at", WARN_AFTER)) as arrived:
-        reach = arrived.groupBy("listener_id").agg(*named(since="min(first_at)"))
-        reopened = (
-            runs.read_months_from(reach, "since").join(reach, "listener_id").where("next_at IS NULL OR next_at > since")
-        )
+        reopened = _beside(runs, _earliest(arrived, "first_at")).where("next_at IS NULL OR next_at > since")
         spans = arrived.unionByName(reopened, allowMissingColumns=True)
         rebuilt = merge_runs(spans, WARN_AFTER).selectExpr(
             "*", "lead(first_at) OVER (PARTITION BY listener_id ORDER BY first_at) AS next_at"
         )
-        runs.upsert(rebuilt, ["listener_id", "first_at"], reopened)
+        runs.upsert(rebuilt, ["listener_id", "first_at"], stale=reopened)
+
+
+def _earliest(rows: DataFrame, time: str) -> DataFrame:
+    """Each listener's earliest ``time``, as ``since``."""
+    return rows.groupBy("listener_id").agg(*named(since=f"min({time})"))
+
+
+def _beside(table: StoredTable, earliest: DataFrame) -> DataFrame:
+    """The listeners' stored rows beside their ``since``, from the months that it can reach."""
+    stored = table.read_months_from(earliest, "since")
+    return lookup_join(stored, earliest, ["listener_id"], spread_by=[table.time])

@@ -66,22 +66,25 @@ def maintain_top_tracks(warehouse: Warehouse, plays: DataFrame, window_key: str
     A window only moves forward, so a play that has left it is forgotten. Repeated plays all count
     and have no key, so they are stored with their batch's id, and a replayed batch replaces its own.
     """
-    scope, listener = Rolling([window_key]), ["listener_id"]
+    name, listener = f"live_top_tracks_{window_key}", ["listener_id"]
+    scope = Rolling([window_key])
 
     def update(tables: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        state = tables.table(f"live_top_tracks_{window_key}_plays", f"{_COUNTED_PLAY}, batch_id BIGINT")
+        state = tables.table(f"{name}_plays", f"{_COUNTED_PLAY}, batch_id BIGINT")
         arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         touched = arrived.select(*listener).distinct()
-        others = state.read().where(f"batch_id != {batch_id}")
-        earlier = lookup_join(others, touched, listener, "left_semi", spread_by=["played_at"])
+        other_batches = state.read().where(f"batch_id != {batch_id}")
+        earlier = lookup_join(other_batches, touched, listener, "left_semi", spread_by=["played_at"])
+
         with cached(scope.with_age(earlier.unionByName(arrived))) as in_window:
             totals = in_window.groupBy("listener_id", "track_id").agg(*play_measures())
-            chart = top_k(totals, listener, f"{MOST_PLAYED}, track_id", CHART_SIZE)
-            live_top_tracks(tables, window_key).upsert(chart.select("*", *total_time("minutes")), listener, touched)
-            state.upsert(in_window, listener, touched)
+            ranked = top_k(totals, listener, f"{MOST_PLAYED}, track_id", CHART_SIZE)
+            chart = ranked.select("*", *total_time("minutes"))
+            live_top_tracks(tables, window_key).upsert(chart, listener, stale=touched)
+            state.upsert(in_window, listener, stale=touched)
 
     counted = plays_with_track(dated(plays)).select("listener_id", "played_at", "track_id", "duration_ms")
-    drain(counted, warehouse, f"live_top_tracks_{window_key}", update)
+    drain(counted, warehouse, name, update)
 
 
 def live_genre_trends(warehouse: Warehouse) -> StoredTable:

@@ -13,7 +13,8 @@ ABSENT = object()
 # "Ａ" sorts before "🎸" by code point but after it in UTF-16.
 NAMES = ["Alba", " Alba ", "alba", "Zed", "abe", "Ash, Oak & Elm", "Ash", ",", " ", "", "Élan", "Ａ", "🎸"]
 NAMES += ["O'Neil\t", 'Say "hi"', *(f"Band {i}" for i in range(60))]
-GENRES = ["pop", "post-orbit folk", "QZ rap", " ébène  jazz", " ", "", None, *(f"style {i}" for i in range(9))]
+GENRES = ["pop", "post-orbit folk", "QZ rap", " ébène  jazz", " ", "", None]
+GENRES += [f"style {i}" for i in range(9)]
 TRACK_IDS = [None, "", "T1", *(f"t{i}" for i in range(90))]
 ARTIST_IDS = ["A1", "", None, *(f"a{i}" for i in range(170))]
 CONTEXTS = [None, "", "plain", "music::1", "music:album", "music:playlist:1", "music:playlist:2"]

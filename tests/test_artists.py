@@ -14,13 +14,14 @@ from tests.support import NOW, artist, at, item, lookup, page, rows_of, stopped_
 @pytest.fixture
 def history(tmp_path):
     credited = [("whole", "W"), ("gappy", "G"), ("new", "N"), ("new", "N again"), ("lost", "L")]
+    known = [{"id": name, "name": name} for name in ("whole", "gappy", "new", "guest")]
     return write_tables(
         tmp_path,
         snapshots=[page(1, "2024-03-02", [item(None, credits=[c, ("guest", "X")]) for c in credited])],
         artists=[artist("whole", "W", genres=[]), artist("gappy", "G", popularity=None)],
         artist_lookups=[
             lookup(2, "2024-01-01", [{"id": "new", "name": "Outdated"}]),
-            lookup(1, "2024-01-02", [None, *({"id": i, "name": i} for i in ("whole", "gappy", "new", "guest"))]),
+            lookup(1, "2024-01-02", [None, *known]),
             lookup(3, "2024-01-03", [{"id": "new", "name": None}]),
         ],
     )
@@ -33,7 +34,7 @@ class BrokenCatalog:
 
 def test_a_backfill_overwrites_even_with_null_and_keeps_first_seen(spark, history):
     warehouse = Warehouse.scratch(spark, history, "snapshots", "artists")
-    result = backfill.run_backfill(warehouse, landed_catalog(spark, history), NOW)
+    result = backfill.run_backfill(warehouse, landed_catalog(history), NOW)
     assert (result.added, result.updated) == (1, 1)
     then = at("2023-01-01")
     assert rows_of(warehouse.artists.read(), "artist_name", "image_url", "first_seen_at", "updated_at") == [
@@ -60,14 +61,14 @@ def test_a_stopped_backfill_leaves_the_dimension_intact(spark, history):
     warehouse = Warehouse.scratch(spark, history, "snapshots", "artists")
     before = rows_of(warehouse.artists.read())
     with stopped_at_commit("artists"):
-        backfill.run_backfill(warehouse, landed_catalog(spark, history), NOW)
+        backfill.run_backfill(warehouse, landed_catalog(history), NOW)
     assert rows_of(warehouse.artists.read()) == before
 
 
 def test_adding_new_artists_again_changes_nothing(spark, history):
     warehouse = Warehouse.scratch(spark, history, "snapshots", "artists")
     for now in (NOW, at("2030-01-01")):
-        dimension.add_new_artists(warehouse, warehouse.snapshots.read(), landed_catalog(spark, history), now)
+        dimension.add_new_artists(warehouse, warehouse.snapshots.read(), landed_catalog(history), now)
     assert rows_of(warehouse.artists.read(), "artist_name", "updated_at") == [
         ("G", at("2023-01-01")),
         ("W", at("2023-01-01")),

@@ -75,7 +75,8 @@ def test_spellings_of_one_instant_are_one_play_and_the_latest_delivery_wins(spar
         page(3, "2024-03-01 14:00", [item("2024-03-01T00:30:00+02:00", name) for name in ("kept", "second")]),
     ]
     plays = items.plays_from_snapshots(frame(spark, "snapshots", snapshots))
-    assert rows_of(plays, "played_at", "track_id", "artist_names") == [(at("2024-02-29 22:30"), "kept", "Alba")]
+    kept = rows_of(plays, "played_at", "track_id", "artist_names")
+    assert kept == [(at("2024-02-29 22:30"), "kept", "Alba")]
 
 
 def test_artist_names_sort_by_code_point_unless_a_collation_is_given(spark):
@@ -88,7 +89,8 @@ def test_the_cover_is_the_first_of_the_tallest_images(spark):
     def album(*heights):
         return {"images": [{"url": f"u{i}", "height": height} for i, height in enumerate(heights)]}
 
-    payload = [item(NOON, album=a) for a in (album(None, 640, 640), album(None, 0), album(None, None), album())]
+    albums = [album(None, 640, 640), album(None, 0), album(None, None), album()]
+    payload = [item(NOON, album=images) for images in albums]
     covers = rows_of(checked(spark, payload), "item_position", "album_cover_url")
     assert covers == [(1, "u1"), (2, "u1"), (3, "u0"), (4, None)]
 

@@ -1,6 +1,7 @@
 """The models: their accuracy on held-out data, and what must not leak into them."""
 
 from collections import Counter, defaultdict
+from itertools import islice
 from math import log
 
 import numpy as np
@@ -25,7 +26,9 @@ def large_dir(data_root):
 
 
 def tracks_by_listener(data_dir, condition):
-    sql = f"SELECT listener_id, list(DISTINCT track_id) FROM plays WHERE track_id NOT NULL AND {condition} GROUP BY 1"
+    sql = f"""
+        SELECT listener_id, list(DISTINCT track_id) FROM plays
+        WHERE track_id IS NOT NULL AND {condition} GROUP BY listener_id"""
     return {listener: set(tracks) for listener, tracks in duck(data_dir).sql(sql).fetchall()}
 
 
@@ -34,7 +37,7 @@ def test_recommendations_beat_the_most_popular_tracks_on_later_plays(spark, larg
     later = tracks_by_listener(large_dir, "played_at >= '2024-10-15'")
     audience = Counter(track for tracks in heard.values() for track in tracks)
     chart = sorted(audience, key=lambda track: (-audience[track], track))
-    baseline = {who: set([t for t in chart[: len(own) + 10] if t not in own][:10]) for who, own in heard.items()}
+    baseline = {who: set(islice((t for t in chart if t not in own), 10)) for who, own in heard.items()}
     ours = defaultdict(set)
     for row in queries.recommend_tracks(spark, large_dir).collect():
         ours[row.listener_id].add(row.track_id)
@@ -56,7 +59,8 @@ def test_recommendations_are_the_exact_top_of_the_model(spark, as_if_large):
     wanted = []
     for who in sorted({who for who, _ in counts}):
         liking = {t: log(1 + n) for (listener, t), n in counts.items() if listener == who}
-        taste = [sum(v for t, v in liking.items() if t % 6 == band) / sum(liking.values()) for band in range(6)]
+        total = sum(liking.values())
+        taste = [sum(value for t, value in liking.items() if t % 6 == band) / total for band in range(6)]
         fans = [sum(n for t, n in audience.items() if t % 6 == band) for band in range(6)]
         unheard = [t for t in audience if t not in liking]
         scores = [audience[t] * (taste[t % 6] / fans[t % 6] + 1 / audience.total()) / 2 for t in unheard]
@@ -69,7 +73,7 @@ def test_recommendations_are_the_exact_top_of_the_model(spark, as_if_large):
 def test_hit_rates_count_known_listeners_who_play_something_new(spark):
     heard = {1: ["a1"], 2: ["a1", "a2", "b1"], 3: ["b1"], 4: ["b1"]}
     training = [play(None, t, t[0], listener_id=who) for who, tracks in heard.items() for t in tracks]
-    later = [play(None, t, listener_id=who) for who, t in [(1, "a2"), (2, "a1"), (3, "a1"), (4, "x"), (5, "a1")]]
+    later = [play(None, t, listener_id=who) for who, t in enumerate(["a2", "a1", "a1", "x", "a1"], start=1)]
     model = Recommender.fit(frame(spark, "plays", training))
     rates = hit_rates(model, model.recommend(k=1), frame(spark, "plays", later), k=1).first()
     assert tuple(rates) == pytest.approx((3, 2 / 3, 1 / 3))
@@ -95,7 +99,8 @@ def test_taste_clusters_are_tight_and_their_distances_true(spark, large_dir):
 
 
 def test_fewer_listeners_than_clusters(spark):
-    plays = frame(spark, "plays", [play(None, listener_id=1), play(None, listener_id=2), play(None, "t", "X", 1, 3)])
+    heard = {1: "Alba", 2: "Alba", 3: "Nobody"}
+    plays = frame(spark, "plays", [play(None, "t", name, listener_id=who) for who, name in heard.items()])
     profiles = genre_profiles(plays, frame(spark, "artists", [artist("a", "Alba"), artist("b", " Alba")]))
     assert rows_of(cluster_profiles(profiles)) == [(1, 2, 0, 0.0), (2, 2, 0, 0.0)]
 
@@ -127,7 +132,8 @@ def test_an_artist_without_votes_gets_the_commonest_genre_of_the_others(spark):
 def test_lapses_are_ranked_well_and_calibrated(spark, large_dir):
     predictions = queries.predict_listener_lapse(spark, large_dir)
     facts = duck(large_dir).sql("""
-        SELECT listener_id, count(*) FILTER (played_at < '2024-12-15') AS recent, max(played_at) < '2024-12-15'
+        SELECT listener_id, count(*) FILTER (played_at < '2024-12-15') AS recent,
+            max(played_at) < '2024-12-15'
         FROM plays WHERE played_at >= '2024-09-16' AND played_at < '2025-01-14'
         GROUP BY 1 HAVING recent > 0 ORDER BY 1""")
     assert rows_of(predictions.drop("lapse_probability")) == facts.fetchall()
@@ -152,8 +158,9 @@ def test_without_any_history_the_lapse_probability_is_even(spark):
 
 def test_embeddings_tell_other_listeners_next_tracks_from_random_ones(spark, large_dir):
     plays = read_table(spark, large_dir, "plays")
-    vectors = {row.track_id: row.embedding for row in embed_tracks(plays.where("listener_id % 5 != 0")).collect()}
-    held_out = rows_of(track_transitions(plays.where("listener_id % 5 = 0")).where("src != dst"), "src", "dst")
+    training, others = plays.where("listener_id % 5 != 0"), plays.where("listener_id % 5 = 0")
+    vectors = dict(rows_of(embed_tracks(training), "track_id", "embedding"))
+    held_out = rows_of(track_transitions(others).where("src != dst"), "src", "dst")
     pairs = np.array([(vectors[a], vectors[b]) for a, b in held_out if a in vectors and b in vectors])
     first, following = pairs[:, 0], pairs[:, 1]
     shuffled = np.random.default_rng(0).permutation(following)

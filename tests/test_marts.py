@@ -86,7 +86,10 @@ def test_each_mart_anchors_on_its_own_plays(spark, artists):
 
 
 def test_a_renamed_track_has_two_rows_with_its_latest_cover(spark):
-    plays = [play("2024-01-01", album_cover_url="old"), play("2024-02-01", track_name="New", album_cover_url="new")]
+    plays = [
+        play("2024-01-01", album_cover_url="old"),
+        play("2024-02-01", album_cover_url="new", track_name="New"),
+    ]
     chart = top_tracks(frame(spark, "plays", plays), Calendar(["year"]))
     assert rows_of(chart, "track_name", "album_cover_url") == [("New", "new"), ("t1", "new")]
 
@@ -117,7 +120,8 @@ def test_tables_are_replaced_on_a_rerun_and_kept_if_any_mart_fails(spark, plays,
         publishing.publish_tables({"daily": daily_totals(rows)}, str(tmp_path), "published")
         assert published_plays() == rows.count()
 
-    marts = {"daily": daily_totals(plays), "failing": plays.selectExpr("string(raise_error('no luck')) AS x")}
+    failing = plays.selectExpr("bigint(raise_error('no luck')) AS listener_id")
+    marts = {"daily": daily_totals(plays), "failing": failing}
     with pytest.raises(Exception, match="no luck"):
         publishing.publish_tables(marts, str(tmp_path), "published")
     assert published_plays() == 3

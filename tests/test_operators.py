@@ -40,10 +40,13 @@ def test_percentiles_are_exact_over_the_whole_range_of_longs(spark):
         "ties": [-1] * 50 + [0] * 50,
         "single": [7],
     }
-    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g STRING, v BIGINT")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "name STRING, value BIGINT")
     percents = [1, 50, 95, 100]
-    assert rows_of(exact_percentiles(rows, "g", "v", percents)) == sorted(
-        (g, p, sorted(values)[ceil(p * len(values) / 100) - 1]) for g, values in groups.items() for p in percents
+    assert rows_of(exact_percentiles(rows, "name", "value", percents)) == sorted(
+        (name, percent, sorted(values)[ceil(percent * len(values) / 100) - 1])
+        for name, values in groups.items()
+        for percent in percents
     )
 
 
@@ -75,7 +78,8 @@ def test_shortest_paths_have_no_depth_limit(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_LEVELS_PER_PLAN", 3)
     ring = undirected(spark, [*((i, (i + 1) % 14) for i in range(14)), (20, 21)])
     paths = rows_of(graphs.shortest_paths(spark.range(1).toDF("node"), ring))
-    assert paths == [(0, 0, None), *((i, min(i, 14 - i), i - 1 if i <= 7 else (i + 1) % 14) for i in range(1, 14))]
+    assert paths[:8] == [(0, 0, None), *((i, i, i - 1) for i in range(1, 8))]
+    assert paths[8:] == [(i, 14 - i, (i + 1) % 14) for i in range(8, 14)]
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from playmart.functions.text import genre_title
 from playmart.marts.leaderboards import top_tracks
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
-from playmart.operators.periods import Calendar
+from playmart.operators.periods import Calendar, Rolling
 from playmart.serving import dashboard, getters, queries
 from tests.support import frame, play, rows_of
 
@@ -64,6 +64,15 @@ def test_the_calendar_limit_runs_on_into_earlier_periods(spark):
     assert rows_of(served, "position", "period_label", "track_id") == [(1, "2024", "c"), (2, "2023", "a")]
 
 
+def test_whole_charts_are_served_by_scope_then_rank(spark):
+    plays = frame(spark, "plays", [play("2024-03-01", "b"), play("2024-02-28", "a")])
+    calendar = getters.for_listener(getters.get_chart(top_tracks(plays, Calendar())), 1).collect()
+    in_order = [(row.period_label, row.track_id) for row in calendar]
+    assert in_order == [("2024-03", "b"), ("2024-02", "a"), ("2024", "a"), ("2024", "b")]
+    rolling = getters.for_listener(getters.get_chart(top_tracks(plays, Rolling(), k=1)), 1).collect()
+    assert [row.window_key for row in rolling] == ["180d", "30d", "365d", "7d", "90d", "all_time"]
+
+
 def test_recent_plays_are_served_by_limit_or_by_page(spark):
     recent = recent_plays(frame(spark, "plays", [play(f"2024-03-01 12:{i:02}", f"t{i}") for i in range(60)]))
     assert getters.get_recent(recent, limit=99).count() == 50
@@ -76,6 +85,7 @@ def test_an_unknown_window_key_gives_no_rows(spark, odd_dir):
 
 
 def test_genre_titles_keep_all_but_each_first_letter(spark):
-    titles = {"post-orbit folk": "Post-orbit Folk", " QZ  rap": "QZ Rap", " ": "", "": "Unknown", None: "Unknown"}
+    titles = {"post-orbit folk": "Post-orbit Folk", " QZ  rap": "QZ Rap", " ": ""}
+    titles |= {"": "Unknown", None: "Unknown"}
     genres = spark.createDataFrame([(genre,) for genre in titles], "genre STRING")
     assert dict(genres.select("genre", genre_title("genre")).collect()) == titles

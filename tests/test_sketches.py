@@ -35,7 +35,8 @@ def test_daily_summaries_stay_small_and_accurate_for_a_large_audience(spark):
     )
     daily = reach.daily_audience(plays)
     assert daily.selectExpr("max(length(listeners))").first()[0] < 8300
-    assert all(close(estimate, 200_000) for estimate in rows_of(reach.period_audience(daily), "listener_estimate"))
+    month, year = rows_of(reach.period_audience(daily), "listener_estimate")
+    assert close(month, 200_000) and close(year, 200_000)
     week = reach.window_reach(plays, at("2024-01-07")).where("window_key = '7d'").first()
     assert close(week.listener_estimate, 200_000) and (week.track_estimate, week.artist_estimate) == (0, 1)
 
@@ -56,7 +57,8 @@ def assert_heavy_tracks(found, counts):
     for year, track, count, total in counts:
         if (year, track) in estimates:
             estimate, reported_total = estimates.pop((year, track))
-            assert reported_total == total and count >= 0.001 * total and abs(estimate - count) <= 0.001 * total
+            assert reported_total == total
+            assert count >= 0.001 * total and abs(estimate - count) <= 0.001 * total
         else:
             assert count < 0.002 * total
     assert not estimates

@@ -9,7 +9,7 @@ from playmart.sources.stored_table import StoredTable
 from playmart.sources.versions import ConcurrentWriteError, VersionLog
 from tests.support import frame, play, rows_of, stopped_at_commit, write_tables
 
-STORED = [play("2024-01-05", "jan"), play("2024-02-05", "feb"), play("2024-02-05", "feb"), play(None, "undated")]
+STORED = [play("2024-01-05", "jan"), *[play("2024-02-05", "feb")] * 2, play(None, "undated")]
 
 
 @pytest.fixture
@@ -52,6 +52,13 @@ def test_reads_skip_the_months_that_cannot_match(spark, table):
     assert table.read_months_from(frame(spark, "plays", [])).isEmpty()
 
 
+def test_a_choice_by_join_reads_only_the_files_with_a_chosen_row(spark, table):
+    wanted = frame(spark, "plays", [play(None, "jan")])
+    chosen = table.read_chosen(lambda rows: rows.join(wanted, "track_id", "left_semi"))
+    assert rows_of(chosen, "track_id") == ["jan"]
+    assert [file.split("/")[-2] for file in chosen.inputFiles()] == ["stored_month=2024-01"]
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, table):
     earlier = table.read()
     table.overwrite(frame(spark, "plays", []))

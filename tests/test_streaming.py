@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from playmart.artists.dimension import with_genres_as_text
 from playmart.schemas import PLAY_COLUMNS
 from playmart.sources.inputs import read_table, stream_files, table_path
 from playmart.streaming import loads, timelines, totals
+from playmart.streaming.runner import drain
 from tests.support import (
     NOW,
     arrow_table,
@@ -44,41 +46,40 @@ def landing(spark, tmp_path):
 
 
 @pytest.fixture
-def rough_delivery(landing, odd_dir, as_if_large):
+def rough_delivery(warehouse, landing, odd_dir, as_if_large):
     """Deliver a table to a job in three shuffled parts.
 
     The first part is run as usual. On the second the job dies before its commit to ``stop_at`` and is
     restarted. The third is applied twice, as after a stop between the last commit and the checkpoint.
     """
 
-    def deliver(table, job, stop_at, module):
+    def drain_with_replay(stream, tables, name, update, **options):
+        drain(stream, tables, name, lambda *batch: [update(*batch), update(*batch)], **options)
+
+    def deliver(table, job, *arguments, stop_at):
         rows = pq.read_table(table_path(odd_dir, table)).to_pylist()
         random.Random(0).shuffle(rows)
         source = landing(table)
+        run = partial(job, warehouse, source.stream, *arguments)
 
         source.land(rows[0::3])
-        job(source.stream)
+        run()
 
         source.land(rows[1::3])
         with stopped_at_commit(stop_at):
-            job(source.stream)
-        job(source.stream)
+            run()
+        run()
 
         source.land(rows[2::3])
-        drain = module.drain
-
-        def drain_with_replay(stream, warehouse, name, update, **options):
-            drain(stream, warehouse, name, lambda *batch: [update(*batch), update(*batch)], **options)
-
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(module, "drain", drain_with_replay)
-            job(source.stream)
+            patch.setattr(f"{job.__module__}.drain", drain_with_replay)
+            run()
 
     return deliver
 
 
 def test_snapshot_log(warehouse, odd_dir, rough_delivery):
-    rough_delivery("poll_responses", lambda s: loads.log_response_stream(warehouse, s, NOW), "snapshots", loads)
+    rough_delivery("poll_responses", loads.log_response_stream, NOW, stop_at="snapshots")
     wanted = expected("stream_snapshots", odd_dir)
     assert_same_table(warehouse.snapshots.read().select(*wanted.column_names), wanted)
     assert rows_of(warehouse.snapshots.read(), "snapshot_id") == [*range(1, wanted.num_rows + 1)]
@@ -88,41 +89,43 @@ def test_snapshot_log(warehouse, odd_dir, rough_delivery):
 
 def test_play_table(warehouse, odd_dir, rough_delivery):
     warehouse.plays.start_from(table_path(odd_dir, "plays"))
-    rough_delivery("snapshots", lambda s: loads.load_play_stream(warehouse, s), "plays", loads)
+    rough_delivery("snapshots", loads.load_play_stream, stop_at="plays")
     assert_same_table(warehouse.plays.read().select(*PLAY_COLUMNS), expected("stream_plays", odd_dir))
     assert_same_table(warehouse.rejected_items.read(), expected("rejected_items", odd_dir))
 
 
-def test_artist_enrichment(spark, warehouse, odd_dir, rough_delivery):
+def test_artist_enrichment(warehouse, odd_dir, rough_delivery):
     warehouse.artists.start_from(table_path(odd_dir, "artists"))
-    catalog = landed_catalog(spark, odd_dir)
-    rough_delivery("snapshots", lambda s: loads.enrich_from_stream(warehouse, s, catalog, NOW), "artists", loads)
-    assert_same_table(with_genres_as_text(warehouse.artists.read()), expected("stream_enrich_artists", odd_dir))
+    catalog = landed_catalog(odd_dir)
+    rough_delivery("snapshots", loads.enrich_from_stream, catalog, NOW, stop_at="artists")
+    stored = with_genres_as_text(warehouse.artists.read())
+    assert_same_table(stored, expected("stream_enrich_artists", odd_dir))
 
 
 def test_daily_totals(warehouse, odd_dir, rough_delivery):
-    rough_delivery("snapshots", lambda s: totals.maintain_daily_totals(warehouse, s), "live_daily_totals", totals)
+    rough_delivery("snapshots", totals.maintain_daily_totals, stop_at="live_daily_totals")
     assert_same_table(totals.live_daily_totals(warehouse).read(), expected("stream_daily_totals", odd_dir))
 
 
 def test_top_tracks(warehouse, odd_dir, rough_delivery):
-    rough_delivery("plays", lambda s: totals.maintain_top_tracks(warehouse, s), "live_top_tracks_30d_plays", totals)
-    assert_same_table(totals.live_top_tracks(warehouse).read(), expected("stream_rolling_top_tracks", odd_dir))
+    rough_delivery("plays", totals.maintain_top_tracks, stop_at="live_top_tracks_30d_plays")
+    stored = totals.live_top_tracks(warehouse).read()
+    assert_same_table(stored, expected("stream_rolling_top_tracks", odd_dir))
 
 
 def test_genre_trends(spark, warehouse, odd_dir, rough_delivery):
     artists = read_table(spark, odd_dir, "artists")
-    rough_delivery("plays", lambda s: totals.maintain_genre_trends(warehouse, s, artists), "live_genre_trends", totals)
+    rough_delivery("plays", totals.maintain_genre_trends, artists, stop_at="live_genre_trends")
     assert_same_table(totals.live_genre_trends(warehouse).read(), expected("stream_genre_trends", odd_dir))
 
 
 def test_sessions(warehouse, odd_dir, rough_delivery):
-    rough_delivery("snapshots", lambda s: timelines.maintain_sessions(warehouse, s), "live_sessions", timelines)
+    rough_delivery("snapshots", timelines.maintain_sessions, stop_at="live_sessions")
     assert_same_table(timelines.live_sessions(warehouse).read(), expected("stream_sessions", odd_dir))
 
 
 def test_silences(warehouse, odd_dir, rough_delivery):
-    rough_delivery("snapshots", lambda s: timelines.maintain_silences(warehouse, s), "live_poll_runs", timelines)
+    rough_delivery("snapshots", timelines.maintain_silences, stop_at="live_poll_runs")
     assert_same_table(timelines.read_silences(warehouse), expected("stream_freshness_gaps", odd_dir))
 
 
@@ -140,7 +143,8 @@ def test_a_newer_play_pushes_tracks_out_of_only_its_listeners_window(warehouse,
     for rows in ([play("2024-01-01", "old", listener_id=i) for i in (1, 2)], [play("2024-03-01", "new")]):
         source.land(rows)
         totals.maintain_top_tracks(warehouse, source.stream)
-    assert rows_of(totals.live_top_tracks(warehouse).read(), "listener_id", "track_id") == [(1, "new"), (2, "old")]
+    stored = totals.live_top_tracks(warehouse).read()
+    assert rows_of(stored, "listener_id", "track_id") == [(1, "new"), (2, "old")]
 
 
 def test_the_stored_log_can_feed_the_next_stream(warehouse, landing):
