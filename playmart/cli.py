@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.artists.backfill import run_backfill
 from playmart.artists.catalog import Catalog, LandedCatalog, ServiceCatalog
 from playmart.ingest.loading import rebuild_plays
-from playmart.marts.publishing import build_marts
+from playmart.marts.publishing import DATABASE, build_marts, publish_warehouse
 from playmart.plans.refresh import refresh
 from playmart.quality.data_tests import record_tests
 from playmart.quality.freshness import check_freshness
 from playmart.registry import ready_made_queries
 from playmart.session import build_session
-from playmart.sources.inputs import read_files, stream_files
+from playmart.sources.inputs import FILE_FORMATS, read_files, stream_files
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import loads
 
@@ -68,6 +68,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(run_backfill(warehouse, catalog, options.now, options.dry_run).plan, options)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the nine marts from the stored plays and artists, and publish them as tables."""
+    publish_warehouse(Warehouse(spark, options.warehouse), options.database)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the declared data tests and the freshness check; exit with 1 if a test fails."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -99,14 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, timed, landed, catalog, shown = group(), group(), group(), group(), group()
+    stored, timed, landed, catalog, published, shown = (group() for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO 8601, UTC")
     landed.add_argument("--responses", required=True, help="files of landed poll responses")
     source = catalog.add_mutually_exclusive_group(required=True)
     source.add_argument("--lookups", help="files of landed catalog answers")
     source.add_argument("--service", metavar="MODULE:FUNCTION", help="fetches the documents of artist ids")
-    catalog.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
+    catalog.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the landed files")
+    published.add_argument("--database", default=DATABASE, help="where the marts are published")
     shown.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
 
     parser = argparse.ArgumentParser(prog="playmart", description="Listening-history analytics on Spark.")
@@ -121,13 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     init = command("init", _init, stored)
     for table in ("snapshots", "plays", "artists"):
         init.add_argument(f"--{table}", metavar="PATH")
-    scheduled = command("refresh", _refresh, stored, timed, landed, catalog, shown)
-    scheduled.add_argument("--database", default="analytics", help="where the marts are published")
+    command("refresh", _refresh, stored, timed, landed, catalog, published, shown)
     command("stream", _stream, stored, timed, landed, catalog)
     rebuild = command("rebuild", _rebuild, stored)
     rebuild.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     backfill = command("backfill", _backfill, stored, timed, catalog, shown)
     backfill.add_argument("--dry-run", action="store_true", help="only list what would be looked up")
+    command("publish", _publish, stored, published)
     command("check", _check, stored, timed, shown)
     query = command("query", _query, shown)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playmart.functions.times import EPOCH
+from playmart.functions.times import in_utc_sql
 
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 INTEGER = r"^[+-]?\d+\z"
@@ -11,10 +11,8 @@ INTEGER = r"^[+-]?\d+\z"
 
 def parse_instant(text: str) -> Column:
     """A real ISO 8601 date and time with ``Z`` or an offset, as a zoneless UTC timestamp."""
-    micros = f"unix_micros(try_cast({text} AS TIMESTAMP))"
-    return F.expr(
-        f"if({text} RLIKE r'{ISO_INSTANT}', timestampadd(MICROSECOND, {micros}, {EPOCH}), NULL)"
-    )
+    parsed = in_utc_sql(f"try_cast({text} AS TIMESTAMP)")
+    return F.expr(f"if({text} RLIKE r'{ISO_INSTANT}', {parsed}, NULL)")
 
 
 def parse_integer(text: str, sql_type: str = "INT") -> Column:

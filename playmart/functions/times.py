@@ -26,6 +26,11 @@ def interval_sql(span: timedelta) -> str:
     return f"INTERVAL '{span.total_seconds():f}' SECOND"
 
 
+def in_utc_sql(zoned: str) -> str:
+    """SQL that turns the ``TIMESTAMP`` expression ``zoned`` into a zoneless UTC one."""
+    return f"timestampadd(MICROSECOND, unix_micros({zoned}), {EPOCH})"
+
+
 def micros_between(start: str, end: str) -> Column:
     return F.expr(f"(({end}) - ({start})) DIV INTERVAL '0.000001' SECOND")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from playmart.functions import named
 from playmart.insights.tracks import track_transitions
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.plays import plays_with_track
 from playmart.session import materialize
 
@@ -38,7 +38,7 @@ def embed_tracks(plays: DataFrame, dimensions: int = 32, steps: int = 4) -> Data
     vectors = links.selectExpr("*", *seeds).groupBy("track_id").agg(*means)
     for _ in range(steps - 1):
         known = materialize(vectors.selectExpr("track_id AS neighbour", *axes), "track-vectors")
-        reached = lookup_join(links, known, ["neighbour"], spread_by=["track_id"], salts=4)
+        reached = lookup_join(links, known, ["neighbour"], spread_by=["track_id"], salts=FEW_SALTS)
         vectors = reached.groupBy("track_id").agg(*means)
 
     norm = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.text import lead_artist
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.plays import plays_with_track
 from playmart.operators.ranking import number_rows, top_k
 from playmart.session import materialize
@@ -56,22 +56,7 @@ class Recommender:
         )
         shelved = tracks.selectExpr("explode(shelves) AS shelf", "track_id", "audience")
         shelves = number_rows(shelved, ["shelf", F.desc("audience"), "track_id"], "position")
-        extents = shelves.groupBy("shelf").agg(
-            *named(first="min(position)", last="max(position)", shelf_audience="sum(audience)")
-        )
-        usage = materialize(
-            lookup_join(heard, tracks, ["track_id"], spread_by=["listener_id"])
-            .selectExpr("listener_id", "explode(shelves) AS shelf", "liking")
-            .groupBy("listener_id", "shelf")
-            .agg(*named(liking="sum(liking)", heard_count="count(*)")),
-            "shelf-usage",
-        )
-        overall = usage.where(f"shelf = {_COMMON_SHELF}").selectExpr("listener_id", "liking AS overall")
-        tastes = lookup_join(usage, overall, ["listener_id"], spread_by=["shelf"])
-        tastes = lookup_join(tastes, extents, ["shelf"], spread_by=["listener_id"])
-        by_artist = f"if(shelf = {_COMMON_SHELF}, 0, liking / overall / shelf_audience)"
-        pull = f"({by_artist} + 1 / {max(heard.count(), 1)}) / 2 AS pull"
-        return cls(heard, shelves, tastes.selectExpr("*", pull))
+        return cls(heard, shelves, _tastes(heard, tracks, shelves))
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each listener's ``k`` best unheard tracks, or all that remain, with rank and score."""
@@ -88,8 +73,9 @@ class Recommender:
             .repartition("listener_id", "block")
             .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS position")
         )
+        tracks = self.shelves.drop("shelf")
         scored = (
-            lookup_join(positions, self.shelves.drop("shelf"), ["position"], spread_by=["listener_id"])
+            lookup_join(positions, tracks, ["position"], spread_by=["listener_id"], salts=FEW_SALTS)
             .groupBy("listener_id", "track_id")
             .agg(*named(score="max(pull * audience)"))
             .join(self.heard, ["listener_id", "track_id"], "left_anti")
@@ -98,6 +84,27 @@ class Recommender:
         return best.select("listener_id", "rank", "track_id", "score")
 
 
+def _tastes(heard: DataFrame, tracks: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per listener and shelf that they use: its ``first`` and ``last`` position, their ``heard_count``
+    on it, and the ``pull`` that turns the audience of one of its tracks into a score.
+    """
+    usage = materialize(
+        lookup_join(heard, tracks, ["track_id"], spread_by=["listener_id"], salts=FEW_SALTS)
+        .selectExpr("listener_id", "explode(shelves) AS shelf", "liking")
+        .groupBy("listener_id", "shelf")
+        .agg(*named(liking="sum(liking)", heard_count="count(*)")),
+        "shelf-usage",
+    )
+    overall = usage.where(f"shelf = {_COMMON_SHELF}").selectExpr("listener_id", "liking AS overall")
+    extents = shelves.groupBy("shelf").agg(
+        *named(first="min(position)", last="max(position)", shelf_audience="sum(audience)")
+    )
+    tastes = lookup_join(usage, overall, ["listener_id"], spread_by=["shelf"])
+    tastes = lookup_join(tastes, extents, ["shelf"], spread_by=["listener_id"], salts=FEW_SALTS)
+    by_artist = f"if(shelf = {_COMMON_SHELF}, 0, liking / overall / shelf_audience)"
+    return tastes.selectExpr("*", f"({by_artist} + 1 / {max(heard.count(), 1)}) / 2 AS pull")
+
+
 def hit_rates(model: Recommender, recommended: DataFrame, later_plays: DataFrame, k: int = 10) -> DataFrame:
     """One row with ``test_listeners``, ``hit_rate`` and ``baseline_hit_rate``.
 

@@ -11,6 +11,9 @@ from playmart.marts.leaderboards import artist_totals, rank_artists, rank_genres
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
 from playmart.operators.periods import Calendar, Rolling
 from playmart.session import materialize, run_together
+from playmart.sources.warehouse import Warehouse
+
+DATABASE = "analytics"
 
 
 def build_marts(plays: DataFrame, artists: DataFrame, share_work: bool = False) -> dict[str, DataFrame]:
@@ -45,7 +48,7 @@ def publish_views(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_tables(
-    marts: Mapping[str, DataFrame], location: str, database: str = "analytics"
+    marts: Mapping[str, DataFrame], location: str, database: str = DATABASE
 ) -> dict[str, DataFrame]:
     """Write each mart under ``location``, expose it as ``<database>.<name>`` and read it by name.
 
@@ -72,6 +75,12 @@ def publish_tables(
     return {name: spark.table(table) for name, table in tables.items()}
 
 
+def publish_warehouse(warehouse: Warehouse, database: str = DATABASE) -> dict[str, DataFrame]:
+    """Publish the marts of the stored plays and artists as tables in the warehouse's ``marts`` folder."""
+    marts = build_marts(warehouse.plays.read(), warehouse.artists.read(), share_work=True)
+    return publish_tables(marts, warehouse.location("marts"), database)
+
+
 def summarize_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart with its rows, its listeners and the plays it accounts for."""
     summaries = (

@@ -1,9 +1,11 @@
 """The marts, computed from a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.marts import leaderboards, maintenance, publishing, totals
-from playmart.operators.periods import Calendar, Rolling
+from playmart.operators.periods import WINDOW_KEYS, Calendar, Rolling
 from playmart.sources.inputs import read_table, read_tables
 from playmart.sources.warehouse import Warehouse
 
@@ -18,9 +20,14 @@ def daily_listening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.daily_totals(read_table(spark, data_dir, "plays"))
 
 
-def listening_totals_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, distinct tracks and artists, time and span per listener and rolling window."""
-    return totals.window_totals(read_table(spark, data_dir, "plays"))
+def listening_totals_windows(
+    spark: SparkSession, data_dir: str, window_keys: Sequence[str] = WINDOW_KEYS
+) -> DataFrame:
+    """Plays, distinct tracks and artists, time and span per listener and rolling window.
+
+    ``serving.getters.get_totals`` serves one window of this mart, or all of them ordered by key.
+    """
+    return totals.window_totals(read_table(spark, data_dir, "plays"), Rolling(window_keys))
 
 
 def top_tracks_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

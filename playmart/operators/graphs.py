@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from playmart.functions import named
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.ranking import number_rows
 from playmart.session import materialize
 
@@ -42,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its lower end on to that node's own lowest neighbour."""
     lowest = links.groupBy("hi").agg(*named(lowest="min(lo)")).withColumnRenamed("hi", "lo")
-    return lookup_join(links, lowest, ["lo"], "left", spread_by=["hi"]).selectExpr(
+    return lookup_join(links, lowest, ["lo"], "left", spread_by=["hi"], salts=FEW_SALTS).selectExpr(
         "hi", "coalesce(lowest, lo) AS lo", "lowest IS NOT NULL AS moved"
     )
 
@@ -51,7 +51,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = links.groupBy("hi").agg(*named(lowest="min(lo)"))
     return (
-        lookup_join(links, lowest, ["hi"], spread_by=["lo"])
+        lookup_join(links, lowest, ["hi"], spread_by=["lo"], salts=FEW_SALTS)
         .selectExpr("if(lo = lowest, hi, lo) AS hi", "lowest AS lo", "lo != lowest AS moved")
         .groupBy("hi", "lo")
         .agg(*named(moved="bool_or(moved)"))
@@ -91,27 +91,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     exits = edges.groupBy(*named(node="src")).agg(*named(outflow="sum(weight)"))
     numbered = number_rows(nodes.join(exits, "node", "left"), ["node"], "id")
     n, dead_ends = numbered.selectExpr("count(*)", "count_if(outflow IS NULL)").first()
+
+    # What each node gets of anything that is spread evenly. The pool stands for all the dead ends.
     even_share = f"if(id = {_POOL}, {dead_ends}, 1) / {max(n, 1)}"
     ids = numbered.select("id").union(nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1))
-
-    origins = numbered.selectExpr("node AS src", "id AS giver", "outflow")
-    targets = numbered.selectExpr("node AS dst", f"if(outflow IS NULL, array(id, {_POOL}), array(id)) AS ids")
-    flows = lookup_join(edges, origins, ["src"], spread_by=["dst"])
-    flows = lookup_join(flows, targets, ["dst"], spread_by=["src"])
-    flows = materialize(
-        flows.selectExpr("giver", "explode(ids) AS id", "weight / outflow AS share").union(
-            ids.selectExpr(f"{_POOL}L", "id", even_share)
-        ),
-        "flows",
-    )
+    from_pool = ids.selectExpr(f"{_POOL}L AS giver", "id", f"{even_share} AS share")
+    flows = materialize(_flows_along(edges, numbered).union(from_pool), "flows")
 
     scores = ids.selectExpr("id", f"{even_share} AS score")
+    next_score = named(score=f"{1 - damping}D * {even_share} + {damping}D * sum(score * share)")
     for done in range(1, iterations + 1):
-        scores = (
-            lookup_join(flows, scores.withColumnRenamed("id", "giver"), ["giver"], spread_by=["id"])
-            .groupBy("id")
-            .agg(*named(score=f"{1 - damping}D * {even_share} + {damping}D * sum(score * share)"))
-        )
+        givers = scores.withColumnRenamed("id", "giver")
+        passed_on = lookup_join(flows, givers, ["giver"], spread_by=["id"], salts=FEW_SALTS)
+        scores = passed_on.groupBy("id").agg(*next_score)
         if done % _STEPS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
     return numbered.join(scores, "id").select("node", "score")
+
+
+def _flows_along(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``share`` of its score that a ``giver`` passes to ``id``. What a dead end gets, the pool does."""
+    origins = numbered.selectExpr("node AS src", "id AS giver", "outflow")
+    targets = numbered.selectExpr("node AS dst", f"if(outflow IS NULL, array(id, {_POOL}), array(id)) AS ids")
+    flows = lookup_join(edges, origins, ["src"], spread_by=["dst"], salts=FEW_SALTS)
+    flows = lookup_join(flows, targets, ["dst"], spread_by=["src"], salts=FEW_SALTS)
+    return flows.selectExpr("giver", "explode(ids) AS id", "weight / outflow AS share")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.sizing import fits_broadcast
 
+# A salted join copies the lookup once per salt. The smaller number is for lookups that are not far
+# smaller than the rows they are joined to, such as a row per track or per node of a graph.
 SALTS = 16
+FEW_SALTS = 4
 
 
 def lookup_join(

@@ -28,22 +28,30 @@ def keep_first(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     return top_k(rows, by, order, 1, rank="_place").drop("_place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, without gaps and without a single-partition window.
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows, in their total ``order``, into ranges of about equal size whatever the skew.
 
-    The rows are range-partitioned, numbered within each range and written once, which pins the
-    sampled range bounds. Only the size of each range is collected, to shift the local numbers.
+    Adds ``range_id``, which rises with the order, and ``range_index``, which counts from 0 within a
+    range. The result is written down, because the bounds are sampled and would not come out twice.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
+    return materialize(
         ranges.selectExpr(
             "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {1 << _ROW_INDEX_BITS} AS _index",
+            "spark_partition_id() AS range_id",
+            f"monotonically_increasing_id() % {1 << _ROW_INDEX_BITS} AS range_index",
         ),
-        "numbered",
+        "ranges",
     )
-    sizes = dict(placed.groupBy("_range").count().collect())
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, without gaps and without a single-partition window.
+
+    Only the size of each range is collected, to shift the numbers within the ranges.
+    """
+    placed = cut_into_ranges(rows, order)
+    sizes = dict(placed.groupBy("range_id").count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_range] + _index")
-    return placed.withColumn(name, number).drop("_range", "_index")
+    number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[range_id] + range_index")
+    return placed.withColumn(name, number).drop("range_id", "range_index")

@@ -11,7 +11,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 
 from playmart.functions import named
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.session import materialize
 
 # Items are ordered by band, not one by one: a few bands per doubling of frequency, each split by
@@ -80,7 +80,7 @@ def _candidates(members: DataFrame, bound: Fraction, min_size: int) -> DataFrame
 def _prefixes(members: DataFrame, bound: Fraction, min_size: int) -> DataFrame:
     """Each set's rarest items, with its ``size`` and the ``rest``: its items from that band on."""
     bands = members.groupBy("item").count().selectExpr("item", _BAND)
-    banded = lookup_join(members, bands, ["item"], spread_by=["set_id"])
+    banded = lookup_join(members, bands, ["item"], spread_by=["set_id"], salts=FEW_SALTS)
     leading = (
         banded.groupBy("set_id", "band")
         .agg(

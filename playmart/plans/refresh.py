@@ -13,7 +13,7 @@ from playmart.functions import named
 from playmart.functions.times import instant
 from playmart.ingest.loading import load_new_snapshots
 from playmart.ingest.responses import log_responses
-from playmart.marts.publishing import build_marts, publish_tables
+from playmart.marts.publishing import DATABASE, publish_warehouse
 from playmart.operators.periods import ALL_TIME
 from playmart.quality.data_tests import record_tests
 from playmart.quality.freshness import check_freshness
@@ -32,11 +32,7 @@ class Refresh:
 
 
 def refresh(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    catalog: Catalog,
-    now: datetime,
-    database: str = "analytics",
+    warehouse: Warehouse, responses: DataFrame, catalog: Catalog, now: datetime, database: str = DATABASE
 ) -> Refresh:
     """Log ``responses``, add their artists, load their plays, publish the marts and test them.
 
@@ -48,12 +44,8 @@ def refresh(
         log_responses(warehouse, responses, now)
         load_new_snapshots(warehouse)
 
-    run_together(
-        warehouse.spark, load_plays, lambda: add_new_artists(warehouse, responses, catalog, now)
-    )
-
-    marts = build_marts(warehouse.plays.read(), warehouse.artists.read(), share_work=True)
-    published = publish_tables(marts, warehouse.location("marts"), database)
+    run_together(warehouse.spark, load_plays, lambda: add_new_artists(warehouse, responses, catalog, now))
+    published = publish_warehouse(warehouse, database)
     tests = record_tests(warehouse, published)
     freshness = check_freshness(warehouse.snapshots.read(), now)
     return Refresh(_report(warehouse, published, freshness, now), tests, freshness)

@@ -1,19 +1,17 @@
 """Audits of plays that were delivered twice, skipped by the load or never fetched."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from playmart import schemas
 from playmart.functions import named
 from playmart.functions.fields import parse_instant, parse_integer
-from playmart.functions.times import time_slot
 from playmart.ingest.cursors import DEFAULT_PAGE_SIZE
 from playmart.ingest.items import check_items, plays_from_snapshots, valid_items
 from playmart.ingest.loading import high_water_marks, with_high_water_mark
 from playmart.ingest.responses import classify_responses
 from playmart.operators.joins import lookup_join
 from playmart.operators.payloads import parse_payloads
+from playmart.operators.ranking import cut_into_ranges
 from playmart.schemas import PLAY_COLUMNS, PLAY_KEY
 from playmart.session import materialize
 
@@ -84,21 +82,17 @@ def skipped_plays(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
 def overflow_gaps(snapshots: DataFrame) -> DataFrame:
     """Full pages that begin after everything fetched before them, so plays in between may be lost.
 
-    The running maximum over a listener's snapshots is taken within each hour of collection and then
-    over the hours, which keeps a heavily polled account out of a single task.
+    The running maximum over a listener's snapshots is taken within ranges of the log and then over
+    the ranges, which keeps a heavily polled account out of a single task even if its stamps are equal.
     """
-    pages = materialize(_page_spans(snapshots), "page-spans").withColumn(
-        "hour", time_slot("collected_at", timedelta(hours=1))
-    )
-    hours = pages.groupBy("listener_id", "hour").agg(
-        *named(
-            before_hour=f"max(max(newest)) OVER (PARTITION BY listener_id ORDER BY hour {_PRECEDING})"
-        )
-    )
-    in_hour = f"PARTITION BY listener_id, hour ORDER BY collected_at, snapshot_id {_PRECEDING}"
+    pages = cut_into_ranges(_page_spans(snapshots), ["listener_id", "collected_at", "snapshot_id"])
+    over_ranges = f"OVER (PARTITION BY listener_id ORDER BY range_id {_PRECEDING})"
+    in_range = f"OVER (PARTITION BY listener_id, range_id ORDER BY range_index {_PRECEDING})"
+    key = ["listener_id", "range_id"]
+    ranges = pages.groupBy(*key).agg(*named(before_range=f"max(max(newest)) {over_ranges}"))
     return (
-        pages.join(hours, ["listener_id", "hour"])
-        .selectExpr("*", f"greatest(before_hour, max(newest) OVER ({in_hour})) AS gap_start")
+        pages.join(ranges, key)
+        .selectExpr("*", f"greatest(before_range, max(newest) {in_range}) AS gap_start")
         .where(f"item_count >= coalesce(page_size, {DEFAULT_PAGE_SIZE}) AND gap_start < oldest")
         .selectExpr("snapshot_id", "listener_id", "item_count", "gap_start", "oldest AS gap_end")
     )

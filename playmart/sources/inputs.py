@@ -1,8 +1,11 @@
 """Readers for the five input tables, in batch and as file streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart import schemas
+from playmart.functions.times import in_utc_sql
 
 INPUT_SCHEMAS = {
     "plays": schemas.PLAYS,
@@ -12,14 +15,25 @@ INPUT_SCHEMAS = {
     "artist_lookups": schemas.ARTIST_LOOKUPS,
 }
 
+# In the raw format each file is one payload exactly as the service sent it. The file's path gives the
+# row its id and the time it was written gives the stamp. Listeners are folders named listener_id=<id>.
+RAW = "raw"
+FILE_FORMATS = ("parquet", "orc", "json", RAW)
+
+# The id and stamp columns of the tables that can land raw, and the columns taken from folder names.
+_RAW_COLUMNS = {
+    "poll_responses": ("response_id", "collected_at", ["listener_id"]),
+    "artist_lookups": ("lookup_id", "fetched_at", []),
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def read_files(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """The Parquet, ORC or JSON-lines files at ``path``, with the declared schema of ``table``."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).format(file_format).load(path)
+    """The files at ``path``, in one of the ``FILE_FORMATS``, with the declared schema of ``table``."""
+    return _load(spark.read, path, table, file_format)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,18 +46,26 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet", batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """The files that land at ``path``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).format(file_format)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    """The files that land at ``path``, as a stream whose batches read about ``batch_bytes`` at most."""
+    return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, table, file_format)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``<data_dir>/<table>.parquet`` as a stream."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     return stream_files(spark, table_path(data_dir, f"{{{table}}}"), table)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: str) -> DataFrame:
+    if file_format != RAW:
+        return reader.load(path, file_format, INPUT_SCHEMAS[table])
+    row_id, stamp, from_folders = _RAW_COLUMNS[table]
+    schema = ", ".join(["payload STRING", *(f"{column} BIGINT" for column in from_folders)])
+    return reader.load(path, "text", schema, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias(row_id),
+        *from_folders,
+        F.expr(in_utc_sql("_metadata.file_modification_time")).alias(stamp),
+        "payload",
+    )

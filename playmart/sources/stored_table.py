@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.sizing import fits_broadcast
 from playmart.session import cached
 from playmart.sources.versions import VersionLog
@@ -87,10 +87,16 @@ class StoredTable:
     def start_from(self, path: str) -> None:
         """Make the Parquet files at ``path`` the first version, unless there is one already.
 
-        The files are neither copied nor changed, so they must stay where they are.
+        The files are not changed, and they must stay where they are. They are copied only if a column
+        lives in their folder names, as in ``listener_id=7/``, where a list of files would lose it.
         """
-        if not self.exists():
-            self._versions.commit(1, self._list(path))
+        if self.exists():
+            return
+        files = self._list(path)
+        if any(f"/{column}=" in file for file in files for column in self.schema.names):
+            self.overwrite(self.spark.read.schema(self.schema).parquet(path))
+        else:
+            self._versions.commit(1, files)
 
     def overwrite(self, rows: DataFrame) -> None:
         version, _ = self._versions.latest()
@@ -132,15 +138,15 @@ class StoredTable:
         keys = stale.select(*key)
         hit = self._files_holding(candidates, lambda stored: self._match(stored, keys, "left_semi"))
         if hit:
-            # Past broadcast keys the rows stay grouped as in their files and need no shuffle at all.
+            # If the keys are broadcast, the rows stay grouped as in their files and need no shuffle.
             staying = self._match(self._scan(sorted(hit)), keys, "left_anti")
             added += self._write(staying, rebalance=not fits_broadcast(keys))
         self._versions.commit(version + 1, [file for file in files if file not in hit] + added)
 
     def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        # The keys of a batch can be many, so they get few salts; adaptive execution splits the rest.
-        others = [name for name in self.schema.names if name not in keys.columns]
-        return lookup_join(stored, keys, keys.columns, how, spread_by=others[:1] or keys.columns, salts=4)
+        key = keys.columns
+        spread_by = [name for name in self.schema.names if name not in key][:1] or key
+        return lookup_join(stored, keys, key, how, spread_by=spread_by, salts=FEW_SALTS)
 
     def _files_holding(self, files: list[str], choose: RowChoice) -> set[str]:
         if not files:

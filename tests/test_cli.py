@@ -32,7 +32,8 @@ def test_a_refresh_loads_plays_without_its_catalog_and_a_backfill_catches_up(spa
     assert rows_of(spark.read.parquet(report), *columns) == [(1, 1, "t1", None, "warn")]
 
     assert run("backfill", *sources(landed)[2:]) == 0
-    assert rows_of(warehouse.artists.read(), "artist_name") == ["Alba"]
+    assert run("publish", "--database", "website") == 0
+    assert set(rows_of(spark.table("website.top_genres_rolling"), "genre")) == {"folk"}
 
 
 def test_streaming_and_rebuilding_give_the_same_plays(warehouse, landed, run):

@@ -1,6 +1,7 @@
 """Parsing, validation, logging and loading, on made-up payloads that are corrupted on purpose."""
 
 import json
+import os
 
 import pytest
 
@@ -8,9 +9,10 @@ from playmart.ingest import cursors, items, loading
 from playmart.ingest.queries import relational_round_trip
 from playmart.ingest.responses import log_responses
 from playmart.schemas import PLAY_COLUMNS
-from playmart.sources.inputs import read_files, read_table
+from playmart.sources.inputs import read_files, read_table, stream_files
 from playmart.sources.relational import DatabaseNotConfigured, RelationalTable
 from playmart.sources.warehouse import Warehouse
+from playmart.streaming.loads import log_response_stream
 from tests.support import (
     NOW,
     assert_same_table,
@@ -152,6 +154,20 @@ def test_responses_can_land_as_json_lines(spark, tmp_path):
     assert rows_of(landed) == [(1, 2, at("2024-03-10 02:30:00.000001"), "{}")]
 
 
+def test_responses_can_land_as_one_raw_file_each(spark, tmp_path, warehouse):
+    payload = json.dumps({"items": [item(NOON)]}, indent=2)
+    file = tmp_path / "landing" / "listener_id=7" / "poll.json"
+    file.parent.mkdir(parents=True)
+    file.write_text(payload)
+    os.utime(file, (0, at("2024-03-10T02:30Z").timestamp()))
+
+    source = spark, str(tmp_path / "landing"), "poll_responses", "raw"
+    log_response_stream(warehouse, stream_files(*source), NOW)
+    log_responses(warehouse, read_files(*source), NOW)
+    logged = rows_of(warehouse.snapshots.read(), "listener_id", "collected_at", "payload")
+    assert logged == [(7, at("2024-03-10 02:30"), payload)]
+
+
 def test_a_cluster_needs_a_configured_database(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(DatabaseNotConfigured, match="spark.playmart.jdbc.url"):

@@ -82,6 +82,13 @@ def test_files_that_a_table_started_from_are_left_alone(spark, tmp_path):
     assert source.read_bytes() == content
 
 
+def test_a_column_in_folder_names_is_not_lost_at_the_start(spark, tmp_path):
+    frame(spark, "plays", STORED).write.parquet(f"{tmp_path}/old", partitionBy="listener_id")
+    stored = StoredTable(spark, f"{tmp_path}/plays", PLAYS, "played_at")
+    stored.start_from(f"{tmp_path}/old")
+    assert rows_of(stored.read(), "listener_id") == [1] * 4
+
+
 def test_the_log_finds_its_last_version_and_refuses_a_second_writer(spark, tmp_path):
     log = VersionLog(spark, f"{tmp_path}/versions")
     for version in range(1, 13):
