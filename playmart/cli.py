@@ -19,11 +19,18 @@ from playmart.registry import ready_made_queries
 from playmart.session import build_session
 from playmart.sources.inputs import FILE_FORMATS, read_files, stream_files
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import loads
+from playmart.streaming import loads, timelines, totals
 
 # Rows that a command prints. Whole results are written with --output.
 PREVIEW_ROWS = 40
 
+# Tables that the stream command can also keep current from the snapshot log.
+LIVE_TABLES = {
+    "daily-totals": totals.maintain_daily_totals,
+    "sessions": timelines.maintain_sessions,
+    "silences": timelines.maintain_silences,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -55,6 +62,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     loads.log_response_stream(warehouse, responses, options.now)
     loads.load_play_stream(warehouse, warehouse.snapshots.read_stream())
     loads.enrich_from_stream(warehouse, responses, _catalog(options), options.now)
+    for table in options.live:
+        LIVE_TABLES[table](warehouse, warehouse.snapshots.read_stream())
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,7 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("snapshots", "plays", "artists"):
         init.add_argument(f"--{table}", metavar="PATH")
     command("refresh", _refresh, stored, timed, landed, catalog, published, shown)
-    command("stream", _stream, stored, timed, landed, catalog)
+    stream = command("stream", _stream, stored, timed, landed, catalog)
+    stream.add_argument("--live", nargs="*", choices=LIVE_TABLES, default=[], help="also keep these current")
     rebuild = command("rebuild", _rebuild, stored)
     rebuild.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     backfill = command("backfill", _backfill, stored, timed, catalog, shown)

@@ -7,20 +7,40 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.functions.times import time_slot
+from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_k
 from playmart.operators.sequences import SESSION_GAP, count_transitions, one_per_instant
+from playmart.session import materialize
 
 
 def name_versions(plays: DataFrame) -> DataFrame:
     """One row per unbroken run of a track's name in loading order, with the time it was valid.
 
+    Most tracks only ever have one name, which a plain aggregate settles. Just the rest is put in order.
+    """
+    loads = plays.select("track_id", "track_name", "ingested_at").dropna()
+    tracks = materialize(
+        loads.groupBy("track_id", "track_name")
+        .agg(*named(first_at="min(ingested_at)"))
+        .groupBy("track_id")
+        .agg(*named(names="count(*)", track_name="min(track_name)", valid_from="min(first_at)")),
+        "track-names",
+    )
+    settled = tracks.where("names = 1").selectExpr("* EXCEPT (names)", "1 AS version", "NULL AS valid_to")
+    renamed = tracks.where("names > 1").select("track_id")
+    their_loads = lookup_join(loads, renamed, ["track_id"], "left_semi", spread_by=["ingested_at"])
+    return _versions_in_order(their_loads).unionByName(settled)
+
+
+def _versions_in_order(loads: DataFrame) -> DataFrame:
+    """The runs of each track's name, where the smallest name stands for an instant that has several.
+
     A hit is loaded at too many instants to order in one task. Runs are found within each hour, and
     a summary of the hours then says which runs continue an earlier one and how to number the rest.
     """
     in_hour = "OVER (PARTITION BY track_id, hour ORDER BY valid_from)"
     runs = (
-        plays.where("track_id IS NOT NULL AND track_name IS NOT NULL")
-        .groupBy("track_id", *named(valid_from="ingested_at"))
+        loads.groupBy("track_id", *named(valid_from="ingested_at"))
         .agg(*named(track_name="min(track_name)"))
         .withColumn("hour", time_slot("valid_from", timedelta(hours=1)))
         .selectExpr("*", f"lag(track_name) {in_hour} AS name_before")

@@ -28,7 +28,8 @@ def embed_tracks(plays: DataFrame, dimensions: int = 32, steps: int = 4) -> Data
     # A track is also its own neighbour. Otherwise two tracks that only meet each other would swap
     # their vectors for ever instead of converging.
     stays = plays_with_track(plays).selectExpr("track_id", "track_id AS neighbour", "1L").distinct()
-    links = materialize(moves.union(stays), "track-links")
+    # With a track's links side by side, most vectors are summed up before they are shuffled.
+    links = materialize(moves.union(stays).repartitionByRange("track_id", "neighbour"), "track-links")
 
     axes = [f"x{i}" for i in range(dimensions)]
     means = named(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.operators.joins import lookup_join
-from playmart.operators.plays import plays_with_artist
+from playmart.operators.plays import liking, plays_with_artist
 from playmart.operators.ranking import top_k
 from playmart.session import materialize
 
@@ -24,12 +24,8 @@ def infer_genres(plays: DataFrame, artists: DataFrame) -> DataFrame:
     genre of the other artists, with a confidence of 0. Plays cannot tell namesakes apart, so votes are
     cast per name, and the genres of all its bearers are left out of them.
     """
-    # Whole numbers, so that taking an artist out of a sum leaves no rounding trace of them.
     listens = materialize(
-        plays_with_artist(plays)
-        .groupBy("listener_id", "artist_name")
-        .agg(*named(liking="bigint(100 * ln(1 + count(*)))")),
-        "listens",
+        plays_with_artist(plays).groupBy("listener_id", "artist_name").agg(liking()), "listens"
     )
     played = materialize(
         artists.selectExpr(

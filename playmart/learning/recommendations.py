@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.functions.text import lead_artist
 from playmart.operators.joins import FEW_SALTS, lookup_join
-from playmart.operators.plays import plays_with_track
+from playmart.operators.plays import liking, plays_with_track
 from playmart.operators.ranking import number_rows, top_k
 from playmart.session import materialize
 
@@ -44,11 +44,10 @@ class Recommender:
 
     @classmethod
     def fit(cls, plays: DataFrame) -> "Recommender":
-        # The logarithm keeps one track on repeat from deciding a listener's whole taste.
         heard = materialize(
             plays_with_track(plays)
             .groupBy("listener_id", "track_id")
-            .agg(*named(liking="ln(1 + count(*))"), F.min(F.xxhash64(lead_artist())).alias("artist")),
+            .agg(liking(), F.min(F.xxhash64(lead_artist())).alias("artist")),
             "heard",
         )
         tracks = heard.groupBy("track_id").agg(

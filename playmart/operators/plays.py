@@ -34,6 +34,15 @@ def play_measures() -> list[Column]:
     return named(play_count="count(*)", total_duration_ms="sum(duration_ms)", last_played_at="max(played_at)")
 
 
+def liking() -> Column:
+    """Aggregate ``liking``: how much a listener likes something, judged by their plays of it.
+
+    It is logarithmic, so that one track on repeat does not decide a whole taste, and a whole number,
+    so that its sums do not depend on the order of the rows.
+    """
+    return F.expr("bigint(100 * ln(1 + count(*))) AS liking")
+
+
 def latest_play(attributes: Sequence[str]) -> Column:
     """Aggregate ``latest``: a struct with the ``attributes`` of a group's latest play.
 

@@ -1,6 +1,7 @@
 """Audits of plays that were delivered twice, skipped by the load or never fetched."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import named
@@ -35,9 +36,16 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def repeated_play_times(plays: DataFrame) -> DataFrame:
-    """The times, null included, that a listener has more than once, and how many rows differ."""
+    """The times, null included, that a listener has more than once, and how many rows differ.
+
+    Repeats are rare, so suspects are found by a hash of the key and only their rows are compared in
+    full. A hash collision adds a suspect, never a result.
+    """
+    hashed = plays.withColumn("key_hash", F.xxhash64(*PLAY_KEY))
+    suspects = materialize(hashed.groupBy("key_hash").count().where("count > 1"), "repeated-keys")
     return (
-        plays.groupBy(*PLAY_COLUMNS)
+        lookup_join(hashed, suspects, ["key_hash"], "left_semi", spread_by=["ingested_at"])
+        .groupBy(*PLAY_COLUMNS)
         .count()
         .groupBy(*PLAY_KEY)
         .agg(*named(row_count="sum(count)", distinct_row_count="count(*)"))

@@ -27,9 +27,11 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine tasks are small, and clearing a default 64 MB page for each sort costs more than the sort.
+# On one machine tasks are small. Clearing a default 64 MB page for each sort costs more than the sort,
+# and merging shuffle partitions up to the default 1 MB leaves most cores idle.
 SINGLE_MACHINE_TUNING = {
     "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
 }

@@ -80,7 +80,10 @@ class StoredTable:
         return choose(self._scan(files))
 
     def read_stream(self) -> DataFrame:
-        """Rows as they are written, at least once. Meant for tables that are only appended to."""
+        """Rows as they are written, at least once; not those of the files that the table started from.
+
+        Meant for tables that are only appended to, and for readers to whom a repeat does no harm.
+        """
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.location}/data/*")
 

@@ -58,7 +58,7 @@ def test_recommendations_are_the_exact_top_of_the_model(spark, as_if_large):
 
     wanted = []
     for who in sorted({who for who, _ in counts}):
-        liking = {t: log(1 + n) for (listener, t), n in counts.items() if listener == who}
+        liking = {t: int(100 * log(1 + n)) for (listener, t), n in counts.items() if listener == who}
         total = sum(liking.values())
         taste = [sum(value for t, value in liking.items() if t % 6 == band) / total for band in range(6)]
         fans = [sum(n for t, n in audience.items() if t % 6 == band) for band in range(6)]
