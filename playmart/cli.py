@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.artists.backfill import run_backfill
 from playmart.artists.catalog import Catalog, LandedCatalog, ServiceCatalog
-from playmart.ingest.loading import rebuild_plays
+from playmart.ingest.loading import RejectedInputError, rebuild_plays
 from playmart.marts.publishing import DATABASE, build_marts, publish_warehouse
 from playmart.plans.refresh import refresh
 from playmart.quality.data_tests import record_tests
@@ -18,9 +18,11 @@ from playmart.quality.freshness import check_freshness
 from playmart.registry import ready_made_queries
 from playmart.session import build_session
 from playmart.sources.inputs import FILE_FORMATS, read_files, stream_files
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import MissingTableError, Warehouse
 from playmart.streaming import loads, timelines, totals
 
+logger = logging.getLogger(__name__)
+
 # Rows that a command prints. Whole results are written with --output.
 PREVIEW_ROWS = 40
 
@@ -37,7 +39,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    return options.run(spark or build_session(master=options.master), options) or 0
+    try:
+        return options.run(spark or build_session(master=options.master), options) or 0
+    except (MissingTableError, RejectedInputError) as error:
+        logger.error("%s", error)
+        return 1
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,23 +74,23 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the play table by the plays of the whole snapshot log."""
-    rebuild_plays(Warehouse(spark, options.warehouse), options.strict)
+    rebuild_plays(Warehouse(spark, options.warehouse).holding("snapshots"), options.strict)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add missing artists and repair incomplete ones."""
-    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(options)
-    _deliver(run_backfill(warehouse, catalog, options.now, options.dry_run).plan, options)
+    warehouse = Warehouse(spark, options.warehouse).holding("snapshots")
+    _deliver(run_backfill(warehouse, _catalog(options), options.now, options.dry_run).plan, options)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the nine marts from the stored plays and artists, and publish them as tables."""
-    publish_warehouse(Warehouse(spark, options.warehouse), options.database)
+    publish_warehouse(Warehouse(spark, options.warehouse).holding("plays"), options.database)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the declared data tests and the freshness check; exit with 1 if a test fails."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse).holding("plays")
     tests = record_tests(warehouse, build_marts(warehouse.plays.read(), warehouse.artists.read()))
     _deliver(tests, options)
     check_freshness(warehouse.snapshots.read(), options.now).groupBy("status").count().show()

@@ -11,6 +11,7 @@ from playmart.marts.leaderboards import artist_totals, rank_artists, rank_genres
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
 from playmart.operators.periods import Calendar, Rolling
 from playmart.session import materialize, run_together
+from playmart.sources.paths import qualified
 from playmart.sources.warehouse import Warehouse
 
 DATABASE = "analytics"
@@ -56,7 +57,8 @@ def publish_tables(
     complete. Readers never see a half-written mart, and earlier versions stay on disk.
     """
     spark = next(iter(marts.values())).sparkSession
-    version = uuid.uuid4().hex
+    # The catalog would resolve a relative path against its own folder, not as the writes do.
+    location, version = qualified(spark, location), uuid.uuid4().hex
     folders = {name: f"{location}/{name}/{version}" for name in marts}
 
     def write(name: str) -> None:

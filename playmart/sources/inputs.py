@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from playmart import schemas
 from playmart.functions.times import in_utc_sql
+from playmart.sources.paths import is_file
 
 INPUT_SCHEMAS = {
     "plays": schemas.PLAYS,
@@ -49,13 +50,15 @@ def stream_files(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet", batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """The files that land at ``path``, as a stream whose batches read about ``batch_bytes`` at most."""
+    if is_file(spark, path):
+        # A file stream refuses the path of a single file but takes a pattern that matches just it.
+        path = f"{path[:-1]}[{path[-1]}]"
     return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, table, file_format)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``<data_dir>/<table>.parquet`` as a stream."""
-    # A file stream refuses the path of a single file but takes a pattern that matches it.
-    return stream_files(spark, table_path(data_dir, f"{{{table}}}"), table)
+    return stream_files(spark, table_path(data_dir, table), table)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: str) -> DataFrame:

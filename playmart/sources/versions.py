@@ -5,6 +5,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from playmart.sources.paths import file_system, hadoop_path
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table between this job's read and its commit."""
@@ -15,8 +17,8 @@ class VersionLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._fs = file_system(spark, folder)
 
     def latest(self) -> tuple[int, list[str]]:
         """The newest version's number and files; ``(0, [])`` before the first commit."""
@@ -37,7 +39,8 @@ class VersionLog:
 
     def commit(self, version: int, files: list[str]) -> None:
         """Publish ``files`` as ``version`` by one rename, so readers see all of it or nothing."""
-        draft, target = self._path(self.folder, f"draft-{uuid.uuid4().hex}"), self._file(version)
+        draft = hadoop_path(self._spark, f"{self.folder}/draft-{uuid.uuid4().hex}")
+        target = self._file(version)
         stream = self._fs.create(draft, False)
         try:
             stream.write("\n".join(files).encode())
@@ -47,4 +50,4 @@ class VersionLog:
             raise ConcurrentWriteError(f"{target.toString()} was committed by another job.")
 
     def _file(self, version: int) -> JavaObject:
-        return self._path(self.folder, f"{version:010d}.txt")
+        return hadoop_path(self._spark, f"{self.folder}/{version:010d}.txt")

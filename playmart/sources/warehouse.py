@@ -11,6 +11,10 @@ from playmart.sources.inputs import table_path
 from playmart.sources.stored_table import StoredTable
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that was never written, most likely because of a wrong location."""
+
+
 class Warehouse:
     """Tables in folders under ``root``; ``locations`` moves single tables elsewhere by name."""
 
@@ -29,6 +33,12 @@ class Warehouse:
             getattr(warehouse, table).start_from(table_path(data_dir, table))
         return warehouse
 
+    def holding(self, table: str) -> "Warehouse":
+        """This warehouse, provided that ``table`` exists. A missing table otherwise reads as empty."""
+        if not getattr(self, table).exists():
+            raise MissingTableError(f"There is no {table} table at {self.location(table)}.")
+        return self
+
     def in_session(self, spark: SparkSession) -> "Warehouse":
         """The same tables as seen from another session, such as that of a micro-batch."""
         return Warehouse(spark, self.root, self._locations)

@@ -23,7 +23,7 @@ def run(spark, warehouse):
 
 
 def sources(landed, lookups="artist_lookups"):
-    return ["--responses", f"{landed}/poll_responses*", "--lookups", f"{landed}/{lookups}.parquet"]
+    return ["--responses", f"{landed}/poll_responses.parquet", "--lookups", f"{landed}/{lookups}.parquet"]
 
 
 def test_a_refresh_loads_plays_without_its_catalog_and_a_backfill_catches_up(spark, warehouse, landed, run):
@@ -52,6 +52,12 @@ def test_a_failed_data_test_sets_the_exit_status(landed, run, capsys):
     assert "fail" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["check", "publish", "rebuild"])
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, command, caplog):
+    assert run(command) == 1
+    assert "There is no" in caplog.text
+
+
 def test_a_query_runs_by_name(spark, landed, capsys):
     assert main(["query", "headline_totals", landed], spark) == 0
     assert "total_songs" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """The marts on a history small enough to work out by hand, and their publishing and upkeep."""
 
+import os
 from datetime import date
 
 import pytest
@@ -127,6 +128,11 @@ def test_tables_are_replaced_on_a_rerun_and_kept_if_any_mart_fails(spark, plays,
     assert published_plays() == 3
 
 
+def test_tables_can_be_published_to_a_relative_path(spark, plays, tmp_path):
+    published = publishing.publish_tables({"plays": plays}, os.path.relpath(tmp_path), "relative")
+    assert published["plays"].count() == len(HISTORY)
+
+
 @pytest.mark.parametrize("table", ["daily_totals", "plays"])
 def test_daily_totals_survive_a_stop_and_a_second_run(spark, odd_dir, table):
     warehouse = Warehouse.scratch(spark, odd_dir, "snapshots", "plays")
