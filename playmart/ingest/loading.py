@@ -90,12 +90,13 @@ def merge_if_newer(table: StoredTable, plays: DataFrame) -> None:
     Deliveries are ordered by ``ingested_at``, then ``snapshot_id``; a stored row without a snapshot
     loses a tie. The table ends up the same in whatever order, and however often, batches arrive.
     """
-    stored = (
-        table.read_matching(plays, PLAY_KEY)
-        .groupBy(*PLAY_KEY)
-        .agg(*named(stored_delivery="max(struct(ingested_at, snapshot_id))"))
-    )
-    newer = plays.join(stored, PLAY_KEY, "left").where(
-        "stored_delivery IS NULL OR struct(ingested_at, snapshot_id) > stored_delivery"
-    )
-    table.upsert(newer, PLAY_KEY)
+    with cached(plays):
+        stored = (
+            table.read_matching(plays, PLAY_KEY)
+            .groupBy(*PLAY_KEY)
+            .agg(*named(stored_delivery="max(struct(ingested_at, snapshot_id))"))
+        )
+        newer = plays.join(stored, PLAY_KEY, "left").where(
+            "stored_delivery IS NULL OR struct(ingested_at, snapshot_id) > stored_delivery"
+        )
+        table.upsert(newer, PLAY_KEY)

@@ -53,7 +53,9 @@ def stream_files(
     if is_file(spark, path):
         # A file stream refuses the path of a single file but takes a pattern that matches just it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, table, file_format)
+    # By default a file stream ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return _load(reader, path, table, file_format)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -67,7 +67,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions maintained from the stream of snapshots."""
     warehouse = Warehouse.scratch(spark, data_dir)
     timelines.maintain_sessions(warehouse, stream_table(spark, data_dir, "snapshots"))
-    return timelines.live_sessions(warehouse).read()
+    return timelines.read_sessions(warehouse)
 
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

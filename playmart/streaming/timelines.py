@@ -1,7 +1,9 @@
 """Streams that keep stretches of time current: listening sessions, and silences between polls.
 
 A late event can extend, join or split stretches that were stored long ago. Each batch therefore
-reopens a listener's stretches from the first one that its events can reach, and replaces them.
+reopens a listener's stretches from the first one that its events can reach, merges its events into
+them and replaces them. Earlier events are never read again, so a session without end costs no more
+than a short one.
 """
 
 from pyspark.sql import DataFrame
@@ -18,12 +20,8 @@ from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import drain
 
-
-def live_sessions(warehouse: Warehouse) -> StoredTable:
-    schema = """
-        listener_id BIGINT, first_played_at TIMESTAMP_NTZ, last_played_at TIMESTAMP_NTZ,
-        play_count BIGINT"""
-    return warehouse.table("live_sessions", schema, "last_played_at")
+_SPAN = "listener_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
+_SPAN_KEY = ["listener_id", "first_at"]
 
 
 def maintain_sessions(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -31,29 +29,45 @@ def maintain_sessions(warehouse: Warehouse, snapshots: DataFrame) -> None:
     drain(snapshots, warehouse, "live_sessions", _update_sessions)
 
 
-def _update_sessions(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    """The stored sessions, including those that may still go on."""
+    sessions = _sessions(warehouse).read()
+    return sessions.selectExpr(
+        "listener_id", "first_at AS first_played_at", "last_at AS last_played_at", "event_count AS play_count"
+    )
+
+
+def _sessions(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("live_sessions", f"{_SPAN}, event_count BIGINT, batch_id BIGINT", "last_at")
+
+
+def _update_sessions(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     seen = warehouse.table("live_sessions_plays", "listener_id BIGINT, played_at TIMESTAMP_NTZ", "played_at")
-    sessions = live_sessions(warehouse)
-    with cached(play_times(batch).distinct()) as arrived:
-        seen.append_missing(arrived, PLAY_KEY)
+    with (
+        cached(play_times(batch).distinct()) as arrived,
+        cached(seen.without_stored(arrived, PLAY_KEY)) as new,
+    ):
+        _add_to_sessions(_sessions(warehouse), new, batch_id)
+        seen.append(new)
 
-        # A session is reopened if it ends within a gap of the batch's earliest play, or later.
-        reach = _earliest(arrived, f"played_at - {interval_sql(SESSION_GAP)}")
-        reopened = _beside(sessions, reach).where("last_played_at >= since")
 
-        # Sessions are then formed again from all plays since the start of the first reopened one.
-        starts = _earliest(reach.union(reopened.select("listener_id", "first_played_at")), "since")
-        plays = _beside(seen, starts).where("played_at >= since")
-        rebuilt = merge_runs(slot_spans(plays, "played_at", SESSION_GAP), SESSION_GAP)
-        sessions.upsert(
-            rebuilt.toDF(*sessions.schema.names), ["listener_id", "last_played_at"], stale=reopened
-        )
+def _add_to_sessions(sessions: StoredTable, plays: DataFrame, batch_id: int) -> None:
+    reach = _earliest(plays, f"played_at - {interval_sql(SESSION_GAP)}")
+    with cached(_beside(sessions, reach).where("last_at >= since")) as reopened:
+        # Sessions that already bear the batch's id were stored just before a stop and count its plays.
+        if reopened.where(f"batch_id = {batch_id}").isEmpty():
+            arrived = slot_spans(plays, "played_at", SESSION_GAP)
+            spans = reopened.unionByName(arrived, allowMissingColumns=True)
+            merged = merge_runs(spans, SESSION_GAP).selectExpr("*", f"{batch_id}L AS batch_id")
+            sessions.upsert(merged, _SPAN_KEY, stale=reopened)
 
 
-def _poll_runs(warehouse: Warehouse) -> StoredTable:
-    """Runs of polls without a long silence. ``next_at`` starts the next run; null for the last."""
-    schema = "listener_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, next_at TIMESTAMP_NTZ"
-    return warehouse.table("live_poll_runs", schema, "next_at")
+def maintain_silences(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    """Keep the silences between snapshots current. A late snapshot splits the one it falls in.
+
+    A stamp inside a run of polls changes nothing, so the runs are all the state there is.
+    """
+    drain(snapshots.select("listener_id", "collected_at"), warehouse, "live_poll_runs", _update_poll_runs)
 
 
 def read_silences(warehouse: Warehouse) -> DataFrame:
@@ -68,23 +82,21 @@ def read_silences(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def maintain_silences(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Keep the silences between snapshots current. A late snapshot splits the one it falls in.
-
-    A stamp inside a run changes nothing, so the runs are all the state there is.
-    """
-    drain(snapshots.select("listener_id", "collected_at"), warehouse, "live_poll_runs", _update_poll_runs)
+def _poll_runs(warehouse: Warehouse) -> StoredTable:
+    """Runs of polls without a long silence. ``next_at`` starts the next run; null for the last."""
+    return warehouse.table("live_poll_runs", f"{_SPAN}, next_at TIMESTAMP_NTZ", "next_at")
 
 
 def _update_poll_runs(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
     runs = _poll_runs(warehouse)
     with cached(slot_spans(batch, "collected_at", WARN_AFTER)) as arrived:
         reopened = _beside(runs, _earliest(arrived, "first_at")).where("next_at IS NULL OR next_at > since")
-        spans = arrived.unionByName(reopened, allowMissingColumns=True)
-        rebuilt = merge_runs(spans, WARN_AFTER).selectExpr(
-            "*", "lead(first_at) OVER (PARTITION BY listener_id ORDER BY first_at) AS next_at"
-        )
-        runs.upsert(rebuilt, ["listener_id", "first_at"], stale=reopened)
+        with cached(reopened):
+            spans = reopened.unionByName(arrived, allowMissingColumns=True)
+            merged = merge_runs(spans, WARN_AFTER).selectExpr(
+                "*", "lead(first_at) OVER (PARTITION BY listener_id ORDER BY first_at) AS next_at"
+            )
+            runs.upsert(merged, _SPAN_KEY, stale=reopened)
 
 
 def _earliest(rows: DataFrame, time: str) -> DataFrame:

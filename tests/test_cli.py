@@ -3,7 +3,7 @@
 import pytest
 
 from playmart.cli import main
-from playmart.streaming.timelines import live_sessions
+from playmart.streaming.timelines import read_sessions
 from tests.support import item, lookup, page, play, rows_of, write_tables
 
 
@@ -39,7 +39,7 @@ def test_a_refresh_loads_plays_without_its_catalog_and_a_backfill_catches_up(spa
 
 def test_streaming_and_rebuilding_give_the_same_plays(warehouse, landed, run):
     assert run("stream", *sources(landed), "--live", "sessions") == 0
-    assert rows_of(live_sessions(warehouse).read(), "play_count") == [1]
+    assert rows_of(read_sessions(warehouse), "play_count") == [1]
     streamed = rows_of(warehouse.plays.read())
     assert run("rebuild", "--strict") == 0
     assert rows_of(warehouse.plays.read()) == streamed != []

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 from functools import partial
 from pathlib import Path
@@ -37,7 +38,9 @@ class Landing:
 
     def land(self, rows):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        file = self.folder / f"{number}.parquet"
+        pq.write_table(arrow_table(self.table, rows), file)
+        return file
 
 
 @pytest.fixture
@@ -119,9 +122,10 @@ def test_genre_trends(spark, warehouse, odd_dir, rough_delivery):
     assert_same_table(totals.live_genre_trends(warehouse).read(), expected("stream_genre_trends", odd_dir))
 
 
-def test_sessions(warehouse, odd_dir, rough_delivery):
-    rough_delivery("snapshots", timelines.maintain_sessions, stop_at="live_sessions")
-    assert_same_table(timelines.live_sessions(warehouse).read(), expected("stream_sessions", odd_dir))
+@pytest.mark.parametrize("stop_at", ["live_sessions", "live_sessions_plays"])
+def test_sessions(warehouse, odd_dir, rough_delivery, stop_at):
+    rough_delivery("snapshots", timelines.maintain_sessions, stop_at=stop_at)
+    assert_same_table(timelines.read_sessions(warehouse), expected("stream_sessions", odd_dir))
 
 
 def test_silences(warehouse, odd_dir, rough_delivery):
@@ -134,7 +138,7 @@ def test_a_late_play_joins_two_sessions_across_a_month_end(warehouse, landing):
     for times in (["2024-01-31T23:30:00Z", "2024-02-01T00:30:00Z"], ["2024-02-01T00:00:00Z"]):
         source.land([page(len(times), "2025-01-01", [item(time) for time in times])])
         timelines.maintain_sessions(warehouse, source.stream)
-    sessions = rows_of(timelines.live_sessions(warehouse).read())
+    sessions = rows_of(timelines.read_sessions(warehouse))
     assert sessions == [(1, at("2024-01-31 23:30"), at("2024-02-01 00:30"), 3)]
 
 
@@ -147,6 +151,15 @@ def test_a_newer_play_pushes_tracks_out_of_only_its_listeners_window(warehouse,
     assert rows_of(stored, "listener_id", "track_id") == [(1, "new"), (2, "old")]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_still_read(warehouse, landing):
+    source = landing("snapshots")
+    source.land([page(1, "2024-01-01 00:00", ""), page(2, "2024-01-01 07:00", "")])
+    timelines.maintain_silences(warehouse, source.stream)
+    os.utime(source.land([page(3, "2024-01-01 03:00", "")]), (0, at("2001-01-01T00:00Z").timestamp()))
+    timelines.maintain_silences(warehouse, source.stream)
+    assert rows_of(timelines.read_silences(warehouse), "gap_seconds", "status") == [(4 * 3600, "warn")]
+
+
 def test_the_stored_log_can_feed_the_next_stream(warehouse, landing):
     source = landing("poll_responses")
     for i in (1, 2):
