@@ -44,9 +44,7 @@ def plan_backfill(snapshots: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def run_backfill(
-    warehouse: Warehouse, catalog: Catalog, now: datetime, dry_run: bool = False
-) -> Backfill:
+def run_backfill(warehouse: Warehouse, catalog: Catalog, now: datetime, dry_run: bool = False) -> Backfill:
     """Look up each planned id once and upsert what the catalog knows.
 
     A dry run only plans: it calls no catalog and writes nothing.

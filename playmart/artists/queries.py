@@ -17,9 +17,7 @@ def parse_artist_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.with_genres_as_text(parsed)
 
 
-def ingest_new_artists(
-    spark: SparkSession, data_dir: str, now: datetime = RESPONSES_UNTIL
-) -> DataFrame:
+def ingest_new_artists(spark: SparkSession, data_dir: str, now: datetime = RESPONSES_UNTIL) -> DataFrame:
     """The dimension after the unknown first-credited artists of the landed responses were added."""
     warehouse = Warehouse.scratch(spark, data_dir, "artists")
     responses = read_table(spark, data_dir, "poll_responses")
@@ -40,9 +38,7 @@ def incomplete_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.list_incomplete(read_table(spark, data_dir, "artists"))
 
 
-def resolve_new_artists(
-    spark: SparkSession, data_dir: str, catalog: Catalog | None = None
-) -> DataFrame:
+def resolve_new_artists(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     """The ids that the dimension lacks, resolved 50 at a time; by default from landed answers."""
     ids = dimension.unknown_artist_ids(*read_tables(spark, data_dir, "snapshots", "artists"))
     return resolve(ids, catalog or landed_catalog(data_dir))

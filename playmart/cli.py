@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.artists.backfill import run_backfill
 from playmart.artists.catalog import Catalog, LandedCatalog, ServiceCatalog
-from playmart.ingest.loading import RejectedInputError, rebuild_plays
+from playmart.ingest.loading import RejectedInputError, load_new_snapshots, rebuild_plays
+from playmart.marts.maintenance import load_with_daily_totals
 from playmart.marts.publishing import DATABASE, build_marts, publish_warehouse
 from playmart.plans.refresh import refresh
 from playmart.quality.data_tests import record_tests
@@ -72,6 +73,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         LIVE_TABLES[table](warehouse, warehouse.snapshots.read_stream())
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the logged snapshots beyond the high-water marks into the play table."""
+    load = load_with_daily_totals if options.daily_totals else load_new_snapshots
+    load(Warehouse(spark, options.warehouse).holding("snapshots"), options.strict)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the play table by the plays of the whole snapshot log."""
     rebuild_plays(Warehouse(spark, options.warehouse).holding("snapshots"), options.strict)
@@ -119,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, timed, landed, catalog, published, shown = (group() for _ in range(6))
+    stored, timed, landed, catalog, strict, published, shown = (group() for _ in range(7))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO 8601, UTC")
     landed.add_argument("--responses", required=True, help="files of landed poll responses")
@@ -127,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--lookups", help="files of landed catalog answers")
     source.add_argument("--service", metavar="MODULE:FUNCTION", help="fetches the documents of artist ids")
     catalog.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the landed files")
+    strict.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     published.add_argument("--database", default=DATABASE, help="where the marts are published")
     shown.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
 
@@ -145,8 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, stored, timed, landed, catalog, published, shown)
     stream = command("stream", _stream, stored, timed, landed, catalog)
     stream.add_argument("--live", nargs="*", choices=LIVE_TABLES, default=[], help="also keep these current")
-    rebuild = command("rebuild", _rebuild, stored)
-    rebuild.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
+    load = command("load", _load, stored, strict)
+    load.add_argument("--daily-totals", action="store_true", help="also refresh the stored daily totals")
+    command("rebuild", _rebuild, stored, strict)
     backfill = command("backfill", _backfill, stored, timed, catalog, shown)
     backfill.add_argument("--dry-run", action="store_true", help="only list what would be looked up")
     command("publish", _publish, stored, published)

@@ -1,4 +1,7 @@
-"""Column expressions shared by the jobs. All are built-in Spark functions; none calls Python."""
+"""Column expressions shared by the jobs. All are built-in Spark functions; none calls Python.
+
+Their ``str`` arguments are column names or SQL expressions, such as ``item.track.album.images``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

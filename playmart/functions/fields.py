@@ -21,6 +21,7 @@ def parse_integer(text: str, sql_type: str = "INT") -> Column:
 
 
 def parse_flag(text: str) -> Column:
+    """Exactly ``true`` or ``false``. A cast would also take ``1``, ``y`` and ``TRUE``."""
     return F.expr(f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 

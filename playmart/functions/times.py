@@ -32,6 +32,7 @@ def in_utc_sql(zoned: str) -> str:
 
 
 def micros_between(start: str, end: str) -> Column:
+    """Whole microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.expr(f"(({end}) - ({start})) DIV INTERVAL '0.000001' SECOND")
 
 
@@ -47,6 +48,7 @@ def time_slot(time: str, width: timedelta) -> Column:
 
 
 def month_start(time: str = "played_at") -> Column:
+    """``month_start``: the first day of the month that holds ``time``."""
     return F.expr(f"trunc(to_date({time}), 'month') AS month_start")
 
 

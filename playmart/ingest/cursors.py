@@ -27,17 +27,13 @@ def latest_cursors(snapshots: DataFrame) -> DataFrame:
         "body.cursors.after",
         "if(body.cursors.after IS NULL, NULL, collected_at) AS cursor_collected_at",
     )
-    newest = keep_first(
-        cursors, ["listener_id"], "cursor_collected_at DESC NULLS LAST, snapshot_id DESC"
-    )
+    newest = keep_first(cursors, ["listener_id"], "cursor_collected_at DESC NULLS LAST, snapshot_id DESC")
     return newest.select(
         "listener_id", parse_integer("after", "BIGINT").alias("after_ms"), "cursor_collected_at"
     )
 
 
-def plays_after(
-    responses: DataFrame, cursors: DataFrame, page_size: int = DEFAULT_PAGE_SIZE
-) -> DataFrame:
+def plays_after(responses: DataFrame, cursors: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each listener's newest landed plays strictly after their cursor, newest first.
 
     ``page_size`` is clamped to between 1 and 50. Without a cursor every play qualifies.

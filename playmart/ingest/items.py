@@ -76,6 +76,7 @@ def check_items(snapshots: DataFrame, collation: str | None = None) -> DataFrame
 
 
 def valid_items(checked: DataFrame) -> DataFrame:
+    """The accepted items among the output of :func:`check_items`, redeliveries included."""
     return checked.where("reason IS NULL").drop("reason")
 
 
@@ -91,9 +92,9 @@ def latest_copies(checked: DataFrame) -> DataFrame:
     return keep_first(valid_items(checked), schemas.PLAY_KEY, LATEST_COPY)
 
 
-def plays_from_snapshots(snapshots: DataFrame) -> DataFrame:
+def plays_from_snapshots(snapshots: DataFrame, collation: str | None = None) -> DataFrame:
     """The deduplicated plays of ``snapshots``, with their ``snapshot_id`` and ``credits``."""
-    return latest_copies(check_items(snapshots))
+    return latest_copies(check_items(snapshots, collation))
 
 
 def unnest_credits(plays: DataFrame) -> DataFrame:

@@ -51,9 +51,7 @@ def quarantine_rejects(warehouse: Warehouse, checked: DataFrame) -> None:
 
 
 @contextmanager
-def accepted_plays(
-    warehouse: Warehouse, snapshots: DataFrame, strict: bool = False
-) -> Iterator[DataFrame]:
+def accepted_plays(warehouse: Warehouse, snapshots: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
     """Parse ``snapshots`` once, quarantine what is refused and lend the plays to a block.
 
     The quarantine is written first: storing plays moves the high-water mark, after which a

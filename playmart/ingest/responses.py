@@ -42,7 +42,5 @@ def log_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) ->
 
     highest_id = log.read().agg(F.max("snapshot_id")).first()[0] or 0
     log.append(
-        numbered.withColumns(
-            {"snapshot_id": F.col("position") + highest_id, "logged_at": instant(now)}
-        )
+        numbered.withColumns({"snapshot_id": F.col("position") + highest_id, "logged_at": instant(now)})
     )

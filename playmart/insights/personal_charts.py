@@ -78,9 +78,7 @@ def monthly_discovery(plays: DataFrame) -> DataFrame:
         plays_with_track(dated(plays))
         .groupBy("listener_id", "track_id", month_start())
         .count()
-        .selectExpr(
-            "*", "month_start = min(month_start) OVER (PARTITION BY listener_id, track_id) AS is_new"
-        )
+        .selectExpr("*", "month_start = min(month_start) OVER (PARTITION BY listener_id, track_id) AS is_new")
     )
     so_far = "OVER (PARTITION BY listener_id ORDER BY month_start)"
     return (

@@ -26,9 +26,7 @@ def overall_top_tracks(plays: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     scope = Calendar()
     key = [*scope.keys, "track_id"]
     in_periods = scope.assign(plays_with_track(dated(plays)))
-    totals = in_periods.groupBy(*key).agg(
-        *named(play_count="count(*)", total_duration_ms="sum(duration_ms)")
-    )
+    totals = in_periods.groupBy(*key).agg(*named(play_count="count(*)", total_duration_ms="sum(duration_ms)"))
     chart = top_k(totals, scope.keys, f"{MOST_PLAYED}, track_id", k)
     # The chart has k rows per calendar period, however many plays there are.
     return (

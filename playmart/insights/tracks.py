@@ -47,9 +47,27 @@ def _versions_in_order(loads: DataFrame) -> DataFrame:
         .where("NOT track_name <=> name_before")
         .selectExpr("*", f"row_number() {in_hour} AS run", f"lead(valid_from) {in_hour} AS run_end")
     )
+    return (
+        runs.join(_hours_with_new_version(runs), ["track_id", "hour"])
+        .where("run > continued")
+        .selectExpr(
+            "track_id",
+            "int(version_offset + run) AS version",
+            "track_name",
+            "valid_from",
+            "coalesce(run_end, next_start) AS valid_to",
+        )
+    )
+
+
+def _hours_with_new_version(runs: DataFrame) -> DataFrame:
+    """The hours in which a version of a track starts.
 
+    ``continued`` is 1 if the hour's first run only carries on an earlier version. ``version_offset``
+    turns a run's number into its version, and ``next_start`` ends the hour's last version.
+    """
     by_hour = "PARTITION BY track_id ORDER BY hour"
-    hours_with_new_version = (
+    return (
         runs.groupBy("track_id", "hour")
         .agg(
             *named(
@@ -70,17 +88,6 @@ def _versions_in_order(loads: DataFrame) -> DataFrame:
             f"lead(if(continued = 1, second_run_start, first_run_start)) OVER ({by_hour}) AS next_start",
         )
     )
-    return (
-        runs.join(hours_with_new_version, ["track_id", "hour"])
-        .where("run > continued")
-        .selectExpr(
-            "track_id",
-            "int(version_offset + run) AS version",
-            "track_name",
-            "valid_from",
-            "coalesce(run_end, next_start) AS valid_to",
-        )
-    )
 
 
 def track_transitions(plays: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import named
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.plays import liking, plays_with_artist
 from playmart.operators.ranking import top_k
 from playmart.session import materialize
@@ -27,15 +27,14 @@ def infer_genres(plays: DataFrame, artists: DataFrame) -> DataFrame:
     listens = materialize(
         plays_with_artist(plays).groupBy("listener_id", "artist_name").agg(liking()), "listens"
     )
-    played = materialize(
-        artists.selectExpr(
-            "artist_id", "trim(artist_name) AS artist_name", "nullif(get(genres, 0), '') AS known_genre"
-        ).join(listens.select("artist_name").distinct(), "artist_name", "left_semi"),
-        "played-artists",
+    described = artists.selectExpr(
+        "artist_id", "trim(artist_name) AS artist_name", "nullif(get(genres, 0), '') AS known_genre"
     )
+    heard_names = listens.select("artist_name").distinct()
+    played = materialize(_by_name(described, heard_names, "left_semi", "artist_id"), "played-artists")
     labels = played.groupBy("artist_name").agg(*named(label="min(known_genre)"))
-    winners = _count_votes(lookup_join(listens, labels, ["artist_name"], "left", spread_by=["listener_id"]))
-    return played.join(winners, "artist_name", "left").select(
+    winners = _count_votes(_by_name(listens, labels, "left", "listener_id"))
+    return _by_name(played, winners, "left", "artist_id").select(
         "artist_id",
         "known_genre",
         F.coalesce("winner", _commonest_other_genre(played)).alias("predicted_genre"),
@@ -50,6 +49,10 @@ def genre_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _by_name(rows: DataFrame, per_name: DataFrame, how: str, spread_by: str) -> DataFrame:
+    return lookup_join(rows, per_name, ["artist_name"], how, spread_by=[spread_by], salts=FEW_SALTS)
+
+
 def _count_votes(labelled: DataFrame) -> DataFrame:
     """The ``winner`` and its ``confidence`` per name, from each listener's liking of each name."""
     mixes = labelled.groupBy("listener_id", *named(genre="label")).agg(

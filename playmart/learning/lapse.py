@@ -55,6 +55,7 @@ def predict_lapse(plays: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def area_under_roc(predictions: DataFrame) -> float:
+    """The chance that a listener who lapsed was given a higher probability than one who did not."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="lapse_probability")
     return evaluator.evaluate(predictions.selectExpr("lapse_probability", "double(lapsed) AS label"))
 

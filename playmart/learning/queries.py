@@ -45,9 +45,7 @@ def infer_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def predict_listener_lapse(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LAPSE_CUTOFF
-) -> DataFrame:
+def predict_listener_lapse(spark: SparkSession, data_dir: str, cutoff: datetime = LAPSE_CUTOFF) -> DataFrame:
     """The chance that each recently active listener plays nothing in the 30 days from ``cutoff``."""
     predictions = predict_lapse(read_table(spark, data_dir, "plays"), cutoff)
     logger.info("The area under the ROC curve is %.3f.", area_under_roc(predictions))

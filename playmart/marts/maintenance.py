@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.ingest.loading import accepted_plays, read_new_snapshots
 from playmart.marts.totals import daily_totals
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.schemas import PLAY_KEY
 from playmart.session import cached
 from playmart.sources.stored_table import StoredTable
@@ -35,15 +35,19 @@ def refresh_daily_totals(warehouse: Warehouse, incoming: DataFrame) -> None:
     Only the touched listener days are recomputed. The result is the same before and after the
     merge itself, so call this first: a run that stops between the two is then simply repeated.
     """
-    staying = stored_on_days_of(warehouse.plays, incoming).join(incoming, PLAY_KEY, "left_anti")
+    stored, replaced = stored_on_days_of(warehouse.plays, incoming), incoming.select(*PLAY_KEY)
+    staying = lookup_join(stored, replaced, PLAY_KEY, "left_anti", spread_by=["track_id"], salts=FEW_SALTS)
     totals = daily_totals(staying.select(*_COUNTED).union(incoming.select(*_COUNTED)))
     warehouse.daily_totals.upsert(totals.withColumn("refreshed", F.lit(True)), DAY_KEY)
 
 
-def load_with_daily_totals(warehouse: Warehouse) -> None:
-    """Merge the snapshots beyond the high-water marks and refresh the days that they touch."""
+def load_with_daily_totals(warehouse: Warehouse, strict: bool = False) -> None:
+    """Merge the snapshots beyond the high-water marks and refresh the days that they touch.
+
+    Only this load maintains the stored totals. After any other, call :func:`write_daily_totals`.
+    """
     if not warehouse.daily_totals.exists():
         write_daily_totals(warehouse)
-    with accepted_plays(warehouse, read_new_snapshots(warehouse)) as plays, cached(plays):
+    with accepted_plays(warehouse, read_new_snapshots(warehouse), strict) as plays, cached(plays):
         refresh_daily_totals(warehouse, plays)
         warehouse.plays.upsert(plays, PLAY_KEY)

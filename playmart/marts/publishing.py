@@ -91,9 +91,7 @@ def summarize_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
                 mart=f"'{name}'",
                 row_count="count(*)",
                 listener_count="count(DISTINCT listener_id)",
-                play_total=(
-                    "coalesce(sum(play_count), 0)" if "play_count" in mart.columns else "count(*)"
-                ),
+                play_total=("coalesce(sum(play_count), 0)" if "play_count" in mart.columns else "count(*)"),
             )
         )
         for name, mart in marts.items()

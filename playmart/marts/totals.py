@@ -56,9 +56,7 @@ def window_totals(plays: DataFrame, scope: Rolling = Rolling()) -> DataFrame:
     """
     aged = scope.with_age(plays).withColumns({"artist": lead_artist(), "tier": scope.narrowest()})
     facets = ["tier", "track_id", "artist"]
-    partial = aged.groupingSets(
-        [("listener_id", facet) for facet in facets], "listener_id", *facets
-    ).agg(
+    partial = aged.groupingSets([("listener_id", facet) for facet in facets], "listener_id", *facets).agg(
         *named(
             age="min(age)",
             plays="count(*)",

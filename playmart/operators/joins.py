@@ -24,10 +24,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``: by broadcast if that is small, else by a salted shuffle.
 
-    The salt is a hash of the ``spread_by`` columns, so a retried task routes its rows as before.
-    It spreads every key over ``salts`` tasks. It also gives both sides a shuffle that no other
-    operator depends on, and only such a shuffle can be split further by adaptive execution. A plain
-    join to a per-key aggregate reuses the aggregate's shuffle and leaves a hot key in one task.
+    The salt is a hash of the ``spread_by`` columns, so a retried task routes its rows as before, and it
+    spreads every key over ``salts`` tasks. It also gives both sides a shuffle that no other operator
+    depends on. Adaptive execution can split only such a shuffle, and does so wherever a task is still
+    too large, as with a heap of identical rows. A plain join to a per-key aggregate would reuse the
+    aggregate's shuffle and leave a hot key in one task.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """

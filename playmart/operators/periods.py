@@ -74,9 +74,7 @@ class Rolling:
             raise ValueError(f"Window keys must be among {WINDOW_KEYS}: {self.window_keys!r}")
 
     def label(self) -> Column:
-        cases = " ".join(
-            f"WHEN '{key}' THEN 'Past {days} days'" for key, days in WINDOW_DAYS.items() if days
-        )
+        cases = " ".join(f"WHEN '{key}' THEN 'Past {days} days'" for key, days in WINDOW_DAYS.items() if days)
         return F.expr(f"CASE window_key {cases} ELSE 'All time' END AS window_label")
 
     def with_age(self, plays: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ MOST_PLAYED = "play_count DESC, total_duration_ms DESC NULLS FIRST"
 
 
 def dated(plays: DataFrame) -> DataFrame:
+    """The plays whose time is known."""
     return plays.where("played_at IS NOT NULL")
 
 

@@ -17,7 +17,7 @@ from playmart.marts.publishing import DATABASE, publish_warehouse
 from playmart.operators.periods import ALL_TIME
 from playmart.quality.data_tests import record_tests
 from playmart.quality.freshness import check_freshness
-from playmart.serving.getters import get_top_rolling
+from playmart.serving.getters import get_top_rolling, slice_mart
 from playmart.session import run_together
 from playmart.sources.warehouse import Warehouse
 
@@ -60,11 +60,7 @@ def _report(
         .groupBy("listener_id")
         .agg(*named(snapshots_added="count(*)"))
     )
-    played = (
-        warehouse.plays.read()
-        .groupBy("listener_id")
-        .agg(*named(play_count="count(*)", last_played_at="max(played_at)"))
-    )
+    played = slice_mart(marts["listening_totals_windows"], {"window_key": ALL_TIME})
     track = get_top_rolling(marts["top_tracks_rolling"], "30d", limit=1)
     genre = get_top_rolling(marts["top_genres_rolling"], ALL_TIME, limit=1)
     return (

@@ -19,9 +19,7 @@ from playmart.session import materialize
 from playmart.sources.inputs import read_table, read_tables
 
 
-def top_tracks_from_snapshots(
-    spark: SparkSession, data_dir: str, window_key: str = "30d"
-) -> DataFrame:
+def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: str = "30d") -> DataFrame:
     """Each listener's top tracks in one rolling window, straight from the raw JSON.
 
     An unknown key gives no rows.

@@ -47,6 +47,7 @@ def build_session(
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the executors share a disk with this process."""
     return spark.sparkContext.master.startswith("local")
 
 

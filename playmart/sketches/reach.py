@@ -39,6 +39,7 @@ def window_reach(plays: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def daily_audience_table(warehouse: Warehouse) -> StoredTable:
+    """Where the rows of :func:`daily_audience` are kept."""
     schema = "artist_name STRING, play_date DATE, play_count BIGINT, listeners BINARY"
     return warehouse.table("daily_artist_audience", schema, "play_date")
 

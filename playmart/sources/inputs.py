@@ -43,6 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order in which they are named."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 

@@ -25,9 +25,7 @@ class RelationalTable:
 
     def __post_init__(self) -> None:
         if not self.url:
-            raise DatabaseNotConfigured(
-                f"No database is configured: set {SETTINGS}.url to its JDBC URL."
-            )
+            raise DatabaseNotConfigured(f"No database is configured: set {SETTINGS}.url to its JDBC URL.")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "RelationalTable":
@@ -49,9 +47,7 @@ class RelationalTable:
 
         No server is started and no port opened: only the session's own JVM sees the database.
         """
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:playmart-{uuid.uuid4().hex};create=true")
 
     @property

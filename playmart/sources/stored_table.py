@@ -35,9 +35,7 @@ class StoredTable:
     rewrites only those that hold a replaced row.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, time: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: str, time: str | None = None) -> None:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)

@@ -18,9 +18,7 @@ class MissingTableError(LookupError):
 class Warehouse:
     """Tables in folders under ``root``; ``locations`` moves single tables elsewhere by name."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._locations = dict(locations or {})

@@ -31,9 +31,7 @@ def load_play_stream(warehouse: Warehouse, snapshots: DataFrame) -> None:
     drain(snapshots, warehouse, "plays", update)
 
 
-def enrich_from_stream(
-    warehouse: Warehouse, snapshots: DataFrame, catalog: Catalog, now: datetime
-) -> None:
+def enrich_from_stream(warehouse: Warehouse, snapshots: DataFrame, catalog: Catalog, now: datetime) -> None:
     """Add unseen first-credited artists to the dimension. A failed lookup never stops the stream."""
 
     def update(tables: Warehouse, batch: DataFrame, _batch_id: int) -> None:

@@ -31,9 +31,7 @@ def stream_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.plays.read().select(*PLAY_COLUMNS)
 
 
-def stream_enrich_artists(
-    spark: SparkSession, data_dir: str, now: datetime = RESPONSES_UNTIL
-) -> DataFrame:
+def stream_enrich_artists(spark: SparkSession, data_dir: str, now: datetime = RESPONSES_UNTIL) -> DataFrame:
     """The dimension after the unseen artists in the stream of snapshots were added."""
     warehouse = Warehouse.scratch(spark, data_dir, "artists")
     snapshots = stream_table(spark, data_dir, "snapshots")

@@ -30,6 +30,7 @@ _COUNTED_PLAY = "listener_id BIGINT, played_at TIMESTAMP_NTZ, track_id STRING, d
 
 
 def live_daily_totals(warehouse: Warehouse) -> StoredTable:
+    """The table that :func:`maintain_daily_totals` keeps current."""
     schema = """
         listener_id BIGINT, play_date DATE, play_count BIGINT, distinct_track_count BIGINT,
         total_duration_ms BIGINT"""
@@ -54,6 +55,7 @@ def maintain_daily_totals(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 
 def live_top_tracks(warehouse: Warehouse, window_key: str = "30d") -> StoredTable:
+    """The table that :func:`maintain_top_tracks` keeps current."""
     schema = """
         listener_id BIGINT, rank BIGINT, track_id STRING, play_count BIGINT, total_minutes DOUBLE,
         last_played_at TIMESTAMP_NTZ"""
@@ -88,6 +90,7 @@ def maintain_top_tracks(warehouse: Warehouse, plays: DataFrame, window_key: str
 
 
 def live_genre_trends(warehouse: Warehouse) -> StoredTable:
+    """The table that :func:`maintain_genre_trends` keeps current."""
     schema = """
         window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, genre STRING, play_count BIGINT,
         total_minutes DOUBLE"""

@@ -9,9 +9,11 @@ from tests.support import item, lookup, page, play, rows_of, write_tables
 
 @pytest.fixture
 def landed(tmp_path):
+    polls = [page(1, "2024-03-01 12:00", [item("2024-03-01T11:00:00Z")])]
     return write_tables(
         tmp_path,
-        poll_responses=[page(1, "2024-03-01 12:00", [item("2024-03-01T11:00:00Z")])],
+        poll_responses=polls,
+        snapshots=polls,
         artist_lookups=[lookup(1, "2024-03-01", [{"id": "a1", "name": "Alba", "genres": ["folk"]}])],
         plays=[play(None)],
     )
@@ -46,6 +48,12 @@ def test_streaming_and_rebuilding_give_the_same_plays(warehouse, landed, run):
     assert rows_of(warehouse.artists.read(), "genres") == [["folk"]]
 
 
+def test_a_load_can_keep_daily_totals(warehouse, landed, run):
+    assert run("init", "--snapshots", f"{landed}/snapshots.parquet") == 0
+    assert run("load", "--daily-totals", "--strict") == 0
+    assert rows_of(warehouse.daily_totals.read(), "play_count", "refreshed") == [(1, True)]
+
+
 def test_a_failed_data_test_sets_the_exit_status(landed, run, capsys):
     assert run("init", "--plays", f"{landed}/plays.parquet") == 0
     assert run("check") == 1
