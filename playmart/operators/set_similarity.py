@@ -3,6 +3,8 @@
 It rests on the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008): with items ordered from rare to common, two similar sets must share
 an item near the start of both. Common items sort last, so they bring no candidates together.
+
+Identical sets are compared through one original, so copies cost only their rows in the result.
 """
 
 from fractions import Fraction
@@ -28,29 +30,38 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     bound = Fraction(threshold).limit_denominator(10**6)
     members = materialize(members, "set-members")
-    candidates = materialize(_candidates(members, bound, min_size), "set-candidates")
+    sets = materialize(_originals(members, min_size), "sets")
+    prefixes = materialize(_prefixes(members, sets.where("set_id = original"), bound), "set-prefixes")
+    candidates = materialize(_candidates(prefixes, bound), "set-candidates")
+    return _with_copies(_verified(candidates, members, bound), sets)
 
-    of_small = members.withColumnRenamed("set_id", "small")
-    return (
-        lookup_join(of_small, candidates, ["small"], spread_by=["item"])
-        .join(members.withColumnRenamed("set_id", "large"), ["large", "item"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(*named(shared="count(*)"))
-        .where(f"shared >= {_overlap_needed(bound)}")
-        .selectExpr(
-            "least(small, large) AS set_a",
-            "greatest(small, large) AS set_b",
-            "shared",
-            "shared / (small_size + large_size - shared) AS similarity",
-        )
+
+def _originals(members: DataFrame, min_size: int) -> DataFrame:
+    """Each set's ``size`` and ``original``: the smallest id with the same 128-bit hash of its items."""
+    content = {"size": "count(*)", "high": "bit_xor(xxhash64(1, item))", "low": "bit_xor(xxhash64(2, item))"}
+    sets = members.groupBy("set_id").agg(*named(**content)).where(f"size >= {min_size}")
+    originals = sets.groupBy(*content).agg(*named(original="min(set_id)"))
+    with_original = lookup_join(sets, originals, list(content), spread_by=["set_id"], salts=FEW_SALTS)
+    return with_original.select("set_id", "size", "original")
+
+
+def _prefixes(members: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
+    """The rarest items of ``sets``, with the set's ``size`` and ``rest``: its items from that band on."""
+    bands = members.groupBy("item").count().selectExpr("item", _BAND)
+    banded = lookup_join(members, bands, ["item"], spread_by=["set_id"], salts=FEW_SALTS)
+    leading = (
+        banded.groupBy("set_id", "band")
+        .agg(*named(rest="sum(count(*)) OVER (PARTITION BY set_id ORDER BY band DESC)"))
+        .join(sets.select("set_id", "size"), "set_id")
+        .where(f"rest >= {_at_least(bound, 'size')}")
     )
+    return banded.join(leading, ["set_id", "band"]).drop("band")
 
 
-def _candidates(members: DataFrame, bound: Fraction, min_size: int) -> DataFrame:
+def _candidates(prefixes: DataFrame, bound: Fraction) -> DataFrame:
     """The pairs that the filters cannot rule out, as the ``small`` and the ``large`` set with sizes."""
     # A set shares at least `bound` of its items with any partner, and more with a larger partner.
     small_share = 2 * bound / (1 + bound)
-    prefixes = _prefixes(members, bound, min_size)
 
     # Partners are close in size, so the binary size class joins the item as a key and splits it.
     size_class = "length(bin(size))"
@@ -77,21 +88,30 @@ def _candidates(members: DataFrame, bound: Fraction, min_size: int) -> DataFrame
     )
 
 
-def _prefixes(members: DataFrame, bound: Fraction, min_size: int) -> DataFrame:
-    """Each set's rarest items, with its ``size`` and the ``rest``: its items from that band on."""
-    bands = members.groupBy("item").count().selectExpr("item", _BAND)
-    banded = lookup_join(members, bands, ["item"], spread_by=["set_id"], salts=FEW_SALTS)
-    leading = (
-        banded.groupBy("set_id", "band")
-        .agg(
-            *named(
-                size="sum(count(*)) OVER (PARTITION BY set_id)",
-                rest="sum(count(*)) OVER (PARTITION BY set_id ORDER BY band DESC)",
-            )
-        )
-        .where(f"size >= {min_size} AND rest >= {_at_least(bound, 'size')}")
+def _verified(candidates: DataFrame, members: DataFrame, bound: Fraction) -> DataFrame:
+    """The candidates that are similar, with their exact ``shared`` items and ``similarity``."""
+    return (
+        lookup_join(members.withColumnRenamed("set_id", "small"), candidates, ["small"], spread_by=["item"])
+        .join(members.withColumnRenamed("set_id", "large"), ["large", "item"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(*named(shared="count(*)"))
+        .where(f"shared >= {_overlap_needed(bound)}")
+        .selectExpr("small", "large", "shared", "shared / (small_size + large_size - shared) AS similarity")
+    )
+
+
+def _with_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
+    """Extend the pairs of originals to their copies, and pair the copies of each original."""
+    copied = sets.where("set_id != original").selectExpr("original", "original AS same", "size", "1D")
+    pairs = materialize(similar.union(copied.distinct()), "set-pairs")
+    ones = sets.selectExpr("original AS small", "set_id AS one")
+    others = sets.selectExpr("original AS large", "set_id AS other")
+    halves = lookup_join(ones, pairs, ["small"], spread_by=["one"])
+    return (
+        lookup_join(halves, others, ["large"], spread_by=["one"])
+        .where("small != large OR one < other")
+        .selectExpr("least(one, other) AS set_a", "greatest(one, other) AS set_b", "shared", "similarity")
     )
-    return materialize(banded.join(leading, ["set_id", "band"]), "set-prefixes")
 
 
 def _overlap_needed(bound: Fraction) -> str:

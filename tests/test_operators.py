@@ -63,6 +63,13 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     ]
 
 
+def test_a_crowd_of_identical_sets_is_paired_in_full(spark, as_if_large):
+    crowd = spark.range(301 * 20).selectExpr("id DIV 20 AS set_id", "id % 20 AS item")
+    pairs = similar_sets(crowd.where("set_id > 0 OR item < 10"), 0.5)
+    counts = rows_of(pairs.groupBy("shared", "similarity").count())
+    assert counts == [(10, 0.5, 300), (20, 1.0, 300 * 299 // 2)]
+
+
 def undirected(spark, pairs):
     return spark.createDataFrame([*pairs, *((b, a) for a, b in pairs)], "src BIGINT, dst BIGINT")
 
