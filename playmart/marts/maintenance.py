@@ -20,7 +20,7 @@ def stored_on_days_of(table: StoredTable, plays: DataFrame) -> DataFrame:
     play_date = F.to_date("played_at").alias("play_date")
     stored = table.read_months_of(plays).select("*", play_date)
     days = plays.select("listener_id", play_date).distinct()
-    return lookup_join(stored, days, DAY_KEY, "left_semi", spread_by=["played_at"])
+    return lookup_join(stored, days, DAY_KEY, "left_semi", spread_by=["played_at"], salts=FEW_SALTS)
 
 
 def write_daily_totals(warehouse: Warehouse) -> None:

@@ -1,6 +1,6 @@
 """Choices that depend on how large a DataFrame is expected to be. None of them runs a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this size a shuffle takes longer than the work that it would spread.
 _WORTH_SPREADING_BYTES = 512 * 1024
@@ -11,9 +11,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` is expected to be within the session's limit for a broadcast."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

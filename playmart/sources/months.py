@@ -1,0 +1,43 @@
+"""The monthly partitions of a stored table. The calendar bounds their number, so they may be collected."""
+
+import re
+from collections.abc import Collection, Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MONTH_COLUMN = "stored_month"
+
+_MONTH_FOLDER = re.compile(rf"/{MONTH_COLUMN}=([^/]+)/[^/]+$")
+
+# Partition of the rows without a time. It sorts after every real month.
+_UNDATED = "undated"
+
+
+def month_of_time(time: str) -> Column:
+    """The partition of a row, such as ``2024-03``."""
+    return F.expr(f"coalesce(left(string(to_date({time})), 7), '{_UNDATED}')")
+
+
+def month_of_file(file: str) -> str | None:
+    """The month that a file holds; None for a file that is not partitioned."""
+    folder = _MONTH_FOLDER.search(file)
+    return folder and folder.group(1)
+
+
+def files_in(files: list[str], months: Collection[str]) -> list[str]:
+    """The files of ``months``, and those that are not partitioned and so may hold any month."""
+    return [file for file in files if month_of_file(file) is None or month_of_file(file) in months]
+
+
+def rows_per_month(rows: DataFrame, time: str) -> dict[str, int]:
+    """The months in which ``rows`` has a ``time``, with the number of rows in each."""
+    return dict(rows.groupBy(month_of_time(time)).count().collect())
+
+
+def thinnest_months(counts: Mapping[str, int], max_rows: int) -> set[str]:
+    """As many months as have at most ``max_rows`` rows between them."""
+    months = sorted(counts, key=counts.get)
+    totals = accumulate(counts[month] for month in months)
+    return {month for month, total in zip(months, totals, strict=True) if total <= max_rows}

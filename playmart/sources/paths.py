@@ -1,5 +1,7 @@
 """Paths on any file system that Hadoop can reach."""
 
+from urllib.parse import unquote, urlparse
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     return file_system(spark, path).isFile(hadoop_path(spark, path))
+
+
+def plain_path(uri: str) -> str:
+    """One spelling for the URL-encoded forms in which Spark reports a file."""
+    parts = urlparse(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

@@ -5,26 +5,29 @@ job that stops in between loses rows. Here every change writes new files and the
 of current ones. A stopped job leaves the previous version whole, and nothing is ever deleted.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.joins import FEW_SALTS, lookup_join
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import broadcast_limit, fits_broadcast
 from playmart.session import cached
+from playmart.sources.months import (
+    MONTH_COLUMN,
+    files_in,
+    month_of_file,
+    month_of_time,
+    rows_per_month,
+    thinnest_months,
+)
+from playmart.sources.paths import plain_path
 from playmart.sources.versions import VersionLog
 
-RowChoice = Callable[[DataFrame], DataFrame]
-
-_MONTH_FOLDER = re.compile(r"/stored_month=([^/]+)/[^/]+$")
-
-# Folder of the rows without a time. It sorts after every real month.
-_UNDATED = "undated"
+# What a key of a few ids and times takes in a broadcast.
+_KEY_BYTES = 32
 
 
 class StoredTable:
@@ -63,10 +66,10 @@ class StoredTable:
 
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their ``key`` with one of ``rows``."""
-        stored = self.read_months_of(rows) if self.time in key else self.read()
-        return self._match(stored, rows.select(*key), "left_semi")
+        files = self._files_of_months(rows) if self.time in key else self.files()
+        return self._match(files, rows.select(*key), "left_semi").drop("file_path")
 
-    def read_chosen(self, choose: RowChoice) -> DataFrame:
+    def read_chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``choose`` keeps, read only from the files that hold any.
 
         For a condition that takes a join and so cannot reach the scan. A first pass over just the
@@ -74,7 +77,7 @@ class StoredTable:
         """
         files = self.files()
         if len(files) > 1:
-            files = sorted(self._files_holding(files, choose))
+            files = sorted(_files_of(choose(self._scan_located(files))))
         return choose(self._scan(files))
 
     def read_stream(self) -> DataFrame:
@@ -132,54 +135,67 @@ class StoredTable:
             # Reading the keys back from the new files spares a second evaluation of the rows.
             stale = self._scan(added)
             if self.time in key:
-                candidates = _in_months(files, set(map(_month_of, added)))
+                candidates = files_in(files, set(map(month_of_file, added)))
         elif self.time in stale.columns:
             candidates = self._files_of_months(stale)
 
         keys = stale.select(*key)
-        hit = self._files_holding(candidates, lambda stored: self._match(stored, keys, "left_semi"))
+        hit = _files_of(self._match(candidates, keys, "left_semi")) if candidates else set()
         if hit:
             # If the keys are broadcast, the rows stay grouped as in their files and need no shuffle.
-            staying = self._match(self._scan(sorted(hit)), keys, "left_anti")
+            staying = self._match(sorted(hit), keys, "left_anti")
             added += self._write(staying, rebalance=not fits_broadcast(keys))
         self._versions.commit(version + 1, [file for file in files if file not in hit] + added)
 
-    def _match(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        key = keys.columns
-        spread_by = [name for name in self.schema.names if name not in key][:1] or key
-        return lookup_join(stored, keys, key, how, spread_by=spread_by, salts=FEW_SALTS)
+    def _match(self, files: list[str], keys: DataFrame, how: str) -> DataFrame:
+        """Semi- or anti-join the rows of ``files``, each with its ``file_path``, to ``keys``.
 
-    def _files_holding(self, files: list[str], choose: RowChoice) -> set[str]:
-        if not files:
-            return set()
-        found = choose(self._scan(files).select("*", "_metadata.file_path"))
-        return {_plain_path(row.file_path) for row in found.select("file_path").distinct().collect()}
+        A batch has most of its keys in the current month and a few stragglers in many old ones. If it
+        is too large to broadcast, the stragglers still are, which keeps old months out of the shuffle.
+        """
+        key, thin = keys.columns, set()
+        if self.time in key and not fits_broadcast(keys):
+            counts = rows_per_month(keys, self.time)
+            thin = thinnest_months(counts, broadcast_limit(self.spark) // _KEY_BYTES)
+
+        spread_by = [name for name in self.schema.names if name not in key][:1] or key
+        bulk = self._scan_located([file for file in files if month_of_file(file) not in thin])
+        matched = lookup_join(bulk, keys, key, how, spread_by=spread_by, salts=FEW_SALTS)
+        if not thin:
+            return matched
+        stragglers = keys.where(month_of_time(self.time).isin(thin))
+        old = self._scan_located([file for file in files if month_of_file(file) in thin])
+        return matched.unionByName(old.join(F.broadcast(stragglers), key, how))
 
     def _files_of_months(self, rows: DataFrame, time: str | None = None, onwards: bool = False) -> list[str]:
         files = self.files()
-        if not any(map(_month_of, files)):
+        stored_months = set(filter(None, map(month_of_file, files)))
+        if not stored_months:
             return files
-        months = {row[0] for row in rows.select(_month(time or self.time)).distinct().collect()}
+        months = rows_per_month(rows, time or self.time).keys()
         if onwards and months:
-            months = {month for month in map(_month_of, files) if month and month >= min(months)}
-        return _in_months(files, months)
+            months = {month for month in stored_months if month >= min(months)}
+        return files_in(files, months)
 
     def _scan(self, files: list[str]) -> DataFrame:
         if not files:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in self.schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*files)
 
+    def _scan_located(self, files: list[str]) -> DataFrame:
+        return self._scan(files).selectExpr("*", "_metadata.file_path" if files else "'' AS file_path")
+
     def _list(self, folder: str) -> list[str]:
         listed = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
-        return sorted(map(_plain_path, listed))
+        return sorted(map(plain_path, listed))
 
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write ``rows`` to a new folder. Rebalancing splits a large month and packs small ones together."""
         folder = f"{self.location}/data/{uuid.uuid4().hex}"
         rows, partition = rows.select(*self.schema.names), []
         if self.time:
-            rows, partition = rows.withColumn("stored_month", _month(self.time)), ["stored_month"]
+            rows, partition = rows.withColumn(MONTH_COLUMN, month_of_time(self.time)), [MONTH_COLUMN]
         if rebalance:
             rows = rows.hint("rebalance", *partition)
         if self.time:
@@ -188,22 +204,6 @@ class StoredTable:
         return self._list(folder)
 
 
-def _month(time: str) -> Column:
-    return F.expr(f"coalesce(left(string(to_date({time})), 7), '{_UNDATED}')")
-
-
-def _month_of(file: str) -> str | None:
-    """The month that a file holds; None for a file that is not partitioned."""
-    folder = _MONTH_FOLDER.search(file)
-    return folder and folder.group(1)
-
-
-def _in_months(files: list[str], months: set[str]) -> list[str]:
-    """The files of ``months``, and those that are not partitioned and so may hold any month."""
-    return [file for file in files if _month_of(file) is None or _month_of(file) in months]
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for the URL-encoded forms in which Spark reports a file."""
-    parts = urlparse(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def _files_of(located: DataFrame) -> set[str]:
+    """The distinct ``file_path`` values: at most the file list that Spark holds for the scan anyway."""
+    return {plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}

@@ -103,6 +103,10 @@ def rows_of(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(result, wanted):
     """Same columns, types and rows, in any order. Sums of doubles may differ in their last digits."""
     actual = result.toArrow()

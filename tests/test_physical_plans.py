@@ -10,11 +10,7 @@ from playmart.marts.publishing import build_marts
 from playmart.operators.periods import Rolling
 from playmart.registry import ready_made_queries
 from playmart.sources.inputs import read_tables
-from tests.support import settings
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(autouse=True)

@@ -7,7 +7,7 @@ import pytest
 from playmart.schemas import PLAY_KEY, PLAYS
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.versions import ConcurrentWriteError, VersionLog
-from tests.support import frame, play, rows_of, stopped_at_commit, write_tables
+from tests.support import frame, plan_of, play, rows_of, settings, stopped_at_commit, write_tables
 
 STORED = [play("2024-01-05", "jan"), *[play("2024-02-05", "feb")] * 2, play(None, "undated")]
 
@@ -38,6 +38,17 @@ def test_upsert_with_stale_keys_removes_rows_without_a_successor(spark, table):
     assert rows_of(table.read(), "track_id") == ["feb", "feb", "undated"]
 
 
+def test_stragglers_of_a_large_batch_are_broadcast_to_their_old_months(spark, table):
+    current = [play(f"2024-02-05 00:{minute:02}", "new") for minute in range(50)]
+    batch = frame(spark, "plays", [*current, play("2024-01-05", "late")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
+        matching = table.read_matching(batch, PLAY_KEY)
+        assert "BroadcastHashJoin" in plan_of(matching) and "SortMergeJoin" in plan_of(matching)
+        assert rows_of(matching, "track_id") == ["feb", "feb", "jan"]
+        table.upsert(batch, PLAY_KEY)
+    assert rows_of(table.read(), "track_id") == ["late", *["new"] * 50, "undated"]
+
+
 def test_append_missing_adds_each_key_once(spark, table):
     rows = frame(spark, "plays", [play("2024-01-05", "again"), play("2024-03-05", "mar")])
     for _ in range(2):
