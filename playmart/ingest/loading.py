@@ -38,12 +38,6 @@ def new_snapshots(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where("collected_at > high_water_mark").select(*snapshots.columns)
 
 
-def read_new_snapshots(warehouse: Warehouse) -> DataFrame:
-    """The new snapshots of the stored log, without touching the payloads of its other files."""
-    marks = materialize(high_water_marks(warehouse.plays.read()), "high-water-marks")
-    return warehouse.snapshots.read_chosen(lambda log: new_snapshots(spread_if_small(log), marks))
-
-
 def quarantine_rejects(warehouse: Warehouse, checked: DataFrame) -> None:
     """Record the refused payloads and items among ``checked``, each once."""
     key = ["snapshot_id", "item_position", "collected_at"]
@@ -66,6 +60,21 @@ def accepted_plays(warehouse: Warehouse, snapshots: DataFrame, strict: bool = Fa
         yield latest_copies(checked)
 
 
+@contextmanager
+def new_plays(warehouse: Warehouse, strict: bool = False) -> Iterator[DataFrame]:
+    """Lend a block that stores them the plays of the snapshots beyond the high-water marks.
+
+    Marks only rise, so a snapshot that a finished load has examined can never add a play. Files of
+    such snapshots are not opened again, although one without valid items stays beyond its mark.
+    """
+    marks = materialize(high_water_marks(warehouse.plays.read()), "high-water-marks")
+    with (
+        warehouse.snapshots.read_past(f"{warehouse.plays.location}/examined") as unexamined,
+        accepted_plays(warehouse, new_snapshots(spread_if_small(unexamined), marks), strict) as plays,
+    ):
+        yield plays
+
+
 def rebuild_plays(warehouse: Warehouse, strict: bool = False) -> None:
     """Replace the play table by the plays of the whole snapshot log."""
     with accepted_plays(warehouse, warehouse.snapshots.read(), strict) as plays:
@@ -78,7 +87,7 @@ def load_new_snapshots(warehouse: Warehouse, strict: bool = False) -> None:
     A loaded play replaces every stored row with its listener and time. The marks are read from the
     table that the merge commits to, so they move exactly when the plays are stored.
     """
-    with accepted_plays(warehouse, read_new_snapshots(warehouse), strict) as plays:
+    with new_plays(warehouse, strict) as plays:
         warehouse.plays.upsert(plays, PLAY_KEY)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.ingest.loading import accepted_plays, read_new_snapshots
+from playmart.ingest.loading import new_plays
 from playmart.marts.totals import daily_totals
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.schemas import PLAY_KEY
@@ -48,6 +48,6 @@ def load_with_daily_totals(warehouse: Warehouse, strict: bool = False) -> None:
     """
     if not warehouse.daily_totals.exists():
         write_daily_totals(warehouse)
-    with accepted_plays(warehouse, read_new_snapshots(warehouse), strict) as plays, cached(plays):
+    with new_plays(warehouse, strict) as plays, cached(plays):
         refresh_daily_totals(warehouse, plays)
         warehouse.plays.upsert(plays, PLAY_KEY)

@@ -6,7 +6,8 @@ of current ones. A stopped job leaves the previous version whole, and nothing is
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +70,17 @@ class StoredTable:
         files = self._files_of_months(rows) if self.time in key else self.files()
         return self._match(files, rows.select(*key), "left_semi").drop("file_path")
 
-    def read_chosen(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``choose`` keeps, read only from the files that hold any.
+    @contextmanager
+    def read_past(self, bookmark: str) -> Iterator[DataFrame]:
+        """Lend a block the rows of the files that were added since the ``bookmark`` was last moved.
 
-        For a condition that takes a join and so cannot reach the scan. A first pass over just the
-        columns of the condition finds the files; wide columns elsewhere are never read or shuffled.
+        The bookmark is a folder of the reader's choice. It moves only if the block ends without error.
         """
+        progress = VersionLog(self.spark, f"{bookmark}/versions")
+        version, seen = progress.latest()
         files = self.files()
-        if len(files) > 1:
-            files = sorted(_files_of(choose(self._scan_located(files))))
-        return choose(self._scan(files))
+        yield self._scan(sorted(set(files) - set(seen)))
+        progress.commit(version + 1, files)
 
     def read_stream(self) -> DataFrame:
         """Rows as they are written, at least once; not those of the files that the table started from.

@@ -122,13 +122,25 @@ def test_an_incremental_load_survives_a_stop_and_a_second_run(spark, odd_dir):
     with stopped_at_commit("plays"):
         loading.load_new_snapshots(warehouse)
     quarantined = rows_of(warehouse.rejected_items.read())
-    for _ in range(2):
+    # This run stores the plays but not its bookmark, so the next one meets the same snapshots again.
+    with stopped_at_commit("examined"):
         loading.load_new_snapshots(warehouse)
-        stored = warehouse.plays.read().select(*PLAY_COLUMNS)
-        assert_same_table(stored, expected("track_history_incremental", odd_dir))
+    first = warehouse.plays.read()
+    loading.load_new_snapshots(warehouse)
+    for stored in (first, warehouse.plays.read()):
+        assert_same_table(stored.select(*PLAY_COLUMNS), expected("track_history_incremental", odd_dir))
     assert rows_of(warehouse.rejected_items.read()) == quarantined != []
 
 
+def test_a_snapshot_without_valid_items_is_examined_only_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, snapshots=[page(1, "2024-03-02", [item("soon")])])
+    warehouse = Warehouse.scratch(spark, data_dir, "snapshots")
+    loading.load_new_snapshots(warehouse)
+    log_responses(warehouse, frame(spark, "poll_responses", [page(1, "2024-03-03", [item(NOON)])]), NOW)
+    loading.load_new_snapshots(warehouse, strict=True)
+    assert rows_of(warehouse.plays.read(), "snapshot_id") == [2]
+
+
 def test_loading_in_collection_order_equals_a_full_rebuild(spark, odd_dir, warehouse):
     responses = read_table(spark, odd_dir, "poll_responses").where("year(collected_at) = 2025")
     for month in (1, 3):

@@ -133,7 +133,7 @@ def test_tables_can_be_published_to_a_relative_path(spark, plays, tmp_path):
     assert published["plays"].count() == len(HISTORY)
 
 
-@pytest.mark.parametrize("table", ["daily_totals", "plays"])
+@pytest.mark.parametrize("table", ["daily_totals", "plays", "examined"])
 def test_daily_totals_survive_a_stop_and_a_second_run(spark, odd_dir, table):
     warehouse = Warehouse.scratch(spark, odd_dir, "snapshots", "plays")
     maintenance.write_daily_totals(warehouse)

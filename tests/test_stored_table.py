@@ -63,11 +63,15 @@ def test_reads_skip_the_months_that_cannot_match(spark, table):
     assert table.read_months_from(frame(spark, "plays", [])).isEmpty()
 
 
-def test_a_choice_by_join_reads_only_the_files_with_a_chosen_row(spark, table):
-    wanted = frame(spark, "plays", [play(None, "jan")])
-    chosen = table.read_chosen(lambda rows: rows.join(wanted, "track_id", "left_semi"))
-    assert rows_of(chosen, "track_id") == ["jan"]
-    assert [file.split("/")[-2] for file in chosen.inputFiles()] == ["stored_month=2024-01"]
+def test_a_bookmark_moves_only_after_its_block_succeeded(spark, table, tmp_path):
+    bookmark = f"{tmp_path}/bookmark"
+    with pytest.raises(InterruptedError), table.read_past(bookmark):
+        raise InterruptedError
+    with table.read_past(bookmark) as rows:
+        table.append(frame(spark, "plays", [play("2024-01-06", "meanwhile")]))
+        assert rows.count() == len(STORED)
+    with table.read_past(bookmark) as rows:
+        assert rows_of(rows, "track_id") == ["meanwhile"]
 
 
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, table):
