@@ -3,6 +3,8 @@
 Their ``str`` arguments are column names or SQL expressions, such as ``item.track.album.images``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,8 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as aliased columns: ``agg(*named(play_count="count(*)"))``."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Tuning only: every job gives the same result on a session without these settings.
 TUNING = {
@@ -47,8 +48,8 @@ def build_session(
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the executors share a disk with this process."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this session's own JVM, and so share its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -85,6 +86,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark gives up a query's shuffle files as soon as the query has ended.
+
+    They otherwise stay until the next garbage collection, so that a job of several written steps needs
+    the disk of all its shuffles together instead of that of the largest.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
