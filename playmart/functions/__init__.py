@@ -5,7 +5,7 @@ Their ``str`` arguments are column names or SQL expressions, such as ``item.trac
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,11 @@ def named(**expressions: str) -> list[Column]:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions import unused_name
 from playmart.operators.sizing import fits_broadcast
 
 # A salted join copies the lookup once per salt. The smaller number is for lookups that are not far
@@ -36,6 +37,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(on), how)
     # A stateful stream has no adaptive execution, so there the task also salts identical rows apart.
     origin = [F.spark_partition_id()] if rows.isStreaming else []
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by, *origin), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by, *origin), F.lit(salts)))
+    copies = lookup.withColumn(salt, F.expr(f"explode(sequence(0L, {salts - 1}L))"))
+    return salted.join(copies, [*on, salt], how).drop(salt)
