@@ -26,9 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions import let
+from playmart.functions import let, unused_name
 from playmart.llm.arrays import bounds_of, list_array, text_blocks
-from playmart.llm.corpus import unused_name
 from playmart.operators.sizing import spread_if_small
 
 # How the GPT-2 family of vocabularies splits a text into words.

@@ -18,10 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import named
+from playmart.functions import named, unused_name
 from playmart.llm import arrays
-from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts, unused_name
-from playmart.llm.templates import LITERAL, Canonicaliser, Tokens
+from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts
+from playmart.llm.templates import LITERAL, NAME, UNIT, Canonicaliser, Tokens
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.session import materialize, releasing_shuffles
 
@@ -29,20 +29,23 @@ from playmart.session import materialize, releasing_shuffles
 _MOST_FILTER_CELLS = 2**21
 _FILTER_SHIFTS = (34, 40, 46, 52)
 
-_WINDOWS = f"{ROW_KEY_SCHEMA}, n_tokens BIGINT, named BOOLEAN, hash BIGINT, at BIGINT, slots ARRAY<BIGINT>"
+_WINDOWS = f"{ROW_KEY_SCHEMA}, n_tokens BIGINT, level BIGINT, hash BIGINT, at BIGINT, slots ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
 class MatchPolicy:
     """When an alignment is evidence of a leak.
 
-    Windows have ``window`` tokens, and a shorter item is one window. A window with fewer than ``min_literals``
-    ordinary words says too little and is not used. An alignment must cover ``min_tokens`` tokens, or the whole
-    of a shorter item. Its consistency is the number of distinct slot values, on the side that has fewer, over
-    the number of distinct pairs of them: 1 for a one-to-one substitution.
+    Windows have ``window`` tokens, and a shorter item is one window. An item of under ``min_item_tokens``, or a
+    window with under ``min_literals`` tokens outside its slots, can't be told from chance and is not used.
+
+    An alignment must cover ``min_tokens`` tokens, or the whole of a shorter item. Its consistency is the number
+    of distinct slot values, on the side that has fewer, over the number of distinct pairs of them: 1 for a
+    one-to-one substitution.
     """
 
     window: int = 8
+    min_item_tokens: int = 5
     min_literals: int = 3
     min_tokens: int = 13
     min_consistency: float = 0.8
@@ -84,13 +87,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy) -> Dat
     with releasing_shuffles(spark):
         items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
         index = items.mapInArrow(partial(_item_windows, policy=policy), _WINDOWS).selectExpr(
-            "struct(doc_id AS id, text_hash, n_tokens) AS item", "named", "hash", "at AS item_at", "slots AS item_slots"
+            "struct(doc_id AS id, text_hash, n_tokens) AS item", "level", "hash", "at AS item_at", "slots AS item_slots"
         )
         index = materialize(index, "benchmark-windows")
         count, widths = index.agg(F.count("*"), F.collect_set(F.least("item.n_tokens", F.lit(policy.window)))).first()
         cells = spark.sparkContext.broadcast(_bloom_filter(index, count))
         windows = spread_texts(docs).mapInArrow(partial(_document_windows, widths=widths, cells=cells), _WINDOWS)
-        matches = lookup_join(windows, index, ["named", "hash"], spread_by=ROW_KEY, salts=FEW_SALTS)
+        matches = lookup_join(windows, index, ["level", "hash"], spread_by=ROW_KEY, salts=FEW_SALTS)
         findings = (
             _alignments(matches, policy)
             .groupBy(ROW_KEY)
@@ -110,7 +113,7 @@ def _alignments(matches: DataFrame, policy: MatchPolicy) -> DataFrame:
     last_token = f"least(first + {policy.window}, item.n_tokens) - 1"
     fewer_values = "least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))"
     return (
-        matches.groupBy(*ROW_KEY, "item", "named", F.expr("at - item_at AS shift"))
+        matches.groupBy(*ROW_KEY, "item", "level", F.expr("at - item_at AS shift"))
         .agg(*named(firsts="collect_set(item_at)", pairs="collect_set(arrays_zip(item_slots, slots))"))
         .withColumns(
             {
@@ -144,12 +147,15 @@ def _maybe_in(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator["_Reading"]:
-    """Each block of texts twice: with names as slots, and with names as words, which is blind to case."""
+    """Each block of texts at three levels: word for word, with quantities as slots, and with names too.
+
+    Only the last depends on case, and only the first can match an item that is nearly all numbers.
+    """
     canonicalise = Canonicaliser()
     for block in arrays.text_blocks(batches, 2**18):
         tokens = canonicalise(block["text"].to_pylist())
-        yield _Reading(block, tokens, named=True)
-        yield _Reading(block, tokens.with_literal_names(), named=False)
+        for level in (LITERAL, UNIT, NAME):
+            yield _Reading(block, tokens.with_slots_up_to(level), level)
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], policy: MatchPolicy) -> Iterator[pa.RecordBatch]:
@@ -157,7 +163,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch], policy: MatchPolicy) -> Ite
         lengths = np.diff(reading.tokens.bounds)
         widths = np.repeat(np.minimum(lengths, policy.window), lengths)
         literals = arrays.bounds_of(reading.tokens.kinds == LITERAL)
-        for width in np.unique(widths).tolist():
+        for width in np.unique(widths[widths >= policy.min_item_tokens]).tolist():
             hashes = reading.hashes(width)
             telling = literals[width:] - literals[:-width] >= policy.min_literals
             yield reading.windows(hashes, np.flatnonzero(telling & (widths[: len(hashes)] == width)), width)
@@ -176,7 +182,7 @@ def _document_windows(
 class _Reading:
     block: pa.RecordBatch
     tokens: Tokens
-    named: bool
+    level: int
 
     def hashes(self, width: int) -> np.ndarray:
         return arrays.mix(arrays.window_hashes(self.tokens.template(), width)).view(np.int64)
@@ -194,7 +200,7 @@ class _Reading:
             {
                 **{name: self.block[name].take(texts) for name in ROW_KEY},
                 "n_tokens": np.diff(bounds)[texts],
-                "named": np.full(len(starts), self.named),
+                "level": np.full(len(starts), self.level),
                 "hash": hashes[starts],
                 "at": starts - bounds[texts],
                 "slots": arrays.list_array(slots, arrays.bounds_of(is_slot.sum(axis=1))),

@@ -21,9 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import named
+from playmart.functions import named, unused_name
 from playmart.llm.arrays import text_blocks
-from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts, unused_name
+from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts
 from playmart.llm.set_sketch import REGISTER, SetSketch
 from playmart.llm.tile_matching import TileMatcher
 from playmart.operators.graphs import connected_components

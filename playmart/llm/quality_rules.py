@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import let, named
-from playmart.llm.corpus import quality_labels, unused_name
+from playmart.functions import let, named, unused_name
+from playmart.llm.corpus import quality_labels
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import keep_first
 from playmart.operators.sizing import spread_if_small

@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import let
+from playmart.functions import let, unused_name
 from playmart.llm.arrays import run_bounds, text_blocks
-from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts, unused_name
+from playmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_texts, spread_texts
 from playmart.llm.suffix_sort import SuffixRuns
 from playmart.session import materialize, releasing_shuffles
 

@@ -148,24 +148,21 @@ class SuffixRuns:
         """
         repeated = self.repeats(runs)
         settled = np.count_nonzero(repeated, axis=1) == runs["count"]
-        runs["settled"] = settled
-        runs["bytes"][settled] = 0
-        runs["anchor"][settled] = runs["text_hash"][settled] ^ mix(runs["doc_id"][settled].view("u8")).view("i8")
-
+        _settle(runs, settled)
         heaped = ~settled & np.isin(runs["anchor"], crowded)
         if not heaped.any():
             return runs
+
         run, suffix = expand(runs["count"] * heaped)
-        open_question = ~repeated[run, suffix]
-        singles = runs.take(run)
         windows = sliding_window_view(runs["bytes"], self.depth, axis=1)[run, suffix]
-        singles["offset"] += suffix.astype(np.int32)
-        singles["count"], singles["settled"], singles["bytes"] = 1, ~open_question, 0
-        singles["bytes"][open_question, : self.depth] = windows[open_question]
-        hashes = np.where(open_question, 0, singles["doc_id"] ^ singles["text_hash"]).view("u8")
-        for column in singles["bytes"].T[: self.depth]:
+        hashes = np.zeros(len(run), np.uint64)
+        for column in windows.T:
             hashes = hashes * GOLDEN + column
-        singles["anchor"] = mix(hashes)
+        singles = runs.take(run)
+        singles["offset"] += suffix.astype(np.int32)
+        singles["count"], singles["anchor"], singles["bytes"] = 1, mix(hashes), 0
+        singles["bytes"][:, : self.depth] = windows
+        _settle(singles, repeated[run, suffix])
         return np.concatenate([runs[~heaped], singles])
 
     def spans(self, runs: np.ndarray) -> dict[str, np.ndarray]:
@@ -179,3 +176,9 @@ class SuffixRuns:
             "start": (offsets + repeated.argmax(axis=1)).astype(np.int32),
             "stop": (offsets + self.width - repeated[:, ::-1].argmax(axis=1)).astype(np.int32),
         }
+
+
+def _settle(runs: np.ndarray, chosen: np.ndarray) -> None:
+    runs["settled"] = chosen
+    runs["bytes"][chosen] = 0
+    runs["anchor"][chosen] = mix(runs["doc_id"][chosen].view("u8")) ^ runs["text_hash"][chosen].view("u8")

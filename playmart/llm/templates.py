@@ -52,9 +52,9 @@ class Tokens:
         placeholders = mix(np.arange(NAME + 1, dtype=np.uint64))
         return np.where(self.kinds == LITERAL, self.values, placeholders[self.kinds])
 
-    def with_literal_names(self) -> "Tokens":
-        """The same tokens for matching texts whose case was changed, in which names can't be told."""
-        return Tokens(self.values, np.where(self.kinds == NAME, LITERAL, self.kinds), self.bounds)
+    def with_slots_up_to(self, kind: int) -> "Tokens":
+        """The same tokens, with those of any later kind taken literally."""
+        return Tokens(self.values, self.kinds * (self.kinds <= kind), self.bounds)
 
 
 class Canonicaliser:

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.functions import named
+from playmart.functions import named, unused_name
 from playmart.llm import warc_format
 from playmart.llm.arrays import text_blocks
-from playmart.llm.corpus import unused_name
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.sizing import spread_if_small
 from playmart.session import materialize, releasing_shuffles
