@@ -14,13 +14,12 @@ import os
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache, partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +27,9 @@ from pyspark.sql.types import StructType
 
 from playmart.functions import let, unused_name
 from playmart.llm.arrays import bounds_of, list_array, text_blocks
+from playmart.llm.word_split import SPLIT_PATTERN, split_words
 from playmart.operators.sizing import spread_if_small
 
-# How the GPT-2 family of vocabularies splits a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
@@ -191,7 +188,7 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2**21):
-            yield pa.record_batch(_words(block, pattern)[0].value_counts().flatten(), names=["word", "uses"])
+            yield pa.record_batch(split_words(block["text"], pattern)[0].value_counts().flatten(), names=["word", "uses"])
 
     return (
         texts.mapInArrow(count_words, "word BINARY, uses BIGINT")
@@ -207,18 +204,12 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.
     )
 
 
-def _words(block: pa.RecordBatch, pattern: str) -> tuple[pa.Array, np.ndarray]:
-    find_words = regex.compile(pattern).findall
-    words = [find_words(text or "", concurrent=False) for text in block["text"].to_pylist()]
-    return pa.array(list(chain.from_iterable(words)), pa.binary()), bounds_of([len(own) for own in words])
-
-
 def _split_texts(
     batches: Iterator[pa.RecordBatch], pattern: str, frequent: Broadcast, name: str
 ) -> Iterator[pa.RecordBatch]:
     frequent_words, frequent_ids = (column.combine_chunks() for column in frequent.value.columns)
     for block in text_blocks(batches, 2**21):
-        words, bounds = _words(block, pattern)
+        words, bounds = split_words(block["text"], pattern)
         entries = pc.index_in(words, frequent_words)
         ids = frequent_ids.take(entries)
         id_bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())

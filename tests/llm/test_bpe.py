@@ -2,13 +2,19 @@ import hashlib
 import os
 import random
 import struct
+from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmart.llm import bpe, queries
+from playmart.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.support import TEXTS, in_any_order, prose, table, with_clashing_columns
 
 ODD_TEXTS = [
@@ -68,3 +74,14 @@ def test_ranks_that_no_training_could_have_made_are_refused():
         bpe.Vocabulary({**{bytes([byte]): byte for byte in range(256)}, b"abc": 256})
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    texts=st.lists(st.none() | st.text() | st.text("'''   \n\u2003\xa0strevmld1é٣.🙂"), min_size=1),
+    pattern=st.sampled_from([SPLIT_PATTERN] * 9 + [r"(\w)+|\W"]),
+)
+def test_words_are_exactly_the_matches_of_the_pattern(texts, pattern):
+    words, bounds = split_words(pa.array(texts, pa.string()), pattern)
+    wanted = [[match[0].encode() for match in regex.finditer(pattern, text or "")] for text in texts]
+    assert [words[start:stop].to_pylist() for start, stop in pairwise(bounds)] == wanted
