@@ -37,6 +37,8 @@ RULES = {
 # Each proposed set of cutoffs takes a lost good document to be as bad as so many kept bad ones.
 _REJECTION_COSTS = (2, 8, 32)
 
+_BITMAP_CELLS = 2**17
+
 
 @dataclass(frozen=True)
 class Guarantee:
@@ -125,8 +127,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs``, with just their own columns, that ``judge`` keeps after ``calibrate`` on them."""
     rows = docs.select("doc_id", "text", F.col(stratum).alias("stratum"), F.struct("*").alias("document"))
-    labelled = rows.drop("document").join(labels.select("doc_id"), "doc_id", "left_semi")
-    cutoffs = calibrate(measure(labelled), labels, "stratum", guarantee)
+    cutoffs = calibrate(measure(_maybe_labelled(rows.drop("document"), labels)), labels, "stratum", guarantee)
     return judge(measure(rows), cutoffs, "stratum").where("kept").select("document.*")
 
 
@@ -142,6 +143,13 @@ def binomial_cdf(successes: Column, trials: Column, probability: float) -> Colum
     return F.aggregate(F.sequence(F.lit(0), successes), start, add_term)["total"]
 
 
+def _maybe_labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled rows and a few others, picked by a bitmap of bounded size so that no text is shuffled."""
+    cell, bit = f"pmod(xxhash64(bigint(doc_id)), {_BITMAP_CELLS})", "pmod(hash(bigint(doc_id)), 64)"
+    bitmap = labels.groupBy(*named(cell=cell)).agg(*named(bits=f"bit_or(shiftleft(1L, {bit}))"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"cell = {cell} AND getbit(bits, {bit}) = 1"), "left_semi")
+
+
 def _propose_cutoffs(labelled: DataFrame) -> list[list[int]]:
     """For each rejection cost and rule, the middle one of the cutoffs that gain most; 100 if none gains."""
     gains = (
