@@ -5,14 +5,27 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import in_utc_sql
 
-ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 INTEGER = r"^[+-]?\d+\z"
 
+# An ISO 8601 calendar date and time of day, in the extended or the basic format, and its zone. The seconds
+# or the minutes too may be left out, and a fraction of a second may follow a point or a comma.
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
+_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+_BASIC = r"\d{8}T\d\d(\d\d(\d\d([.,]\d+)?)?)?"
+_PARTS = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d|):?(\d\d|)[.,]?(\d*)"
+
+# The one spelling of them that Spark's cast takes, and nearly every time has.
+_USUAL = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+
 
 def parse_instant(text: str) -> Column:
     """A real ISO 8601 date and time with ``Z`` or an offset, as a zoneless UTC timestamp."""
-    parsed = in_utc_sql(f"try_cast({text} AS TIMESTAMP)")
-    return F.expr(f"if({text} RLIKE r'{ISO_INSTANT}', {parsed}, NULL)")
+    respelled = f"regexp_replace(regexp_replace({text}, r'{_PARTS}', '$1-$2-$3T$4:$5:$6.$70'), ':(?=[:.])', ':00')"
+    usual = f"""CASE
+        WHEN {text} RLIKE r'^{_USUAL}{_ZONE}' THEN {text}
+        WHEN {text} RLIKE r'^({_EXTENDED}|{_BASIC}){_ZONE}' THEN {respelled}
+    END"""
+    return F.expr(in_utc_sql(f"try_cast({usual} AS TIMESTAMP)"))
 
 
 def parse_integer(text: str, sql_type: str = "INT") -> Column:

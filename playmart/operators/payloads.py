@@ -1,39 +1,85 @@
 """Strict parsing of a ``payload`` column of JSON text."""
 
+import uuid
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from playmart.operators.sizing import spread_if_small
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+# Spark's parser stops after the first JSON value. So the payload is read as the first of two elements, and
+# the second holds a key that no payload can know. It is reached only if the payload is exactly one value.
+_KEY = f"frame_{uuid.uuid4().hex}"
+_FRAMED = f"""concat('{{"{_KEY}":[', payload, ',{{"{_KEY}":true}}]}}')"""
+
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
 
 
 def parse_payloads(rows: DataFrame, schema: str) -> DataFrame:
     """Add ``parseable``, true if the payload is valid JSON as a whole, and its typed ``body``.
 
     A value of the wrong shape, such as text in place of an object, is null and costs none of its
-    siblings. Unknown keys are ignored. The body of an unparseable payload is null.
+    siblings. Unknown keys are ignored, and the last of two equal keys counts. The body of an unparseable
+    payload is null. Spark's parser takes no more than 1,000 levels of nesting.
     """
-    # Spark's parsers stop after the first JSON value. Inside a frame that has to be read to its
-    # end, trailing text is a syntax error too.
-    framed = F.expr("""concat('{"values":[', payload, '],"complete":true}')""")
-    frame = f"STRUCT<values: ARRAY<{schema}>, complete: BOOLEAN, misfit: STRING>"
-
-    # from_json is twice as fast as the variant parser but gives up a whole array for one misshapen
-    # element, so the rare payloads that it stumbles over are read again as variants.
-    reread = F.try_variant_get(F.try_parse_json(framed), "$", frame)
-    parsed = F.when(F.expr("_typed.misfit IS NULL"), F.expr("_typed")).otherwise(reread)
+    body = StructType.fromDDL(schema)
+    framed_body = StructType([*body, StructField(_KEY, StringType())])
+    fields = ", ".join(f"'{name}', _typed.{_KEY}[0].`{name}`" for name in body.names)
+    whole = f"size(_typed.{_KEY}) = 2 AND get(_typed.{_KEY}, 1).{_KEY} IS NOT NULL"
+    parsed = f"if(_typed.misfit IS NULL, {_if_whole(whole, f'named_struct({fields})')}, {_reread(schema)})"
 
     # A filter is not pushed through a generator, so later filters cannot repeat the parsing.
-    whole = "coalesce(_frame.complete AND size(_frame.values) = 1, false)"
     return (
         spread_if_small(rows)
-        .withColumn("_typed", F.from_json(framed, frame, _STANDARD_JSON))
-        .withColumn("_frame", F.explode(F.array(parsed)))
-        .selectExpr("*", f"{whole} AS parseable", f"if({whole}, _frame.values[0], NULL) AS body")
-        .drop("_typed", "_frame")
+        .withColumn("_typed", F.expr(_parse_frame(framed_body)))
+        .withColumn("_parsed", F.expr(f"explode(array({parsed}))"))
+        .selectExpr("* EXCEPT (_typed, _parsed)", "_parsed IS NOT NULL AS parseable", "_parsed.body")
     )
+
+
+def _parse_frame(element: DataType) -> str:
+    frame = f"STRUCT<{_KEY}: ARRAY<{element.simpleString()}>, misfit: STRING>"
+    return f"from_json({_FRAMED}, '{frame}', {_STANDARD_JSON})"
+
+
+def _if_whole(whole: str, body: str) -> str:
+    return f"if({whole}, named_struct('body', {body}), NULL)"
+
+
+@cache
+def _reread(schema: str) -> str:
+    """SQL for the rare payload that ``from_json`` stumbles over.
+
+    It gives up a whole array for one misshapen element. Here arrays of objects are first read as arrays of
+    text, and each element is then parsed alone, by the same function and so by the same rules.
+    """
+    whole = f"frame.misfit IS NULL AND size(frame.{_KEY}) = 2 AND contains(get(frame.{_KEY}, 1), '{_KEY}')"
+    body = _parse_object(f"frame.{_KEY}[0]", StructType.fromDDL(schema), depth=0)
+    body = rf"if(payload RLIKE r'^\s*\{{', {body}, NULL)"
+    return f"transform(array({_parse_frame(StringType())}), frame -> {_if_whole(whole, body)})[0]"
+
+
+def _parse_object(text: str, shape: StructType, depth: int) -> str:
+    name, shallow = f"object{depth}", f"from_json({text}, '{_with_text_elements(shape).simpleString()}')"
+    return f"transform(array({shallow}), {name} -> {_parse_elements(name, shape, text, depth)})[0]"
+
+
+def _parse_elements(value: str, shape: DataType, text: str, depth: int) -> str:
+    if shape == _with_text_elements(shape):
+        return value
+    if isinstance(shape, StructType):
+        fields = (f"'{f.name}', {_parse_elements(f'{value}.`{f.name}`', f.dataType, text, depth)}" for f in shape)
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    # A string that merely spells out an object has its quotes escaped in the parent's text.
+    name = f"element{depth}"
+    parsed = _parse_object(name, shape.elementType, depth + 1)
+    return f"transform({value}, {name} -> if(startswith({name}, '{{') AND contains({text}, {name}), {parsed}, NULL))"
+
+
+def _with_text_elements(shape: DataType) -> DataType:
+    if isinstance(shape, StructType):
+        return StructType([StructField(field.name, _with_text_elements(field.dataType)) for field in shape])
+    return ArrayType(StringType()) if isinstance(shape, ArrayType) else shape
