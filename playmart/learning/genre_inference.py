@@ -1,6 +1,6 @@
 """Predicting an artist's main genre from what else their listeners play.
 
-Every listener of an artist votes with the genres that they play most, counted without that artist.
+Every listener of an artist votes with their whole mix of genres, counted without that artist.
 No artist's own genres reach its prediction, so the known genres are an honest test of the model.
 """
 
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.plays import liking, plays_with_artist
-from playmart.operators.ranking import top_k
 from playmart.session import materialize
 
-# A listener votes with this many genres. Letting them vote with all is less accurate.
-VOTES_PER_LISTENER = 3
+# A genre's vote is its share of the listener's mix, times its share of their favourite's to this power.
+SHARPNESS = 3
 
 
 def infer_genres(plays: DataFrame, artists: DataFrame) -> DataFrame:
@@ -58,19 +57,20 @@ def _count_votes(labelled: DataFrame) -> DataFrame:
     mixes = labelled.groupBy("listener_id", *named(genre="label")).agg(
         *named(liking="sum(liking)", overall="sum(sum(liking)) OVER (PARTITION BY listener_id)")
     )
-    # Taking one artist out lowers a single genre, so one runner-up is all that can move up.
-    leading = top_k(
-        mixes.where("genre IS NOT NULL"), ["listener_id"], "liking DESC, genre DESC", VOTES_PER_LISTENER + 1
+    ballots = (
+        mixes.where("genre IS NOT NULL")
+        .groupBy("listener_id", "overall")
+        .agg(*named(mix="collect_list(struct(liking, genre))"))
     )
-    ballots = leading.groupBy("listener_id", "overall").agg(*named(mix="collect_list(struct(liking, genre))"))
-    without_own = "transform(mix, g -> struct(g.liking - if(g.genre = label, liking, 0), g.genre))"
-    votes = f"inline(slice(sort_array({without_own}, false), 1, {VOTES_PER_LISTENER})) AS (others, genre)"
+    without_own = "transform(mix, g -> struct(g.liking - if(g.genre = label, liking, 0) AS others, g.genre))"
     return (
         lookup_join(labelled, materialize(ballots, "ballots"), ["listener_id"], spread_by=["artist_name"])
-        .selectExpr("artist_name", "liking", "overall", votes)
+        .withColumn("mix", F.expr(without_own))
+        .withColumn("favourite", F.array_max("mix.others"))
+        .selectExpr("artist_name", "liking", "overall", "favourite", "inline(mix)")
         .where("others > 0")
         .groupBy("artist_name", "genre")
-        .agg(*named(votes="sum(ceil(1000D * liking * others / overall))"))
+        .agg(*named(votes=f"sum(ceil(1000D * liking * others / overall * pow(others / favourite, {SHARPNESS})))"))
         .groupBy("artist_name")
         .agg(*named(winner="min(struct(-votes, genre)).genre", confidence="max(votes) / sum(votes)"))
     )

@@ -16,9 +16,6 @@ from playmart.session import materialize
 ACTIVE_DAYS = 90
 HORIZON_DAYS = 30
 
-# The model learns from this many earlier cutoffs, one horizon apart.
-TRAINING_CUTOFFS = 8
-
 # The inputs of the model, over a listener's days before a cutoff. Day -1 is the last one.
 FEATURES = (
     "ln(-max(day) FILTER (WHERE day < 0))",
@@ -33,13 +30,13 @@ FEATURES = (
 )
 
 
-def predict_lapse(plays: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_lapse(plays: DataFrame, cutoff: datetime, training_cutoffs: int | None = None) -> DataFrame:
     """``lapse_probability`` of each listener active at ``cutoff``, beside whether they ``lapsed``.
 
-    A logistic regression is trained on earlier cutoffs whose horizons end by ``cutoff``. Later plays
-    decide ``lapsed`` and nothing else.
+    A logistic regression is trained on earlier cutoffs, one horizon apart: on all that the history has, or
+    on the latest ``training_cutoffs``. Plays from ``cutoff`` on decide ``lapsed`` and nothing else.
     """
-    cases = materialize(_cases(plays, cutoff), "lapse-cases")
+    cases = materialize(_cases(plays, cutoff, training_cutoffs), "lapse-cases")
     cases = cases.withColumn("features", array_to_vector("inputs"))
     past, present = cases.where("cutoffs_ago > 0"), cases.where("cutoffs_ago = 0")
 
@@ -60,18 +57,21 @@ def area_under_roc(predictions: DataFrame) -> float:
     return evaluator.evaluate(predictions.selectExpr("lapse_probability", "double(lapsed) AS label"))
 
 
-def _cases(plays: DataFrame, cutoff: datetime) -> DataFrame:
+def _cases(plays: DataFrame, cutoff: datetime, training_cutoffs: int | None) -> DataFrame:
     """One row per cutoff and listener active at it, with the model's ``inputs`` and the outcome."""
-    start = cutoff - timedelta(days=ACTIVE_DAYS + TRAINING_CUTOFFS * HORIZON_DAYS)
+    # A day matters to the cutoff whose horizon holds it, and to the later ones at which it still is recent.
+    own = f"-floor(days_after / {HORIZON_DAYS})"
+    cutoffs = f"sequence(greatest({own} - ceil({ACTIVE_DAYS / HORIZON_DAYS}D), 0), {own})"
     end = cutoff + timedelta(days=HORIZON_DAYS)
     day = timedelta(days=1) // timedelta(microseconds=1)
     return (
-        plays.where((F.col("played_at") >= instant(start)) & (F.col("played_at") < instant(end)))
+        plays.where(F.col("played_at") < instant(end))
         .withColumn("cutoff", instant(cutoff))
         .withColumn("micros", micros_between("cutoff", "played_at"))
         .groupBy("listener_id", *named(days_after=f"(micros - pmod(micros, {day})) DIV {day}"))
         .agg(*named(plays="count(*)"))
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_CUTOFFS})) AS cutoffs_ago")
+        .selectExpr("*", f"explode({cutoffs}) AS cutoffs_ago")
+        .where("true" if training_cutoffs is None else f"cutoffs_ago <= {int(training_cutoffs)}")
         .selectExpr("*", f"days_after + cutoffs_ago * {HORIZON_DAYS} AS day")
         .where(f"day >= -{ACTIVE_DAYS} AND day < {HORIZON_DAYS}")
         .groupBy("listener_id", "cutoffs_ago")

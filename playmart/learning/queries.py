@@ -1,4 +1,8 @@
-"""The models, trained on a folder of input tables. Each logs how well it does on held-out data."""
+"""The models, trained on a folder of input tables.
+
+Where a model can be tested on held-out data, its figures are logged. They also come with the result, as the
+metadata of the predicted column, such as ``result.schema["predicted_genre"].metadata``, and are written with it.
+"""
 
 import logging
 from datetime import datetime
@@ -27,8 +31,7 @@ def recommend_tracks(
     model = Recommender.fit(plays.where(before))
     recommended = materialize(model.recommend(), "recommendations")
     quality = hit_rates(model, recommended, plays.where(~before)).first()
-    logger.info("Of %d test listeners, the hit rate is %s; the baseline's is %s.", *quality)
-    return recommended
+    return _reporting(recommended, "track_id", quality.asDict())
 
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +44,25 @@ def infer_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main genre of every played artist, predicted from who listens to them."""
     plays, artists = read_tables(spark, data_dir, "plays", "artists")
     predictions = materialize(infer_genres(plays, artists), "genre-predictions")
-    logger.info("On %d known genres, the accuracy is %s.", *genre_accuracy(predictions).first())
-    return predictions
+    return _reporting(predictions, "predicted_genre", genre_accuracy(predictions).first().asDict())
+
 
+def predict_listener_lapse(
+    spark: SparkSession, data_dir: str, cutoff: datetime = LAPSE_CUTOFF, training_cutoffs: int | None = None
+) -> DataFrame:
+    """The chance that each recently active listener plays nothing in the 30 days from ``cutoff``.
 
-def predict_listener_lapse(spark: SparkSession, data_dir: str, cutoff: datetime = LAPSE_CUTOFF) -> DataFrame:
-    """The chance that each recently active listener plays nothing in the 30 days from ``cutoff``."""
-    predictions = predict_lapse(read_table(spark, data_dir, "plays"), cutoff)
-    logger.info("The area under the ROC curve is %.3f.", area_under_roc(predictions))
-    return predictions
+    The model learns from all history, or from that of only the latest ``training_cutoffs`` periods of 30 days.
+    """
+    predictions = predict_lapse(read_table(spark, data_dir, "plays"), cutoff, training_cutoffs)
+    return _reporting(predictions, "lapse_probability", {"area_under_roc": area_under_roc(predictions)})
 
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each track, for similar-track search and radio queues."""
     return embed_tracks(read_table(spark, data_dir, "plays"))
+
+
+def _reporting(result: DataFrame, column: str, figures: dict) -> DataFrame:
+    logger.info("Held-out figures of %s: %s", column, figures)
+    return result.withMetadata(column, figures)

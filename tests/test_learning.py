@@ -39,13 +39,16 @@ def test_recommendations_beat_the_most_popular_tracks_on_later_plays(spark, larg
     chart = sorted(audience, key=lambda track: (-audience[track], track))
     baseline = {who: set(islice((t for t in chart if t not in own), 10)) for who, own in heard.items()}
     ours = defaultdict(set)
-    for row in queries.recommend_tracks(spark, large_dir).collect():
+    recommended = queries.recommend_tracks(spark, large_dir)
+    for row in recommended.collect():
         ours[row.listener_id].add(row.track_id)
 
     assert ours.keys() == heard.keys()
     assert all(len(tracks) == 10 and not tracks & heard[who] for who, tracks in ours.items())
     hits = [sum(bool(made[who] & later.get(who, set())) for who in heard) for made in (ours, baseline)]
     assert hits[0] > hits[1]
+    baseline_rate, rate, listeners = sorted(recommended.schema["track_id"].metadata.values())
+    assert [rate * listeners, baseline_rate * listeners] == pytest.approx(hits)
     assert len(set().union(*ours.values())) >= 2 * len(set().union(*baseline.values()))
 
 
@@ -109,6 +112,7 @@ def test_inferred_genres_match_most_known_ones_and_confidence_tells_which(spark,
     predictions = queries.infer_artist_genres(spark, large_dir)
     known, accuracy = genre_accuracy(predictions).first()
     assert known >= 1000 and accuracy >= 0.6
+    assert predictions.schema["predicted_genre"].metadata == pytest.approx({"known": known, "accuracy": accuracy})
     assert genre_accuracy(predictions.where("confidence > 0.4")).first().accuracy > accuracy
     assert predictions.where("predicted_genre IS NULL OR confidence NOT BETWEEN 0 AND 1").isEmpty()
 
@@ -137,7 +141,8 @@ def test_lapses_are_ranked_well_and_calibrated(spark, large_dir):
         FROM plays WHERE played_at >= '2024-09-16' AND played_at < '2025-01-14'
         GROUP BY 1 HAVING recent > 0 ORDER BY 1""")
     assert rows_of(predictions.drop("lapse_probability")) == facts.fetchall()
-    assert area_under_roc(predictions) >= 0.75
+    area = area_under_roc(predictions)
+    assert area >= 0.75 and predictions.schema["lapse_probability"].metadata == {"area_under_roc": pytest.approx(area)}
     assert abs(predictions.selectExpr("avg(lapse_probability - int(lapsed))").first()[0]) <= 0.1
 
 
@@ -150,6 +155,12 @@ def test_plays_from_the_cutoff_on_do_not_reach_the_lapse_probability(spark, data
     assert with_future == pytest.approx(without, abs=1e-9)
 
 
+def test_the_lapse_model_learns_from_all_history_unless_told_otherwise(spark):
+    plays = frame(spark, "plays", [play("2020-01-01", listener_id=2), play("2024-12-14")])
+    for training_cutoffs, base_rate in [(None, 4 / 5), (8, 1 / 2)]:
+        assert rows_of(predict_lapse(plays, LAPSE_CUTOFF, training_cutoffs), "lapse_probability") == [base_rate]
+
+
 def test_without_any_history_the_lapse_probability_is_even(spark):
     times = ["2024-12-14 23:59:59.999999", "2025-01-14", None]
     plays = frame(spark, "plays", [*map(play, times), play("2024-12-15", listener_id=2)])
