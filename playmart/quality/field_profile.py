@@ -4,6 +4,7 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -53,8 +54,8 @@ def profile_fields(snapshots: DataFrame) -> DataFrame:
 def count_fields(payload: str | None) -> Counter[tuple[str, str]]:
     """Values per path and JSON type in one payload; none unless it is a valid JSON object."""
     try:
-        root = json.loads(payload, parse_int=float, parse_constant=_refuse_constant)
-    except (TypeError, ValueError, RecursionError):
+        root = _load(payload or "")
+    except ValueError:
         return Counter()
     counts = Counter()
     pending = list(root.items()) if isinstance(root, dict) else []
@@ -69,6 +70,20 @@ def count_fields(payload: str | None) -> Counter[tuple[str, str]]:
     return counts
 
 
+def _load(payload: str) -> object:
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    try:
+        return decoder.decode(payload)
+    except RecursionError:
+        # The C scanner has a fixed depth. The standard library's Python one goes as deep as it is allowed to.
+        decoder.scan_once, usual_limit = py_make_scanner(decoder), sys.getrecursionlimit()
+        sys.setrecursionlimit(usual_limit + 2 * len(payload))
+        try:
+            return decoder.decode(payload)
+        finally:
+            sys.setrecursionlimit(usual_limit)
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -45,3 +45,7 @@ def test_fields_are_counted_at_any_depth_but_only_in_json_objects():
         ("c", "null"): 1,
     }
     assert not any(count_fields(text) for text in ("[1]", '{"a": NaN}', '{"a": 1} x', "", None))
+
+
+def test_a_payload_deeper_than_the_usual_recursion_limit_is_counted_in_full():
+    assert count_fields('{"a":' + "[" * 12_000 + "]" * 12_000 + "}").total() == 12_000
