@@ -59,7 +59,7 @@ def flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def overlapping_listeners(plays: DataFrame, threshold: float = 0.5, min_tracks: int = 10) -> DataFrame:
-    """Every pair of listeners whose sets of tracks have at least the given Jaccard similarity."""
+    """The pairs of listeners whose sets of tracks have at least the given Jaccard similarity."""
     members = plays_with_track(plays).selectExpr("listener_id AS set_id", "track_id AS item").distinct()
     pairs = similar_sets(members, threshold, min_tracks)
     return pairs.toDF("listener_a", "listener_b", "shared_tracks", "similarity")

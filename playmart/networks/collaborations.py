@@ -25,6 +25,7 @@ def collaboration_graph(snapshots: DataFrame) -> CollaborationGraph:
     """The artists credited in any item, valid or not, and who was credited with whom.
 
     Pairs are formed within one track's credit list, and once per distinct list rather than per play.
+    Its artists are dealt over all tasks first, so that no task makes all pairs of a long list.
     """
     line_up = "sort_array(array_except(item.track.artists.id, array('', NULL))) AS line_up"
     pairs = materialize(
@@ -32,6 +33,7 @@ def collaboration_graph(snapshots: DataFrame) -> CollaborationGraph:
         .selectExpr(line_up)
         .distinct()
         .selectExpr("explode(line_up) AS src", "line_up")
+        .repartition("src", F.xxhash64("line_up"))
         .selectExpr("src", "explode(line_up) AS dst")
         .distinct(),
         "collaborations",

@@ -1,14 +1,19 @@
-"""An exact Jaccard similarity join that never compares all pairs of sets.
+"""A Jaccard similarity join that never compares all pairs of sets.
 
 It rests on the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008): with items ordered from rare to common, two similar sets must share
 an item near the start of both. Common items sort last, so they bring no candidates together.
 
+Sets of nothing but common items defeat that filter, because even their rarest items are *crowded*. Such
+sets meet by MinHash bands instead, which take several shared items at once. Every candidate is checked on
+the full sets, and a pair that shares an uncrowded item of its prefixes is never missed.
+
 Identical sets are compared through one original, so copies cost only their rows in the result.
 """
 
+import random
 from fractions import Fraction
-from math import ceil, log2
+from math import ceil, log, log2
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +25,18 @@ from playmart.session import materialize
 # hash. That bounds what has to be sorted for a set by the number of bands, whatever its size.
 _BAND = "int(4 * log2(count)) * 64 + int(pmod(xxhash64(item), 64)) AS band"
 
+# An item is crowded if it is in the prefixes of more sets than this.
+CROWD_SIZE = 100
+
+# Each signature is a random choice among a set's minima. It is as long as it can be for a pair right at the
+# threshold to still have six in common on average, so that about one such pair in a hundred has none.
+_MINIMA = 96
+_SIGNATURES = 256
+_SIGNATURES_IN_COMMON = 6
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """Every pair ``set_a < set_b`` with a ``similarity`` of at least ``threshold``, and its ``shared``.
+    """The pairs ``set_a < set_b`` with a ``similarity`` of at least ``threshold``, and their ``shared``.
 
     ``members`` holds distinct rows of ``set_id`` and ``item``. Sets under ``min_size`` are left out.
     """
@@ -31,9 +45,23 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     bound = Fraction(threshold).limit_denominator(10**6)
     members = materialize(members, "set-members")
     sets = materialize(_originals(members, min_size), "sets")
-    prefixes = materialize(_prefixes(members, sets.where("set_id = original"), bound), "set-prefixes")
-    candidates = materialize(_candidates(prefixes, bound), "set-candidates")
-    return _with_copies(_verified(candidates, members, bound), sets)
+    candidates = candidate_pairs(members, sets.where("set_id = original"), bound)
+    return _with_copies(_verified(materialize(candidates, "set-candidates"), members, bound), sets)
+
+
+def candidate_pairs(members: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
+    """The pairs of ``sets (set_id, size)`` that are worth checking: the ``small`` and the ``large``, with sizes."""
+    prefixes = materialize(_prefixes(members, sets, bound), "set-prefixes")
+    crowded = materialize(prefixes.groupBy("item").count().where(f"count > {CROWD_SIZE}"), "crowded-items")
+    if crowded.isEmpty():
+        return _by_prefix(prefixes.selectExpr("*", "0 AS hidden"), bound)
+
+    in_crowds, others = (
+        lookup_join(prefixes, crowded, ["item"], how, spread_by=["set_id"]) for how in ("left_semi", "left_anti")
+    )
+    crowd = materialize(in_crowds.groupBy("set_id").agg(*named(hidden="count(*)")), "crowded-sets")
+    by_prefix = _by_prefix(others.join(crowd, "set_id", "left").fillna(0, "hidden"), bound)
+    return by_prefix.union(_by_signature(members.join(crowd, "set_id", "left_semi"), bound)).distinct()
 
 
 def _originals(members: DataFrame, min_size: int) -> DataFrame:
@@ -58,8 +86,8 @@ def _prefixes(members: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame
     return banded.join(leading, ["set_id", "band"]).drop("band")
 
 
-def _candidates(prefixes: DataFrame, bound: Fraction) -> DataFrame:
-    """The pairs that the filters cannot rule out, as the ``small`` and the ``large`` set with sizes."""
+def _by_prefix(prefixes: DataFrame, bound: Fraction) -> DataFrame:
+    """The pairs that the filters cannot rule out. ``hidden`` items were taken out of a set's prefix."""
     # A set shares at least `bound` of its items with any partner, and more with a larger partner.
     small_share = 2 * bound / (1 + bound)
 
@@ -74,20 +102,43 @@ def _candidates(prefixes: DataFrame, bound: Fraction) -> DataFrame:
         "set_id AS large",
         "size AS large_size",
         "rest AS large_rest",
+        "hidden",
     )
 
     unseen = f"greatest({_at_least(small_share, 'small_size')}, {_at_least(bound, 'large_size')}) - 1"
     return (
         small.join(large, ["item", "class"])
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(f"small_size >= {_at_least(bound, 'large_size')}")
+        .where(_close_in_size(bound))
         .groupBy("small", "large", "small_size", "large_size")
-        .agg(*named(best_case=f"least(max(small_rest), max(large_rest), count(*) + {unseen})"))
+        .agg(*named(best_case=f"least(max(small_rest), max(large_rest), count(*) + {unseen}) + max(hidden)"))
         .where(f"best_case >= {_overlap_needed(bound)}")
         .drop("best_case")
     )
 
 
+def _by_signature(members: DataFrame, bound: Fraction) -> DataFrame:
+    """The pairs with a signature in common, once for each. Adaptive execution splits a popular signature."""
+    length = int(log(_SIGNATURES_IN_COMMON / _SIGNATURES) / log(min(bound, 0.8))) or 1
+    chance = random.Random(0)
+    choices = (chance.sample(range(_MINIMA), length) for _ in range(_SIGNATURES))
+    choices = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
+    minima = ", ".join(f"min(xxhash64(hashed, {seed}))" for seed in range(_MINIMA))
+
+    hashed = members.selectExpr("set_id", "xxhash64(item) AS hashed")
+    sketches = materialize(hashed.groupBy("set_id").agg(*named(size="count(*)", minima=f"array({minima})")), "minima")
+    signed = sketches.selectExpr("*", f"explode(array({choices})) AS choice").selectExpr(
+        "set_id", "size", f"xxhash64({', '.join(f'minima[choice[{i}]]' for i in range(length))})"
+    )
+    small, large = (signed.toDF(side, f"{side}_size", "signature") for side in ("small", "large"))
+    pairs = small.join(large, "signature").where(_close_in_size(bound))
+    return pairs.select("small", "large", "small_size", "large_size")
+
+
+def _close_in_size(bound: Fraction) -> str:
+    ordered = "small_size < large_size OR (small_size = large_size AND small < large)"
+    return f"({ordered}) AND small_size >= {_at_least(bound, 'large_size')}"
+
+
 def _verified(candidates: DataFrame, members: DataFrame, bound: Fraction) -> DataFrame:
     """The candidates that are similar, with their exact ``shared`` items and ``similarity``."""
     return (

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 from math import ceil
 
@@ -12,7 +13,7 @@ from playmart.operators import graphs
 from playmart.operators.joins import lookup_join
 from playmart.operators.quantiles import exact_percentiles
 from playmart.operators.ranking import number_rows
-from playmart.operators.set_similarity import similar_sets
+from playmart.operators.set_similarity import candidate_pairs, similar_sets
 from tests.support import rows_of, settings
 
 
@@ -70,6 +71,21 @@ def test_a_crowd_of_identical_sets_is_paired_in_full(spark, as_if_large):
     assert counts == [(10, 0.5, 300), (20, 1.0, 300 * 299 // 2)]
 
 
+def test_sets_of_nothing_but_hits_give_few_candidates_and_lose_few_pairs(spark):
+    rng = random.Random(0)
+    sets = [set(rng.choices(range(100), k=20)) for _ in range(1800)]
+    sets += [{*rng.sample(sorted(s), len(s) - n % 7), *rng.sample(range(100), n % 7 + 1)} for n, s in enumerate(sets[:200])]
+    members = spark.createDataFrame([(n, i) for n, s in enumerate(sets) for i in s], "set_id INT, item INT")
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    assert candidate_pairs(members, sizes, Fraction(1, 2)).count() < 50_000
+
+    similarities = (((m, n), len(a & b) / len(a | b)) for (m, a), (n, b) in combinations(enumerate(sets), 2))
+    wanted = {pair: similarity for pair, similarity in similarities if similarity >= 0.5}
+    found = {(m, n): similarity for m, n, _, similarity in similar_sets(members, 0.5).collect()}
+    assert found.items() <= wanted.items() and len(found) >= 0.98 * len(wanted) > 150
+    assert all(pair in found for pair, similarity in wanted.items() if similarity >= 0.7)
+
+
 def undirected(spark, pairs):
     return spark.createDataFrame([*pairs, *((b, a) for a, b in pairs)], "src BIGINT, dst BIGINT")
 
