@@ -12,7 +12,7 @@ from playmart.artists.by_name import main_genres, namesakes
 from playmart.functions import named
 from playmart.functions.times import total_time
 from playmart.operators.joins import lookup_join
-from playmart.operators.periods import Scope
+from playmart.operators.periods import Rolling, Scope
 from playmart.operators.plays import CHART_SIZE, MOST_PLAYED, latest_play, plays_with_artist, plays_with_track
 from playmart.operators.ranking import top_k
 
@@ -44,19 +44,19 @@ def track_details(plays: DataFrame) -> DataFrame:
     )
 
 
-def top_tracks(
-    plays: DataFrame, scope: Scope, k: int = CHART_SIZE, details: DataFrame | None = None
-) -> DataFrame:
+def top_tracks(plays: DataFrame, scope: Scope, k: int = CHART_SIZE) -> DataFrame:
     """Top tracks. A renamed track has a row per name.
 
     Artists and cover are those of the listener's latest play of the track ever, also in old periods.
-    ``details`` passes them in if :func:`track_details` was already computed.
     """
-    totals = scope.totals(plays_with_track(plays), ["track_id", "track_name"])
-    ranked = _rank(totals, scope, "track_name NULLS LAST, track_id", k)
-    details = track_details(plays) if details is None else details
-    described = ranked.join(details, ["listener_id", "track_id"], "left")
-    return _present(described, scope, ["track_id", "track_name", "artist_names", "album_cover_url"])
+    tracks, order = plays_with_track(plays), "track_name NULLS LAST, track_id"
+    entity, details = ["track_id", "track_name"], ["artist_names", "album_cover_url"]
+    if isinstance(scope, Rolling):
+        described = _rank(scope.totals(tracks, entity, details), scope, order, k)
+    else:
+        ranked = _rank(scope.totals(tracks, entity), scope, order, k)
+        described = ranked.join(track_details(plays), ["listener_id", "track_id"], "left")
+    return _present(described, scope, [*entity, *details])
 
 
 def artist_totals(plays: DataFrame, scope: Scope) -> DataFrame:

@@ -7,40 +7,60 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from playmart.functions import named
-from playmart.marts.leaderboards import artist_totals, rank_artists, rank_genres, top_tracks, track_details
+from playmart.functions.times import month_start
+from playmart.marts.leaderboards import artist_totals, rank_artists, rank_genres, top_tracks
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
-from playmart.operators.periods import Calendar, Rolling
+from playmart.operators.periods import Calendar, Rolling, anchored_scopes
 from playmart.session import materialize, run_together
 from playmart.sources.paths import qualified
 from playmart.sources.warehouse import Warehouse
 
 DATABASE = "analytics"
+MARTS = (
+    "recent_tracks",
+    "daily_listening_totals",
+    "listening_totals_windows",
+    *(f"top_{entity}_{scope}" for entity in ("tracks", "artists", "genres") for scope in ("calendar", "rolling")),
+)
 
 
 def build_marts(plays: DataFrame, artists: DataFrame, share_work: bool = False) -> dict[str, DataFrame]:
     """The marts by their published names.
 
-    By default nothing is computed yet. When all marts are going to be written, ``share_work``
-    computes the three aggregates that each feed two leaderboards once instead of twice.
+    By default nothing is computed yet. When all marts are going to be read, ``share_work`` writes down
+    what several of them need: the anchors, the plays summed by month, and the totals per artist.
     """
-    calendar, rolling = Calendar(), Rolling()
-    shared = [track_details(plays), artist_totals(plays, calendar), artist_totals(plays, rolling)]
     if share_work:
-        shared = run_together(plays.sparkSession, *(partial(materialize, s, "mart-input") for s in shared))
-    details, per_period, per_window = shared
+        spark = plays.sparkSession
+        summing = partial(materialize, _summed_by_month(plays), "monthly-plays")
+        (of_all, of_tracks, of_artists), monthly = run_together(spark, partial(anchored_scopes, plays), summing)
+        calendar = Calendar(count="sum(plays)")
+        totals = artist_totals(monthly, calendar), artist_totals(plays, of_artists)
+        per_period, per_window = run_together(spark, *(partial(materialize, t, "artist-totals") for t in totals))
+    else:
+        of_all = of_tracks = of_artists = Rolling()
+        monthly, calendar = plays, Calendar()
+        per_period, per_window = artist_totals(plays, calendar), artist_totals(plays, of_artists)
     return {
         "recent_tracks": recent_plays(plays),
         "daily_listening_totals": daily_totals(plays),
-        "listening_totals_windows": window_totals(plays),
-        "top_tracks_calendar": top_tracks(plays, calendar, details=details),
-        "top_tracks_rolling": top_tracks(plays, rolling, details=details),
+        "listening_totals_windows": window_totals(plays, of_all),
+        "top_tracks_calendar": top_tracks(monthly, calendar),
+        "top_tracks_rolling": top_tracks(plays, of_tracks),
         "top_artists_calendar": rank_artists(per_period, artists, calendar),
-        "top_artists_rolling": rank_artists(per_window, artists, rolling),
+        "top_artists_rolling": rank_artists(per_window, artists, of_artists),
         "top_genres_calendar": rank_genres(per_period, artists, calendar),
-        "top_genres_rolling": rank_genres(per_window, artists, rolling),
+        "top_genres_rolling": rank_genres(per_window, artists, of_artists),
     }
 
 
+def _summed_by_month(plays: DataFrame) -> DataFrame:
+    """A listener's like plays of one month as one row, at the time of the last and with their number."""
+    alike = ["listener_id", "track_id", "track_name", "artist_names", "album_cover_url"]
+    sums = named(plays="count(*)", duration_ms="sum(duration_ms)", played_at="max(played_at)")
+    return plays.groupBy(*alike, month_start()).agg(*sums).drop("month_start")
+
+
 def publish_views(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Expose each mart as a view of the session, computed on every read, and read it by name."""
     for name, mart in marts.items():

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.operators.joins import lookup_join
-from playmart.operators.plays import play_measures
+from playmart.operators.plays import latest_play, play_measures
+from playmart.session import materialize
 
 # Period types with the format of their labels.
 PERIOD_LABELS = {"month": "yyyy-MM", "year": "yyyy"}
@@ -27,9 +28,13 @@ WINDOW_KEYS = tuple(WINDOW_DAYS)
 
 @dataclass(frozen=True)
 class Calendar:
-    """UTC months and years. Undated plays form a period with a null start."""
+    """UTC months and years. Undated plays form a period with a null start.
+
+    ``count`` is the aggregate that counts plays, which differs where a row stands for several.
+    """
 
     period_types: Sequence[str] = PERIOD_TYPES
+    count: str = "count(*)"
     keys: ClassVar[tuple[str, ...]] = ("period_type", "period_start")
 
     def __post_init__(self) -> None:
@@ -55,18 +60,20 @@ class Calendar:
 
     def totals(self, plays: DataFrame, entity: Sequence[str]) -> DataFrame:
         """Totals per listener, period and entity, in one scan and one shuffle for all grains."""
-        return self.assign(plays).groupBy("listener_id", *self.keys, *entity).agg(*play_measures())
+        measures = play_measures(self.count)
+        return self.assign(plays).groupBy("listener_id", *self.keys, *entity).agg(*measures)
 
 
 @dataclass(frozen=True)
 class Rolling:
     """Windows that end at each listener's latest play, their anchor, and include their start.
 
-    The clock plays no part, and the anchor is taken from the plays that are passed in. Undated
-    plays belong to ``all_time`` only.
+    The clock plays no part. The anchor is taken from the plays that are passed in, unless ``anchors``
+    has it by ``listener_id`` already. Undated plays belong to ``all_time`` only.
     """
 
     window_keys: Sequence[str] = WINDOW_KEYS
+    anchors: DataFrame | None = None
     keys: ClassVar[tuple[str, ...]] = ("window_key",)
 
     def __post_init__(self) -> None:
@@ -78,14 +85,16 @@ class Rolling:
         return F.expr(f"CASE window_key {cases} ELSE 'All time' END AS window_label")
 
     def with_age(self, plays: DataFrame) -> DataFrame:
-        """Add ``age``, the interval from a play to its anchor; drop plays outside all windows."""
-        if set(self.window_keys) == {ALL_TIME}:
-            return plays.selectExpr("*", "cast(NULL AS INTERVAL DAY TO SECOND) AS age")
-        anchors = plays.groupBy("listener_id").agg(*named(anchor="max(played_at)"))
+        """Add ``age``, the interval from a play to its anchor; drop dated plays outside all windows."""
+        anchors = self.anchors
+        if anchors is None:
+            if set(self.window_keys) == {ALL_TIME}:
+                return plays.selectExpr("*", "cast(NULL AS INTERVAL DAY TO SECOND) AS age")
+            anchors = plays.groupBy("listener_id").agg(*named(anchor="max(played_at)"))
         return (
             lookup_join(plays, anchors, ["listener_id"], spread_by=["played_at"])
             .selectExpr("* EXCEPT (anchor)", "anchor - played_at AS age")
-            .where(" OR ".join(map(_holds, self.window_keys)))
+            .where(" OR ".join([*map(_holds, self.window_keys), "played_at IS NULL"]))
         )
 
     def narrowest(self) -> Column:
@@ -99,35 +108,49 @@ class Rolling:
         stacked = f"stack({len(self.window_keys)}, {windows}) AS (window_key, _inside)"
         return rows.selectExpr("*", stacked).where("_inside").drop("_inside")
 
-    def totals(self, plays: DataFrame, entity: Sequence[str]) -> DataFrame:
+    def totals(self, plays: DataFrame, entity: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
         """Totals per listener, window and entity.
 
         The windows are summed side by side and unpivoted after the shuffle, so no play is copied.
         All windows end at the anchor, which makes an entity's last play the same in each.
+
+        The same pass adds the columns ``details``, as of the listener's latest play with the same value
+        in the entity's first column. That play is undated or in every window that holds any of them.
         """
         measures = {"last_played_at": "max(played_at)"}
         for key in self.window_keys:
             measures[f"plays_{key}"] = f"count_if({_holds(key)})"
             measures[f"ms_{key}"] = f"sum(if({_holds(key)}, duration_ms, NULL))"
         windows = ", ".join(f"'{key}', plays_{key}, ms_{key}" for key in self.window_keys)
-        return (
-            self.with_age(plays)
-            .groupBy("listener_id", *entity)
-            .agg(*named(**measures))
-            .selectExpr(
-                "listener_id",
-                *entity,
-                f"stack({len(self.window_keys)}, {windows})"
-                " AS (window_key, play_count, total_duration_ms)",
-                "last_played_at",
-            )
-            .where("play_count > 0")
-        )
+        by_entity = self.with_age(plays).groupBy("listener_id", *entity)
+        if details:
+            latest = f"min(latest) OVER (PARTITION BY listener_id, {entity[0]})"
+            totals = by_entity.agg(*named(**measures), latest_play(details)).withColumn("latest", F.expr(latest))
+        else:
+            totals = by_entity.agg(*named(**measures))
+        return totals.selectExpr(
+            "listener_id",
+            *entity,
+            *(f"latest.{name}" for name in details),
+            f"stack({len(self.window_keys)}, {windows}) AS (window_key, play_count, total_duration_ms)",
+            "last_played_at",
+        ).where("play_count > 0")
 
 
 Scope = Calendar | Rolling
 
 
+def anchored_scopes(plays: DataFrame, window_keys: Sequence[str] = WINDOW_KEYS) -> list[Rolling]:
+    """The windows of all plays, of those with a track and of those with an artist, anchored in one pass.
+
+    The anchors are written down. Their size is then known, so that they are broadcast whenever they fit.
+    """
+    kinds = {"of_all": "true", "of_tracks": "track_id IS NOT NULL", "of_artists": "artist_names != ''"}
+    latest = {kind: f"max(played_at) FILTER (WHERE {condition})" for kind, condition in kinds.items()}
+    anchors = materialize(plays.groupBy("listener_id").agg(*named(**latest)), "anchors")
+    return [Rolling(window_keys, anchors.selectExpr("listener_id", f"{kind} AS anchor")) for kind in kinds]
+
+
 def _holds(window_key: str) -> str:
     days = WINDOW_DAYS[window_key]
     return "true" if days is None else f"age <= INTERVAL {days} DAYS"

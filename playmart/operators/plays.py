@@ -30,9 +30,9 @@ def plays_with_artist(plays: DataFrame) -> DataFrame:
     return plays.where("artist_names != ''").withColumn("artist_name", lead_artist())
 
 
-def play_measures() -> list[Column]:
+def play_measures(count: str = "count(*)") -> list[Column]:
     """The aggregates by which a group of plays is ranked and shown."""
-    return named(play_count="count(*)", total_duration_ms="sum(duration_ms)", last_played_at="max(played_at)")
+    return named(play_count=count, total_duration_ms="sum(duration_ms)", last_played_at="max(played_at)")
 
 
 def liking() -> Column:
