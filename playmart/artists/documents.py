@@ -11,6 +11,9 @@ from playmart.operators.ranking import keep_first
 # What a document says about an artist.
 ATTRIBUTES = ["artist_name", "image_url", "profile_url", "genres", "popularity"]
 
+# Of several documents about one artist, the first in this order counts.
+_LATEST_FIRST = "fetched_at DESC, lookup_id DESC, doc_position DESC"
+
 
 def parse_documents(lookups: DataFrame) -> DataFrame:
     """One typed row per document with an id. A failed request or a null document loses only itself."""
@@ -35,6 +38,9 @@ def parse_documents(lookups: DataFrame) -> DataFrame:
 
 def latest_documents(lookups: DataFrame) -> DataFrame:
     """The attributes of each artist according to their latest document that has a name."""
-    usable = parse_documents(lookups).where("artist_name IS NOT NULL")
-    latest = keep_first(usable, ["artist_id"], "fetched_at DESC, lookup_id DESC, doc_position DESC")
-    return latest.select("artist_id", *ATTRIBUTES)
+    return keep_latest(parse_documents(lookups)).select("artist_id", *ATTRIBUTES)
+
+
+def keep_latest(documents: DataFrame) -> DataFrame:
+    """Of the parsed ``documents`` with a name, each artist's latest."""
+    return keep_first(documents.where("artist_name IS NOT NULL"), ["artist_id"], _LATEST_FIRST)

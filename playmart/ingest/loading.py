@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.functions.times import EPOCH
 from playmart.ingest.items import check_items, latest_copies, rejects
+from playmart.marts.maintenance import refresh_daily_totals, write_daily_totals
 from playmart.operators.joins import lookup_join
 from playmart.operators.sizing import spread_if_small
 from playmart.schemas import PLAY_KEY
-from playmart.session import cached, materialize
+from playmart.session import cached
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 
@@ -26,6 +27,16 @@ def high_water_marks(plays: DataFrame) -> DataFrame:
     return plays.groupBy("listener_id").agg(*named(high_water_mark="max(ingested_at)"))
 
 
+def stored_marks(warehouse: Warehouse) -> DataFrame:
+    """The marks of the play table, brought up to date from just the folders that are new to them."""
+    table, folders = warehouse.high_water_marks, warehouse.plays.folders()
+    absorbed = folders.keys() & table.notes().get("absorbed", ())
+    added = warehouse.plays.read(skipping=absorbed).select("listener_id", "ingested_at")
+    # Only a rebuild can lower a mark, and it leaves none of the absorbed folders.
+    table.overwrite(high_water_marks(added.union(table.read()) if absorbed else added), absorbed=list(folders))
+    return table.read()
+
+
 def with_high_water_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the listener's mark to snapshots or their items. Without stored plays it is 1970."""
     marked = lookup_join(rows, marks, ["listener_id"], "left", spread_by=["snapshot_id"])
@@ -67,7 +78,7 @@ def new_plays(warehouse: Warehouse, strict: bool = False) -> Iterator[DataFrame]
     Marks only rise, so a snapshot that a finished load has examined can never add a play. Files of
     such snapshots are not opened again, although one without valid items stays beyond its mark.
     """
-    marks = materialize(high_water_marks(warehouse.plays.read()), "high-water-marks")
+    marks = stored_marks(warehouse)
     with (
         warehouse.snapshots.read_past(f"{warehouse.plays.location}/examined") as unexamined,
         accepted_plays(warehouse, new_snapshots(spread_if_small(unexamined), marks), strict) as plays,
@@ -79,31 +90,47 @@ def rebuild_plays(warehouse: Warehouse, strict: bool = False) -> None:
     """Replace the play table by the plays of the whole snapshot log."""
     with accepted_plays(warehouse, warehouse.snapshots.read(), strict) as plays:
         warehouse.plays.overwrite(plays)
+    if warehouse.daily_totals.exists():
+        write_daily_totals(warehouse)
 
 
 def load_new_snapshots(warehouse: Warehouse, strict: bool = False) -> None:
     """Merge the snapshots beyond the high-water marks into the play table.
 
-    A loaded play replaces every stored row with its listener and time. The marks are read from the
+    A loaded play replaces every stored row with its listener and time. The marks follow the
     table that the merge commits to, so they move exactly when the plays are stored.
     """
     with new_plays(warehouse, strict) as plays:
+        store_plays(warehouse, plays)
+
+
+def load_with_daily_totals(warehouse: Warehouse, strict: bool = False) -> None:
+    """Load the new snapshots, and from now on keep stored daily totals with every load."""
+    if not warehouse.daily_totals.exists():
+        write_daily_totals(warehouse)
+    load_new_snapshots(warehouse, strict)
+
+
+def store_plays(warehouse: Warehouse, plays: DataFrame) -> None:
+    """Upsert ``plays``, after the totals of their days if the warehouse keeps daily totals."""
+    if not warehouse.daily_totals.exists():
+        return warehouse.plays.upsert(plays, PLAY_KEY)
+    with cached(plays):
+        refresh_daily_totals(warehouse, plays)
         warehouse.plays.upsert(plays, PLAY_KEY)
 
 
-def merge_if_newer(table: StoredTable, plays: DataFrame) -> None:
-    """Upsert those of ``plays`` that were delivered later than their stored copies.
+def newer_than_stored(table: StoredTable, plays: DataFrame) -> DataFrame:
+    """Those of ``plays``, which should be cached, that were delivered later than their copies in ``table``.
 
     Deliveries are ordered by ``ingested_at``, then ``snapshot_id``; a stored row without a snapshot
-    loses a tie. The table ends up the same in whatever order, and however often, batches arrive.
+    loses a tie. Upserting them gives the same table in whatever order, and however often, batches arrive.
     """
-    with cached(plays):
-        stored = (
-            table.read_matching(plays, PLAY_KEY)
-            .groupBy(*PLAY_KEY)
-            .agg(*named(stored_delivery="max(struct(ingested_at, snapshot_id))"))
-        )
-        newer = plays.join(stored, PLAY_KEY, "left").where(
-            "stored_delivery IS NULL OR struct(ingested_at, snapshot_id) > stored_delivery"
-        )
-        table.upsert(newer, PLAY_KEY)
+    stored = (
+        table.read_matching(plays, PLAY_KEY)
+        .groupBy(*PLAY_KEY)
+        .agg(*named(stored_delivery="max(struct(ingested_at, snapshot_id))"))
+    )
+    return plays.join(stored, PLAY_KEY, "left").where(
+        "stored_delivery IS NULL OR struct(ingested_at, snapshot_id) > stored_delivery"
+    )

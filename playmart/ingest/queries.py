@@ -89,5 +89,5 @@ def relational_round_trip(
             raise
         logger.warning("%s An in-memory database that only this process sees stands in.", error)
         table = RelationalTable.in_process(spark)
-    table.append(read_table(spark, data_dir, "snapshots"))
+    table.append(read_table(spark, data_dir, "snapshots"), "snapshot_id")
     return table.read(spark, "snapshot_id")

@@ -1,17 +1,36 @@
 """Appending landed poll responses to the raw snapshot log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.functions.times import instant
+from playmart.functions.times import instant, time_slot
 from playmart.operators.payloads import parse_payloads
 from playmart.operators.ranking import keep_first, number_rows
-from playmart.session import cached
+from playmart.session import cached, materialize
+from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 
+# Copies of a response agree in collected_at, so adding it to the key only narrows the months searched.
+RESPONSE_KEY = ["response_id", "collected_at"]
+
+_LARGEST_ID = 2**63 - 1
+_ID_BLOCK_BITS = 40
+
+
+def unhandled_responses(warehouse: Warehouse, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses that are not among the handled ones, and their keys. No payload is read to tell."""
+    landed = responses.select(*RESPONSE_KEY)
+    keys = materialize(warehouse.handled_responses.without_stored(landed, RESPONSE_KEY).distinct(), "responses")
+    if not warehouse.handled_responses.exists():
+        return responses, keys
+    # The calendar bounds the hours. Filtering on them keeps old payloads out of the join.
+    hour = F.coalesce(time_slot("collected_at", timedelta(hours=1)), F.lit(-1))
+    recent = responses.where(hour.isin([slot for (slot,) in keys.select(hour).distinct().collect()]))
+    return recent.join(keys, "response_id", "left_semi"), keys
+
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its ``item_count`` and the ``reason`` to quarantine it, if any."""
@@ -34,13 +53,26 @@ def log_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) ->
     log = warehouse.snapshots
     with cached(classify_responses(responses)) as classified:
         unreadable = classified.where("reason IS NOT NULL")
-        warehouse.rejected_responses.append_missing(unreadable, ["response_id"])
-
-        # Copies agree in collected_at, so adding it to the key only narrows the months searched.
-        new = log.without_stored(classified.where("item_count > 0"), ["response_id", "collected_at"])
+        warehouse.rejected_responses.append_missing(unreadable, RESPONSE_KEY)
+        new = log.without_stored(classified.where("item_count > 0"), RESPONSE_KEY)
         numbered = number_rows(new, ["response_id"], "position")
 
-    highest_id = log.read().agg(F.max("snapshot_id")).first()[0] or 0
-    log.append(
-        numbered.withColumns({"snapshot_id": F.col("position") + highest_id, "logged_at": instant(now)})
-    )
+    count = numbered.count()
+    last_id, limit = _free_ids(log, count)
+    stamped = numbered.withColumns({"snapshot_id": F.col("position") + last_id, "logged_at": instant(now)})
+    log.append(stamped, last_id=last_id + count, limit=limit)
+
+
+def _free_ids(log: StoredTable, count: int) -> tuple[int, int]:
+    """An id after which at least ``count`` are unused, and the last of those.
+
+    Each append notes them for the next, so only a log that came from elsewhere is scanned. If its ids reach
+    the end of their range, an unused block among them is taken.
+    """
+    noted = log.notes() or {"last_id": log.read().agg(F.max("snapshot_id")).first()[0] or 0, "limit": _LARGEST_ID}
+    if noted["last_id"] + count <= noted["limit"]:
+        return noted["last_id"], noted["limit"]
+    used = log.read().select(F.shiftright("snapshot_id", _ID_BLOCK_BITS).alias("block")).distinct()
+    beside = used.selectExpr("explode(array(block - 1, block + 1)) AS block").subtract(used)
+    block = beside.where(F.col("block") <= _LARGEST_ID >> _ID_BLOCK_BITS).agg(F.max("block")).first()[0]
+    return block << _ID_BLOCK_BITS, ((block + 1) << _ID_BLOCK_BITS) - 1

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.ingest.loading import new_plays
 from playmart.marts.totals import daily_totals
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.schemas import PLAY_KEY
-from playmart.session import cached
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 
@@ -39,15 +37,3 @@ def refresh_daily_totals(warehouse: Warehouse, incoming: DataFrame) -> None:
     staying = lookup_join(stored, replaced, PLAY_KEY, "left_anti", spread_by=["track_id"], salts=FEW_SALTS)
     totals = daily_totals(staying.select(*_COUNTED).union(incoming.select(*_COUNTED)))
     warehouse.daily_totals.upsert(totals.withColumn("refreshed", F.lit(True)), DAY_KEY)
-
-
-def load_with_daily_totals(warehouse: Warehouse, strict: bool = False) -> None:
-    """Merge the snapshots beyond the high-water marks and refresh the days that they touch.
-
-    Only this load maintains the stored totals. After any other, call :func:`write_daily_totals`.
-    """
-    if not warehouse.daily_totals.exists():
-        write_daily_totals(warehouse)
-    with new_plays(warehouse, strict) as plays, cached(plays):
-        refresh_daily_totals(warehouse, plays)
-        warehouse.plays.upsert(plays, PLAY_KEY)

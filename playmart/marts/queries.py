@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.marts import leaderboards, maintenance, publishing, totals
+from playmart.ingest.loading import load_with_daily_totals
+from playmart.marts import leaderboards, publishing, totals
 from playmart.operators.periods import WINDOW_KEYS, Calendar, Rolling
 from playmart.sources.inputs import read_table, read_tables
 from playmart.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ def latest_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the nine marts, as views or as tables at ``location``, and summarize each by name."""
-    marts = publishing.build_marts(*read_tables(spark, data_dir, "plays", "artists"))
+    marts = publishing.build_marts(*read_tables(spark, data_dir, "plays", "artists"), share_work=True)
     if location is None:
         return publishing.summarize_marts(publishing.publish_views(marts))
     return publishing.summarize_marts(publishing.publish_tables(marts, location))
@@ -76,5 +77,5 @@ def publish_marts(spark: SparkSession, data_dir: str, location: str | None = Non
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily totals after a load of new snapshots refreshed only the days it touched."""
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots", "plays")
-    maintenance.load_with_daily_totals(warehouse)
+    load_with_daily_totals(warehouse)
     return warehouse.daily_totals.read()

@@ -5,14 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.artists.catalog import Catalog
 from playmart.artists.dimension import add_new_artists
 from playmart.functions import named
-from playmart.functions.times import instant
 from playmart.ingest.loading import load_new_snapshots
-from playmart.ingest.responses import log_responses
+from playmart.ingest.responses import RESPONSE_KEY, log_responses, unhandled_responses
 from playmart.marts.publishing import DATABASE, publish_warehouse
 from playmart.operators.periods import ALL_TIME
 from playmart.quality.data_tests import record_tests
@@ -37,8 +35,10 @@ def refresh(
     """Log ``responses``, add their artists, load their plays, publish the marts and test them.
 
     Each step commits all at once and can be repeated without effect, so a run that stopped is simply
-    started again. Neither a failed catalog nor a failed test holds back the rest.
+    started again. Neither a failed catalog nor a failed test holds back the rest. Responses that a
+    finished run has handled are not parsed again, so ``responses`` may be a whole landing folder.
     """
+    responses, response_keys = unhandled_responses(warehouse, responses)
 
     def load_plays() -> None:
         log_responses(warehouse, responses, now)
@@ -48,18 +48,13 @@ def refresh(
     published = publish_warehouse(warehouse, database)
     tests = record_tests(warehouse, published)
     freshness = check_freshness(warehouse.snapshots.read(), now)
-    return Refresh(_report(warehouse, published, freshness, now), tests, freshness)
+    logged = warehouse.snapshots.read_matching(response_keys, RESPONSE_KEY)
+    warehouse.handled_responses.append(response_keys)
+    return Refresh(_report(logged, published, freshness), tests, freshness)
 
 
-def _report(
-    warehouse: Warehouse, marts: Mapping[str, DataFrame], freshness: DataFrame, now: datetime
-) -> DataFrame:
-    added = (
-        warehouse.snapshots.read()
-        .where(F.col("logged_at") == instant(now))
-        .groupBy("listener_id")
-        .agg(*named(snapshots_added="count(*)"))
-    )
+def _report(logged: DataFrame, marts: Mapping[str, DataFrame], freshness: DataFrame) -> DataFrame:
+    added = logged.groupBy("listener_id").agg(*named(snapshots_added="count(*)"))
     played = slice_mart(marts["listening_totals_windows"], {"window_key": ALL_TIME})
     track = get_top_rolling(marts["top_tracks_rolling"], "30d", limit=1)
     genre = get_top_rolling(marts["top_genres_rolling"], ALL_TIME, limit=1)

@@ -1,7 +1,5 @@
 """Paths on any file system that Hadoop can reach."""
 
-from urllib.parse import unquote, urlparse
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,7 +21,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system(spark, path).isFile(hadoop_path(spark, path))
 
 
-def plain_path(uri: str) -> str:
-    """One spelling for the URL-encoded forms in which Spark reports a file."""
-    parts = urlparse(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``."""
+    entries = file_system(spark, path).listStatus(hadoop_path(spark, path))
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]

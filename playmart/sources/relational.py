@@ -54,17 +54,17 @@ class RelationalTable:
     def qualified_name(self) -> str:
         return f"{self.schema}.{self.name}"
 
-    def append(self, rows: DataFrame) -> None:
-        """Append ``rows``, creating the table if need be. Each task is one transaction."""
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("append")
-        writer.options(url=self.url, dbtable=self.qualified_name, **self.properties).save()
-
-    def read(self, spark: SparkSession, key: str) -> DataFrame:
-        """One row per value of the integer column ``key``, read in parallel ranges of it.
+    def append(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose integer ``key`` the table lacks, creating it if need be.
 
-        An executor that is lost right after its commit has its task run again, and plain JDBC then
-        stores the task's rows twice. Such copies are dropped here.
+        Each task is one transaction, so a job that stopped midway is simply run again.
         """
+        self._insert(rows.limit(0))
+        missing = rows.join(self.read(rows.sparkSession, key).select(key), key, "left_anti")
+        self._insert(missing.repartition(self.connections, key))
+
+    def read(self, spark: SparkSession, key: str) -> DataFrame:
+        """All that the table holds, read in parallel ranges of the integer column ``key``."""
 
         def load(**options: object) -> DataFrame:
             reader = spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True)
@@ -78,4 +78,8 @@ class RelationalTable:
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
-        ).dropDuplicates([key])
+        )
+
+    def _insert(self, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").mode("append")
+        writer.options(url=self.url, dbtable=self.qualified_name, **self.properties).save()

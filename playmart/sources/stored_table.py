@@ -1,32 +1,36 @@
 """Parquet tables whose changes take effect all at once.
 
-Overwriting Parquet partitions in place deletes the old files before the new ones are there, so a
-job that stops in between loses rows. Here every change writes new files and then commits the list
-of current ones. A stopped job leaves the previous version whole, and nothing is ever deleted.
+Overwriting Parquet partitions in place deletes the old files before the new ones are there, so a job that
+stops in between loses rows. Here a change writes one new folder per month and then commits the list of current
+folders. Spark lists and reads their files. A stopped job leaves the previous version whole, and nothing is
+ever deleted.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.joins import FEW_SALTS, lookup_join
 from playmart.operators.sizing import broadcast_limit, fits_broadcast
 from playmart.session import cached
-from playmart.sources.months import (
-    MONTH_COLUMN,
-    files_in,
-    month_of_file,
-    month_of_time,
-    rows_per_month,
-    thinnest_months,
-)
-from playmart.sources.paths import plain_path
+from playmart.sources.paths import qualified, subfolders
 from playmart.sources.versions import VersionLog
 
+# Folders with the month that each holds, such as 202403, or None if it may hold any. The table's own are
+# relative to its versions, and the one that it started from is a URI.
+Folders = Mapping[str, int | None]
+
+_MONTH = "stored_month"
+
+# The month of the rows without a time. It comes after every real one.
+_UNDATED = 99_999_999
+
 # What a key of a few ids and times takes in a broadcast.
 _KEY_BYTES = 32
 
@@ -35,7 +39,7 @@ class StoredTable:
     """A table at ``location`` with one writer at a time.
 
     With a ``time`` column the files are partitioned by its month and sorted by it. A change whose
-    key includes that column looks only at the months it touches. Of the files it looks at, it
+    key includes that column looks only at the months it touches. Of the folders it looks at, it
     rewrites only those that hold a replaced row.
     """
 
@@ -49,72 +53,75 @@ class StoredTable:
     def exists(self) -> bool:
         return self._versions.latest()[0] > 0
 
-    def files(self) -> list[str]:
-        """The current files. Anything else under ``<location>/data`` may be expired."""
-        return self._versions.latest()[1]
+    def folders(self) -> Folders:
+        """The current folders. The data in any other under ``<location>/versions`` may be expired."""
+        return self._current()[1]
 
-    def read(self) -> DataFrame:
-        """The current version. Later commits do not change what the DataFrame returns."""
-        return self._scan(self.files())
+    def notes(self) -> dict:
+        """What the latest change committed along with its rows."""
+        return self._versions.latest()[1].get("notes", {})
+
+    def read(self, skipping: Collection[str] = ()) -> DataFrame:
+        """The current version but for the folders in ``skipping``. Later commits do not change the result."""
+        return self._scan({f: month for f, month in self.folders().items() if f not in skipping}).drop("folder")
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of every month in which ``rows`` has a time."""
-        return self._scan(self._files_of_months(rows))
+        """The stored rows of every month in which ``rows`` has a time."""
+        return self._scan(self.folders(), _rows_per_month(rows, self.time)).drop("folder")
 
     def read_months_from(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """At least the undated rows and those from the earliest ``time`` in ``rows`` on."""
-        return self._scan(self._files_of_months(rows, time, onwards=True))
+        folders = self.folders()
+        first = min(_rows_per_month(rows, time or self.time) if folders else (), default=_UNDATED + 1)
+        return self.read(skipping={folder for folder, month in folders.items() if month and month < first})
 
     def read_matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their ``key`` with one of ``rows``."""
-        files = self._files_of_months(rows) if self.time in key else self.files()
-        return self._match(files, rows.select(*key), "left_semi").drop("file_path")
+        folders = self.folders()
+        months = _rows_per_month(rows, self.time) if folders and self.time in key else None
+        return self._match(folders, months, rows.select(*key), "left_semi").drop("folder")
 
     @contextmanager
     def read_past(self, bookmark: str) -> Iterator[DataFrame]:
-        """Lend a block the rows of the files that were added since the ``bookmark`` was last moved.
+        """Lend a block the rows of the folders that were added since the ``bookmark`` was last moved.
 
         The bookmark is a folder of the reader's choice. It moves only if the block ends without error.
         """
         progress = VersionLog(self.spark, f"{bookmark}/versions")
-        version, seen = progress.latest()
-        files = self.files()
-        yield self._scan(sorted(set(files) - set(seen)))
-        progress.commit(version + 1, files)
+        (version, seen), folders = progress.latest(), self.folders()
+        yield self.read(skipping=seen)
+        progress.commit(version + 1, folders)
 
     def read_stream(self) -> DataFrame:
-        """Rows as they are written, at least once; not those of the files that the table started from.
-
-        Meant for tables that are only appended to, and for readers to whom a repeat does no harm.
-        """
+        """Rows as they are committed; not those that the table started from. For append-only tables."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.location}/data/*")
+        return reader.parquet(f"{self._versions.folder}/*")
 
-    def start_from(self, path: str) -> None:
+    def start_from(self, path: str, copy: bool = False) -> None:
         """Make the Parquet files at ``path`` the first version, unless there is one already.
 
-        The files are not changed, and they must stay where they are. They are copied only if a column
-        lives in their folder names, as in ``listener_id=7/``, where a list of files would lose it.
+        With ``copy`` they are partitioned by month now. Otherwise they must stay as and where they are, and
+        the first change that replaces one of their rows copies them.
         """
         if self.exists():
             return
-        files = self._list(path)
-        if any(f"/{column}=" in file for file in files for column in self.schema.names):
-            self.overwrite(self.spark.read.schema(self.schema).parquet(path))
+        source = self.spark.read.schema(self.schema).parquet(path)
+        if copy:
+            self.overwrite(source)
         else:
-            self._versions.commit(1, files)
+            self._versions.commit(1, {"folders": {qualified(self.spark, path): None}})
 
-    def overwrite(self, rows: DataFrame) -> None:
-        version, _ = self._versions.latest()
-        self._versions.commit(version + 1, self._write(rows))
+    def overwrite(self, rows: DataFrame, **notes: object) -> None:
+        (version, _), draft = self._current(), self._versions.new_draft()
+        self._commit(version + 1, {}, draft, self._write(rows, draft), notes)
 
-    def append(self, rows: DataFrame) -> None:
-        version, files = self._versions.latest()
-        self._versions.commit(version + 1, files + self._write(rows))
+    def append(self, rows: DataFrame, **notes: object) -> None:
+        (version, folders), draft = self._current(), self._versions.new_draft()
+        self._commit(version + 1, folders, draft, self._write(rows, draft), notes)
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` the table lacks."""
-        if not self.files():
+        if not self.folders():
             return rows
         stored = self.read_matching(rows, key).select(*key)
         return rows.join(stored, list(key), "left_anti")
@@ -130,82 +137,93 @@ class StoredTable:
         If ``stale`` is given, its keys name the rows to remove instead, and its time column, if it
         has one, says in which months they are. A key with a null in it matches nothing.
         """
-        version, files = self._versions.latest()
-        added = self._write(rows)
-        candidates = files
+        (version, folders), draft = self._current(), self._versions.new_draft()
+        written = self._write(rows, draft)
+        if not folders:
+            return self._commit(version + 1, {}, draft, written, {})
         if stale is None:
             # Reading the keys back from the new files spares a second evaluation of the rows.
-            stale = self._scan(added)
-            if self.time in key:
-                candidates = files_in(files, set(map(month_of_file, added)))
-        elif self.time in stale.columns:
-            candidates = self._files_of_months(stale)
+            stale, months = self._scan(written, root=draft), set(written.values()) if self.time in key else None
+        else:
+            months = _rows_per_month(stale, self.time) if self.time in stale.columns else None
 
         keys = stale.select(*key)
-        hit = _files_of(self._match(candidates, keys, "left_semi")) if candidates else set()
+        replaced = self._match(folders, months, keys, "left_semi")
+        hit = {folder: folders.pop(folder) for (folder,) in replaced.select("folder").distinct().collect()}
         if hit:
-            # If the keys are broadcast, the rows stay grouped as in their files and need no shuffle.
-            staying = self._match(sorted(hit), keys, "left_anti")
-            added += self._write(staying, rebalance=not fits_broadcast(keys))
-        self._versions.commit(version + 1, [file for file in files if file not in hit] + added)
+            written |= self._write(self._match(hit, None, keys, "left_anti"), draft)
+        self._commit(version + 1, folders, draft, written, {})
 
-    def _match(self, files: list[str], keys: DataFrame, how: str) -> DataFrame:
-        """Semi- or anti-join the rows of ``files``, each with its ``file_path``, to ``keys``.
+    def _match(self, folders: Folders, months: Collection[int] | None, keys: DataFrame, how: str) -> DataFrame:
+        """Semi- or anti-join the rows of ``folders`` in ``months`` to ``keys``.
 
         A batch has most of its keys in the current month and a few stragglers in many old ones. If it
         is too large to broadcast, the stragglers still are, which keeps old months out of the shuffle.
         """
         key, thin = keys.columns, set()
-        if self.time in key and not fits_broadcast(keys):
-            counts = rows_per_month(keys, self.time)
-            thin = thinnest_months(counts, broadcast_limit(self.spark) // _KEY_BYTES)
+        if self.time in key and any(folders.values()) and not fits_broadcast(keys):
+            thin = _thinnest(_rows_per_month(keys, self.time), broadcast_limit(self.spark) // _KEY_BYTES)
 
         spread_by = [name for name in self.schema.names if name not in key][:1] or key
-        bulk = self._scan_located([file for file in files if month_of_file(file) not in thin])
+        bulk = self._scan({folder: month for folder, month in folders.items() if month not in thin}, months)
         matched = lookup_join(bulk, keys, key, how, spread_by=spread_by, salts=FEW_SALTS)
         if not thin:
             return matched
-        stragglers = keys.where(month_of_time(self.time).isin(thin))
-        old = self._scan_located([file for file in files if month_of_file(file) in thin])
+        stragglers = keys.where(_month_of(self.time).isin(thin))
+        old = self._scan({folder: month for folder, month in folders.items() if month in thin})
         return matched.unionByName(old.join(F.broadcast(stragglers), key, how))
 
-    def _files_of_months(self, rows: DataFrame, time: str | None = None, onwards: bool = False) -> list[str]:
-        files = self.files()
-        stored_months = set(filter(None, map(month_of_file, files)))
-        if not stored_months:
-            return files
-        months = rows_per_month(rows, time or self.time).keys()
-        if onwards and months:
-            months = {month for month in stored_months if month >= min(months)}
-        return files_in(files, months)
-
-    def _scan(self, files: list[str]) -> DataFrame:
-        if not files:
+    def _current(self) -> tuple[int, dict[str, int | None]]:
+        version, state = self._versions.latest()
+        return version, state.get("folders", {})
+
+    def _scan(self, folders: Folders, months: Collection[int] | None = None, root: str = "") -> DataFrame:
+        """The rows of ``folders``, each with its ``folder``; only those of ``months`` if they are given."""
+        wanted = [f for f, month in folders.items() if months is None or month is None or month in months]
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.parquet(uri).withColumn("folder", F.lit(uri)) for uri in wanted if ":" in uri]
+        if own := [f"{root or self._versions.folder}/{folder}" for folder in wanted if ":" not in folder]:
+            folder = F.regexp_extract("_metadata.file_path", rf"/(\d+/\w+(/{_MONTH}=[^/]+)?)/[^/]+$", 1)
+            parts.append(reader.parquet(*own).withColumn("folder", folder))
+        if not parts:
             nulls = (f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*files)
-
-    def _scan_located(self, files: list[str]) -> DataFrame:
-        return self._scan(files).selectExpr("*", "_metadata.file_path" if files else "'' AS file_path")
-
-    def _list(self, folder: str) -> list[str]:
-        listed = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
-        return sorted(map(plain_path, listed))
-
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write ``rows`` to a new folder. Rebalancing splits a large month and packs small ones together."""
-        folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows, partition = rows.select(*self.schema.names), []
-        if self.time:
-            rows, partition = rows.withColumn(MONTH_COLUMN, month_of_time(self.time)), [MONTH_COLUMN]
-        if rebalance:
-            rows = rows.hint("rebalance", *partition)
-        if self.time:
-            rows = rows.sortWithinPartitions(*partition, self.time)
-        rows.write.parquet(folder, partitionBy=partition)
-        return self._list(folder)
-
-
-def _files_of(located: DataFrame) -> set[str]:
-    """The distinct ``file_path`` values: at most the file list that Spark holds for the scan anyway."""
-    return {plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}
+            return self.spark.range(0).selectExpr(*nulls, "'' AS folder").limit(0)
+        rows = reduce(DataFrame.unionByName, parts).select(*self.schema.names, "folder")
+        return rows if months is None else rows.where(_within(self.time, months))
+
+    def _write(self, rows: DataFrame, draft: str) -> dict[str, int | None]:
+        """Write ``rows`` into ``draft``. Rebalancing splits a large month and packs small ones together."""
+        name, rows = uuid.uuid4().hex, rows.select(*self.schema.names)
+        if not self.time:
+            rows.hint("rebalance").write.parquet(f"{draft}/{name}")
+            return {name: None}
+        by_month = rows.withColumn(_MONTH, _month_of(self.time)).hint("rebalance", _MONTH)
+        by_month.sortWithinPartitions(_MONTH, self.time).write.parquet(f"{draft}/{name}", partitionBy=_MONTH)
+        return {f"{name}/{part}": int(part.split("=")[1]) for part in subfolders(self.spark, f"{draft}/{name}")}
+
+    def _commit(self, version: int, kept: Folders, draft: str, written: Folders, notes: dict) -> None:
+        folders = {**kept, **{f"{version}/{folder}": month for folder, month in written.items()}}
+        self._versions.commit(version, {"folders": folders, "notes": notes}, draft)
+
+
+def _month_of(time: str) -> Column:
+    return F.expr(f"coalesce(100 * year({time}) + month({time}), {_UNDATED})")
+
+
+def _rows_per_month(rows: DataFrame, time: str) -> dict[int, int]:
+    """The calendar bounds the number of months, so they may be collected."""
+    return dict(rows.groupBy(_month_of(time)).count().collect())
+
+
+def _within(time: str, months: Collection[int]) -> str:
+    """The months as ranges of ``time``, which a scan of unpartitioned files can apply."""
+    starts = (f"make_date({month // 100}, {month % 100}, 1)" for month in months if month != _UNDATED)
+    ranges = (f"{time} >= {start} AND {time} < add_months({start}, 1)" for start in starts)
+    return " OR ".join([*ranges, f"{time} IS NULL" if _UNDATED in months else "false"])
+
+
+def _thinnest(counts: Mapping[int, int], max_rows: int) -> set[int]:
+    """As many months as have at most ``max_rows`` rows between them."""
+    months = sorted(counts, key=counts.get)
+    totals = accumulate(counts[month] for month in months)
+    return {month for month, total in zip(months, totals, strict=True) if total <= max_rows}

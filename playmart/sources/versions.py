@@ -1,5 +1,6 @@
-"""Numbered text files that say which Parquet files make up a stored table."""
+"""Numbered folders, each with the files that one change wrote and a note of the state after it."""
 
+import json
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -7,47 +8,52 @@ from pyspark.sql import SparkSession
 
 from playmart.sources.paths import file_system, hadoop_path
 
+_STATE = "_state.json"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table between this job's read and its commit."""
 
 
 class VersionLog:
-    """The versions of one table, kept in ``folder`` on any file system that Hadoop can reach."""
+    """The versions of one table, kept in ``folder`` on any file system that renames folders atomically."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._spark = spark
         self._fs = file_system(spark, folder)
 
-    def latest(self) -> tuple[int, list[str]]:
-        """The newest version's number and files; ``(0, [])`` before the first commit."""
+    def latest(self) -> tuple[int, dict]:
+        """The newest version's number and state; ``(0, {})`` before the first commit."""
         # Versions have no gaps, so doubling and halving finds the last without listing them all.
         known, step = 0, 1
         while step:
-            if self._fs.exists(self._file(known + step)):
+            if self._fs.exists(self._path(known + step)):
                 known, step = known + step, step * 2
             else:
                 step //= 2
         if not known:
-            return 0, []
-        stream = self._fs.open(self._file(known))
+            return 0, {}
+        stream = self._fs.open(self._path(f"{known}/{_STATE}"))
         try:
-            return known, stream.readAllBytes().decode().splitlines()
+            return known, json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def commit(self, version: int, files: list[str]) -> None:
-        """Publish ``files`` as ``version`` by one rename, so readers see all of it or nothing."""
-        draft = hadoop_path(self._spark, f"{self.folder}/draft-{uuid.uuid4().hex}")
-        target = self._file(version)
-        stream = self._fs.create(draft, False)
+    def new_draft(self) -> str:
+        """An unused folder, out of every reader's sight, for the files of the next version."""
+        return f"{self.folder}-drafts/{uuid.uuid4().hex}"
+
+    def commit(self, version: int, state: dict, draft: str | None = None) -> None:
+        """Make ``draft`` the folder of ``version`` by one rename, so readers see all of it or nothing."""
+        draft, target = draft or self.new_draft(), self._path(version)
+        stream = self._fs.create(hadoop_path(self._spark, f"{draft}/{_STATE}"), False)
         try:
-            stream.write("\n".join(files).encode())
+            stream.write(json.dumps(state).encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self._fs.exists(target) or not self._fs.rename(hadoop_path(self._spark, draft), target):
             raise ConcurrentWriteError(f"{target.toString()} was committed by another job.")
 
-    def _file(self, version: int) -> JavaObject:
-        return hadoop_path(self._spark, f"{self.folder}/{version:010d}.txt")
+    def _path(self, name: int | str) -> JavaObject:
+        return hadoop_path(self._spark, f"{self.folder}/{name}")

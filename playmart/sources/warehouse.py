@@ -62,6 +62,21 @@ class Warehouse:
     def artists(self) -> StoredTable:
         return self.table("artists", schemas.ARTISTS)
 
+    @cached_property
+    def wanted_artists(self) -> StoredTable:
+        """The ids that the dimension lacked at the latest lookup."""
+        return self.table("wanted_artists", "artist_id STRING")
+
+    @cached_property
+    def high_water_marks(self) -> StoredTable:
+        """Each listener's latest ``ingested_at`` in the folders of the play table that are noted as absorbed."""
+        return self.table("high_water_marks", "listener_id BIGINT, high_water_mark TIMESTAMP_NTZ")
+
+    @cached_property
+    def handled_responses(self) -> StoredTable:
+        """The responses that a finished refresh has dealt with, whether they were logged or not."""
+        return self.table("handled_responses", "response_id BIGINT, collected_at TIMESTAMP_NTZ", "collected_at")
+
     @cached_property
     def daily_totals(self) -> StoredTable:
         schema = """

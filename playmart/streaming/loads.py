@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from playmart.artists.catalog import Catalog
 from playmart.artists.dimension import add_new_artists
-from playmart.ingest.loading import accepted_plays, merge_if_newer
+from playmart.ingest.loading import accepted_plays, newer_than_stored, store_plays
 from playmart.ingest.responses import log_responses
+from playmart.session import cached
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import drain
 
@@ -25,14 +26,14 @@ def load_play_stream(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Merge every snapshot into the play table. The latest collected copy wins, at any age."""
 
     def update(tables: Warehouse, batch: DataFrame, _batch_id: int) -> None:
-        with accepted_plays(tables, batch) as plays:
-            merge_if_newer(tables.plays, plays)
+        with accepted_plays(tables, batch) as plays, cached(plays):
+            store_plays(tables, newer_than_stored(tables.plays, plays))
 
     drain(snapshots, warehouse, "plays", update)
 
 
 def enrich_from_stream(warehouse: Warehouse, snapshots: DataFrame, catalog: Catalog, now: datetime) -> None:
-    """Add unseen first-credited artists to the dimension. A failed lookup never stops the stream."""
+    """Add unseen first-credited artists to the dimension. A failed lookup is made up with the next batch."""
 
     def update(tables: Warehouse, batch: DataFrame, _batch_id: int) -> None:
         add_new_artists(tables, batch, catalog, now)

@@ -7,21 +7,15 @@ from playmart.artists.by_name import main_genres
 from playmart.functions import named
 from playmart.functions.times import total_time
 from playmart.ingest.items import plays_from_snapshots
-from playmart.ingest.loading import merge_if_newer
+from playmart.ingest.loading import newer_than_stored
 from playmart.marts.maintenance import DAY_KEY, stored_on_days_of
 from playmart.marts.totals import daily_totals
 from playmart.operators.joins import lookup_join
-from playmart.operators.periods import Rolling
-from playmart.operators.plays import (
-    CHART_SIZE,
-    MOST_PLAYED,
-    dated,
-    play_measures,
-    plays_with_artist,
-    plays_with_track,
-)
+from playmart.operators.periods import WINDOW_DAYS, Rolling
+from playmart.operators.plays import CHART_SIZE, MOST_PLAYED, dated, plays_with_artist, plays_with_track
 from playmart.operators.ranking import top_k
-from playmart.session import cached
+from playmart.schemas import PLAY_KEY
+from playmart.session import cached, materialize
 from playmart.sources.stored_table import StoredTable
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import drain
@@ -48,7 +42,7 @@ def maintain_daily_totals(warehouse: Warehouse, snapshots: DataFrame) -> None:
     def update(tables: Warehouse, batch: DataFrame, _batch_id: int) -> None:
         counted = tables.table("live_daily_totals_plays", schema, "played_at")
         with cached(plays_from_snapshots(batch).select(*counted.schema.names)) as plays:
-            merge_if_newer(counted, plays)
+            counted.upsert(newer_than_stored(counted, plays), PLAY_KEY)
             live_daily_totals(tables).upsert(daily_totals(stored_on_days_of(counted, plays)), DAY_KEY)
 
     drain(snapshots, warehouse, "live_daily_totals", update)
@@ -65,25 +59,31 @@ def live_top_tracks(warehouse: Warehouse, window_key: str = "30d") -> StoredTabl
 def maintain_top_tracks(warehouse: Warehouse, plays: DataFrame, window_key: str = "30d") -> None:
     """Keep each listener's track leaderboard current while a stream of plays moves their window.
 
-    A window only moves forward, so a play that has left it is forgotten. Repeated plays all count
-    and have no key, so they are stored with their batch's id, and a replayed batch replaces its own.
+    A window only moves forward, so a play that arrives outside it is not kept. The others are appended and
+    never rewritten, and a batch reads only the months that its listeners' windows reach. Repeated plays all
+    count and have no key, so the append notes its batch's id, and a replayed batch is not appended again.
     """
-    name, listener = f"live_top_tracks_{window_key}", ["listener_id"]
-    scope = Rolling([window_key])
+    name, listener, days = f"live_top_tracks_{window_key}", ["listener_id"], WINDOW_DAYS[window_key]
 
     def update(tables: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        state = tables.table(f"{name}_plays", f"{_COUNTED_PLAY}, batch_id BIGINT")
-        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        touched = arrived.select(*listener).distinct()
-        other_batches = state.read().where(f"batch_id != {batch_id}")
-        earlier = lookup_join(other_batches, touched, listener, "left_semi", spread_by=["played_at"])
-
-        with cached(scope.with_age(earlier.unionByName(arrived))) as in_window:
-            totals = in_window.groupBy("listener_id", "track_id").agg(*play_measures())
-            ranked = top_k(totals, listener, f"{MOST_PLAYED}, track_id", CHART_SIZE)
-            chart = ranked.select("*", *total_time("minutes"))
-            live_top_tracks(tables, window_key).upsert(chart, listener, stale=touched)
-            state.upsert(in_window, listener, stale=touched)
+        state = tables.table(f"{name}_plays", _COUNTED_PLAY, "played_at")
+        stored_anchors = tables.table(f"{name}_anchors", "listener_id BIGINT, anchor TIMESTAMP_NTZ")
+        anchors = materialize(
+            batch.groupBy(*listener)
+            .agg(*named(latest="max(played_at)"))
+            .join(stored_anchors.read(), listener, "left")
+            .selectExpr("listener_id", "greatest(latest, anchor) AS anchor"),
+            "anchors",
+        )
+        scope = Rolling([window_key], anchors)
+        stored_anchors.upsert(anchors, listener)
+        if state.notes().get("batch_id") != batch_id:
+            state.append(scope.with_age(batch), batch_id=batch_id)
+
+        reach = f"explode(sequence(to_date(anchor) - {days}, to_date(anchor))) AS played_at"
+        in_reach = state.read_months_of(anchors.selectExpr(reach)) if days else state.read()
+        ranked = top_k(scope.totals(in_reach, ["track_id"]), listener, f"{MOST_PLAYED}, track_id", CHART_SIZE)
+        live_top_tracks(tables, window_key).upsert(ranked.select("*", *total_time("minutes")), listener, anchors)
 
     counted = plays_with_track(dated(plays)).select("listener_id", "played_at", "track_id", "duration_ms")
     drain(counted, warehouse, name, update)

@@ -7,6 +7,9 @@ from playmart.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql-warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),

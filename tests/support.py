@@ -139,10 +139,10 @@ def stopped_at_commit(table):
     """Expect the job in the block to die just as it is about to commit to the table of this name."""
     commit = VersionLog.commit
 
-    def commit_or_die(log, version, files):
+    def commit_or_die(log, *change):
         if log.folder.endswith(f"/{table}/versions"):
             raise OSError("stopped by the test")
-        commit(log, version, files)
+        commit(log, *change)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(VersionLog, "commit", commit_or_die)

@@ -2,11 +2,13 @@
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 
 from playmart.artists import backfill, dimension
 from playmart.artists.catalog import ServiceCatalog, landed_catalog, resolve
+from playmart.artists.queries import ingest_new_artists
 from playmart.sources.warehouse import Warehouse
 from tests.support import NOW, artist, at, item, lookup, page, rows_of, stopped_at_commit, write_tables
 
@@ -46,7 +48,7 @@ def test_a_backfill_overwrites_even_with_null_and_keeps_first_seen(spark, histor
 
 def test_a_dry_run_plans_without_a_catalog_or_a_write(spark, history):
     warehouse = Warehouse.scratch(spark, history, "snapshots", "artists")
-    files = warehouse.artists.files()
+    folders = warehouse.artists.folders()
     result = backfill.run_backfill(warehouse, BrokenCatalog(), NOW, dry_run=True)
     assert rows_of(result.plan, "artist_name", "status") == [
         ("G", "UPDATE"),
@@ -54,7 +56,7 @@ def test_a_dry_run_plans_without_a_catalog_or_a_write(spark, history):
         ("N", "NEW"),
         ("N again", "NEW"),
     ]
-    assert warehouse.artists.files() == files
+    assert warehouse.artists.folders() == folders
 
 
 def test_a_stopped_backfill_leaves_the_dimension_intact(spark, history):
@@ -82,6 +84,12 @@ def test_a_broken_catalog_is_reported_and_not_raised(spark, history, caplog):
     assert "the catalog is down" in caplog.text
 
 
+def test_unreadable_input_is_not_taken_for_a_broken_catalog(spark, history):
+    Path(history, "poll_responses.parquet").write_text("corrupted on purpose")
+    with pytest.raises(Exception, match="poll_responses"):
+        ingest_new_artists(spark, history)
+
+
 def test_a_service_is_asked_for_each_id_once_and_its_failures_stay_local(spark, tmp_path):
     def fetch(ids):
         (tmp_path / uuid.uuid4().hex).write_text(json.dumps(ids))

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +55,40 @@ def test_the_last_of_two_equal_keys_counts(spark):
     assert rows_of(checked(spark, payload), "played_at") == [at("2024-03-01 12:00")]
 
 
+def test_no_tail_can_close_a_payload_for_the_parser(spark):
+    good = json.dumps({"items": [item(NOON)]})
+    tails = ['],"x":[1', "]}", ",{}]}", f'],"values":[{good}']
+    assert rows_of(checked(spark, *(good + tail for tail in tails)), "reason") == ["bad_json"] * len(tails)
+
+
+def test_an_items_verdict_never_depends_on_its_siblings(spark):
+    cases = [item(NOON), item(NOON, duration_ms=1000.0), item(NOON, name=1.50, explicit=0), item(NOON, album=[])]
+    cases += [item(NOON, name='é"\n🎸'), {"track": 7, "played_at": NOON, "context": ""}]
+    alone = rows_of(checked(spark, *([case] for case in cases)).drop("snapshot_id", "credits"))
+    for frame_of in ('{"items":[%s,7]}', '{"x":1,"x":2,"items":[%s,7]}'):
+        together = checked(spark, *(frame_of % json.dumps(case) for case in cases))
+        assert rows_of(together.where("item_position < 2").drop("snapshot_id", "credits")) == alone
+    assert sorted(row[-1] or "" for row in alone) == ["", "", "", "", "bad_duration", "bad_explicit"]
+
+
+def test_text_that_spells_out_json_is_not_read_as_json(spark):
+    spelled = [json.dumps(json.dumps({"items": [item(NOON)]})), {"items": "[{}]"}, [json.dumps(item(NOON))], "7"]
+    assert rows_of(checked(spark, *spelled), "snapshot_id", "reason") == [(2, "missing_time")]
+
+
+def test_shorter_and_basic_spellings_of_a_time_are_real_times(spark):
+    spellings = {
+        "2024-03-01T12:00Z": "2024-03-01 12:00",
+        "2024-03-01T12+01": "2024-03-01 11:00",
+        "20240301T120000Z": "2024-03-01 12:00",
+        "20240301T1230-0130": "2024-03-01 14:00",
+        "2024-03-01T12:00:00,5Z": "2024-03-01 12:00:00.5",
+        **dict.fromkeys(["2024-03-01T1200Z", "20240230T1200Z", "2024-03-01T12:Z", "2024-03-01T12:00"]),
+    }
+    found = rows_of(checked(spark, list(map(item, spellings))), "item_position", "played_at")
+    assert [time for _, time in found] == list(map(at, spellings.values()))
+
+
 def test_an_item_is_refused_for_the_first_reason_that_applies(spark):
     cases = [
         (item(None, duration_ms="x"), "missing_time"),
@@ -109,6 +144,32 @@ def test_responses_are_logged_once_and_unreadable_ones_quarantined(spark, wareho
     assert quarantined == [(3, None, "no_payload"), (4, "<html>", "bad_json")]
 
 
+def test_new_snapshots_get_unused_ids_even_after_the_largest(spark, tmp_path):
+    taken = [2**63 - 1, 2**63 - 2**40 - 1, -(2**63), 0]
+    data_dir = write_tables(tmp_path, snapshots=[page(i, "2024-03-01", "") for i in taken])
+    warehouse = Warehouse.scratch(spark, data_dir, "snapshots")
+    for response_id in (1, 2):
+        log_responses(warehouse, frame(spark, "poll_responses", [page(response_id, "2024-03-02", [item(NOON)])]), NOW)
+    assert len(set(rows_of(warehouse.snapshots.read(), "snapshot_id"))) == len(taken) + 2
+
+
+def test_a_later_load_opens_no_file_of_an_untouched_month(spark, warehouse):
+    def load(month):
+        response = page(month, f"2024-0{month}-02", [item(f"2024-0{month}-01T12:00:00Z")])
+        log_responses(warehouse, frame(spark, "poll_responses", [response]), NOW)
+        loading.load_new_snapshots(warehouse)
+
+    load(1)
+    load(2)
+    january = {file: file.read_bytes() for file in Path(warehouse.root).glob("**/*=202401/*.parquet")}
+    for file in january:
+        file.write_text("corrupted on purpose")
+    load(3)
+    for file, content in january.items():
+        file.write_bytes(content)
+    assert len(january) == 2 and rows_of(warehouse.plays.read(), "snapshot_id") == [1, 2, 3]
+
+
 def test_a_strict_load_fails_before_it_writes_anything(spark, tmp_path):
     data_dir = write_tables(tmp_path, snapshots=[page(7, "2024-03-02", [item(NOON), item("soon")])])
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots")
@@ -180,8 +241,9 @@ def test_responses_can_land_as_one_raw_file_each(spark, tmp_path, warehouse):
     assert logged == [(7, at("2024-03-10 02:30"), payload)]
 
 
-def test_a_cluster_needs_a_configured_database(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_configured_database(spark, odd_dir, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(DatabaseNotConfigured, match="spark.playmart.jdbc.url"):
         relational_round_trip(spark, odd_dir)
 
@@ -190,5 +252,5 @@ def test_long_payloads_come_back_from_the_database_once_even_if_appended_twice(s
     snapshots = frame(spark, "snapshots", [page(1, "2024-03-10 02:30:00.123456", "é🎸\x00{" * 30_000)])
     table = RelationalTable.in_process(spark)
     for _ in range(2):
-        table.append(snapshots)
+        table.append(snapshots, "snapshot_id")
     assert rows_of(table.read(spark, "snapshot_id")) == rows_of(snapshots)

@@ -5,12 +5,27 @@ from datetime import date
 
 import pytest
 
+from playmart.ingest import loading
+from playmart.ingest.responses import log_responses
 from playmart.marts import maintenance, publishing
 from playmart.marts.leaderboards import top_artists, top_genres, top_tracks
 from playmart.marts.totals import daily_totals, window_totals
 from playmart.operators.periods import Calendar, Rolling
+from playmart.sources.inputs import read_tables
 from playmart.sources.warehouse import Warehouse
-from tests.support import artist, assert_same_table, expected, frame, play, rows_of, stopped_at_commit
+from playmart.streaming.loads import load_play_stream
+from tests.support import (
+    NOW,
+    artist,
+    assert_same_table,
+    expected,
+    frame,
+    item,
+    page,
+    play,
+    rows_of,
+    stopped_at_commit,
+)
 
 HISTORY = [
     play("2023-12-31 23:59:59", "t1", "Alba", 180_000),
@@ -138,7 +153,26 @@ def test_daily_totals_survive_a_stop_and_a_second_run(spark, odd_dir, table):
     warehouse = Warehouse.scratch(spark, odd_dir, "snapshots", "plays")
     maintenance.write_daily_totals(warehouse)
     with stopped_at_commit(table):
-        maintenance.load_with_daily_totals(warehouse)
+        loading.load_with_daily_totals(warehouse)
     for _ in range(2):
-        maintenance.load_with_daily_totals(warehouse)
+        loading.load_with_daily_totals(warehouse)
     assert_same_table(warehouse.daily_totals.read(), expected("daily_totals_incremental", odd_dir))
+
+
+def test_daily_totals_stay_right_through_any_mix_of_loads(spark, warehouse):
+    def stream(tables):
+        load_play_stream(tables, tables.snapshots.read_stream())
+
+    loads = [loading.load_with_daily_totals, loading.load_new_snapshots, stream, loading.rebuild_plays]
+    for day, load in enumerate(loads, start=1):
+        response = page(day, f"2024-03-0{day} 13:00", [item(f"2024-03-0{day}T12:00:00Z")])
+        log_responses(warehouse, frame(spark, "poll_responses", [response]), NOW)
+        load(warehouse)
+        assert rows_of(warehouse.daily_totals.read(), "play_count") == [1] * day
+
+
+def test_sharing_work_changes_no_mart(spark, odd_dir, as_if_large):
+    marts = publishing.build_marts(*read_tables(spark, odd_dir, "plays", "artists"), share_work=True)
+    assert tuple(marts) == publishing.MARTS
+    for name, mart in marts.items():
+        assert_same_table(mart, expected(name, odd_dir))

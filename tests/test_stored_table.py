@@ -1,4 +1,4 @@
-"""Stored tables change all at once, touch few files and never delete any."""
+"""Stored tables change all at once, touch few folders and never delete any."""
 
 from pathlib import Path
 
@@ -26,11 +26,11 @@ def test_a_table_without_commits_is_empty(spark, tmp_path):
     assert stored.read().isEmpty()
 
 
-def test_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_files(spark, table):
-    before = set(table.files())
+def test_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_folders(spark, table):
+    before = table.folders()
     table.upsert(frame(spark, "plays", [play("2024-02-05", "new"), play("2024-01-06", "added")]), PLAY_KEY)
     assert rows_of(table.read(), "track_id") == ["added", "jan", "new", "undated"]
-    assert [file.split("/")[-2] for file in before - set(table.files())] == ["stored_month=2024-02"]
+    assert [before[folder] for folder in before.keys() - table.folders().keys()] == [202402]
 
 
 def test_upsert_with_stale_keys_removes_rows_without_a_successor(spark, table):
@@ -107,8 +107,20 @@ def test_a_column_in_folder_names_is_not_lost_at_the_start(spark, tmp_path):
 def test_the_log_finds_its_last_version_and_refuses_a_second_writer(spark, tmp_path):
     log = VersionLog(spark, f"{tmp_path}/versions")
     for version in range(1, 13):
-        log.commit(version, [f"file-{version}"])
-        assert log.latest() == (version, [f"file-{version}"])
+        log.commit(version, {"number": version})
+        assert log.latest() == (version, {"number": version})
     with pytest.raises(ConcurrentWriteError):
-        log.commit(12, ["late"])
-    assert log.latest() == (12, ["file-12"])
+        log.commit(12, {})
+    assert log.latest() == (12, {"number": 12})
+
+
+def test_a_version_lists_folders_however_many_files_they_hold(spark, table):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        table.overwrite(frame(spark, "plays", [play("2024-01-05")] * 9))
+    assert len(table.read().inputFiles()) == 9 and list(table.folders().values()) == [202401]
+
+
+def test_the_files_that_a_table_started_from_are_read_by_month_too(spark, tmp_path):
+    stored = StoredTable(spark, f"{tmp_path}/plays", PLAYS, "played_at")
+    stored.start_from(f"{write_tables(tmp_path, plays=STORED)}/plays.parquet")
+    assert rows_of(stored.read_months_of(frame(spark, "plays", [play("2024-01-31")])), "track_id") == ["jan"]

@@ -10,9 +10,11 @@ import pytest
 
 from playmart.artists.catalog import landed_catalog
 from playmart.artists.dimension import with_genres_as_text
+from playmart.ingest.responses import log_responses
 from playmart.schemas import PLAY_COLUMNS
 from playmart.sources.inputs import read_table, stream_files, table_path
 from playmart.streaming import loads, timelines, totals
+from playmart.streaming.catalog_index import IndexedCatalog
 from playmart.streaming.runner import drain
 from tests.support import (
     NOW,
@@ -20,7 +22,9 @@ from tests.support import (
     assert_same_table,
     at,
     expected,
+    frame,
     item,
+    lookup,
     page,
     play,
     rows_of,
@@ -167,3 +171,40 @@ def test_the_stored_log_can_feed_the_next_stream(warehouse, landing):
         loads.log_response_stream(warehouse, source.stream, NOW)
         loads.load_play_stream(warehouse, warehouse.snapshots.read_stream())
     assert rows_of(warehouse.plays.read(), "track_id", "snapshot_id") == [("copy 2", 2)]
+
+
+def test_a_stream_of_the_log_sees_nothing_of_a_stopped_append(spark, warehouse):
+    def log(*responses):
+        log_responses(warehouse, frame(spark, "poll_responses", responses), NOW)
+
+    good, bad = page(1, "2024-03-02", [item("2024-03-01T10:00:00Z")]), page(2, "2024-03-02", [item("soon")])
+    with stopped_at_commit("snapshots"):
+        log(bad)
+    log(good, bad)
+    loads.load_play_stream(warehouse, warehouse.snapshots.read_stream())
+    assert rows_of(warehouse.rejected_items.read(), "snapshot_id") == [2]
+
+
+def test_artists_missed_in_an_outage_come_with_the_next_batch(spark, warehouse, landing, tmp_path):
+    def enrich(number):
+        source.land([page(number, "2024-03-02", [item(None, credits=[(f"a{number}", "Name")])])])
+        loads.enrich_from_stream(warehouse, source.stream, IndexedCatalog(warehouse, f"{tmp_path}/answers"), NOW)
+        return rows_of(warehouse.artists.read(), "artist_id")
+
+    source = landing("snapshots")
+    assert enrich(1) == []
+    documents = [{"id": artist_id, "name": "Name"} for artist_id in ("a1", "a2", "a3")]
+    answers = Landing(spark, tmp_path / "answers", "artist_lookups").land([lookup(1, "2024-03-01", documents)])
+    assert enrich(2) == ["a1", "a2"]
+    answers.write_text("corrupted on purpose: it must not be read again")
+    assert enrich(3) == ["a1", "a2", "a3"]
+
+
+def test_one_more_play_rewrites_no_earlier_state(warehouse, landing):
+    source = landing("plays")
+    for rows in ([play(f"2024-03-0{day}") for day in range(1, 9)], [play("2024-03-09")]):
+        source.land(rows)
+        totals.maintain_top_tracks(warehouse, source.stream)
+    files = Path(warehouse.location("live_top_tracks_30d_plays")).glob("**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 9
+    assert rows_of(totals.live_top_tracks(warehouse).read(), "play_count") == [9]
