@@ -9,18 +9,24 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.artists.backfill import run_backfill
-from playmart.artists.catalog import Catalog, LandedCatalog, ServiceCatalog
-from playmart.ingest.loading import RejectedInputError, load_new_snapshots, rebuild_plays
-from playmart.marts.maintenance import load_with_daily_totals
-from playmart.marts.publishing import DATABASE, build_marts, publish_warehouse
+from playmart.artists.catalog import Catalog, ServiceCatalog
+from playmart.ingest.loading import (
+    RejectedInputError,
+    load_new_snapshots,
+    load_with_daily_totals,
+    rebuild_plays,
+)
+from playmart.marts.publishing import DATABASE, MARTS, build_marts, publish_warehouse
 from playmart.plans.refresh import refresh
-from playmart.quality.data_tests import record_tests
+from playmart.quality.data_tests import check_warehouse, failing_rows, record_tests
 from playmart.quality.freshness import check_freshness
 from playmart.registry import ready_made_queries
+from playmart.serving.getters import for_listener
 from playmart.session import build_session
 from playmart.sources.inputs import FILE_FORMATS, read_files, stream_files
 from playmart.sources.warehouse import MissingTableError, Warehouse
 from playmart.streaming import loads, timelines, totals
+from playmart.streaming.catalog_index import IndexedCatalog
 
 logger = logging.getLogger(__name__)
 
@@ -48,17 +54,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start the warehouse's tables from existing Parquet files, without copying them."""
+    """Start the warehouse's tables from existing Parquet files, partitioning a copy by month."""
     warehouse = Warehouse(spark, options.warehouse)
     for table in ("snapshots", "plays", "artists"):
         if path := getattr(options, table):
-            getattr(warehouse, table).start_from(path)
+            getattr(warehouse, table).start_from(path, copy=True)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landed responses, publish the marts and test them."""
     responses = read_files(spark, options.responses, "poll_responses", options.format)
-    warehouse, catalog = Warehouse(spark, options.warehouse), _catalog(options)
+    warehouse = Warehouse(spark, options.warehouse)
+    catalog = _catalog(warehouse, options)
     _deliver(refresh(warehouse, responses, catalog, options.now, options.database).report, options)
 
 
@@ -68,7 +75,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     responses = stream_files(spark, options.responses, "poll_responses", options.format)
     loads.log_response_stream(warehouse, responses, options.now)
     loads.load_play_stream(warehouse, warehouse.snapshots.read_stream())
-    loads.enrich_from_stream(warehouse, responses, _catalog(options), options.now)
+    loads.enrich_from_stream(warehouse, responses, _catalog(warehouse, options), options.now)
     for table in options.live:
         LIVE_TABLES[table](warehouse, warehouse.snapshots.read_stream())
 
@@ -87,7 +94,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add missing artists and repair incomplete ones."""
     warehouse = Warehouse(spark, options.warehouse).holding("snapshots")
-    _deliver(run_backfill(warehouse, _catalog(options), options.now, options.dry_run).plan, options)
+    _deliver(run_backfill(warehouse, _catalog(warehouse, options), options.now, options.dry_run).plan, options)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,12 +103,25 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the declared data tests and the freshness check; exit with 1 if a test fails."""
+    """Run the declared data tests and the freshness check; exit with 1 if one fails or the log is stale."""
+    warehouse = Warehouse(spark, options.warehouse).holding("plays")
+    plays = warehouse.plays.read()
+    marts = build_marts(plays, warehouse.artists.read(), share_work=True)
+    tests = record_tests(warehouse, marts)
+    _deliver(check_warehouse(plays, marts, failing_rows) if options.evidence else tests, options)
+
+    # Single listeners go stale by not listening. The log is stale when all of them are.
+    statuses = dict(check_freshness(warehouse.snapshots.read(), options.now).groupBy("status").count().collect())
+    stale = statuses.keys() <= {"error"}
+    logger.log(logging.ERROR if stale else logging.INFO, "Listeners by freshness: %s", str(statuses))
+    return int(stale or not tests.where("status = 'fail'").isEmpty())
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show one listener's rows of a mart, in display order and computed from their plays alone."""
     warehouse = Warehouse(spark, options.warehouse).holding("plays")
-    tests = record_tests(warehouse, build_marts(warehouse.plays.read(), warehouse.artists.read()))
-    _deliver(tests, options)
-    check_freshness(warehouse.snapshots.read(), options.now).groupBy("status").count().show()
-    return 0 if tests.where("status = 'fail'").isEmpty() else 1
+    marts = build_marts(warehouse.plays.read(), warehouse.artists.read())
+    _deliver(for_listener(marts[options.mart], options.listener), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,10 +129,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(ready_made_queries()[options.name](spark, options.data_dir), options)
 
 
-def _catalog(options: argparse.Namespace) -> Catalog:
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> Catalog:
     if options.service:
         return ServiceCatalog(resolve_name(options.service))
-    return LandedCatalog(options.lookups, options.format)
+    return IndexedCatalog(warehouse, options.lookups, options.format)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -154,12 +174,16 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, stored, timed, landed, catalog)
     stream.add_argument("--live", nargs="*", choices=LIVE_TABLES, default=[], help="also keep these current")
     load = command("load", _load, stored, strict)
-    load.add_argument("--daily-totals", action="store_true", help="also refresh the stored daily totals")
+    load.add_argument("--daily-totals", action="store_true", help="keep stored daily totals from now on")
     command("rebuild", _rebuild, stored, strict)
     backfill = command("backfill", _backfill, stored, timed, catalog, shown)
     backfill.add_argument("--dry-run", action="store_true", help="only list what would be looked up")
     command("publish", _publish, stored, published)
-    command("check", _check, stored, timed, shown)
+    check = command("check", _check, stored, timed, shown)
+    check.add_argument("--evidence", action="store_true", help="list the rows behind the failures instead")
+    show = command("show", _show, stored, shown)
+    show.add_argument("mart", choices=MARTS, metavar="MART", help="%(choices)s")
+    show.add_argument("--listener", type=int, required=True, help="the listener's id")
     query = command("query", _query, shown)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("data_dir", metavar="DATA_DIR")

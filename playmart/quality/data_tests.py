@@ -1,7 +1,7 @@
 """Declarative tests of the play table and the marts."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -73,11 +73,33 @@ def check_table(rows: DataFrame, expected: Expectations) -> DataFrame:
     return results.selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
 
 
-def check_warehouse(plays: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome of every declared test. The play table is the ``model`` named ``track_history``."""
+def failing_rows(rows: DataFrame, expected: Expectations) -> DataFrame:
+    """What is behind each failure, as JSON ``evidence`` beside the ``column_name`` and ``test``.
+
+    That is the whole row for a null, and the value with its count for an unexpected or repeated one.
+    """
+    failures = [
+        *((c, "not_null", rows.where(F.col(c).isNull())) for c in expected.not_null),
+        *((c, "accepted_values", unexpected_values(rows, c, ok)) for c, ok in expected.accepted_values.items()),
+        *((c, "unique", repeated_keys(rows, ["listener_id", c])) for c in expected.unique),
+    ]
+    listed = (
+        found.select(F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.to_json(F.struct("*")))
+        for column, test, found in failures
+    )
+    return reduce(DataFrame.union, listed).toDF("column_name", "test", "evidence")
+
+
+def check_warehouse(
+    plays: DataFrame, marts: Mapping[str, DataFrame], check: Callable[..., DataFrame] = check_table
+) -> DataFrame:
+    """The outcome of every declared test, or its evidence if ``check`` is :func:`failing_rows`.
+
+    The play table is the ``model`` named ``track_history``.
+    """
     models = {"track_history": plays, **marts}
     results = (
-        check_table(models[name], expected).selectExpr(f"'{name}' AS model", "*")
+        check(models[name], expected).selectExpr(f"'{name}' AS model", "*")
         for name, expected in DECLARED.items()
     )
     return reduce(DataFrame.union, results)

@@ -55,11 +55,12 @@ def reconcile_latest(snapshots: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
-def newest_plays(plays: DataFrame, n: int) -> DataFrame:
-    """The ``n`` newest dated plays of all listeners together. Each task hands over only its own ``n``."""
+def newest_plays(plays: DataFrame, n: int, as_of: datetime) -> DataFrame:
+    """The ``n`` newest plays of all listeners up to ``as_of``. Each task hands over only its own ``n``."""
     shown = ["listener_id", "track_name", "artist_names", "context_uri", "ingested_at"]
     newest_first = [F.desc("played_at"), *map(F.asc_nulls_last, shown)]
-    return dated(plays).select("played_at", *shown).orderBy(*newest_first).limit(n)
+    so_far = plays.where(F.col("played_at") <= instant(as_of))
+    return so_far.select("played_at", *shown).orderBy(*newest_first).limit(n)
 
 
 def ingest_lag(plays: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.ingest.items import plays_from_snapshots
 from playmart.marts.publishing import build_marts
 from playmart.quality import attribution, data_tests, deliveries, field_profile, freshness
-from playmart.report_dates import SNAPSHOTS_UNTIL
+from playmart.report_dates import PLAYS_UNTIL, SNAPSHOTS_UNTIL
 from playmart.sources.inputs import read_table, read_tables
 
 
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the 32 not-null, accepted-value and uniqueness tests."""
     plays = read_table(spark, data_dir, "plays")
-    marts = build_marts(plays, read_table(spark, data_dir, "artists"))
+    marts = build_marts(plays, read_table(spark, data_dir, "artists"), share_work=True)
     return data_tests.check_warehouse(plays, marts)
 
 
@@ -28,9 +28,11 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.reconcile_latest(*read_tables(spark, data_dir, "snapshots", "plays"))
 
 
-def spot_check_plays(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The newest plays of the whole table, to see at a glance that their fields look right."""
-    return freshness.newest_plays(read_table(spark, data_dir, "plays"), n)
+def spot_check_plays(
+    spark: SparkSession, data_dir: str, n: int = 20, as_of: datetime = PLAYS_UNTIL
+) -> DataFrame:
+    """The newest plays up to ``as_of``, to see at a glance that the latest load's fields look right."""
+    return freshness.newest_plays(read_table(spark, data_dir, "plays"), n, as_of)
 
 
 def poll_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions import named
 from playmart.functions.fields import parse_instant
 from playmart.functions.text import genre_title, or_else
-from playmart.functions.times import round_for_display
+from playmart.functions.times import MILLISECONDS_IN, round_for_display
 from playmart.ingest.items import explode_items
 from playmart.operators.periods import ALL_TIME
 from playmart.serving.getters import get_recent, get_top_rolling, slice_mart
@@ -17,7 +17,8 @@ PAGE_SIZE = 10
 SERIES_LENGTHS = (7, 30, 90)
 
 CARD_SIZE = 5
-CARD_WINDOWS = {"tracks": "30d", "artists": "30d", "genres": ALL_TIME}
+RECENT_WINDOW = "30d"
+CARD_WINDOWS = {"tracks": RECENT_WINDOW, "artists": RECENT_WINDOW, "genres": ALL_TIME}
 
 
 def pages_of_plays(recent: DataFrame, page: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
@@ -66,10 +67,10 @@ def minutes_series(daily: DataFrame, today: date, days: int = 90) -> DataFrame:
     )
 
 
-def minutes_on(daily: DataFrame, today: date) -> DataFrame:
+def minutes_on(plays: DataFrame, today: date) -> DataFrame:
     """Each listener's minutes on ``today``; 0 if they have none."""
-    minutes = F.max(F.when(F.col("play_date") == today, F.col("total_minutes")))
-    return daily.groupBy("listener_id").agg(_chart_minutes(minutes))
+    milliseconds = F.sum(F.when(F.to_date("played_at") == today, F.col("duration_ms")))
+    return plays.groupBy("listener_id").agg(_chart_minutes(milliseconds / MILLISECONDS_IN["minutes"]))
 
 
 def cards(tracks: DataFrame, artists: DataFrame, genres: DataFrame, n: int = CARD_SIZE) -> DataFrame:

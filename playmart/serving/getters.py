@@ -1,4 +1,4 @@
-"""Slices of the marts, for all listeners at once.
+"""Slices of the marts, for all listeners at once or for one.
 
 Each function takes a mart, either published or just built. A mart holds a bounded number of rows
 per listener, a few per day or period, so ordering them per listener is safe at any scale. The order
@@ -30,9 +30,11 @@ def slice_mart(
     return mart.select(*columns)
 
 
-def for_listener(rows: DataFrame, listener_id: int) -> DataFrame:
-    """One listener's rows of a getter's result, sorted for display."""
-    return slice_mart(rows, {"listener_id": listener_id}).orderBy("position")
+def for_listener(mart: DataFrame, listener_id: int, *options: object) -> DataFrame:
+    """One listener's rows of any of the nine marts, sorted for display. ``options`` go to its getter."""
+    getters = {"rank": get_chart, "window_key": get_totals, "play_date": get_daily, "played_at": get_recent}
+    getter = next(getters[column] for column in getters if column in mart.columns)
+    return getter(slice_mart(mart, {"listener_id": listener_id}), *options).orderBy("position")
 
 
 def get_chart(chart: DataFrame) -> DataFrame:

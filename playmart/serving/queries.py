@@ -1,6 +1,7 @@
 """The dashboard's reads, computed from a folder of input tables.
 
-Each builds only the window or period type that it serves instead of the whole mart.
+Each builds only the window or period type that it serves instead of the whole mart. Where a ``listener_id``
+is given, only that listener's plays are read.
 """
 
 from datetime import date
@@ -10,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import report_dates
 from playmart.ingest.items import plays_from_snapshots
-from playmart.marts.leaderboards import top_artists, top_genres, top_tracks
+from playmart.marts.leaderboards import (
+    artist_totals,
+    rank_artists,
+    rank_genres,
+    top_artists,
+    top_genres,
+    top_tracks,
+)
 from playmart.marts.totals import RECENT_PLAYS, daily_totals, recent_plays, window_totals
-from playmart.operators.periods import ALL_TIME, WINDOW_KEYS, Calendar, Rolling
+from playmart.operators.periods import ALL_TIME, WINDOW_KEYS, Calendar, Rolling, anchored_scopes
 from playmart.operators.plays import CHART_SIZE
 from playmart.serving import dashboard, getters
 from playmart.session import materialize
-from playmart.sources.inputs import read_table, read_tables
+from playmart.sources.inputs import read_table
 
 
 def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: str = "30d") -> DataFrame:
@@ -26,7 +34,7 @@ def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: st
     """
     track = ["track_id", "track_name", "artist_names", "album_cover_url"]
     parsed = plays_from_snapshots(read_table(spark, data_dir, "snapshots"))
-    # The leaderboard reads its plays three times; written down, they are parsed only once.
+    # The leaderboard reads its plays twice; written down, they are parsed only once.
     plays = materialize(parsed.select("listener_id", "played_at", "duration_ms", *track), "plays")
     chart = top_tracks(plays, _scope_for(window_key))
     return getters.get_top_rolling(chart, window_key).select(
@@ -34,46 +42,57 @@ def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: st
     )
 
 
-def get_recent(spark: SparkSession, data_dir: str, limit: int = RECENT_PLAYS) -> DataFrame:
+def get_recent(
+    spark: SparkSession, data_dir: str, limit: int = RECENT_PLAYS, listener_id: int | None = None
+) -> DataFrame:
     """Each listener's newest plays in serving order; never more than the 50 that the mart holds."""
-    return getters.get_recent(recent_plays(read_table(spark, data_dir, "plays")), limit)
+    return getters.get_recent(recent_plays(_plays(spark, data_dir, listener_id)), limit)
 
 
-def get_top_rolling(spark: SparkSession, data_dir: str, window_key: str = "30d") -> DataFrame:
+def get_top_rolling(
+    spark: SparkSession, data_dir: str, window_key: str = "30d", listener_id: int | None = None
+) -> DataFrame:
     """One window of each listener's track, artist and genre leaderboards. An unknown key gives no rows."""
-    plays, artists = read_tables(spark, data_dir, "plays", "artists")
-    scope = _scope_for(window_key)
-    charts = [
-        ("track", "track_name", top_tracks(plays, scope)),
-        ("artist", "artist_names", top_artists(plays, artists, scope)),
-        ("genre", "genre", top_genres(plays, artists, scope)),
-    ]
-    figures = ["play_count", "total_minutes", "last_played_at"]
+    plays, artists = _plays(spark, data_dir, listener_id), read_table(spark, data_dir, "artists")
+    _, of_tracks, of_artists = anchored_scopes(plays, _scope_for(window_key).window_keys)
+    totals = materialize(artist_totals(plays, of_artists), "artist-totals")
+    charts = {
+        "'track', track_name, track_id, artist_names, album_cover_url": top_tracks(plays, of_tracks),
+        "'artist', artist_names, NULL, NULL, image_url": rank_artists(totals, artists, of_artists),
+        "'genre', genre, NULL, NULL, NULL": rank_genres(totals, artists, of_artists),
+    }
+    scope = ["listener_id", "window_key", "window_label", "rank"]
+    figures = ["play_count", "total_minutes", "total_hours", "total_days", "last_played_at"]
     served = (
-        getters.get_top_rolling(chart, window_key).selectExpr(
-            "listener_id", f"'{entity}' AS entity", "rank", f"{name} AS name", *figures
-        )
-        for entity, name, chart in charts
+        getters.get_top_rolling(chart, window_key).selectExpr(*scope, *described.split(", "), *figures)
+        for described, chart in charts.items()
     )
-    return reduce(DataFrame.union, served)
+    described = ["entity", "name", "track_id", "artist_names", "image_url"]
+    return reduce(DataFrame.union, served).toDF(*scope, *described, *figures)
 
 
-def get_totals(spark: SparkSession, data_dir: str, window_key: str | None = None) -> DataFrame:
+def get_totals(
+    spark: SparkSession, data_dir: str, window_key: str | None = None, listener_id: int | None = None
+) -> DataFrame:
     """Each listener's totals for one rolling window, or for all of them ordered by key as text."""
-    totals = window_totals(read_table(spark, data_dir, "plays"), _scope_for(window_key))
+    totals = window_totals(_plays(spark, data_dir, listener_id), _scope_for(window_key))
     return getters.get_totals(totals, window_key)
 
 
-def recent_plays_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_plays_pages(spark: SparkSession, data_dir: str, listener_id: int | None = None) -> DataFrame:
     """Each listener's 50 newest plays in display pages of ten."""
-    return dashboard.pages_of_plays(recent_plays(read_table(spark, data_dir, "plays")))
+    return dashboard.pages_of_plays(recent_plays(_plays(spark, data_dir, listener_id)))
 
 
 def latest_calendar_leaders(
-    spark: SparkSession, data_dir: str, period_type: str = "month", limit: int = CHART_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    period_type: str = "month",
+    limit: int = CHART_SIZE,
+    listener_id: int | None = None,
 ) -> DataFrame:
     """Each listener's newest calendar leaderboard rows, for tracks and for genres."""
-    plays, scope = read_table(spark, data_dir, "plays"), Calendar([period_type])
+    plays, scope = _plays(spark, data_dir, listener_id), Calendar([period_type])
 
     def serve(entity: str, chart: DataFrame, track_id: str, name: str) -> DataFrame:
         return getters.get_top_calendar(chart, period_type, limit).selectExpr(
@@ -98,40 +117,49 @@ def daily_totals_since(
     data_dir: str,
     from_date: date = report_dates.DAILY_TOTALS_FROM,
     newest_first: bool = True,
+    listener_id: int | None = None,
 ) -> DataFrame:
     """Each listener's daily totals from a start date on."""
-    daily = daily_totals(read_table(spark, data_dir, "plays"))
+    daily = daily_totals(_plays(spark, data_dir, listener_id))
     return getters.get_daily(daily, from_date, newest_first).select(
         "listener_id", "play_date", "position", "play_count", "distinct_track_count", "total_minutes"
     )
 
 
-def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_totals(spark: SparkSession, data_dir: str, listener_id: int | None = None) -> DataFrame:
     """Each listener's all-time minutes, songs and artists."""
-    totals = window_totals(read_table(spark, data_dir, "plays"), Rolling([ALL_TIME]))
+    totals = window_totals(_plays(spark, data_dir, listener_id), Rolling([ALL_TIME]))
     return dashboard.headline_figures(totals)
 
 
 def daily_minutes_series(
-    spark: SparkSession, data_dir: str, today: date = report_dates.TODAY, days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    today: date = report_dates.TODAY,
+    days: int = 90,
+    listener_id: int | None = None,
 ) -> DataFrame:
     """Each listener's gap-free series of minutes per day, 7, 30 or 90 days long."""
-    return dashboard.minutes_series(daily_totals(read_table(spark, data_dir, "plays")), today, days)
+    return dashboard.minutes_series(daily_totals(_plays(spark, data_dir, listener_id)), today, days)
 
 
-def today_minutes(spark: SparkSession, data_dir: str, today: date = report_dates.TODAY) -> DataFrame:
+def today_minutes(
+    spark: SparkSession, data_dir: str, today: date = report_dates.TODAY, listener_id: int | None = None
+) -> DataFrame:
     """Each listener's minutes today."""
-    return dashboard.minutes_on(daily_totals(read_table(spark, data_dir, "plays")), today)
+    return dashboard.minutes_on(_plays(spark, data_dir, listener_id), today)
 
 
-def leaderboard_cards(spark: SparkSession, data_dir: str, n: int = dashboard.CARD_SIZE) -> DataFrame:
+def leaderboard_cards(
+    spark: SparkSession, data_dir: str, n: int = dashboard.CARD_SIZE, listener_id: int | None = None
+) -> DataFrame:
     """Each listener's top five tracks and artists of the past 30 days and genres of all time."""
-    plays, artists = read_tables(spark, data_dir, "plays", "artists")
-    scopes = {card: Rolling([key]) for card, key in dashboard.CARD_WINDOWS.items()}
+    plays, artists = _plays(spark, data_dir, listener_id), read_table(spark, data_dir, "artists")
+    _, of_tracks, of_artists = anchored_scopes(plays, [dashboard.RECENT_WINDOW])
     return dashboard.cards(
-        top_tracks(plays, scopes["tracks"], n),
-        top_artists(plays, artists, scopes["artists"], n),
-        top_genres(plays, artists, scopes["genres"], n),
+        top_tracks(plays, of_tracks, n),
+        top_artists(plays, artists, of_artists, n),
+        top_genres(plays, artists, Rolling([ALL_TIME]), n),
         n,
     )
 
@@ -141,6 +169,11 @@ def play_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.list_items(read_table(spark, data_dir, "poll_responses"))
 
 
+def _plays(spark: SparkSession, data_dir: str, listener_id: int | None) -> DataFrame:
+    wanted = {} if listener_id is None else {"listener_id": listener_id}
+    return getters.slice_mart(read_table(spark, data_dir, "plays"), wanted)
+
+
 def _scope_for(window_key: str | None) -> Rolling:
     """The one window that a getter will keep, or all of them if the key names none."""
     return Rolling([window_key]) if window_key in WINDOW_KEYS else Rolling()

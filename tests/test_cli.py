@@ -60,6 +60,26 @@ def test_a_failed_data_test_sets_the_exit_status(landed, run, capsys):
     assert "fail" in capsys.readouterr().out
 
 
+def test_the_rows_behind_a_failure_can_be_listed(spark, landed, run):
+    run("init", "--plays", f"{landed}/plays.parquet")
+    assert run("check", "--evidence", "--output", f"{landed}/evidence") == 1
+    failure = spark.read.parquet(f"{landed}/evidence").where("model = 'track_history'").first()
+    assert (failure.column_name, failure.test) == ("played_at", "not_null") and '"t1"' in failure.evidence
+
+
+def test_a_stale_log_sets_the_exit_status(landed, run):
+    run("init", "--snapshots", f"{landed}/snapshots.parquet")
+    run("load")
+    assert [run("check", "--now", now) for now in ("2024-03-01T18:00", "2024-03-01T18:01")] == [0, 1]
+
+
+def test_a_mart_is_shown_for_one_listener(landed, run, capsys):
+    run("init", "--plays", f"{landed}/plays.parquet")
+    for listener in ("1", "2"):
+        assert run("show", "top_tracks_rolling", "--listener", listener) == 0
+        assert ("Alba" in capsys.readouterr().out) == (listener == "1")
+
+
 @pytest.mark.parametrize("command", ["check", "publish", "rebuild"])
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, command, caplog):
     assert run(command) == 1

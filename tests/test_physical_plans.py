@@ -9,6 +9,7 @@ from playmart.marts.leaderboards import artist_totals
 from playmart.marts.publishing import build_marts
 from playmart.operators.periods import Rolling
 from playmart.registry import ready_made_queries
+from playmart.session import materialize
 from playmart.sources.inputs import read_tables
 from tests.support import plan_of, settings
 
@@ -20,6 +21,10 @@ def whole_plans(spark, as_if_large):
         yield
 
 
+def scans_of_plays(plan):
+    return [line for line in plan.splitlines() if "FileScan" in line and "/plays.parquet" in line]
+
+
 def test_marts_use_no_python_no_cross_join_no_broadcast_and_no_single_task(spark, odd_dir):
     for name, mart in build_marts(*read_tables(spark, odd_dir, "plays", "artists")).items():
         plan = plan_of(mart)
@@ -31,13 +36,32 @@ def test_marts_use_no_python_no_cross_join_no_broadcast_and_no_single_task(spark
 def test_a_read_for_one_listener_reaches_every_scan_and_reads_few_columns(spark, odd_dir):
     plan = plan_of(marts.top_tracks_rolling(spark, odd_dir).where("listener_id = 7"))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert len(scans) == 3
+    assert len(scans) == 2
     assert all("EqualTo(listener_id,7)" in scan and "context_uri" not in scan for scan in scans)
 
 
 @pytest.mark.parametrize("name", ["track_credits", "redelivery_conflicts", "backfill_plan", "resume_cursors"])
 def test_filters_do_not_repeat_the_parsing_of_payloads(spark, odd_dir, name):
-    assert plan_of(ready_made_queries()[name](spark, odd_dir)).count("from_json(") == 1
+    typed_frame = r"from_json\(StructField\(frame_\w+,ArrayType\(StructType"
+    assert len(re.findall(typed_frame, plan_of(ready_made_queries()[name](spark, odd_dir)))) == 1
+
+
+@pytest.mark.parametrize("name", ["get_recent", "get_top_rolling", "get_totals", "leaderboard_cards"])
+def test_a_getters_listener_reaches_every_scan_of_the_plays(spark, odd_dir, name):
+    scans = scans_of_plays(plan_of(ready_made_queries()[name](spark, odd_dir, listener_id=7)))
+    assert scans and all("EqualTo(listener_id,7)" in scan for scan in scans)
+
+
+def test_all_nine_marts_take_seven_scans_of_the_plays(spark, odd_dir, monkeypatch):
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    plans = []
+    for module in ("marts.publishing", "operators.periods"):
+        monkeypatch.setattr(f"playmart.{module}.materialize", recording)
+    plans.append(plan_of(marts.publish_marts(spark, odd_dir)))
+    assert len(scans_of_plays("\n".join(plans))) == 7
 
 
 def test_a_join_is_split_even_when_a_third_of_the_plays_are_copies_of_one(spark):

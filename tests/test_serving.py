@@ -44,7 +44,7 @@ def test_daily_totals_are_served_from_a_date_in_either_direction(spark):
     totals = daily(spark, play("2024-03-01"), play("2024-03-02"), play("2024-03-03"), play(None))
 
     def served(*arguments):
-        rows = getters.for_listener(getters.get_daily(totals, *arguments), 1).collect()
+        rows = getters.for_listener(totals, 1, *arguments).collect()
         return [row.play_date and row.play_date.day for row in rows]
 
     assert served() == [1, 2, 3, None]
@@ -53,7 +53,7 @@ def test_daily_totals_are_served_from_a_date_in_either_direction(spark):
 
 def test_window_totals_are_served_by_key_or_in_text_order(spark):
     totals = window_totals(frame(spark, "plays", [play("2024-03-01"), play("2024-03-01", listener_id=2)]))
-    in_order = [row.window_key for row in getters.for_listener(getters.get_totals(totals), 2).collect()]
+    in_order = [row.window_key for row in getters.for_listener(totals, 2).collect()]
     assert in_order == ["180d", "30d", "365d", "7d", "90d", "all_time"]
     assert rows_of(getters.get_totals(totals, "7d"), "listener_id", "window_key") == [(1, "7d"), (2, "7d")]
 
@@ -66,10 +66,10 @@ def test_the_calendar_limit_runs_on_into_earlier_periods(spark):
 
 def test_whole_charts_are_served_by_scope_then_rank(spark):
     plays = frame(spark, "plays", [play("2024-03-01", "b"), play("2024-02-28", "a")])
-    calendar = getters.for_listener(getters.get_chart(top_tracks(plays, Calendar())), 1).collect()
+    calendar = getters.for_listener(top_tracks(plays, Calendar()), 1).collect()
     in_order = [(row.period_label, row.track_id) for row in calendar]
     assert in_order == [("2024-03", "b"), ("2024-02", "a"), ("2024", "a"), ("2024", "b")]
-    rolling = getters.for_listener(getters.get_chart(top_tracks(plays, Rolling(), k=1)), 1).collect()
+    rolling = getters.for_listener(top_tracks(plays, Rolling(), k=1), 1).collect()
     assert [row.window_key for row in rolling] == ["180d", "30d", "365d", "7d", "90d", "all_time"]
 
 
