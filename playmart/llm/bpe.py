@@ -188,7 +188,8 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2**21):
-            yield pa.record_batch(split_words(block["text"], pattern)[0].value_counts().flatten(), names=["word", "uses"])
+            words, _ = split_words(block["text"], pattern)
+            yield pa.record_batch(words.value_counts().flatten(), names=["word", "uses"])
 
     return (
         texts.mapInArrow(count_words, "word BINARY, uses BIGINT")

@@ -97,7 +97,8 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
         own = turn["speaker"].eqNullSafe(F.col("perspective"))
         role = F.when(own, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM).otherwise("user")
         name = F.when(role == "user", defused(F.regexp_replace(turn["speaker"], r"\s+", "_")))
-        return F.struct(role.alias("role"), name.alias("name"), defused(turn["text"]).alias("content"), own.alias("train"))
+        content = defused(turn["text"])
+        return F.struct(role.alias("role"), name.alias("name"), content.alias("content"), own.alias("train"))
 
     def head(message: Column) -> Column:
         return F.concat(F.lit(template.start), F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))

@@ -68,7 +68,9 @@ def scan_licences(
         .groupBy(ROW_KEY)
         .agg(
             *named(
-                licence="min(best).licence", dice="-min(best).minus_dice", licences="sort_array(collect_set(best.licence))"
+                licence="min(best).licence",
+                dice="-min(best).minus_dice",
+                licences="sort_array(collect_set(best.licence))",
             )
         )
     )

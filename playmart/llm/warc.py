@@ -6,6 +6,7 @@ no half-written archive. Only the segments of a divided record are shuffled on t
 
 import hashlib
 import re
+import time
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -95,7 +96,7 @@ def write_archives(
         .where("copies > 1 AND first IS NOT NULL")
         .selectExpr("digest", "first.page_id AS original_id", "first.url AS original_url")
     )
-    stamp = (captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    stamp = time.strftime("%Y-%m-%dT%H:%M:%SZ", (captured_at or datetime.now(UTC)).utctimetuple())
     serialise = partial(_serialise, stamp=stamp, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
     with releasing_shuffles(spark):
         originals = materialize(originals, "original-payloads")
@@ -140,9 +141,13 @@ def reassemble(records: DataFrame) -> DataFrame:
     A record that was stored twice is returned twice. Only the columns of ``read_records`` are kept.
     """
     records = records.select(_RECORDS.names)
-    described = [name for name in _RECORDS.names if name not in ("origin_id", "segment_number", "total_length", "block")]
-    is_segment = F.expr("segment_number IS NOT NULL AND coalesce(origin_id, record_id) IS NOT NULL AND block IS NOT NULL")
-    whole = records.where(~is_segment).selectExpr(*described, "block", f"if(block IS NULL, 'damaged', '{OK}') AS status")
+    per_segment = ("origin_id", "segment_number", "total_length", "block")
+    described = [name for name in _RECORDS.names if name not in per_segment]
+    origin = F.coalesce("origin_id", "record_id")
+    is_segment = origin.isNotNull() & F.expr("segment_number IS NOT NULL AND block IS NOT NULL")
+    whole = records.where(~is_segment).selectExpr(
+        *described, "block", f"if(block IS NULL, 'damaged', '{OK}') AS status"
+    )
 
     status = f"""CASE
         WHEN firsts = 0 THEN 'missing_origin'
@@ -154,7 +159,7 @@ def reassemble(records: DataFrame) -> DataFrame:
         ELSE '{OK}' END"""
     joined = (
         records.where(is_segment)
-        .groupBy(F.coalesce("origin_id", "record_id").alias("origin"))
+        .groupBy(origin.alias("origin"))
         .agg(
             *named(
                 head=f"min(struct(origin_id IS NOT NULL AS continues, {', '.join(described)}))",

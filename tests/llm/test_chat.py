@@ -13,7 +13,8 @@ def masked(view):
 
 
 def test_each_participant_plays_the_assistant_once(spark):
-    rows = [(1, 3, "ann", "Fine 🙂"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Hi 🙂"), (1, 2, "Bo Li", "Yo"), (1, 4, "cy", "")]
+    rows = [(1, 3, "ann", "Fine 🙂"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Hi 🙂")]
+    rows += [(1, 2, "Bo Li", "Yo"), (1, 4, "cy", "")]
     rotated = rotate_perspectives(with_clashing_columns(table(spark, TURNS, rows)))
     views = {view.perspective: view for view in rotated.collect()}
     assert views["ann"].text == (
@@ -43,7 +44,7 @@ def test_odd_turns_have_defined_places(spark):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, as_if_large):
-    rows = [(conv, turn // 3, "abc"[turn % 3] if turn else "early", f"t{turn}") for conv in (1, None) for turn in range(50)]
+    rows = [(conv, i // 3, "abc"[i % 3] if i else "early", f"t{i}") for conv in (1, None) for i in range(50)]
     turns = table(spark, TURNS, [*rows, *[(2, 0, "a", "same")] * 20, (3, 0, "a", "short")])
     parts = sorted(rotate_perspectives(turns, part_turns=8).collect(), key=lambda view: view.part)
     assert max(len(part.messages) for part in parts) == 8 and len(parts) == 2 * 4 * 7 + 3 + 1

@@ -43,7 +43,8 @@ def test_copies_and_consistent_substitutions_are_caught_and_nothing_else(spark,
 
 def test_an_empty_benchmark_leaves_all_rows_and_columns(spark):
     docs = with_clashing_columns(table(spark, TEXTS, [(1, ORIGINAL), (None, None)]))
-    assert in_any_order(drop_contaminated(docs, table(spark, SCHEMAS["benchmark"], [])).collect()) == in_any_order(docs.collect())
+    staying = drop_contaminated(docs, table(spark, SCHEMAS["benchmark"], []))
+    assert in_any_order(staying.collect()) == in_any_order(docs.collect())
 
 
 def test_a_corpus_is_flagged_exactly_where_it_holds_an_item(spark, data_root):

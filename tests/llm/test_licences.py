@@ -9,11 +9,12 @@ from tests.llm.support import TEXTS, in_any_order, prose, table, with_clashing_c
 
 def test_notices_headers_and_whole_licences_are_recognised(spark):
     commented = "".join(f" * {line}\r\n" for line in WORDINGS["Apache-2.0"].splitlines())
+    notices = "released under the MIT Licence\nLicensed under CC BY-NC 4.0."
     cases = [
         *((1, text, [licence]) for licence, text in WORDINGS.items()),
         (2, f"MIT License\n\nCopyright (c) 2020 A Made-Up Name\n{WORDINGS['MIT'].upper()}", ["MIT"]),
         (3, f"/*\r\n{commented} */\r\n{prose(1, 500)}", ["Apache-2.0"]),
-        (4, f"{prose(2, 40_000)}\nreleased under the MIT Licence\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"]),
+        (4, f"{prose(2, 40_000)}\n{notices}", ["CC-BY-NC-4.0", "MIT"]),
         (5, "© 2019-2024 Made-Up Ltd. All Rights Reserved", ["LicenseRef-All-Rights-Reserved"]),
         (6, "The pub is licensed under the old rules.", []),
         *[(None, "SPDX-License-Identifier: GPL-2.0", ["GPL-2.0"])] * 2,
@@ -37,5 +38,7 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark, min_dice
     templates, rows = [LicenceTemplate(f"L{i:02}", text()) for i in range(25)], [(i, text()) for i in range(300)]
     for row in scan_licences(table(spark, TEXTS, rows), templates, min_dice).collect():
         own, sets = bigrams(row.text), [(bigrams(wording), licence) for licence, wording in templates]
-        minus_dice, _, licence = min((-2 * len(own & other) / (len(own) + len(other)), -len(other), name) for other, name in sets)
+        minus_dice, _, licence = min(
+            (-2 * len(own & other) / (len(own) + len(other)), -len(other), name) for other, name in sets
+        )
         assert (row.licence, row.dice) == ((licence, -minus_dice) if -minus_dice >= min_dice else (None, None))

@@ -39,7 +39,8 @@ def test_scores_equal_the_textbook_formula_on_odd_rows(spark):
         mixed = 0.7 * np.cov(members.T, bias=True) + 0.3 * pooled
         covariance = 0.5 * mixed + np.diag(0.5 * np.vstack(classes).var(axis=0) + 1e-6)
         offset = x - members.mean(axis=0)
-        return np.log(len(members) + 1) - (np.linalg.slogdet(covariance)[1] + offset @ np.linalg.inv(covariance) @ offset) / 2
+        distance = offset @ np.linalg.inv(covariance) @ offset
+        return np.log(len(members) + 1) - (np.linalg.slogdet(covariance)[1] + distance) / 2
 
     assert len(found) == len(rows) and not features[50].any() and not features[51].any()
     for row in found:
@@ -60,7 +61,8 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     docs, labels = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1}
     flipped = [(label["doc_id"], label["quality"] ^ (label["doc_id"] in held_out), 0) for label in labels]
-    changed_dir = write_corpus(tmp_path, documents=[(d["doc_id"], d["text"], None, None, 0) for d in docs], labels=flipped)
+    bare = [(doc["doc_id"], doc["text"], None, None, 0) for doc in docs]
+    changed_dir = write_corpus(tmp_path, documents=bare, labels=flipped)
     before, after = (sorted(queries.quality_scores(spark, folder).collect()) for folder in (data_dir, changed_dir))
     assert {row.doc_id for row in before if row.held_out} == held_out
     assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-6)

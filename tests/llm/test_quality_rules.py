@@ -27,7 +27,8 @@ def statistics_by_brute_force(text):
 
 
 def test_statistics_match_brute_force_without_python(spark):
-    texts = [None, "", " \n\t", "a", "a a", "a a a", "a a a a", "a\x0bb\x0cc\xa0d\x1ce\x85 🙂É <#>", "x\n\nx\r\nx\n \n x"]
+    texts = [None, "", " \n\t", "a", "a a", "a a a", "a a a a", "a\x0bb\x0cc\xa0d\x1ce\x85 🙂É <#>"]
+    texts += ["x\n\nx\r\nx\n \n x"]
     texts += [prose(1, 49), prose(1, 50), prose(2, 40_000) + " " + prose(2, 9), "", None]
     texts += [f"{prose(3, 15)} {prose(4, own)} {prose(3, 15)}" for own in (29, 30)]
     texts += ["".join(random.Random(seed).choices("abC  \n|", k=300)) for seed in range(20)]
@@ -49,12 +50,14 @@ def test_cutoffs_hold_only_in_strata_where_the_holdout_certifies_them(spark, as_
     kinds = [("prose", 3000, 1, 1), ("prose", 9000, 40, 0), (None, 300, 2, 1), (None, 50, 40, 0)]
     kinds += [("rare", 20, 1, 1), ("rare", 20, 40, 0), ("code", 200, 1, 1), ("code", 60, 40, 1)]
     docs = [(lang, symbols, label) for lang, count, symbols, label in kinds for _ in range(count)]
-    labelled = table(spark, "doc_id BIGINT, lang STRING, share BIGINT, quality BIGINT", [(i, *d) for i, d in enumerate(docs)])
+    schema = "doc_id BIGINT, lang STRING, share BIGINT, quality BIGINT"
+    labelled = table(spark, schema, [(doc_id, *doc) for doc_id, doc in enumerate(docs)])
     fixed = {**dict.fromkeys(STATISTICS, 0), "n_words": 200, "word_chars": 1000, "base_failed": False}
     measured = labelled.withColumns({**{k: F.lit(v) for k, v in fixed.items()}, "n_symbols": F.col("share") * 10})
     labels = labelled.select("doc_id", "quality")
 
-    cutoffs = calibrate(measured.union(measured), labels.union(labels).union(table(spark, LABELS, [(None, 1), (1, None)])))
+    odd_labels = labels.union(labels).union(table(spark, LABELS, [(None, 1), (1, None)]))
+    cutoffs = calibrate(measured.union(measured), odd_labels)
     evidence = {row.stratum: row for row in cutoffs.collect()}
     assert evidence.keys() == {"prose", None}
     assert evidence[None].n_good < 300 and evidence[None].p_value == pytest.approx(0.95 ** evidence[None].n_good)

@@ -71,7 +71,8 @@ def test_combining_blocks_and_then_sorting_equals_brute_force(docs, depth, crowd
 
 def test_a_passage_in_every_document_heaps_up_under_no_anchor():
     sorter = SuffixRuns(50)
-    runs = sorter.cut(block_of([(i, f"{prose(i, 12)} {prose(-1, 30)} {prose(i + 0.5, 12)}".encode()) for i in range(500)]))
+    docs = [(i, f"{prose(i, 12)} {prose(-1, 30)} {prose(i + 0.5, 12)}".encode()) for i in range(500)]
+    runs = sorter.cut(block_of(docs))
     anchors, sizes = np.unique(runs["anchor"], return_counts=True)
     assert sizes.max() >= 500
     dealt = sorter.combine(runs, anchors[sizes > 50])
@@ -109,7 +110,8 @@ def test_odd_rows_match_brute_force(spark, as_if_large, tuning):
 
 def test_dropping_passages_keeps_the_columns_and_loses_only_emptied_rows(spark):
     shared = prose(1, 30)
-    docs = with_clashing_columns(table(spark, TEXTS, [(1, shared), (2, shared), (3, f"<{shared}>"), (4, None), (5, "")]))
+    rows = [(1, shared), (2, shared), (3, f"<{shared}>"), (4, None), (5, "")]
+    docs = with_clashing_columns(table(spark, TEXTS, rows))
     result = drop_repeated_passages(docs)
     assert result.columns == docs.columns
     assert sorted(result.select("doc_id", "text", "removed_spans").collect()) == [
