@@ -1,14 +1,15 @@
 """Near-duplicate groups from SetSketch registers: band, estimate by likelihood, verify, connect.
 
-Identical shingle sets are collapsed into one *node* first. Nodes with equal registers in a band share a
-*bucket*. No bucket is capped, gathered in one task or expanded into pairs of rows. It is worked off in tiles
-of bounded size, in two sweeps:
-
-1. Every bucket is cut into small blocks that each also get the bucket's first node. That is linear work. It
-   settles small buckets, and connects a group of near copies however large it is.
-2. What remains are pairs in a cut bucket that are still in different components. Nodes with too many shingles
-   that no other component has are ruled out, which clears crowds that merely share a passage. The blocks of
-   the rest are set against each other, except within the bucket's largest component.
+Identical shingle sets are collapsed into one *node* first. Nodes with equal registers in a band share a bucket.
+Near copies share one in most bands, so the buckets with the same first node, their *hub*, are taken together as
+its *neighbourhood*. No neighbourhood is capped, gathered in one task or expanded into pairs of rows. It is
+worked off in tiles of bounded size, in two sweeps:
+
+1. Every neighbourhood is cut into small blocks that each also get the hub. That is linear work. It settles the
+   small ones, and connects a group of near copies however large it is.
+2. What remains are pairs in a cut neighbourhood that are still in different components. Nodes with too many
+   shingles that no other component has are ruled out, which clears crowds that merely share a passage. The
+   blocks of the rest are set against each other, except within the neighbourhood's largest component.
 """
 
 from collections.abc import Iterator
@@ -128,74 +129,75 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 def _connect(docs: DataFrame, nodes: DataFrame, matcher: TileMatcher, block_size: int) -> DataFrame:
     """``(node, fingerprint, first_id, component)`` for every node."""
-    members = materialize(_bucket_members(nodes, matcher), "bucket-members")
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node"), "wanted")
-    texts = attach(keyed_texts(docs).select("doc_id", "text"), wanted).where("node IS NOT NULL")
-    texts = materialize(texts.select("node", "text").distinct(), "candidate-texts")
+    members = _neighbourhoods(nodes, matcher)
+    candidates = materialize(_with_texts(docs, _join(nodes, members.select("node").distinct())), "candidates")
+    sketches, texts = candidates.drop("text"), candidates.select("node", "text")
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        sketched = tiles.join(nodes.select("node", "n_shingles", "registers"), "node")
+        sketched = _join(tiles, sketches)
         likely = _by_tile(sketched).mapInArrow(matcher.screen, sketched.schema)
-        links = _by_tile(likely.join(texts, "node")).mapInArrow(matcher.verify, "src BIGINT, dst BIGINT")
+        links = _by_tile(_join(likely, texts)).mapInArrow(matcher.verify, "src BIGINT, dst BIGINT")
         return materialize(links, "links")
 
     def components_of(links: DataFrame) -> DataFrame:
         return materialize(connected_components(nodes.select("node", "fingerprint", "first_id"), links), "groups")
 
-    links = links_in(_first_sweep(members, block_size))
-    components = components_of(links)
-
-    cut = members.where(F.col("bucket_weight") > block_size).join(components.select("node", "component"), "node")
-    unsettled = materialize(_in_mixed_buckets(cut), "unsettled")
+    components = components_of(links_in(_first_sweep(members, block_size)))
+    cut = _join(members.where(F.col("hub_weight") > block_size), components.select("node", "component"))
+    unsettled = materialize(_in_mixed_neighbourhoods(cut), "unsettled")
     if unsettled.isEmpty():
         return components
-    linkable = _linkable_nodes(unsettled.select("node", "component").distinct().join(texts, "node"), matcher)
-    unsettled = materialize(unsettled.join(linkable, "node"), "unsettled")
+
+    hopeless = _hopeless_nodes(_join(unsettled.select("node", "component").distinct(), texts), matcher)
+    unsettled = materialize(unsettled.join(hopeless, "node", "left_anti"), "unsettled")
     more_links = links_in(_second_sweep(unsettled, block_size * _SECOND_SWEEP_GROWTH))
-    return components if more_links.isEmpty() else components_of(links.union(more_links))
+    return components if more_links.isEmpty() else components_of(more_links.union(components["node", "component"]))
+
+
+def _join(rows: DataFrame, others: DataFrame, key: str = "node") -> DataFrame:
+    """Both sides grow with the corpus, so neither is broadcast. Adaptive execution splits a hot key."""
+    return rows.join(others.hint("merge"), key)
+
+
+def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    wanted = nodes.select(*ROW_KEY, "node", "n_shingles", "registers").hint("merge")
+    found = attach(keyed_texts(docs).drop("text_hash"), wanted).where("node IS NOT NULL")
+    return found.drop("doc_id").dropDuplicates(["node"])
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "block")
 
 
-def _bucket_members(nodes: DataFrame, matcher: TileMatcher) -> DataFrame:
-    """The nodes of every bucket with several. Of buckets with the same nodes, that of the first band will do."""
+def _neighbourhoods(nodes: DataFrame, matcher: TileMatcher) -> DataFrame:
+    """Each ``hub`` with every ``node`` of its buckets, itself included, their ``weight`` and its ``hub_weight``."""
     band_bytes = matcher.band_width * REGISTER.itemsize
-    keys = [
-        F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
-        for band in range(matcher.bands)
-    ]
-    weight = F.expr(f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight")
-    members = nodes.select("node", weight, F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            *named(first_node="min(node)", last_node="max(node)", signature="bit_xor(xxhash64(node))"),
-            *named(bucket_weight="sum(weight)", band="min(band)"),
-        )
-        .where("first_node < last_node")
-        .groupBy("signature", "first_node", "bucket_weight")
-        .agg(*named(bucket="min_by(bucket, band)"))
-    )
-    return members.join(materialize(buckets.drop("signature"), "buckets"), "bucket")
+    starts = range(1, matcher.bands * band_bytes, band_bytes)
+    keys = ", ".join(f"xxhash64({start}, substring(registers, {start}, {band_bytes}))" for start in starts)
+    weight = f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight"
+    banded = nodes.selectExpr("node", weight, f"explode(array({keys})) AS bucket")
+    shared = banded.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1")
+    members = _join(banded, materialize(shared.drop("size"), "buckets"), "bucket")
+    members = materialize(members.select("hub", "node", "weight").distinct(), "neighbourhoods")
+    weights = members.groupBy("hub").agg(*named(hub_weight="sum(weight)"))
+    return materialize(lookup_join(members, weights, ["hub"], spread_by=["node"], salts=FEW_SALTS), "weighed")
 
 
 def _first_sweep(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles of one block and its bucket's first node, in which every node is a partner of every other."""
-    block = F.expr(f"pmod(xxhash64(node, band), ceil(bucket_weight / {block_size}))")
-    others = members.where("node != first_node").withColumn("tile", F.xxhash64("bucket", block))
-    firsts = others.selectExpr("tile", "band", "first_node AS node").distinct()
-    return others.select(firsts.columns).union(firsts).selectExpr("*", "node AS block", "node AS component")
+    """Tiles of one block and its hub, in which every node is a partner of every other."""
+    block = F.expr(f"pmod(xxhash64(node, hub), ceil(hub_weight / {block_size}))")
+    others = members.where("node != hub").withColumn("tile", F.xxhash64("hub", block))
+    tiles = others.select("tile", "node").union(others.select("tile", "hub").distinct())
+    return tiles.selectExpr("*", "node AS block", "node AS component")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg(*named(mixed="min(component) < max(component)")).where("mixed")
-    return lookup_join(members, mixed.select("bucket"), ["bucket"], "left_semi", spread_by=["node"])
+def _in_mixed_neighbourhoods(members: DataFrame) -> DataFrame:
+    mixed = members.groupBy("hub").agg(*named(mixed="min(component) < max(component)")).where("mixed")
+    return lookup_join(members, mixed.select("hub"), ["hub"], "left_semi", spread_by=["node"])
 
 
-def _linkable_nodes(texts: DataFrame, matcher: TileMatcher) -> DataFrame:
-    """The nodes that share enough shingles with all other components together to be linked to one of them.
+def _hopeless_nodes(texts: DataFrame, matcher: TileMatcher) -> DataFrame:
+    """The nodes that share too few shingles with all other components together to be linked to one of them.
 
     A shingle of one component counts against only one of the nodes that have it. The bound is no less safe
     for that, and takes a single aggregation instead of a join back on frequent shingles.
@@ -210,7 +212,7 @@ def _linkable_nodes(texts: DataFrame, matcher: TileMatcher) -> DataFrame:
             yield pa.record_batch({**owners, "size": np.repeat(sizes, sizes), "shingle": hashes})
 
     threshold = matcher.similarity
-    ruled_out = (
+    return (
         texts.mapInArrow(shingles, "node BIGINT, component BIGINT, size BIGINT, shingle BIGINT")
         .groupBy("shingle")
         .agg(*named(private="min(component) = max(component)", node="min(node)", size="min_by(size, node)"))
@@ -219,15 +221,14 @@ def _linkable_nodes(texts: DataFrame, matcher: TileMatcher) -> DataFrame:
         .count()
         .where(f"{threshold.denominator} * (size - count) < {threshold.numerator} * size")
     )
-    return texts.select("node").join(ruled_out, "node", "left_anti")
 
 
 def _second_sweep(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that set each *minor* block, of nodes outside the bucket's largest component, against every block."""
+    """Tiles that set each *minor* block, of nodes outside the largest component, against every block."""
     layout = (
-        members.groupBy("bucket", "component")
+        members.groupBy("hub", "component")
         .agg(*named(weight="sum(weight)"))
-        .groupBy("bucket")
+        .groupBy("hub")
         .agg(
             *named(
                 largest="max(struct(weight, component)).component",
@@ -238,7 +239,7 @@ def _second_sweep(members: DataFrame, block_size: int) -> DataFrame:
         .where("minor_blocks > 0")
     )
     return (
-        lookup_join(members, layout, ["bucket"], spread_by=["node"])
+        lookup_join(members, layout, ["hub"], spread_by=["node"])
         .selectExpr(
             "*",
             """if(component = largest, minor_blocks + pmod(xxhash64(node), major_blocks),
@@ -246,8 +247,7 @@ def _second_sweep(members: DataFrame, block_size: int) -> DataFrame:
             "explode(sequence(0, minor_blocks + if(component = largest, 0, major_blocks) - 1)) AS other",
         )
         .selectExpr(
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            "band",
+            "xxhash64(hub, least(own, other), greatest(own, other)) AS tile",
             "node",
             "if(own = other, component, own) AS block",
             "component",

@@ -1,4 +1,4 @@
-"""Comparing the sets of one *tile*: a bounded piece of a band's bucket, or two such pieces side by side.
+"""Comparing the sets of one *tile*: a bounded piece of a neighbourhood, or two such pieces side by side.
 
 The rows arrive sorted by ``tile`` and ``block``. Pairs exist only as index arrays inside a task. What leaves
 it is the rows that have a likely partner, or a spanning forest of the confirmed links.
@@ -78,19 +78,19 @@ class TileMatcher:
         return self.similarity.denominator * common >= self.similarity.numerator * (len(own) + sizes - common)
 
     def _likely_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Partners of different components whose first common band is this one and whose estimate is high."""
+        """Partners of different components that have a band in common and whose estimate is high."""
         registers = arrays.flat_bytes(tiles["registers"])[0].view(REGISTER).reshape(len(tiles), -1)
         band_keys = np.zeros((len(tiles), self.bands), np.uint64)
         for offset in range(self.band_width):
             band_keys *= arrays.GOLDEN
             band_keys += registers[:, offset : self.bands * self.band_width : self.band_width]
-        band, component, size = (tiles[name].to_numpy() for name in ("band", "component", "n_shingles"))
+        component, size = tiles["component"].to_numpy(), tiles["n_shingles"].to_numpy()
         lowest = self.similarity - _ERRORS_ALLOWED * self.sketch.standard_error(float(self.similarity))
 
         for left, right in _partners(tiles):
             chosen = component[left] != component[right]
             left, right = left[chosen], right[chosen]
-            chosen = (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
+            chosen = (band_keys[left] == band_keys[right]).any(axis=1)
             left, right = left[chosen], right[chosen]
             chosen = self.sketch.similarity(registers[left], registers[right], size[left], size[right]) >= lowest
             yield left[chosen], right[chosen]
