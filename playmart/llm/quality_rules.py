@@ -151,26 +151,42 @@ def _maybe_labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _propose_cutoffs(labelled: DataFrame) -> list[list[int]]:
-    """For each rejection cost and rule, the middle one of the cutoffs that gain most; 100 if none gains."""
+    """One set of cutoffs for each rejection cost, tightened from 100 by one rule at a time.
+
+    Only documents that the set still keeps count towards a step's gain, so a rule that would merely reject the
+    same junk again stays off and costs no good document.
+    """
+    proposals = [[100] * len(RULES) for _ in _REJECTION_COSTS]
+    while steps := _best_steps(labelled, proposals).collect():
+        for leniency, rule, cutoff in steps:
+            proposals[leniency][rule] = cutoff
+    return proposals
+
+
+def _best_steps(labelled: DataFrame, proposals: list[list[int]]) -> DataFrame:
+    """For each proposal that can gain, the rule that gains most and the middle one of its best cutoffs."""
+    cost = f"array{_REJECTION_COSTS}[leniency]"
     gains = (
-        labelled.selectExpr("good", "posexplode(percents) AS (rule, percent)")
-        .groupBy("rule", "percent")
-        .agg(*named(n_good="count_if(good)", n_bad="count_if(NOT good)"))
+        labelled.select("*", F.posexplode(F.lit(proposals)).alias("leniency", "cutoffs"))
+        .where(F.size(_broken_rules(F.col("percents"), F.col("cutoffs"))) == 0)
+        .selectExpr("leniency", "good", "posexplode(percents) AS (rule, percent)")
         .where("percent > 0")
+        .groupBy("leniency", "rule", "percent")
+        .agg(*named(n_good="count_if(good)", n_bad="count_if(NOT good)"))
+        .repartition("leniency")
         .withColumn("cutoff", F.expr("explode(sequence(0, percent - 1))"))
-        .withColumn("cost", F.explode(F.lit(list(_REJECTION_COSTS))))
-        .groupBy("cost", "rule", "cutoff")
+        .groupBy("leniency", "rule", "cutoff")
         # One good document more than was seen is charged, so that a few stray bad ones set no rule.
-        .agg(*named(gain="sum(n_bad) - cost * (sum(n_good) + 1)"))
+        .agg(*named(gain=f"sum(n_bad) - {cost} * (sum(n_good) + 1)"))
     )
-    best = (
-        gains.selectExpr("*", "max(gain) OVER (PARTITION BY cost, rule) AS most")
-        .where("gain = most AND gain > 0")
-        .groupBy("cost", "rule")
+    return (
+        gains.where("gain > 0")
+        .groupBy("leniency", "rule", "gain")
         .agg(*named(cutoff="int(percentile_disc(0.5) WITHIN GROUP (ORDER BY cutoff))"))
+        .groupBy("leniency")
+        .agg(*named(best="min(struct(-gain, rule, cutoff))"))
+        .select("leniency", "best.rule", "best.cutoff")
     )
-    chosen = {(cost, rule): cutoff for cost, rule, cutoff in best.collect()}
-    return [[chosen.get((cost, rule), 100) for rule in range(len(RULES))] for cost in _REJECTION_COSTS]
 
 
 def _percents() -> Column:
