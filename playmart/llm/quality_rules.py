@@ -61,14 +61,18 @@ def measure(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty: all zeros, and failed. Columns with these names are replaced.
     """
-    name = unused_name(docs, "statistics")
-    # A generator's output is computed once. A filter on a plain column would get its own copy of the work.
-    measured = spread_if_small(docs).withColumn(name, F.explode(F.array(_statistics(F.coalesce("text", F.lit(""))))))
+    text = F.coalesce("text", F.lit(""))
+    words, windows, counts = (unused_name(docs, name) for name in ("words", "windows", "statistics"))
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (
-        measured.withColumns({statistic: F.col(name)[statistic].cast("long") for statistic in STATISTICS})
+        spread_if_small(docs)
+        .withColumn(words, F.array_remove(F.split(text, r"\s"), ""))
+        .withColumn(windows, _hashed_windows(F.col(words)))
+        # A generator's output is computed once. A filter on a plain column would get its own copy of the work.
+        .withColumn(counts, F.explode(F.array(_statistics(text, F.col(words), F.col(windows)))))
+        .withColumns({statistic: F.col(counts)[statistic].cast("long") for statistic in STATISTICS})
         .withColumn("base_failed", F.expr(base_failed))
-        .drop(name)
+        .drop(words, windows, counts)
     )
 
 
@@ -198,40 +202,52 @@ def _broken_rules(percents: Column, cutoffs: Column) -> Column:
     return F.array_compact(F.array(*(F.when(percents[i] > cutoffs[i], name) for i, name in enumerate(RULES))))
 
 
-def _statistics(text: Column) -> Column:
-    def count_characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
-
-    def of_parts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+def _statistics(text: Column, words: Column, hashed_windows: Column) -> Column:
+    def with_lines(lines: Column) -> Column:
         return F.struct(
             F.size(words).alias("n_words"),
             F.length(F.array_join(words, "")).alias("word_chars"),
-            count_characters("[#*$%&|<>]").alias("n_symbols"),
-            count_characters(r"\p{Lu}").alias("n_capitals"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
+            F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
             F.size(lines).alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-            _repeated_words(words).alias("n_repeat_words"),
+            _repeated_words(words, hashed_windows).alias("n_repeat_words"),
         )
 
-    words = F.array_remove(F.split(text, r"\s"), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), of_parts)
+    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), with_lines)
+
+
+def _hashed_windows(words: Column) -> Column:
+    """The three-word windows in sorted order, each as a number: a hash in its upper half, its place in the lower."""
+
+    def of_hashes(hashes: Column) -> Column:
+        def window(third: Column, at: Column) -> Column:
+            mixed = third.bitwiseXOR(F.shiftright(hashes[at + 1], 16)).bitwiseXOR(F.shiftright(hashes[at], 32))
+            # Spark sorts numbers without boxing them only if it knows that none is null.
+            return F.coalesce(F.shiftleft(mixed, 32).bitwiseOR(at), F.lit(0))
+
+        return F.transform(F.slice(hashes, 3, F.size(words)), window)
+
+    return F.sort_array(let(F.transform(words, lambda word: F.xxhash64(word)), of_hashes))
+
 
+def _repeated_words(words: Column, hashed_windows: Column) -> Column:
+    """Only the windows whose hash a neighbour has too are spelled out, sorted again and compared in full."""
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the three-word windows makes neighbours of the equal ones."""
+    def is_suspect(own: Column, place: Column) -> Column:
+        before, after = (F.shiftright(own.bitwiseXOR(F.get(hashed_windows, place + step)), 32) for step in (-1, 1))
+        return (before == 0) | (after == 0)
 
-    def window(first: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", first, words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+    def spelled_out(at: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("words"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
-        def with_its_twin(own: Column, place: Column) -> Column:
-            before = F.get(windows, place - 1)
-            return F.when(own["words"] == before["words"], F.array(own["at"], before["at"]))
+        def has_twin(own: Column, place: Column) -> Column:
+            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
+            return (before == own["words"]) | (after == own["words"])
 
-        starts = F.array_distinct(F.flatten(F.array_compact(F.transform(windows, with_its_twin))))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+        starts = F.filter(windows, has_twin)["at"]
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2)))))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, window)), covered)
+    suspects = F.transform(F.filter(hashed_windows, is_suspect), lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
+    return let(F.sort_array(F.transform(suspects, spelled_out)), covered)
