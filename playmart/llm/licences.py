@@ -2,7 +2,8 @@
 
 For sets of sizes ``a`` and ``b``, a coefficient of ``t`` needs at least ``t / (2 - t)`` of either to be common.
 That bounds the sizes of the templates that a passage can match. It also means that the passage must hold one
-of any few bigrams of the template, so only those are indexed. Both prunings are exact.
+of any few bigrams of the template, so only those are indexed. Both prunings are exact. Bigrams are compared
+by their 64-bit hashes.
 """
 
 import json
@@ -44,15 +45,11 @@ def scan_licences(
     threshold = Fraction(min_dice).limit_denominator(10**4)
     common, whole = (threshold / (2 - threshold)).as_integer_ratio()
     known = _template_sets(docs.sparkSession, templates)
-    # Long bigrams are rare ones, so few passages that are no licence have an indexed one.
-    longest_first = "sort_array(transform(wording, bigram -> struct(length(bigram), bigram AS bigram)), false).bigram"
     indexed = f"size - ({common}L * size + {whole - 1}) DIV {whole} + 1"
-    index = known.selectExpr("template", "size", f"explode(slice({longest_first}, 1, int({indexed}))) AS bigram")
+    index = known.selectExpr("template", "size", f"explode(slice(wording, 1, int({indexed}))) AS bigram")
 
-    passages = (
-        spread_texts(docs)
-        .select(*ROW_KEY, F.posexplode(let(_normalise(F.col("text")), _passages)).alias("passage", "words"))
-        .select(*ROW_KEY, "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams"))
+    passages = spread_texts(docs).select(
+        *ROW_KEY, F.posexplode(_passage_sets(_normalise(F.col("text")))).alias("passage", "bigrams")
     )
     candidates = (
         passages.withColumn("bigram", F.explode("bigrams"))
@@ -83,8 +80,18 @@ def _template_sets(spark: SparkSession, templates: Sequence[LicenceTemplate]) ->
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
     rows = json.dumps([{"template": number, **template._asdict()} for number, template in enumerate(templates)])
     listed = F.from_json(F.lit(rows), "ARRAY<STRUCT<template: INT, licence: STRING, text: STRING>>")
-    sets = spark.range(1, numPartitions=1).select(F.inline(listed))
-    sets = sets.select("template", "licence", _bigrams(_normalise(F.col("text"))).alias("wording"))
+    words = F.col("words")
+    # Long bigrams are rare ones. They come first and are the ones indexed, so few passages become candidates.
+    by_length = F.transform(
+        let(_hashes(words), _bigrams),
+        lambda bigram, at: F.struct(F.length(F.concat(words[at], words[at + 1])), bigram.alias("bigram")),
+    )
+    sets = (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(listed))
+        .withColumn("words", _words(_normalise(F.col("text"))))
+        .select("template", "licence", F.array_distinct(F.sort_array(by_length, asc=False)["bigram"]).alias("wording"))
+    )
     return materialize(sets.withColumn("size", F.size("wording")), "licence-templates")
 
 
@@ -93,13 +100,29 @@ def _normalise(text: Column) -> Column:
     return F.replace(without_notices, F.lit("licenc"), F.lit("licens"))
 
 
-def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.split(text, "\n")))
+def _passage_sets(text: Column) -> Column:
+    """The bigram sets of the lines, the longer paragraphs and the whole. The text is split and hashed only once."""
+
+    def lines_of(paragraph: Column) -> Column:
+        return F.transform(F.split(paragraph, "\n"), lambda line: _hashes(_words(line)))
+
+    def passages(paragraphs: Column) -> Column:
+        lines = F.flatten(paragraphs)
+        groups = F.when(F.size(paragraphs) > 1, F.array_append(paragraphs, lines)).otherwise(paragraphs)
+        longer = F.transform(F.filter(groups, lambda group: F.size(group) > 1), lambda group: F.flatten(group))
+        return F.transform(F.concat(lines, longer), lambda hashes: F.array_distinct(_bigrams(hashes)))
+
+    return let(F.transform(F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), lines_of), passages)
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[^a-z\p{L}\p{N}]"), "")
+
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def _bigrams(text: Column) -> Column:
-    def of_words(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(seconds, lambda second, at: F.concat_ws(" ", words[at], second)))
 
-    return let(F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), ""), of_words)
+def _bigrams(hashes: Column) -> Column:
+    seconds = F.slice(hashes, 2, F.size(hashes))
+    return F.transform(seconds, lambda second, at: F.shiftleft(hashes[at], 1).bitwiseXOR(second))
