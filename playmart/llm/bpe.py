@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from playmart.functions import let, unused_name
 from playmart.llm.arrays import bounds_of, list_array, text_blocks
-from playmart.llm.word_split import SPLIT_PATTERN, split_words
+from playmart.llm.word_split import SPLIT_PATTERN, cut_long_words, split_words
 from playmart.operators.sizing import spread_if_small
 
 _FIRST_SYMBOL = 0x10000
@@ -58,6 +58,13 @@ class Vocabulary:
         self.pieces = sorted(ranks, key=ranks.get)
         self.merges = {self._halves(piece): rank for piece, rank in ranks.items() if len(piece) > 1}
 
+    def joinable_bytes(self) -> np.ndarray:
+        """For each two bytes, whether a merge joins a token that ends in one to a token that starts with the other."""
+        joinable = np.zeros((256, 256), bool)
+        for left, right in self.merges:
+            joinable[self.pieces[left][-1], self.pieces[right][0]] = True
+        return joinable
+
     def _halves(self, piece: bytes) -> tuple[int, int]:
         """The two tokens that the merges of lower rank leave of ``piece``."""
         own = self.ranks[piece]
@@ -110,7 +117,8 @@ def encode(
 
     token_ids = let(F.transform(split["others"], lambda word: merge_word(word, vocabulary)), splice)
     schema = StructType(list(docs.schema)).add(name, StructType.fromDDL(_SPLIT_TEXT))
-    split_texts = partial(_split_texts, pattern=vocabulary.pattern, frequent=frequent, name=name)
+    joinable = vocabulary.joinable_bytes()
+    split_texts = partial(_split_texts, pattern=vocabulary.pattern, joinable=joinable, frequent=frequent, name=name)
     return spread_if_small(docs).mapInArrow(split_texts, schema).withColumn("token_ids", token_ids).drop(name)
 
 
@@ -206,11 +214,11 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.
 
 
 def _split_texts(
-    batches: Iterator[pa.RecordBatch], pattern: str, frequent: Broadcast, name: str
+    batches: Iterator[pa.RecordBatch], pattern: str, joinable: np.ndarray, frequent: Broadcast, name: str
 ) -> Iterator[pa.RecordBatch]:
     frequent_words, frequent_ids = (column.combine_chunks() for column in frequent.value.columns)
     for block in text_blocks(batches, 2**21):
-        words, bounds = split_words(block["text"], pattern)
+        words, bounds = cut_long_words(*split_words(block["text"], pattern), joinable)
         entries = pc.index_in(words, frequent_words)
         ids = frequent_ids.take(entries)
         id_bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())

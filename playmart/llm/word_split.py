@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from playmart.llm.arrays import bounds_of, flat_bytes, run_starts
+from playmart.llm.arrays import bounds_of, expand, flat_bytes, run_starts
 
 # How the GPT-2 family of vocabularies splits a text, and the endings that it takes off after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,6 +16,8 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _KINDS = r"(\p{L})|(\p{N})|(\s)|(.)"
 _WHITE_SPACE = 3
 
+_LONG_WORD_BYTES = 128
+
 
 def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     """All matches of ``pattern`` as UTF-8 bytes, and their bounds by text. A null text has none."""
@@ -25,9 +27,23 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
         return pa.array(chain.from_iterable(words), pa.binary()), bounds_of([len(own) for own in words])
 
     data, bounds = flat_bytes(texts)
-    offsets = _word_offsets(data, bounds)
+    return _between(data, _word_offsets(data, bounds), bounds)
+
+
+def cut_long_words(words: pa.Array, bounds: np.ndarray, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut long words between bytes that are not ``joinable``. No merge crosses there, so the tokens stay the same."""
+    data, offsets = flat_bytes(words)
+    long = np.flatnonzero(np.diff(offsets) > _LONG_WORD_BYTES)
+    if not len(long):
+        return words, bounds
+    word, place = expand(offsets[long + 1] - offsets[long] - 1)
+    inside = offsets[long][word] + place + 1
+    return _between(data, np.union1d(offsets, inside[~joinable[data[inside - 1], data[inside]]]), offsets[bounds])
+
+
+def _between(data: np.ndarray, offsets: np.ndarray, text_offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, bounds)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, text_offsets)
 
 
 def _word_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "naïve café 東京タワー 🙂👩‍👩‍👧 \x00\x1c\x1f\x85\xa0\u2003\ufeff\U0001e4d0 ½ ٣",
     "aaaaaaa ======= ....... 0000000 hahahahaha",
     "a" * 100_001 + " " * 3000 + "-" * 999,
-    "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=2000)),
+    "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=100_000)),
     "".join(chr(random.Random(point).randrange(0x800)) for point in range(3000)),
     prose(1, 300) * 100,
 ]
