@@ -2,7 +2,7 @@
 
 Both sides become templates (see ``templates``) and are joined on the hashes of their token windows. The windows
 of one item that match at one offset form an *alignment*. It counts if it is long enough and its slots are
-consistent: what is one value in the item is one value in the document, and the other way round.
+consistent: what is one value in the item is one value in the document, and vice versa.
 
 A Bloom filter of bounded size keeps nearly all of the corpus's windows out of the join. It lets every true
 match through, so a benchmark too large for it costs time and changes nothing else.

@@ -1,22 +1,14 @@
 """The ready-made corpus queries against plain SQL, and on empty tables."""
 
-import inspect
-
 import duckdb
 import pytest
 
 from playmart import expected_sql
-from playmart.llm import queries
+from playmart.llm.__main__ import QUERIES, main
 from playmart.llm.corpus import SCHEMAS
 from tests.llm.support import write_corpus
 from tests.support import assert_same_table
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-}
-
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "repeated_passages", "near_duplicates"])
 def test_query_matches_its_sql(spark, data_root, as_if_large, name):
@@ -30,3 +22,8 @@ def test_query_matches_its_sql(spark, data_root, as_if_large, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["url_verdicts", write_corpus(tmp_path, pages=[(1, "x://a.net/", "")]), f"{tmp_path}/out"], spark)
+    assert spark.read.parquet(f"{tmp_path}/out").first().verdict == "block"

@@ -21,7 +21,8 @@ def continuation(name, number, block, total=None):
 
 
 def test_chunks_may_have_extensions_trailers_and_framing_in_their_data():
-    assert http_payload(CHUNKED + b"5;x=y\r\n0\r\n\r\n\r\nA\r\n0123456789\r\n0\r\nExpires: 0\r\n\r\n") == b"0\r\n\r\n0123456789"
+    body = b"5;x=y\r\n0\r\n\r\n\r\nA\r\n0123456789\r\n0\r\nExpires: 0\r\n\r\n"
+    assert http_payload(CHUNKED + body) == b"0\r\n\r\n0123456789"
 
 
 # Deliberately corrupted messages, made up for the test.
