@@ -5,6 +5,8 @@ the data folder with ``documents``, ``labels`` and ``benchmark``. All but the la
 ``docs``, extra ones included. Each gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from playmart.llm.decontamination import drop_contaminated
 from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.quality_rules import drop_low_quality
 from playmart.llm.suffix_dedup import drop_repeated_passages
-from playmart.session import materialize, releasing_shuffles
+from playmart.session import build_session, materialize, releasing_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the corpus tables")
+    parser.add_argument("output", help="new folder for the tokens as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
