@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from playmart.functions import named
 from playmart.operators.joins import lookup_join
@@ -12,20 +12,28 @@ from playmart.session import materialize
 _DIGIT_SHIFTS = (42, 21, 0)
 
 
-def exact_percentiles(rows: DataFrame, by: str, value: str, percents: Sequence[int]) -> DataFrame:
+def first_pass(rows: DataFrame, by: str, value: str, *figures: Column) -> DataFrame:
+    """The ``count`` of each group's leading digits, and any ``figures`` that a caller wants from the same scan."""
+    digit = named(digit=f"shiftright({value}, {_DIGIT_SHIFTS[0]})")
+    return rows.groupBy(by, *digit).agg(*named(count="count(*)"), *figures)
+
+
+def exact_percentiles(
+    rows: DataFrame, by: str, value: str, percents: Sequence[int], leading: DataFrame | None = None
+) -> DataFrame:
     """Per group and ``percent``, the ``value`` at place ``ceil(percent * n / 100)`` in rising order.
 
     ``by`` and the integer column ``value`` must not be null. This is a radix selection: each pass
     counts the remaining candidates by their next 21 bits and keeps the digit that holds the wanted
     place. Rows are only ever counted, and a task orders at most 2**22 counts of one group.
+
+    ``leading`` passes in the result of :func:`first_pass` if there is one already.
     """
     wanted, settled = None, None
     for shift in _DIGIT_SHIFTS:
-        digit = named(digit=f"shiftright({value}, {shift})")
         if wanted is None:
             counts = (
-                rows.groupBy(by, *digit)
-                .count()
+                (first_pass(rows, by, value) if leading is None else leading)
                 .selectExpr("*", f"sum(count) OVER (PARTITION BY {by}) AS n")
                 .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
                 .selectExpr("*", "greatest((percent * n + 99) DIV 100, 1) AS place")
@@ -35,6 +43,7 @@ def exact_percentiles(rows: DataFrame, by: str, value: str, percents: Sequence[i
             candidates = lookup_join(
                 prefixed, materialize(wanted, "percentile-digits"), [by, "prefix"], spread_by=[value]
             )
+            digit = named(digit=f"shiftright({value}, {shift})")
             counts = candidates.groupBy(by, "percent", "place", *digit).count()
 
         below = f"sum(count) OVER (PARTITION BY {by}, percent ORDER BY digit) - count"

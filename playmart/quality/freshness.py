@@ -9,7 +9,8 @@ from playmart.functions import named
 from playmart.functions.times import instant, micros_between, seconds_between
 from playmart.ingest.items import play_times
 from playmart.operators.plays import dated
-from playmart.operators.quantiles import exact_percentiles
+from playmart.operators.quantiles import exact_percentiles, first_pass
+from playmart.session import materialize
 
 WARN_AFTER = timedelta(hours=3)
 ERROR_AFTER = timedelta(hours=6)
@@ -69,16 +70,19 @@ def ingest_lag(plays: DataFrame) -> DataFrame:
         F.to_date("ingested_at").alias("ingest_date"),
         micros_between("played_at", "ingested_at").alias("lag"),
     )
-    days = lags.groupBy("ingest_date").agg(
+    late = f"lag > {ERROR_AFTER // timedelta(microseconds=1)}"
+    figures = named(future="count_if(lag < 0)", late=f"count_if({late})", longest="max(lag)")
+    leading = materialize(first_pass(lags, "ingest_date", "lag", *figures), "lags")
+    days = leading.groupBy("ingest_date").agg(
         *named(
-            play_count="count(*)",
-            future_count="count_if(lag < 0)",
-            late_count=f"count_if(lag > {ERROR_AFTER // timedelta(microseconds=1)})",
-            max_lag_seconds="max(lag) / 1e6",
+            play_count="sum(count)",
+            future_count="sum(future)",
+            late_count="sum(late)",
+            max_lag_seconds="max(longest) / 1e6",
         )
     )
     percentiles = (
-        exact_percentiles(lags, "ingest_date", "lag", [50, 95])
+        exact_percentiles(lags, "ingest_date", "lag", [50, 95], leading)
         .groupBy("ingest_date")
         .agg(
             *named(

@@ -74,7 +74,8 @@ def test_a_crowd_of_identical_sets_is_paired_in_full(spark, as_if_large):
 def test_sets_of_nothing_but_hits_give_few_candidates_and_lose_few_pairs(spark):
     rng = random.Random(0)
     sets = [set(rng.choices(range(100), k=20)) for _ in range(1800)]
-    sets += [{*rng.sample(sorted(s), len(s) - n % 7), *rng.sample(range(100), n % 7 + 1)} for n, s in enumerate(sets[:200])]
+    for n, original in enumerate(sets[:200]):
+        sets.append({*rng.sample(sorted(original), len(original) - n % 7), *rng.sample(range(100), n % 7 + 1)})
     members = spark.createDataFrame([(n, i) for n, s in enumerate(sets) for i in s], "set_id INT, item INT")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     assert candidate_pairs(members, sizes, Fraction(1, 2)).count() < 50_000

@@ -7,6 +7,7 @@ import pytest
 from playmart.marts import queries as marts
 from playmart.marts.leaderboards import artist_totals
 from playmart.marts.publishing import build_marts
+from playmart.networks.collaborations import collaboration_graph
 from playmart.operators.periods import Rolling
 from playmart.registry import ready_made_queries
 from playmart.session import materialize
@@ -21,6 +22,20 @@ def whole_plans(spark, as_if_large):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the intermediate results that the marts and the collaboration graph write down."""
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    plans = []
+    for module in ("marts.publishing", "operators.periods", "networks.collaborations"):
+        monkeypatch.setattr(f"playmart.{module}.materialize", recording)
+    return plans
+
+
 def scans_of_plays(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "/plays.parquet" in line]
 
@@ -52,16 +67,15 @@ def test_a_getters_listener_reaches_every_scan_of_the_plays(spark, odd_dir, name
     assert scans and all("EqualTo(listener_id,7)" in scan for scan in scans)
 
 
-def test_all_nine_marts_take_seven_scans_of_the_plays(spark, odd_dir, monkeypatch):
-    def recording(rows, purpose):
-        plans.append(plan_of(rows))
-        return materialize(rows, purpose)
+def test_all_nine_marts_take_seven_scans_of_the_plays(spark, odd_dir, written_plans):
+    last = plan_of(marts.publish_marts(spark, odd_dir))
+    assert len(scans_of_plays("\n".join([*written_plans, last]))) == 7
 
-    plans = []
-    for module in ("marts.publishing", "operators.periods"):
-        monkeypatch.setattr(f"playmart.{module}.materialize", recording)
-    plans.append(plan_of(marts.publish_marts(spark, odd_dir)))
-    assert len(scans_of_plays("\n".join(plans))) == 7
+
+def test_a_credit_list_is_shuffled_before_its_pairs_are_made(spark, odd_dir, written_plans):
+    collaboration_graph(*read_tables(spark, odd_dir, "snapshots"))
+    steps = re.findall(r"Generate explode\(line_up|Exchange", written_plans[0])
+    assert steps[1:4] == ["Generate explode(line_up", "Exchange", "Generate explode(line_up"]
 
 
 def test_a_join_is_split_even_when_a_third_of_the_plays_are_copies_of_one(spark):
