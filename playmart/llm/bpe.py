@@ -12,7 +12,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -94,7 +94,12 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, *, frequent_words: int = 2**19, sample_fraction: float = 0.1
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    frequent_words: int = 2**19,
+    sample_fraction: float = 0.1,
+    short_plans: bool = False,
 ) -> DataFrame:
     """Every row of ``docs`` with the ``token_ids`` of its whole ``text``, without special tokens.
 
@@ -102,10 +107,14 @@ def encode(
     rows give no rows. Other columns pass through, and an existing ``token_ids`` is replaced.
 
     The other arguments only save work. Up to ``frequent_words`` short words, the most frequent in a
-    ``sample_fraction`` of the rows, are merged ahead and broadcast.
+    ``sample_fraction`` of the rows, are merged ahead and broadcast. ``short_plans`` keeps the rank map's
+    megabytes out of the plans' texts, which Spark logs and holds on to for as long as a session lasts.
     """
     texts = docs.select("text").sample(float(sample_fraction), seed=0)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(texts, vocabulary, frequent_words))
+    with_ranks = _with_constant(_rank_map(vocabulary), "ARRAY<MAP<STRING, STRING>>", short_plans)
+    words = _frequent_words(texts, vocabulary.pattern, frequent_words)
+    words = with_ranks(words, "ids", lambda rank_map: merge_word(F.col("word"), vocabulary, rank_map))
+    frequent = docs.sparkSession.sparkContext.broadcast(words.toArrow())
     name = unused_name(docs, "split")
     split = F.col(name)
 
@@ -115,19 +124,30 @@ def encode(
 
         return F.flatten(F.flatten(F.zip_with(split["known"], split["between"], stretch)))
 
-    token_ids = let(F.transform(split["others"], lambda word: merge_word(word, vocabulary)), splice)
+    def token_ids(rank_map: Column) -> Column:
+        return let(F.transform(split["others"], lambda word: merge_word(word, vocabulary, rank_map)), splice)
+
     schema = StructType(list(docs.schema)).add(name, StructType.fromDDL(_SPLIT_TEXT))
     joinable = vocabulary.joinable_bytes()
     split_texts = partial(_split_texts, pattern=vocabulary.pattern, joinable=joinable, frequent=frequent, name=name)
-    return spread_if_small(docs).mapInArrow(split_texts, schema).withColumn("token_ids", token_ids).drop(name)
+    return with_ranks(spread_if_small(docs).mapInArrow(split_texts, schema), "token_ids", token_ids).drop(name)
+
+
+def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to it.
 
+    This is ``encode`` and ``decode`` as the last step of a long session, and treats odd rows as they do.
+    """
+    return (
+        decode(encode(docs, vocabulary), vocabulary)
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("round_trip", F.expr("decoded = binary(coalesce(text, ''))"))
+        .drop("text", "decoded")
+    )
 
-def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
+
+def merge_word(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
     """The token ids of one non-empty binary ``word``. Each step merges the pair with the lowest rank."""
-    maps = [{} for _ in range(len(vocabulary.merges) // _PAIRS_PER_MAP + 1)]
-    for pair, rank in vocabulary.merges.items():
-        maps[zlib.crc32(_symbols(*pair).encode()) % len(maps)][_symbols(*pair)] = _symbols(rank)
-    rank_map = _literal(maps, "ARRAY<MAP<STRING, STRING>>")
 
     def state(symbols: Column, done: Column) -> Column:
         return F.struct(symbols.cast("binary").alias("symbols"), done.alias("done"))
@@ -139,7 +159,7 @@ def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
             return F.substring(symbols, position, 2 * _SYMBOL_BYTES)
 
         def rank_at(position: Column) -> Column:
-            return rank_map[F.crc32(pair_at(position)) % len(maps)][pair_at(position).cast("string")]
+            return rank_map[F.crc32(pair_at(position)) % _map_count(vocabulary)][pair_at(position).cast("string")]
 
         def merge_lowest(ranks: Column) -> Column:
             def merge(lowest: Column) -> Column:
@@ -164,36 +184,68 @@ def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), state(unmerged, F.lit(False)), step, ids)
 
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes of the tokens, concatenated. Null gives null, and an id outside the vocabulary is an error."""
-    return _concatenate(token_ids, vocabulary.pieces)
+def decode(encoded: DataFrame, vocabulary: Vocabulary, *, short_plans: bool = False) -> DataFrame:
+    """Every row with ``decoded``, the bytes of its ``token_ids`` concatenated, in place of any such column.
+
+    No ids give no bytes and null gives null. An id outside the vocabulary is an error.
+    """
+    with_pieces = _with_constant(_in_base64(vocabulary.pieces), "ARRAY<BINARY>", short_plans)
+    return with_pieces(encoded, "decoded", partial(_concatenate, F.col("token_ids")))
 
 
-def pack_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form in which training jobs read them."""
-    return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))])
+def pack_ids(encoded: DataFrame, vocabulary: Vocabulary, *, short_plans: bool = False) -> DataFrame:
+    """Every row with ``packed``, its ``token_ids`` as little-endian unsigned 32-bit integers for training jobs."""
+    packed = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
+    with_pieces = _with_constant(_in_base64(packed), "ARRAY<BINARY>", short_plans)
+    return with_pieces(encoded, "packed", partial(_concatenate, F.col("token_ids")))
 
 
-def _concatenate(token_ids: Column, pieces: list[bytes]) -> Column:
+def _concatenate(token_ids: Column, pieces: Column) -> Column:
     # Casts between binary and string leave the bytes alone, valid UTF-8 or not.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "ARRAY<BINARY>").cast("ARRAY<STRING>")
     unknown = F.raise_error("token id outside the vocabulary")
-    found = F.transform(token_ids, lambda token: F.coalesce(F.get(table, token), unknown))
+    found = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token).cast("string"), unknown))
     return F.array_join(found, "").cast("binary")
 
 
+def _in_base64(pieces: list[bytes]) -> list[str]:
+    return [base64.b64encode(piece).decode() for piece in pieces]
+
+
+def _rank_map(vocabulary: Vocabulary) -> list[dict[str, str]]:
+    maps = [{} for _ in range(_map_count(vocabulary))]
+    for pair, rank in vocabulary.merges.items():
+        maps[zlib.crc32(_symbols(*pair).encode()) % len(maps)][_symbols(*pair)] = _symbols(rank)
+    return maps
+
+
+def _map_count(vocabulary: Vocabulary) -> int:
+    return len(vocabulary.merges) // _PAIRS_PER_MAP + 1
+
+
 def _symbols(*ranks: int) -> str:
     return "".join([chr(_FIRST_SYMBOL + rank) for rank in ranks])
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant as one node of the plan: the optimizer folds the parse of its JSON into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
+def _with_constant(value: list, data_type: str, short_plans: bool) -> Callable[..., DataFrame]:
+    """A function like ``withColumn``, whose column is built from a large constant.
+
+    The optimizer folds the parse of the constant's JSON into one literal. For short plans it is a subquery of
+    one row instead, which Spark replaces by its value only when the query runs.
+    """
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+    def with_column(rows: DataFrame, name: str, build: Callable[[Column], Column]) -> DataFrame:
+        if not short_plans:
+            return rows.withColumn(name, build(F.from_json(F.lit(text), data_type)))
+        one_row = rows.sparkSession.createDataFrame(pa.table({"json": [text]})).select(F.from_json("json", data_type))
+        # A lambda may not name a subquery, but the optimizer moves it there from a column that is used once.
+        constant = unused_name(rows, "constant")
+        return rows.withColumn(constant, one_row.scalar()).withColumn(name, build(F.col(constant))).drop(constant)
 
+    return with_column
 
-def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
-    pattern = vocabulary.pattern
 
+def _frequent_words(texts: DataFrame, pattern: str, limit: int) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2**21):
             words, _ = split_words(block["text"], pattern)
@@ -207,9 +259,7 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.
         .orderBy(F.desc("uses"), "word")
         .limit(limit)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .select("word", merge_word(F.col("word"), vocabulary).alias("ids"))
-        .toArrow()
-        .combine_chunks()
+        .select("word")
     )
 
 

@@ -1,7 +1,6 @@
 """The corpus operators on the whole tables of a data folder. Large outputs are given as digests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.llm import bpe, quality_classifier, quality_rules, warc
 from playmart.llm.chat import rotate_perspectives
@@ -104,10 +103,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode each document with the 50k byte-level vocabulary and decode it again."""
     vocabulary = bpe.standard_vocabulary(tokenizer_dir)
     encoded = bpe.encode(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    token_ids = F.col("token_ids")
-    return encoded.select(
+    return bpe.decode(bpe.pack_ids(encoded, vocabulary), vocabulary).selectExpr(
         "doc_id",
-        F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids(token_ids, vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(token_ids, vocabulary), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )

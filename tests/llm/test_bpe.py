@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playmart.llm import bpe, queries
 from playmart.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.support import TEXTS, in_any_order, prose, table, with_clashing_columns
+from tests.support import plan_of
 
 ODD_TEXTS = [
     None,
@@ -36,14 +37,17 @@ def oracle(vocabulary):
 
 
 @pytest.mark.parametrize(
-    ("file", "frequent_words"), [("byte_bpe_50k", 0), ("byte_bpe_50k", 100), ("byte_bpe_multi_50k", 10**5)]
+    ("file", "frequent_words", "short"),
+    [("byte_bpe_50k", 0, False), ("byte_bpe_50k", 100, True), ("byte_bpe_multi_50k", 10**5, False)],
 )
-def test_odd_texts_encode_as_tiktoken_does_and_decode_to_themselves(spark, file, frequent_words):
+def test_odd_texts_encode_as_tiktoken_does_and_decode_to_themselves(spark, file, frequent_words, short):
     vocabulary = bpe.read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{file}.tiktoken")
     rows = [*enumerate(ODD_TEXTS), (2, ODD_TEXTS[2]), (None, "no id")]
     docs = with_clashing_columns(table(spark, TEXTS, rows)).withColumn("token_ids", F.lit("mine"))
-    encoded = bpe.encode(docs, vocabulary, frequent_words=frequent_words, sample_fraction=1)
-    found = encoded.select("doc_id", "token_ids", bpe.decode(F.col("token_ids"), vocabulary), "split").collect()
+    encoded = bpe.encode(docs, vocabulary, frequent_words=frequent_words, sample_fraction=1, short_plans=short)
+    decoded = bpe.decode(encoded, vocabulary, short_plans=short)
+    found = decoded.select("doc_id", "token_ids", "decoded", "split").collect()
+    assert (len(plan := plan_of(decoded)) < 100_000) == short and "AS constant" not in plan
     encode = oracle(vocabulary).encode_ordinary
     wanted = [(doc_id, encode(text or ""), (text or "").encode(), "mine") for doc_id, text in rows]
     assert in_any_order(found) == in_any_order(wanted)
@@ -64,9 +68,9 @@ def test_the_digests_of_a_corpus_are_those_of_tiktoken(spark, data_root):
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark):
     vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
-    assert spark.range(1).select(bpe.decode(F.lit([0xC3, 0x41]), vocabulary)).first()[0] == b"\xc3A"
+    assert bpe.decode(spark.sql("SELECT array(195, 65) AS token_ids"), vocabulary).first().decoded == b"\xc3A"
     with pytest.raises(Exception, match="outside the vocabulary"):
-        spark.range(1).select(bpe.decode(F.lit([256]), vocabulary)).first()
+        bpe.decode(spark.sql("SELECT array(256) AS token_ids"), vocabulary).first()
 
 
 def test_ranks_that_no_training_could_have_made_are_refused():
