@@ -48,14 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens, like the empty one.
     """
-    vocabulary = bpe.standard_vocabulary()
-    decoded = bpe.decode(F.col("token_ids"), vocabulary)
-    return (
-        bpe.encode(docs, vocabulary)
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trip", decoded == F.coalesce("text", F.lit("")).cast("binary"))
-        .drop("text")
-    )
+    return bpe.tokenize(docs, bpe.standard_vocabulary())
 
 
 STAGES = [
