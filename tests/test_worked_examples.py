@@ -127,3 +127,89 @@ def test_every_play_has_one_genre_outcome(answer):
     outcomes = ["counted", "multiplied", "no_artist", "no_genre", "unmatched"]
     found = answer("genre_coverage", plays=plays, artists=[*artists, artist("5", "Bare", None)])
     assert found == [(MAR, outcome, 1, 0.2) for outcome in outcomes]
+
+
+def test_the_week_runs_from_monday_to_sunday(answer):
+    plays = [*[play("2024-03-10 23:59:59")] * 3, play("2024-03-11", duration_ms=None), play(None)]
+    assert answer("listening_clock", plays=plays) == [(1, 1, 0, 1, None, 0.25), (1, 7, 23, 3, 3.0, 0.75)]
+
+
+def test_an_artist_credited_twice_counts_once(answer):
+    duet = item("2024-03-01T10:00:00Z", credits=[("a", "A"), ("b", "B"), ("b", "B"), ("", "Nobody")])
+    snapshots = [page(1, "2024-03-02", [duet, item("2024-03-01T11:00:00Z", credits=[("b", "B")])])]
+    assert answer("credited_artist_leaderboard", snapshots=snapshots, artists=[artist("b", "Stored")]) == [
+        (1, 1, "b", "Stored", "image", 2, 1, 2.0),
+        (1, 2, "a", None, None, 1, 1, 1.0),
+    ]
+
+
+def test_an_artist_is_new_in_one_year_only_and_an_unknown_length_wins_a_tie(answer):
+    plays = [play("2023-12-31 23:59", "a", "A"), play("2024-03-01", "a", "A"), play("2024-02-01", "z", "Z", None)]
+    assert answer("year_in_review", plays=plays) == [
+        (1, 2023, 1, 1, 1, 1.0, "a", "A", 1, date(2023, 12, 31)),
+        (1, 2024, 2, 2, 2, 1.0, "z", "Z", 1, FEB),
+    ]
+
+
+def test_a_service_chart_names_a_track_as_of_each_period(answer):
+    plays = [play("2024-01-05", track_name="Old"), play("2024-02-05", track_name=None, listener_id=2)]
+    assert answer("service_top_tracks", plays=plays) == [
+        ("month", at("2024-01-01"), 1, "t1", "Old", 1, 1, 1.0),
+        ("month", at("2024-02-01"), 1, "t1", None, 1, 1, 1.0),
+        ("year", at("2024-01-01"), 1, "t1", None, 2, 2, 2.0),
+    ]
+
+
+def test_namesakes_split_a_play_among_their_genres_without_multiplying_it(answer):
+    artists = [artist("1", "A", ["pop", "folk", ""]), artist("2", "A", ["pop", None]), artist("3", "B")]
+    plays = [play("2024-03-05", artist_names=name) for name in "ABC"]
+    shares = answer("genre_share_monthly", plays=plays, artists=artists)
+    assert shares == [(MAR, "folk", 0.5, 0.25), (MAR, "pop", 1.5, 0.75)]
+
+
+def test_a_context_without_a_second_piece_is_none(answer):
+    contexts = [("music:album:1", True), ("music:album:2", False), ("music::3", None), (None, None)]
+    plays = [play("2024-03-05", context_uri=uri, explicit=explicit) for uri, explicit in contexts]
+    assert answer("context_breakdown", plays=plays) == [
+        (MAR, "album", 2, 1, 2, 2.0, 0.5),
+        (MAR, "none", 2, 1, 1, 2.0, None),
+    ]
+
+
+def test_a_lag_of_exactly_six_hours_is_not_late(answer):
+    times = ["2024-01-01 00:00:01", "2024-01-01", "2023-12-31 18:00", "2023-12-31 17:59:59.5"]
+    assert answer("ingest_lag_daily", plays=map(play, times)) == [(JAN, 4, 1, 1, 0.0, 21_600.5, 21_600.5)]
+
+
+def test_a_lead_artist_differs_by_order_or_by_a_comma(answer):
+    line_ups = [[("z", "Zed"), ("a", "Abe")], [("e", "Elm, Oak")], [("a", " Abe "), ("z", "Zed")]]
+    items = [item(f"2024-03-01T1{hour}:00:00Z", credits=credits) for hour, credits in enumerate(line_ups)]
+    assert answer("lead_artist_mismatches", snapshots=[page(1, "2024-03-02", items)]) == [
+        ("e", "Elm, Oak", "Elm", "comma", 1),
+        ("z", "Zed", "Abe", "order", 1),
+    ]
+
+
+def test_only_plain_spaces_are_trimmed_from_namesakes(answer):
+    artists = [artist("1", "A"), artist("2", " A ", []), artist("3", "A\t"), artist("4", "a")]
+    plays = [play(None, artist_names="A, B"), play(None, artist_names="A")]
+    assert answer("artist_namesakes", artists=artists, plays=plays) == [("A", 2, 1, 2, 1)]
+
+
+def test_a_listener_without_any_play_time_is_in_sync(answer):
+    refused = item("2024-03-01T12:00:00Z", explicit="maybe")
+    snapshots = [page(1, "2024-03-02", [refused]), page(2, "2024-03-02", "{", listener_id=2)]
+    assert answer("warehouse_reconciliation", snapshots=snapshots, plays=[play("2024-03-01")]) == [
+        (1, 1, at("2024-03-01 12:00"), at("2024-03-01"), False),
+        (2, 0, None, None, True),
+    ]
+
+
+def test_a_poll_that_landed_twice_has_one_outcome(answer):
+    polls = [page(number, "2024-03-01", payload) for number, payload in enumerate([[7, 7], [], None, "<html>"])]
+    assert answer("poll_outcomes_daily", poll_responses=polls * 2) == [
+        (MAR, "bad_json", 1, 1, 0),
+        (MAR, "logged", 1, 1, 2),
+        (MAR, "no_items", 1, 1, 0),
+        (MAR, "no_payload", 1, 1, 0),
+    ]
