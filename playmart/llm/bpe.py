@@ -139,7 +139,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     This is ``encode`` and ``decode`` as the last step of a long session, and treats odd rows as they do.
     """
     return (
-        decode(encode(docs, vocabulary), vocabulary)
+        decode(encode(docs, vocabulary, short_plans=True), vocabulary, short_plans=True)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("round_trip", F.expr("decoded = binary(coalesce(text, ''))"))
         .drop("text", "decoded")
