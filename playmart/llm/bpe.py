@@ -111,7 +111,7 @@ def encode(
     megabytes out of the plans' texts, which Spark logs and holds on to for as long as a session lasts.
     """
     texts = docs.select("text").sample(float(sample_fraction), seed=0)
-    with_ranks = _with_constant(_rank_map(vocabulary), "ARRAY<MAP<STRING, STRING>>", short_plans)
+    with_ranks = _with_constant(_rank_map(vocabulary), _parse_maps, short_plans)
     words = _frequent_words(texts, vocabulary.pattern, frequent_words)
     words = with_ranks(words, "ids", lambda rank_map: merge_word(F.col("word"), vocabulary, rank_map))
     frequent = docs.sparkSession.sparkContext.broadcast(words.toArrow())
@@ -189,21 +189,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, short_plans: bool = Fa
 
     No ids give no bytes and null gives null. An id outside the vocabulary is an error.
     """
-    with_pieces = _with_constant(_in_base64(vocabulary.pieces), "ARRAY<BINARY>", short_plans)
+    with_pieces = _with_constant(_in_base64(vocabulary.pieces), _parse_pieces, short_plans)
     return with_pieces(encoded, "decoded", partial(_concatenate, F.col("token_ids")))
 
 
 def pack_ids(encoded: DataFrame, vocabulary: Vocabulary, *, short_plans: bool = False) -> DataFrame:
     """Every row with ``packed``, its ``token_ids`` as little-endian unsigned 32-bit integers for training jobs."""
     packed = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
-    with_pieces = _with_constant(_in_base64(packed), "ARRAY<BINARY>", short_plans)
+    with_pieces = _with_constant(_in_base64(packed), _parse_pieces, short_plans)
     return with_pieces(encoded, "packed", partial(_concatenate, F.col("token_ids")))
 
 
 def _concatenate(token_ids: Column, pieces: Column) -> Column:
-    # Casts between binary and string leave the bytes alone, valid UTF-8 or not.
     unknown = F.raise_error("token id outside the vocabulary")
-    found = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token).cast("string"), unknown))
+    found = F.transform(token_ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
     return F.array_join(found, "").cast("binary")
 
 
@@ -211,6 +210,15 @@ def _in_base64(pieces: list[bytes]) -> list[str]:
     return [base64.b64encode(piece).decode() for piece in pieces]
 
 
+def _parse_pieces(text: Column) -> Column:
+    # Casts between binary and string leave the bytes alone, valid UTF-8 or not.
+    return F.from_json(text, "ARRAY<BINARY>").cast("ARRAY<STRING>")
+
+
+def _parse_maps(text: Column) -> Column:
+    return F.from_json(text, "ARRAY<MAP<STRING, STRING>>")
+
+
 def _rank_map(vocabulary: Vocabulary) -> list[dict[str, str]]:
     maps = [{} for _ in range(_map_count(vocabulary))]
     for pair, rank in vocabulary.merges.items():
@@ -226,7 +234,7 @@ def _symbols(*ranks: int) -> str:
     return "".join([chr(_FIRST_SYMBOL + rank) for rank in ranks])
 
 
-def _with_constant(value: list, data_type: str, short_plans: bool) -> Callable[..., DataFrame]:
+def _with_constant(value: list, parse: Callable[[Column], Column], short_plans: bool) -> Callable[..., DataFrame]:
     """A function like ``withColumn``, whose column is built from a large constant.
 
     The optimizer folds the parse of the constant's JSON into one literal. For short plans it is a subquery of
@@ -236,8 +244,8 @@ def _with_constant(value: list, data_type: str, short_plans: bool) -> Callable[.
 
     def with_column(rows: DataFrame, name: str, build: Callable[[Column], Column]) -> DataFrame:
         if not short_plans:
-            return rows.withColumn(name, build(F.from_json(F.lit(text), data_type)))
-        one_row = rows.sparkSession.createDataFrame(pa.table({"json": [text]})).select(F.from_json("json", data_type))
+            return rows.withColumn(name, build(parse(F.lit(text))))
+        one_row = rows.sparkSession.createDataFrame(pa.table({"json": [text]})).select(parse(F.col("json")))
         # A lambda may not name a subquery, but the optimizer moves it there from a column that is used once.
         constant = unused_name(rows, "constant")
         return rows.withColumn(constant, one_row.scalar()).withColumn(name, build(F.col(constant))).drop(constant)
