@@ -55,8 +55,10 @@ def window_totals(plays: DataFrame, scope: Rolling = Rolling()) -> DataFrame:
     Only these partial results are copied to the wider windows, where they simply add up.
     """
     aged = scope.with_age(plays).withColumns({"artist": lead_artist(), "tier": scope.narrowest()})
-    facets = ["tier", "track_id", "artist"]
-    partial = aged.groupingSets([("listener_id", facet) for facet in facets], "listener_id", *facets).agg(
+    # Grouping sets would give the same rows, but would keep a filter on the listener from reaching the scan.
+    facets = {name: f"if(facet = {i}, {name}, NULL)" for i, name in enumerate(["tier", "track_id", "artist"])}
+    once_per_facet = aged.withColumn("facet", F.expr(f"explode(sequence(0, {len(facets) - 1}))"))
+    partial = once_per_facet.groupBy("listener_id", *named(**facets)).agg(
         *named(
             age="min(age)",
             plays="count(*)",
