@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import report_dates
 from playmart.ingest import cursors, items, loading
-from playmart.ingest.responses import log_responses
+from playmart.ingest.responses import classify_responses, log_responses, quarantine_responses
 from playmart.schemas import PLAY_COLUMNS
 from playmart.session import runs_on_one_machine
 from playmart.sources.inputs import read_table, read_tables
@@ -27,6 +27,13 @@ def ingest_responses(
     return log.select("snapshot_id", "listener_id", "collected_at", "payload")
 
 
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table: each response with a ``null_payload`` or ``bad_json`` once, with its whole payload."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    quarantine_responses(warehouse, classify_responses(read_table(spark, data_dir, "poll_responses")))
+    return warehouse.rejected_responses.read()
+
+
 def track_history(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The play table rebuilt from the raw snapshots: one typed row per listener and instant."""
     warehouse = Warehouse.scratch(spark, data_dir, "snapshots")

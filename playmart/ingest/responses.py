@@ -37,12 +37,17 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     classified = parse_payloads(responses, schemas.history_payload(schemas.ITEM_TIME)).selectExpr(
         "* EXCEPT (parseable, body)",
         "coalesce(array_size(body.items), 0) AS item_count",
-        "CASE WHEN payload IS NULL THEN 'no_payload' WHEN NOT parseable THEN 'bad_json' END AS reason",
+        "CASE WHEN payload IS NULL THEN 'null_payload' WHEN NOT parseable THEN 'bad_json' END AS reason",
     )
     # Rows that share a response_id are copies, so any of them will do.
     return keep_first(classified, ["response_id"], "collected_at")
 
 
+def quarantine_responses(warehouse: Warehouse, classified: DataFrame) -> None:
+    """Store the unreadable responses among the output of :func:`classify_responses`, unless they are stored."""
+    warehouse.rejected_responses.append_missing(classified.where("reason IS NOT NULL"), RESPONSE_KEY)
+
+
 def log_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:
     """Append the responses that carry items to the log, and quarantine the unreadable ones.
 
@@ -52,8 +57,7 @@ def log_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) ->
     """
     log = warehouse.snapshots
     with cached(classify_responses(responses)) as classified:
-        unreadable = classified.where("reason IS NOT NULL")
-        warehouse.rejected_responses.append_missing(unreadable, RESPONSE_KEY)
+        quarantine_responses(warehouse, classified)
         new = log.without_stored(classified.where("item_count > 0"), RESPONSE_KEY)
         numbered = number_rows(new, ["response_id"], "position")
 

@@ -8,7 +8,7 @@ import pytest
 
 from playmart.ingest import cursors, items, loading
 from playmart.ingest.queries import relational_round_trip
-from playmart.ingest.responses import log_responses
+from playmart.ingest.responses import classify_responses, log_responses, quarantine_responses
 from playmart.schemas import PLAY_COLUMNS
 from playmart.sources.inputs import read_files, read_table, stream_files
 from playmart.sources.relational import DatabaseNotConfigured, RelationalTable
@@ -141,7 +141,7 @@ def test_responses_are_logged_once_and_unreadable_ones_quarantined(spark, wareho
         log_responses(warehouse, responses, NOW)
     assert rows_of(warehouse.snapshots.read(), "snapshot_id", "response_id") == [(1, 5), (2, 8)]
     quarantined = rows_of(warehouse.rejected_responses.read(), "response_id", "payload", "reason")
-    assert quarantined == [(3, None, "no_payload"), (4, "<html>", "bad_json")]
+    assert quarantined == [(3, None, "null_payload"), (4, "<html>", "bad_json")]
 
 
 def test_new_snapshots_get_unused_ids_even_after_the_largest(spark, tmp_path):
@@ -254,3 +254,15 @@ def test_long_payloads_come_back_from_the_database_once_even_if_appended_twice(s
     for _ in range(2):
         table.append(snapshots, "snapshot_id")
     assert rows_of(table.read(spark, "snapshot_id")) == rows_of(snapshots)
+
+
+def test_only_null_and_invalid_json_is_quarantined_and_only_once(spark, warehouse):
+    invalid = ["", " \n", "<html>", "<html>", '{"items":[', "{} x", "{}{}", "1,2", "nul", "[1,]", "x" * 100_000]
+    valid = ["null", "7", '"text"', "[]", "[{}]", " {} \n", '{"a":1,"a":2}', '{"items":[7]}', '{"items":3}']
+    landed = [page(i, "2024-03-01", payload) for i, payload in enumerate([None, *invalid, *valid])]
+    for _ in range(2):
+        quarantine_responses(warehouse, classify_responses(frame(spark, "poll_responses", landed * 2)))
+    assert rows_of(warehouse.rejected_responses.read(), "response_id", "payload", "reason") == [
+        (0, None, "null_payload"),
+        *((i, payload, "bad_json") for i, payload in enumerate(invalid, start=1)),
+    ]

@@ -211,5 +211,5 @@ def test_a_poll_that_landed_twice_has_one_outcome(answer):
         (MAR, "bad_json", 1, 1, 0),
         (MAR, "logged", 1, 1, 2),
         (MAR, "no_items", 1, 1, 0),
-        (MAR, "no_payload", 1, 1, 0),
+        (MAR, "null_payload", 1, 1, 0),
     ]
