@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.artists import backfill, dimension, documents
+from playmart.artists import backfill, dimension, documents, linking
 from playmart.artists.catalog import Catalog, landed_catalog, resolve
 from playmart.report_dates import RESPONSES_UNTIL
 from playmart.sources.inputs import read_table, read_tables
@@ -67,3 +67,8 @@ def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many artists a backfill finds, adds, updates and fails to resolve."""
     snapshots, artists = read_tables(spark, data_dir, "snapshots", "artists")
     return backfill.summarize_backfill(snapshots, artists, landed_catalog(data_dir))
+
+
+def link_play_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored play with an artist id: the one that the log credits for its track, or else by name."""
+    return linking.link_plays(*read_tables(spark, data_dir, "plays", "snapshots", "artists"))

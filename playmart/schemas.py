@@ -36,6 +36,7 @@ ITEM = f"""STRUCT<
 # Narrower views of an item. The JSON parser skips whatever a schema leaves out.
 ITEM_TIME = "STRUCT<played_at: STRING>"
 ITEM_CREDITS = f"STRUCT<track: STRUCT<artists: {_CREDITS}>>"
+ITEM_CREDITED_IDS = "STRUCT<track: STRUCT<id: STRING, artists: ARRAY<STRUCT<id: STRING>>>>"
 
 CURSOR_PAYLOAD = "STRUCT<cursors: STRUCT<after: STRING>>"
 
