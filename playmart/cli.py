@@ -16,13 +16,14 @@ from playmart.ingest.loading import (
     load_with_daily_totals,
     rebuild_plays,
 )
-from playmart.marts.publishing import DATABASE, MARTS, build_marts, publish_warehouse
+from playmart.marts.publishing import DATABASE, MARTS, build_marts, publish_views, publish_warehouse, published_tables
 from playmart.plans.refresh import refresh
-from playmart.quality.data_tests import check_warehouse, failing_rows, record_tests
-from playmart.quality.freshness import check_freshness
+from playmart.quality import gate
+from playmart.quality.data_tests import record_tests
 from playmart.registry import ready_made_queries
+from playmart.serving.dashboard import sections_for
 from playmart.serving.getters import for_listener
-from playmart.session import build_session
+from playmart.session import build_session, materialize
 from playmart.sources.inputs import FILE_FORMATS, read_files, stream_files
 from playmart.sources.warehouse import MissingTableError, Warehouse
 from playmart.streaming import loads, timelines, totals
@@ -103,20 +104,36 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the declared data tests and the freshness check; exit with 1 if one fails or the log is stale."""
+    """Count and store the failures of each declared test; exit with 1 if there are any or the log is stale."""
     warehouse = Warehouse(spark, options.warehouse).holding("plays")
-    plays = warehouse.plays.read()
-    marts = build_marts(plays, warehouse.artists.read(), share_work=True)
+    marts = build_marts(warehouse.plays.read(), warehouse.artists.read(), share_work=True)
     tests = record_tests(warehouse, marts)
-    _deliver(check_warehouse(plays, marts, failing_rows) if options.evidence else tests, options)
+    _deliver(tests, options)
 
-    # Single listeners go stale by not listening. The log is stale when all of them are.
-    statuses = dict(check_freshness(warehouse.snapshots.read(), options.now).groupBy("status").count().collect())
-    stale = statuses.keys() <= {"error"}
-    logger.log(logging.ERROR if stale else logging.INFO, "Listeners by freshness: %s", str(statuses))
+    stale = not gate.passes(gate.stale_log(warehouse.snapshots.read(), options.now))
+    if stale:
+        logger.error("The snapshot log is stale.")
     return int(stale or not tests.where("status = 'fail'").isEmpty())
 
 
+def _gate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the rows that fail a declared test, and a stale log; exit with 1 on an error but not on a warning."""
+    plays, artists, snapshots = _tables(spark, options, "plays", "artists", "snapshots")
+    marts = build_marts(plays, artists, share_work=True)
+    findings = materialize(gate.findings(plays, marts, snapshots, options.now), "findings")
+    _deliver(findings, options)
+    return int(not gate.passes(findings))
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Serve all sections of one listener's page, from published tables or from views of the plays and artists."""
+    if options.database:
+        marts = published_tables(spark, options.database)
+    else:
+        marts = publish_views(build_marts(*_tables(spark, options, "plays", "artists")))
+    _deliver(sections_for(marts, options.listener).orderBy("section", "position"), options)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show one listener's rows of a mart, in display order and computed from their plays alone."""
     warehouse = Warehouse(spark, options.warehouse).holding("plays")
@@ -129,6 +146,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(ready_made_queries()[options.name](spark, options.data_dir), options)
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace, *tables: str) -> list[DataFrame]:
+    """Each table from the Parquet files that its own option names, or else from the warehouse."""
+
+    def read(table: str) -> DataFrame:
+        if path := getattr(options, table):
+            return read_files(spark, path, table)
+        if not options.warehouse:
+            raise MissingTableError(f"There is no {table} table: give --{table} or --warehouse.")
+        return getattr(Warehouse(spark, options.warehouse).holding("plays"), table).read()
+
+    return [read(table) for table in tables]
+
+
 def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> Catalog:
     if options.service:
         return ServiceCatalog(resolve_name(options.service))
@@ -146,8 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, timed, landed, catalog, strict, published, shown = (group() for _ in range(7))
+    def files(*tables: str) -> argparse.ArgumentParser:
+        paths = group()
+        for table in tables:
+            paths.add_argument(f"--{table}", metavar="PATH", help=f"Parquet files of the {table}")
+        return paths
+
+    stored, fallback, timed, landed, catalog, strict, published, personal, shown = (group() for _ in range(9))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    fallback.add_argument("--warehouse", help="folder of the stored tables, for those not given as files")
     timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO 8601, UTC")
     landed.add_argument("--responses", required=True, help="files of landed poll responses")
     source = catalog.add_mutually_exclusive_group(required=True)
@@ -156,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the landed files")
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     published.add_argument("--database", default=DATABASE, help="where the marts are published")
+    personal.add_argument("--listener", type=int, required=True, help="the listener's id")
     shown.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
 
     parser = argparse.ArgumentParser(prog="playmart", description="Listening-history analytics on Spark.")
@@ -167,9 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    init = command("init", _init, stored)
-    for table in ("snapshots", "plays", "artists"):
-        init.add_argument(f"--{table}", metavar="PATH")
+    command("init", _init, stored, files("snapshots", "plays", "artists"))
     command("refresh", _refresh, stored, timed, landed, catalog, published, shown)
     stream = command("stream", _stream, stored, timed, landed, catalog)
     stream.add_argument("--live", nargs="*", choices=LIVE_TABLES, default=[], help="also keep these current")
@@ -179,11 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, stored, timed, catalog, shown)
     backfill.add_argument("--dry-run", action="store_true", help="only list what would be looked up")
     command("publish", _publish, stored, published)
-    check = command("check", _check, stored, timed, shown)
-    check.add_argument("--evidence", action="store_true", help="list the rows behind the failures instead")
-    show = command("show", _show, stored, shown)
+    command("check", _check, stored, timed, shown)
+    command("gate", _gate, files("snapshots", "plays", "artists"), fallback, timed, shown)
+    dashboard = command("dashboard", _dashboard, files("plays", "artists"), fallback, personal, shown)
+    dashboard.add_argument("--database", help="read the marts that were published there")
+    show = command("show", _show, stored, personal, shown)
     show.add_argument("mart", choices=MARTS, metavar="MART", help="%(choices)s")
-    show.add_argument("--listener", type=int, required=True, help="the listener's id")
     query = command("query", _query, shown)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("data_dir", metavar="DATA_DIR")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -19,6 +20,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_shape(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema``, in its order and of its types; null where ``rows`` has none of that name."""
+    present = {name: F.col(name) for name in rows.columns}
+    fields = StructType.fromDDL(schema)
+    return rows.select(*(present.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column, which none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

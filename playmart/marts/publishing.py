@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions import named
 from playmart.functions.times import month_start
@@ -97,6 +97,11 @@ def publish_tables(
     return {name: spark.table(table) for name, table in tables.items()}
 
 
+def published_tables(spark: SparkSession, database: str = DATABASE) -> dict[str, DataFrame]:
+    """The nine marts as an earlier run published them in ``database``."""
+    return {name: spark.table(f"`{database}`.`{name}`") for name in MARTS}
+
+
 def publish_warehouse(warehouse: Warehouse, database: str = DATABASE) -> dict[str, DataFrame]:
     """Publish the marts of the stored plays and artists as tables in the warehouse's ``marts`` folder."""
     marts = build_marts(warehouse.plays.read(), warehouse.artists.read(), share_work=True)

@@ -5,14 +5,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions import in_shape
 from playmart.operators.periods import PERIOD_TYPES, WINDOW_KEYS
 from playmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The columns by which a failing row is found again, whichever model it is in.
+EVIDENCE = """
+    listener_id BIGINT, played_at TIMESTAMP_NTZ, play_date DATE, period_type STRING, period_start TIMESTAMP_NTZ,
+    window_key STRING, rank BIGINT, track_id STRING, artist_names STRING, play_count BIGINT"""
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -73,21 +79,27 @@ def check_table(rows: DataFrame, expected: Expectations) -> DataFrame:
     return results.selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
 
 
-def failing_rows(rows: DataFrame, expected: Expectations) -> DataFrame:
-    """What is behind each failure, as JSON ``evidence`` beside the ``column_name`` and ``test``.
+def failing_rows(rows: DataFrame, expected: Expectations, evidence: str = EVIDENCE) -> DataFrame:
+    """``column_name``, ``test`` and the ``evidence`` columns for each test and row that fails it, copies included.
 
-    That is the whole row for a null, and the value with its count for an unexpected or repeated one.
+    All tests of a table share one pass over it. Uniqueness brings a listener's equal values together, so it is
+    meant for marts, where a listener has a bounded number of rows.
     """
-    failures = [
-        *((c, "not_null", rows.where(F.col(c).isNull())) for c in expected.not_null),
-        *((c, "accepted_values", unexpected_values(rows, c, ok)) for c, ok in expected.accepted_values.items()),
-        *((c, "unique", repeated_keys(rows, ["listener_id", c])) for c in expected.unique),
+
+    def repeated(column: str) -> Column:
+        return F.count(column).over(Window.partitionBy("listener_id", column)) > 1
+
+    tests = [
+        *((c, "not_null", F.col(c).isNull()) for c in expected.not_null),
+        *((c, "accepted_values", _unexpected(c, ok)) for c, ok in expected.accepted_values.items()),
+        *((c, "unique", repeated(c)) for c in expected.unique),
     ]
-    listed = (
-        found.select(F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.to_json(F.struct("*")))
-        for column, test, found in failures
-    )
-    return reduce(DataFrame.union, listed).toDF("column_name", "test", "evidence")
+    flags = {f"_fails_{i}": fails for i, (_, _, fails) in enumerate(tests)}
+    outcomes = F.array(*(_result(column, test, F.col(flag)) for (column, test, _), flag in zip(tests, flags)))
+    # Filtering first lets the scan skip clean files, and copies only the rows that fail something.
+    offending = rows.withColumns(flags).where(" OR ".join(flags))
+    listed = offending.select(F.inline(outcomes).alias("column_name", "test", "_fails"), *rows.columns)
+    return in_shape(listed.where("_fails"), f"column_name STRING, test STRING, {evidence}")
 
 
 def check_warehouse(
@@ -119,4 +131,4 @@ def _unexpected(column: str, accepted: Sequence[str]) -> Column:
 
 
 def _result(column: str, test: str, failures: Column) -> Column:
-    return F.struct(F.lit(column), F.lit(test), failures)
+    return F.struct(F.lit(column), F.lit(test), failures.alias("failures"))

@@ -1,5 +1,6 @@
 """How current the snapshot log and the play table are."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,13 @@ def silence_status(seconds: str) -> Column:
         END AS status""")
 
 
-def check_freshness(snapshots: DataFrame, now: datetime) -> DataFrame:
-    """The age of each listener's newest snapshot. Empty polls aren't logged, so idling goes stale."""
+def check_freshness(snapshots: DataFrame, now: datetime, by: Sequence[str] = ("listener_id",)) -> DataFrame:
+    """The age of the newest snapshot per value of ``by``. Empty polls aren't logged, so idling goes stale."""
     return (
-        snapshots.groupBy("listener_id")
+        snapshots.groupBy(*by)
         .agg(*named(last_collected_at="max(collected_at)"), instant(now).alias("now"))
         .withColumn("age_seconds", seconds_between("last_collected_at", "now"))
-        .select("listener_id", "last_collected_at", "age_seconds", silence_status("age_seconds"))
+        .select(*by, "last_collected_at", "age_seconds", silence_status("age_seconds"))
     )
 
 

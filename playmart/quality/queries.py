@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.ingest.items import plays_from_snapshots
 from playmart.marts.publishing import build_marts
-from playmart.quality import attribution, data_tests, deliveries, field_profile, freshness
-from playmart.report_dates import PLAYS_UNTIL, SNAPSHOTS_UNTIL
+from playmart.quality import attribution, data_tests, deliveries, field_profile, freshness, gate
+from playmart.report_dates import PLAYS_UNTIL, RESPONSES_UNTIL, SNAPSHOTS_UNTIL
 from playmart.sources.inputs import read_table, read_tables
 
 
@@ -18,6 +18,12 @@ def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_tests.check_warehouse(plays, marts)
 
 
+def warehouse_check(spark: SparkSession, data_dir: str, now: datetime = RESPONSES_UNTIL) -> DataFrame:
+    """Every row that fails a declared test, and a stale log. The ``gate`` command fails on any error among them."""
+    plays, artists, snapshots = read_tables(spark, data_dir, "plays", "artists", "snapshots")
+    return gate.findings(plays, build_marts(plays, artists, share_work=True), snapshots, now)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOTS_UNTIL) -> DataFrame:
     """The age of each listener's newest snapshot: a warning after 3 hours, an error after 6."""
     return freshness.check_freshness(read_table(spark, data_dir, "snapshots"), now)

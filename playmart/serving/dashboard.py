@@ -1,17 +1,19 @@
 """Mart rows shaped for the dashboard: pages, headline figures, a chart series and cards."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import named
+from playmart.functions import in_shape, named
 from playmart.functions.fields import parse_instant
 from playmart.functions.text import genre_title, or_else
 from playmart.functions.times import MILLISECONDS_IN, round_for_display
 from playmart.ingest.items import explode_items
 from playmart.operators.periods import ALL_TIME
-from playmart.serving.getters import get_recent, get_top_rolling, slice_mart
+from playmart.serving.getters import get_daily, get_recent, get_top_rolling, get_totals, slice_mart
 
 PAGE_SIZE = 10
 SERIES_LENGTHS = (7, 30, 90)
@@ -20,6 +22,39 @@ CARD_SIZE = 5
 RECENT_WINDOW = "30d"
 CARD_WINDOWS = {"tracks": RECENT_WINDOW, "artists": RECENT_WINDOW, "genres": ALL_TIME}
 
+SECTION_ROW = """
+    listener_id BIGINT, section STRING, position BIGINT, played_at TIMESTAMP_NTZ, play_date DATE, track_id STRING,
+    track_name STRING, artist_names STRING, album_name STRING, album_cover_url STRING, image_url STRING,
+    genre STRING, play_count BIGINT, distinct_artist_count BIGINT, total_minutes DOUBLE, total_hours DOUBLE,
+    total_days DOUBLE, last_played_at TIMESTAMP_NTZ"""
+
+
+def sections_for(marts: Mapping[str, DataFrame], listener_id: int | None) -> DataFrame:
+    """All that one listener's page reads from the published ``marts``, by ``section`` and ``position`` from 1.
+
+    The sections are the all-time ``totals``, the ``daily`` totals from the oldest, the ``tracks`` and ``artists``
+    of the past 30 days, the ``genres`` of all time and the ``recent`` plays. A column that a section's mart lacks
+    is null. An unknown listener has no rows. The listener's id reaches the scans, also through views.
+    """
+
+    def own(mart: str) -> DataFrame:
+        return slice_mart(marts[mart], {"listener_id": listener_id})
+
+    sections = {
+        "totals": get_totals(own("listening_totals_windows"), ALL_TIME),
+        "daily": get_daily(own("daily_listening_totals")),
+        **{card: get_top_rolling(own(f"top_{card}_rolling"), window) for card, window in CARD_WINDOWS.items()},
+        "recent": get_recent(own("recent_tracks")),
+    }
+    shaped = (in_shape(rows.withColumn("section", F.lit(name)), SECTION_ROW) for name, rows in sections.items())
+    return reduce(DataFrame.union, shaped)
+
+
+def busiest_listener(plays: DataFrame) -> int | None:
+    """The listener with the most plays, the smallest id on ties; None if there are no plays."""
+    busiest = plays.groupBy("listener_id").count().orderBy(F.desc("count"), "listener_id").first()
+    return busiest.listener_id if busiest else None
+
 
 def pages_of_plays(recent: DataFrame, page: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
     """The recent plays cut into pages counted from 1: all of them, or just ``page``."""

@@ -1,7 +1,7 @@
 """The dashboard's reads, computed from a folder of input tables.
 
-Each builds only the window or period type that it serves instead of the whole mart. Where a ``listener_id``
-is given, only that listener's plays are read.
+The single reads build only the window or period type that they serve instead of the whole mart. Where a
+``listener_id`` is given, only that listener's plays are read.
 """
 
 from datetime import date
@@ -19,12 +19,13 @@ from playmart.marts.leaderboards import (
     top_genres,
     top_tracks,
 )
+from playmart.marts.publishing import build_marts, publish_views
 from playmart.marts.totals import RECENT_PLAYS, daily_totals, recent_plays, window_totals
 from playmart.operators.periods import ALL_TIME, WINDOW_KEYS, Calendar, Rolling, anchored_scopes
 from playmart.operators.plays import CHART_SIZE
 from playmart.serving import dashboard, getters
 from playmart.session import materialize
-from playmart.sources.inputs import read_table
+from playmart.sources.inputs import read_table, read_tables
 
 
 def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: str = "30d") -> DataFrame:
@@ -42,6 +43,13 @@ def top_tracks_from_snapshots(spark: SparkSession, data_dir: str, window_key: st
     )
 
 
+def listener_dashboard(spark: SparkSession, data_dir: str, listener_id: int | None = None) -> DataFrame:
+    """All sections of one listener's page, read from the marts as published views; by default the busiest's."""
+    plays, artists = read_tables(spark, data_dir, "plays", "artists")
+    marts = publish_views(build_marts(plays, artists))
+    return dashboard.sections_for(marts, dashboard.busiest_listener(plays) if listener_id is None else listener_id)
+
+
 def get_recent(
     spark: SparkSession, data_dir: str, limit: int = RECENT_PLAYS, listener_id: int | None = None
 ) -> DataFrame:

@@ -62,9 +62,9 @@ def test_a_failed_data_test_sets_the_exit_status(landed, run, capsys):
 
 def test_the_rows_behind_a_failure_can_be_listed(spark, landed, run):
     run("init", "--plays", f"{landed}/plays.parquet")
-    assert run("check", "--evidence", "--output", f"{landed}/evidence") == 1
+    assert run("gate", "--output", f"{landed}/evidence") == 1
     failure = spark.read.parquet(f"{landed}/evidence").where("model = 'track_history'").first()
-    assert (failure.column_name, failure.test) == ("played_at", "not_null") and '"t1"' in failure.evidence
+    assert (failure.column_name, failure.test, failure.track_id) == ("played_at", "not_null", "t1")
 
 
 def test_a_stale_log_sets_the_exit_status(landed, run):
@@ -73,6 +73,25 @@ def test_a_stale_log_sets_the_exit_status(landed, run):
     assert [run("check", "--now", now) for now in ("2024-03-01T18:00", "2024-03-01T18:01")] == [0, 1]
 
 
+@pytest.mark.parametrize(
+    ("now", "severities", "status"), [("15:00", [], 0), ("18:00", ["warn"], 0), ("18:01", ["error"], 1)]
+)
+def test_the_gate_fails_on_a_stale_log_alone_but_not_on_a_warning(spark, tmp_path, now, severities, status):
+    folder = write_tables(tmp_path, plays=[play("2024-03-01")], snapshots=[page(1, "2024-03-01 12:00", "")])
+    locations = [f"--{table}={folder}/{table}.parquet" for table in ("plays", "artists", "snapshots")]
+    assert main(["gate", *locations, f"--now=2024-03-01T{now}", f"--output={folder}/found"], spark) == status
+    assert rows_of(spark.read.parquet(f"{folder}/found"), "severity") == severities
+
+
+def test_a_dashboard_is_the_same_from_files_and_from_published_tables(spark, landed, run):
+    locations = [f"--{table}={landed}/{table}.parquet" for table in ("plays", "artists")]
+    run("init", *locations)
+    run("publish", "--database", "pages")
+    for name, source in {"views": locations, "tables": ["--database=pages"]}.items():
+        assert main(["dashboard", *source, "--listener=1", f"--output={landed}/{name}"], spark) == 0
+    assert rows_of(spark.read.parquet(f"{landed}/views")) == rows_of(spark.read.parquet(f"{landed}/tables")) != []
+
+
 def test_a_mart_is_shown_for_one_listener(landed, run, capsys):
     run("init", "--plays", f"{landed}/plays.parquet")
     for listener in ("1", "2"):
@@ -80,7 +99,7 @@ def test_a_mart_is_shown_for_one_listener(landed, run, capsys):
         assert ("Alba" in capsys.readouterr().out) == (listener == "1")
 
 
-@pytest.mark.parametrize("command", ["check", "publish", "rebuild"])
+@pytest.mark.parametrize("command", ["check", "gate", "publish", "rebuild"])
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, command, caplog):
     assert run(command) == 1
     assert "There is no" in caplog.text

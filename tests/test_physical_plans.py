@@ -61,7 +61,9 @@ def test_filters_do_not_repeat_the_parsing_of_payloads(spark, odd_dir, name):
     assert len(re.findall(typed_frame, plan_of(ready_made_queries()[name](spark, odd_dir)))) == 1
 
 
-@pytest.mark.parametrize("name", ["get_recent", "get_top_rolling", "get_totals", "leaderboard_cards"])
+@pytest.mark.parametrize(
+    "name", ["get_recent", "get_top_rolling", "get_totals", "leaderboard_cards", "listener_dashboard"]
+)
 def test_a_getters_listener_reaches_every_scan_of_the_plays(spark, odd_dir, name):
     scans = scans_of_plays(plan_of(ready_made_queries()[name](spark, odd_dir, listener_id=7)))
     assert scans and all("EqualTo(listener_id,7)" in scan for scan in scans)

@@ -1,7 +1,7 @@
 """The checks pass on clean data and catch planted faults."""
 
 from playmart.marts.publishing import build_marts
-from playmart.quality import data_tests
+from playmart.quality import data_tests, gate
 from playmart.quality.field_profile import count_fields
 from playmart.quality.freshness import check_freshness
 from tests.support import artist, at, frame, page, play, rows_of
@@ -27,6 +27,24 @@ def test_each_kind_of_test_counts_its_planted_faults(spark):
     assert rows_of(data_tests.repeated_keys(rows, ["kind"])) == [("bad", 2), ("ok", 2)]
 
 
+def test_a_row_is_listed_for_every_test_that_it_fails_and_with_all_its_copies(spark):
+    schema = "listener_id BIGINT, kind STRING"
+    rows = spark.createDataFrame([(1, "ok"), (2, "ok"), (1, None), (1, None), (1, "bad"), (1, "bad")], schema)
+    expectations = data_tests.Expectations(["kind", "listener_id"], {"kind": ["ok"]}, ["kind"])
+    assert rows_of(data_tests.failing_rows(rows, expectations, schema)) == [
+        *[("kind", "accepted_values", 1, "bad")] * 2,
+        *[("kind", "not_null", 1, None)] * 2,
+        *[("kind", "unique", 1, "bad")] * 2,
+    ]
+
+
+def test_one_active_listener_keeps_the_log_fresh_and_an_empty_log_is_an_error(spark):
+    snapshots = [page(1, "2020-01-01", ""), page(2, "2024-03-08 15:00", "", listener_id=2)]
+    assert gate.stale_log(frame(spark, "snapshots", snapshots), at("2024-03-08 18:00")).isEmpty()
+    found = gate.stale_log(frame(spark, "snapshots", []), at("2024-03-08 18:00"))
+    assert rows_of(found) == [("snapshots", "collected_at", "freshness", "error", *[None] * 11)]
+
+
 def test_freshness_limits_must_be_strictly_exceeded(spark):
     stamps = ["19:00", "15:00", "14:59:59.999999", "12:00", "11:59:59.999999"]
     snapshots = [page(i, f"2024-03-08 {stamp}", "", listener_id=i) for i, stamp in enumerate(stamps)]

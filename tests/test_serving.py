@@ -9,7 +9,7 @@ from playmart.marts.leaderboards import top_tracks
 from playmart.marts.totals import daily_totals, recent_plays, window_totals
 from playmart.operators.periods import Calendar, Rolling
 from playmart.serving import dashboard, getters, queries
-from tests.support import frame, play, rows_of
+from tests.support import artist, frame, play, rows_of, write_tables
 
 TODAY = date(2024, 3, 8)
 
@@ -89,3 +89,28 @@ def test_genre_titles_keep_all_but_each_first_letter(spark):
     titles |= {"": "Unknown", None: "Unknown"}
     genres = spark.createDataFrame([(genre,) for genre in titles], "genre STRING")
     assert dict(genres.select("genre", genre_title("genre")).collect()) == titles
+
+
+def test_a_dashboard_holds_the_six_sections_of_the_busiest_listener(spark, tmp_path):
+    own = [play("2024-01-01", "old", "Bo"), play("2024-03-01"), play("2024-03-01")]
+    others = [play("2024-09-01", listener_id=2)] * 3
+    artists = [artist("a1", "Alba"), artist("a2", "Bo", ["folk"])]
+    folder = write_tables(tmp_path, plays=others + own, artists=artists)
+    columns = ["section", "position", "play_date", "track_id", "image_url", "genre", "play_count"]
+    assert rows_of(queries.listener_dashboard(spark, folder), *columns) == [
+        ("artists", 1, None, None, "image", None, 2),
+        ("daily", 1, date(2024, 1, 1), None, None, None, 1),
+        ("daily", 2, date(2024, 3, 1), None, None, None, 2),
+        ("genres", 1, None, None, None, "pop", 2),
+        ("genres", 2, None, None, None, "folk", 1),
+        ("recent", 1, None, "t1", None, None, None),
+        ("recent", 2, None, "t1", None, None, None),
+        ("recent", 3, None, "old", None, None, None),
+        ("totals", 1, None, None, None, None, 3),
+        ("tracks", 1, None, "t1", None, None, 2),
+    ]
+    assert queries.listener_dashboard(spark, folder, listener_id=0).isEmpty()
+
+
+def test_without_plays_there_is_no_dashboard(spark, tmp_path):
+    assert queries.listener_dashboard(spark, write_tables(tmp_path)).isEmpty()
