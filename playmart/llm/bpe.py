@@ -247,8 +247,10 @@ def _with_constant(value: list, parse: Callable[[Column], Column], short_plans:
             return rows.withColumn(name, build(parse(F.lit(text))))
         one_row = rows.sparkSession.createDataFrame(pa.table({"json": [text]})).select(parse(F.col("json")))
         # A lambda may not name a subquery, but the optimizer moves it there from a column that is used once.
+        # The generator keeps that column from being merged into the step before, where each row would get a copy.
         constant = unused_name(rows, "constant")
-        return rows.withColumn(constant, one_row.scalar()).withColumn(name, build(F.col(constant))).drop(constant)
+        apart = rows.withColumn(constant, F.explode(F.array(F.lit(0))))
+        return apart.withColumn(constant, one_row.scalar()).withColumn(name, build(F.col(constant))).drop(constant)
 
     return with_column
 

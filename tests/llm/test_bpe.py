@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm import bpe, queries
 from playmart.llm.word_split import SPLIT_PATTERN, split_words
+from tests import support
 from tests.llm.support import TEXTS, in_any_order, prose, table, with_clashing_columns
-from tests.support import plan_of
 
 ODD_TEXTS = [
     None,
@@ -47,7 +47,10 @@ def test_odd_texts_encode_as_tiktoken_does_and_decode_to_themselves(spark, file,
     encoded = bpe.encode(docs, vocabulary, frequent_words=frequent_words, sample_fraction=1, short_plans=short)
     decoded = bpe.decode(encoded, vocabulary, short_plans=short)
     found = decoded.select("doc_id", "token_ids", "decoded", "split").collect()
-    assert (len(plan := plan_of(decoded)) < 100_000) == short and "AS constant" not in plan
+    # By default a plan's text leaves out all but the first columns, and with them the ones in question.
+    with support.settings(spark, {"spark.sql.debug.maxToStringFields": 99}):
+        plan = support.plan_of(decoded)
+    assert (len(plan) < 100_000) == short and "AS constant" not in plan
     encode = oracle(vocabulary).encode_ordinary
     wanted = [(doc_id, encode(text or ""), (text or "").encode(), "mine") for doc_id, text in rows]
     assert in_any_order(found) == in_any_order(wanted)
