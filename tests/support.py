@@ -1,8 +1,9 @@
 """Builders of made-up rows, and comparisons of results."""
 
 import json
+import random
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -147,3 +148,27 @@ def stopped_at_commit(table):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(VersionLog, "commit", commit_or_die)
         yield
+
+
+def shuffle_bytes_left_by(spark, job):
+    """The size of the shuffle files that are new on disk after ``job`` has run."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    job()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
+def write_bulky_history(folder):
+    """Tables of 2,000 plays with 4 MB of album names, and a snapshot that replaces one play by track ``new``."""
+    # The names are random text, made up for the test so that they cannot be compressed.
+    names = (random.Random(i).randbytes(1000).hex() for i in range(2000))
+    plays = [play("2024-02-05", "old", listener_id=i, album_name=name) for i, name in enumerate(names)]
+    return write_tables(folder, plays=plays, snapshots=[page(1, "2024-02-06", [item("2024-02-05T00:00:00Z", "new")])])
