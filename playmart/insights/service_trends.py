@@ -15,6 +15,7 @@ from playmart.operators.plays import (
     plays_with_track,
 )
 from playmart.operators.ranking import top_k
+from playmart.session import materialize
 
 
 def overall_top_tracks(plays: DataFrame, k: int = CHART_SIZE) -> DataFrame:
@@ -25,16 +26,20 @@ def overall_top_tracks(plays: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     """
     scope = Calendar()
     key = [*scope.keys, "track_id"]
-    in_periods = scope.assign(plays_with_track(dated(plays)))
-    totals = in_periods.groupBy(*key).agg(*named(play_count="count(*)", total_duration_ms="sum(duration_ms)"))
-    chart = top_k(totals, scope.keys, f"{MOST_PLAYED}, track_id", k)
+    counted = plays_with_track(dated(plays))
+    chart = materialize(top_k(chart_contenders(counted, k), scope.keys, f"{MOST_PLAYED}, track_id", k), "chart")
     # The chart has k rows per calendar period, however many plays there are.
+    of_hits = counted.join(F.broadcast(chart.select("track_id")), "track_id", "left_semi")
+    charted, place = scope.assign(of_hits).join(F.broadcast(chart), key), [*scope.keys, "rank"]
+    # The rows per listener are folded into one without a name, which loses the tie with the latest name.
     return (
-        in_periods.join(F.broadcast(chart), key)
-        .groupBy(*chart.columns, "listener_id", "track_name")
+        charted.groupingSets([[*place, "listener_id"], [*place, "track_name"]], *place, "listener_id", "track_name")
         .agg(*named(played_at="max(played_at)"))
-        .groupBy(*chart.columns)
-        .agg(latest_play(["track_name"]), *named(listener_count="count(DISTINCT listener_id)"))
+        .groupBy(*place, "track_name")
+        .agg(*named(played_at="max(played_at)", listeners="count(listener_id)"))
+        .groupBy(*place)
+        .agg(latest_play(["track_name"]), *named(listener_count="sum(listeners)"))
+        .join(F.broadcast(chart), place)
         .select(
             *scope.keys,
             "rank",
@@ -47,6 +52,48 @@ def overall_top_tracks(plays: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     )
 
 
+def chart_contenders(plays: DataFrame, k: int) -> DataFrame:
+    """Totals per period of the tracks with at least as many dated ``plays`` as the period's ``k``-th track.
+
+    A year and its months are summed side by side, so no play is copied. How often each count occurs then
+    tells what a place in the chart takes, without sorting the long tail.
+    """
+    # Part 0 of a year is the whole of it.
+    parts = ["true", *(f"month = {month}" for month in range(1, 13))]
+    sums = {}
+    for part, inside in enumerate(parts):
+        sums[f"plays_{part}"] = f"count_if({inside})"
+        sums[f"ms_{part}"] = f"sum(if({inside}, duration_ms, NULL))"
+    days = plays.selectExpr("track_id", "duration_ms", "to_date(played_at) AS day")
+    by_year = days.withColumn("month", F.month("day")).groupBy("track_id", *named(year="year(day)")).agg(*named(**sums))
+    stacked = ", ".join(f"{part}, plays_{part}, ms_{part}" for part in range(len(parts)))
+    totals = (
+        materialize(by_year, "track-years")
+        .selectExpr("track_id", "year", f"stack({len(parts)}, {stacked}) AS (part, play_count, total_duration_ms)")
+        .where("play_count > 0")
+    )
+    ahead = "sum(tracks) OVER (PARTITION BY year, part ORDER BY play_count DESC) - tracks"
+    floors = (
+        totals.groupBy("year", "part", "play_count")
+        .agg(*named(tracks="count(*)"))
+        .withColumn("ahead", F.expr(ahead))
+        .where(F.col("ahead") < k)
+        .groupBy("year", "part")
+        .agg(*named(fewest_plays="min(play_count)"))
+    )
+    return (
+        totals.join(F.broadcast(floors), ["year", "part"])
+        .where("play_count >= fewest_plays")
+        .selectExpr(
+            "if(part = 0, 'year', 'month') AS period_type",
+            "cast(make_date(year, greatest(part, 1), 1) AS TIMESTAMP_NTZ) AS period_start",
+            "track_id",
+            "play_count",
+            "total_duration_ms",
+        )
+    )
+
+
 def genre_shares(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each genre's share of a month. A play is split evenly over all genres of its artist's name."""
     genres = (
