@@ -6,13 +6,19 @@ moves (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random
 Unlike word2vec this needs no model in one machine's memory: a step is a join and an aggregation.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions import named
 from playmart.insights.tracks import track_transitions
-from playmart.operators.joins import FEW_SALTS, lookup_join
+from playmart.operators.buckets import bucket_labels, joining_within_buckets, write_buckets
 from playmart.operators.plays import plays_with_track
-from playmart.session import materialize
+from playmart.session import materialize, releasing_shuffles
+
+# A play makes two links at most. Smaller blocks make smaller tasks, but each vector is sent to more of them.
+_PLAYS_PER_BLOCK = 3_000_000
 
 
 def embed_tracks(plays: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
@@ -28,20 +34,36 @@ def embed_tracks(plays: DataFrame, dimensions: int = 32, steps: int = 4) -> Data
     # A track is also its own neighbour. Otherwise two tracks that only meet each other would swap
     # their vectors for ever instead of converging.
     stays = plays_with_track(plays).selectExpr("track_id", "track_id AS neighbour", "1L").distinct()
-    # With a track's links side by side, most vectors are summed up before they are shuffled.
-    links = materialize(moves.union(stays).repartitionByRange("track_id", "neighbour"), "track-links")
+    # Links are dealt into blocks of tracks once. After that only vectors move, once to each block that needs them.
+    spark = plays.sparkSession
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(plays.count() / _PLAYS_PER_BLOCK))
+    labels = bucket_labels(spark, blocks)
+
+    def block_of(track: str) -> Column:
+        return F.lit(labels)[F.pmod(F.xxhash64(track), F.lit(len(labels)))]
+
+    links = write_buckets(moves.union(stays).withColumn("block", block_of("track_id")), "block", blocks, "track-links")
+    # Links go both ways, so a track's vector is needed in the blocks of its neighbours.
+    track = ["block", "track_id"]
+    needed = links.select(*track, block_of("neighbour").alias("target")).distinct()
+    targets = needed.groupBy(*track).agg(*named(targets="collect_list(target)"))
+    routes = write_buckets(targets, "block", blocks, "routes")
 
     axes = [f"x{i}" for i in range(dimensions)]
     means = named(
         transition_count="sum(weight) - 1", **{x: f"float(sum(weight * {x}) / sum(weight))" for x in axes}
     )
     seeds = (f"xxhash64(neighbour, {i}) / {2**63}D AS {x}" for i, x in enumerate(axes))
-    vectors = links.selectExpr("*", *seeds).groupBy("track_id").agg(*means)
-    for _ in range(steps - 1):
-        known = materialize(vectors.selectExpr("track_id AS neighbour", *axes), "track-vectors")
-        reached = lookup_join(links, known, ["neighbour"], spread_by=["track_id"], salts=FEW_SALTS)
-        vectors = reached.groupBy("track_id").agg(*means)
-
-    norm = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm"
-    unit = f"array({', '.join(f'float({x} / norm)' for x in axes)}) AS embedding"
-    return vectors.selectExpr("*", norm).selectExpr("track_id", "transition_count", unit)
+    packed, unpacked = f"array({', '.join(axes)}) AS vector", [f"vector[{i}] AS {x}" for i, x in enumerate(axes)]
+    vectors = links.selectExpr("*", *seeds).groupBy(*track).agg(*means)
+    with joining_within_buckets(spark), releasing_shuffles(spark):
+        for _ in range(steps - 1):
+            routed = vectors.selectExpr(*track, packed).join(routes.hint("merge"), track)
+            known = materialize(routed.drop("block"), "track-vectors")
+            sent = known.selectExpr("explode(targets) AS block", "track_id AS neighbour", "vector")
+            reached = links.join(sent.repartition(blocks, "block").hint("merge"), ["block", "neighbour"])
+            vectors = reached.selectExpr(*track, "weight", *unpacked).groupBy(*track).agg(*means)
+
+        norm = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm"
+        unit = f"array({', '.join(f'float({x} / norm)' for x in axes)}) AS embedding"
+        return materialize(vectors.selectExpr("*", norm).selectExpr("track_id", "transition_count", unit), "embeddings")
