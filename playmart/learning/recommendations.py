@@ -11,6 +11,7 @@ among the first ``h + k``. Scoring just those gives the exact top ``k`` in work
 number of distinct pairs of listener and track.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ _COMMON_SHELF = 0
 # A listener's candidates are listed in blocks of this size, which are spread over the cluster.
 _BLOCK = 4096
 
+# A task scores about this many candidates at most, however many there are.
+_CANDIDATES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -66,18 +70,24 @@ class Recommender:
         return self._best_unheard(self.tastes.where(f"shelf = {_COMMON_SHELF}"), k)
 
     def _best_unheard(self, tastes: DataFrame, k: int) -> DataFrame:
+        last = f"least(last, first + heard_count + {k} - 1) AS last"
+        spans = materialize(tastes.selectExpr("listener_id", "pull", "first", last), "candidate-spans")
+        # Left to itself, Spark would size the tasks by the spans, which are far smaller than their candidates.
+        candidates = spans.selectExpr("sum(last - first + 1)").first()[0] or 0
+        tasks = max(spans.sparkSession.sparkContext.defaultParallelism, math.ceil(candidates / _CANDIDATES_PER_TASK))
         positions = (
-            tastes.withColumn("last", F.expr(f"least(last, first + heard_count + {k} - 1)"))
-            .selectExpr("*", f"explode(sequence(first, last, {_BLOCK})) AS block")
-            .repartition("listener_id", "block")
+            spans.selectExpr("*", f"explode(sequence(first, last, {_BLOCK})) AS block")
+            .repartition(tasks, "listener_id", "block")
             .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS position")
         )
-        tracks = self.shelves.drop("shelf")
+        tracks, pair = self.shelves.drop("shelf"), ["listener_id", "track_id"]
         scored = (
             lookup_join(positions, tracks, ["position"], spread_by=["listener_id"], salts=FEW_SALTS)
-            .groupBy("listener_id", "track_id")
-            .agg(*named(score="max(pull * audience)"))
-            .join(self.heard, ["listener_id", "track_id"], "left_anti")
+            .selectExpr(*pair, "pull * audience AS score")
+            .repartition(tasks, *pair)
+            .groupBy(*pair)
+            .agg(*named(score="max(score)"))
+            .join(self.heard.select(*pair).repartition(tasks, *pair).hint("merge"), pair, "left_anti")
         )
         best = top_k(scored, ["listener_id"], "score DESC, track_id", k)
         return best.select("listener_id", "rank", "track_id", "score")
