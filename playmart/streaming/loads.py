@@ -8,7 +8,7 @@ from playmart.artists.catalog import Catalog
 from playmart.artists.dimension import add_new_artists
 from playmart.ingest.loading import accepted_plays, newer_than_stored, store_plays
 from playmart.ingest.responses import log_responses
-from playmart.session import cached
+from playmart.session import bounded_tasks, cached
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import drain
 
@@ -29,7 +29,9 @@ def load_play_stream(warehouse: Warehouse, snapshots: DataFrame) -> None:
         with accepted_plays(tables, batch) as plays, cached(plays):
             store_plays(tables, newer_than_stored(tables.plays, plays))
 
-    drain(snapshots, warehouse, "plays", update)
+    # A stream cuts its batches into tasks by the settings that it started with.
+    with bounded_tasks(snapshots.sparkSession):
+        drain(snapshots, warehouse, "plays", update)
 
 
 def enrich_from_stream(warehouse: Warehouse, snapshots: DataFrame, catalog: Catalog, now: datetime) -> None:

@@ -1,7 +1,12 @@
 """A batch of the play stream shuffles what it brings, not what is stored."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from playmart.operators.joins import sieved_join
+from playmart.session import bounded_tasks
 from playmart.streaming.queries import stream_plays
-from tests.support import rows_of, shuffle_bytes_left_by, write_bulky_history
+from tests.support import rows_of, settings, shuffle_bytes_left_by, write_bulky_history, write_long_history
 
 
 def test_a_batch_does_not_shuffle_the_plays_that_it_keeps(spark, tmp_path, as_if_large):
@@ -10,3 +15,40 @@ def test_a_batch_does_not_shuffle_the_plays_that_it_keeps(spark, tmp_path, as_if
         assert rows_of(stored, "track_id") == ["new", *["old"] * 1999]
 
     assert shuffle_bytes_left_by(spark, load) < 500_000
+
+
+def test_a_batch_does_not_shuffle_the_keys_of_the_plays_that_it_keeps(spark, tmp_path, as_if_large):
+    def load():
+        stored = stream_plays(spark, write_long_history(tmp_path))
+        assert rows_of(stored, "track_id") == ["new", *["old"] * 59_999]
+
+    assert shuffle_bytes_left_by(spark, load) < 100_000
+
+
+def test_kept_plays_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.session._TASK_BYTES", 500_000, raising=False)
+    plays = f"{write_bulky_history(tmp_path)}/plays.parquet"
+    pq.write_table(pq.read_table(plays), plays, row_group_size=100)
+    stored = stream_plays(spark, str(tmp_path))
+    rows_per_file = [pq.read_metadata(file).num_rows for file in stored.inputFiles()]
+    assert sum(rows_per_file) == 2000 and max(rows_per_file) <= 300
+
+
+def test_task_sizes_are_only_lowered_and_come_back_after_an_error(spark):
+    sizes = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    with settings(spark, sizes):
+        with pytest.raises(InterruptedError), bounded_tasks(spark):
+            with bounded_tasks(spark):
+                pass
+            assert [spark.conf.get(key) for key in sizes] == [str(16 * 2**20), "1m"]
+            raise InterruptedError
+        assert {key: spark.conf.get(key) for key in sizes} == sizes
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_join_through_crowded_sieves_equals_a_plain_one(spark, as_if_large, monkeypatch, how, key_type):
+    monkeypatch.setattr("playmart.operators.joins._SIEVE_WORDS", 4)
+    rows = spark.range(1000).selectExpr("nullif(id DIV 2, 450) AS key", "id")
+    keys = spark.range(800, 1200).selectExpr(f"{key_type}(nullif(id DIV 2, 460)) AS key")
+    assert rows_of(sieved_join(rows, keys, how, spread_by=["id"])) == rows_of(rows.join(keys, "key", how))

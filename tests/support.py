@@ -166,6 +166,17 @@ def shuffle_bytes_left_by(spark, job):
     return sum(size for file, size in sizes().items() if file not in before)
 
 
+def write_long_history(folder):
+    """Tables of 60,000 plays in one month, and a snapshot that replaces listener 1's only play by track ``new``."""
+    # The ids are random, made up for the test so that they cannot be compressed.
+    ids = random.Random(0)
+    listeners = [ids.getrandbits(62) for _ in range(20)]
+    times = (f"2024-02-05 00:{i % 60:02}:{ids.randrange(60):02}.{ids.randrange(10**6):06}" for i in range(59_999))
+    plays = [play(time, "old", duration_ms=1000, listener_id=ids.choice(listeners)) for time in times]
+    snapshot = page(1, "2024-02-06", [item("2024-02-05T00:00:00Z", "new")])
+    return write_tables(folder, plays=[play("2024-02-05", "old"), *plays], snapshots=[snapshot])
+
+
 def write_bulky_history(folder):
     """Tables of 2,000 plays with 4 MB of album names, and a snapshot that replaces one play by track ``new``."""
     # The names are random text, made up for the test so that they cannot be compressed.
