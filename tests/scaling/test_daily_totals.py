@@ -1,7 +1,7 @@
 """Keeping daily totals current shuffles only the columns that are counted."""
 
 from playmart.marts.queries import daily_totals_incremental
-from tests.support import rows_of, shuffle_bytes_left_by, write_bulky_history
+from tests.support import rows_of, shuffle_bytes_left_by, write_bulky_history, write_long_history
 
 
 def test_refreshing_one_day_does_not_shuffle_whole_plays(spark, tmp_path, as_if_large):
@@ -10,3 +10,12 @@ def test_refreshing_one_day_does_not_shuffle_whole_plays(spark, tmp_path, as_if_
         assert rows_of(totals, "listener_id", "play_count", "refreshed") == [(i, 1, i == 1) for i in range(2000)]
 
     assert shuffle_bytes_left_by(spark, load) < 1_000_000
+
+
+def test_refreshing_one_day_does_not_shuffle_the_plays_of_other_listeners(spark, tmp_path, as_if_large):
+    def load():
+        totals = daily_totals_incremental(spark, write_long_history(tmp_path))
+        assert rows_of(totals.where("refreshed"), "listener_id", "play_count", "total_duration_ms") == [(1, 1, 60_000)]
+        assert sum(rows_of(totals, "play_count")) == 60_000
+
+    assert shuffle_bytes_left_by(spark, load) < 100_000
