@@ -1,5 +1,6 @@
 """The declared tests on a large play table."""
 
+from playmart.operators.buckets import write_buckets
 from playmart.quality.queries import declared_data_tests
 from tests.support import assert_same_table, expected, plan_of
 
@@ -8,3 +9,14 @@ def test_the_declared_tests_count_the_same_failures_in_buckets(spark, odd_dir, i
     outcomes = declared_data_tests(spark, odd_dir)
     assert "Bucketed: true" in plan_of(outcomes)
     assert_same_table(outcomes, expected("declared_data_tests", odd_dir))
+
+
+def test_plays_stay_in_their_buckets_to_meet_a_large_dimension(spark, odd_dir, in_buckets, monkeypatch):
+    def recording(rows, key, buckets, purpose):
+        plans[purpose] = plan_of(rows)
+        return write_buckets(rows, key, buckets, purpose)
+
+    plans = {}
+    monkeypatch.setattr("playmart.marts.publishing.write_buckets", recording)
+    declared_data_tests(spark, odd_dir)
+    assert "Join" in plans["listener-artists"] and "Exchange" not in plans["listener-artists"]
