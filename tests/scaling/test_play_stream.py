@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart.operators.joins import sieved_join
+from playmart.schemas import PLAY_KEY
 from playmart.session import bounded_tasks
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming.queries import stream_plays
-from tests.support import rows_of, settings, shuffle_bytes_left_by, write_bulky_history, write_long_history
+from tests.support import frame, play, rows_of, settings, shuffle_bytes_left_by, write_bulky_history, write_long_history
 
 
 def test_a_batch_does_not_shuffle_the_plays_that_it_keeps(spark, tmp_path, as_if_large):
@@ -24,6 +26,12 @@ def test_a_batch_does_not_shuffle_the_keys_of_the_plays_that_it_keeps(spark, tmp
 
     assert shuffle_bytes_left_by(spark, load) < 100_000
 
+    # Spark may clean up the early shuffles of a load before it ends. Those of a live DataFrame stay.
+    table = Warehouse.scratch(spark, str(tmp_path), "plays").plays
+    found = table.read_matching(frame(spark, "plays", [play("2024-02-05")]), PLAY_KEY)
+    assert shuffle_bytes_left_by(spark, found.collect) < 100_000
+    assert rows_of(found, "listener_id") == [1]
+
 
 def test_kept_plays_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("playmart.session._TASK_BYTES", 500_000, raising=False)
