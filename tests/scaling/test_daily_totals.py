@@ -1,7 +1,9 @@
 """Keeping daily totals current shuffles only the columns that are counted."""
 
+from playmart.marts.maintenance import stored_on_days_of
 from playmart.marts.queries import daily_totals_incremental
-from tests.support import rows_of, shuffle_bytes_left_by, write_bulky_history, write_long_history
+from playmart.sources.warehouse import Warehouse
+from tests.support import frame, play, rows_of, shuffle_bytes_left_by, write_bulky_history, write_long_history
 
 
 def test_refreshing_one_day_does_not_shuffle_whole_plays(spark, tmp_path, as_if_large):
@@ -19,3 +21,9 @@ def test_refreshing_one_day_does_not_shuffle_the_plays_of_other_listeners(spark,
         assert sum(rows_of(totals, "play_count")) == 60_000
 
     assert shuffle_bytes_left_by(spark, load) < 100_000
+
+    # Spark may clean up the early shuffles of a load before it ends. Those of a live DataFrame stay.
+    table = Warehouse.scratch(spark, str(tmp_path), "plays").plays
+    found = stored_on_days_of(table, frame(spark, "plays", [play("2024-02-05")]))
+    assert shuffle_bytes_left_by(spark, found.collect) < 100_000
+    assert rows_of(found, "listener_id") == [1]
